@@ -9,7 +9,6 @@ All counts are exact and every basket counts, but no basket is joined with itsel
 """
 
 import math
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import reduce
 
@@ -23,19 +22,10 @@ CHUNK_SIZE = 512
 _MASK_BITS = 63
 
 
-@dataclass(frozen=True)
-class Baskets:
-    """The distinct ``invoice`` and ``stockcode`` of the purchases, and the number of invoices."""
-
-    items: DataFrame
-    count: int
-
-    @classmethod
-    def of(cls, purchases: DataFrame) -> "Baskets":
-        """Read the purchases once. Lines without an invoice or a code are in no basket."""
-        key = ["invoice", "stockcode"]
-        items = materialize(require(purchases, *key).select(*key).distinct())
-        return cls(items, items.select("invoice").distinct().count())
+def basket_items(purchases: DataFrame) -> DataFrame:
+    """Each ``invoice`` and ``stockcode`` once, where both are known. It is computed right away."""
+    key = ["invoice", "stockcode"]
+    return materialize(require(purchases, *key).select(*key).distinct())
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -85,16 +75,17 @@ def basket_pairs(
     purchases: DataFrame, min_baskets: int = 5, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
     """Pairs of codes in at least ``min_baskets`` baskets, with support, confidences and lift."""
-    baskets = Baskets.of(purchases)
+    items = basket_items(purchases)
+    basket_count = items.select("invoice").distinct().count()
     both, with_a, with_b = (F.col(name) for name in ("baskets", "baskets_a", "baskets_b"))
-    return frequent_pairs(baskets.items, min_baskets, chunk_size).select(
+    return frequent_pairs(items, min_baskets, chunk_size).select(
         "stockcode_a",
         "stockcode_b",
         both,
-        (both / baskets.count).alias("support"),
+        (both / basket_count).alias("support"),
         (both / with_a).alias("confidence_a"),
         (both / with_b).alias("confidence_b"),
-        (both * float(baskets.count) / (with_a.cast("double") * with_b)).alias("lift"),
+        (both * float(basket_count) / (with_a.cast("double") * with_b)).alias("lift"),
     )
 
 
@@ -111,16 +102,17 @@ def frequent_itemsets(
     one weighted row. So the passes shrink quickly. A remainder holds frequent codes only, of which
     there are at most the mean basket size over ``min_support``.
     """
-    baskets = Baskets.of(purchases)
-    threshold = max(min_baskets, math.ceil(min_support * baskets.count))
+    items = basket_items(purchases)
+    basket_count = items.select("invoice").distinct().count()
+    threshold = max(min_baskets, math.ceil(min_support * basket_count))
     found = materialize(
-        frequent_pairs(baskets.items, threshold, chunk_size).selectExpr(
+        frequent_pairs(items, threshold, chunk_size).selectExpr(
             "array(stockcode_a) AS prefix", "stockcode_b AS last", "baskets"
         )
     )
     paired = found.selectExpr("explode(array_append(prefix, last)) AS stockcode").distinct()
     remainders = (
-        baskets.items.join(paired, "stockcode")
+        items.join(paired, "stockcode")
         .groupBy("invoice")
         .agg(_sorted_list("stockcode").alias("items"))
         .selectExpr("CAST(array() AS array<string>) AS prefix", "items", "1L AS baskets")
@@ -139,7 +131,7 @@ def frequent_itemsets(
         F.array_append("prefix", F.col("last")).alias("stockcodes"),
         (F.size("prefix") + 1).alias("set_size"),
         "baskets",
-        (F.col("baskets") / baskets.count).alias("support"),
+        (F.col("baskets") / basket_count).alias("support"),
     )
 
 
