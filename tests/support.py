@@ -2,12 +2,16 @@
 
 import math
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
+from typing import NamedTuple
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillhouse.sources.datasets import DATASETS, local_frame
 from tillhouse.sources.landing import STANDARD_HEADER
@@ -27,6 +31,7 @@ PLAIN_LINE = {
     "_source_file": "a.csv",
     "_ingestion_date": date(2024, 1, 8),
 }
+CSV_LINE = "1,A1,MUG,2,2024-01-07 09:00:00,2.5,1.0,UK"
 _SPARK_TYPES = {
     "VARCHAR": "string",
     "INTEGER": "int",
@@ -46,6 +51,11 @@ def frame_of(spark: SparkSession, rows: Iterable[dict], dataset: str = "bronze_l
     return local_frame(spark, [tuple(map(row.get, schema.names)) for row in rows], schema)
 
 
+def table_of(spark: SparkSession, rows: Iterable[tuple], columns: str) -> DataFrame:
+    """``rows`` under a list of column names and types."""
+    return local_frame(spark, rows, StructType.fromDDL(columns))
+
+
 def write_csv(path: Path, *lines: str, header: str = STANDARD_HEADER) -> None:
     """Deliver a CSV file."""
     path.parent.mkdir(parents=True, exist_ok=True)
@@ -78,12 +88,47 @@ def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str, ordered: bool = False) -> None:
+class Result(NamedTuple):
+    """A query's column names with their types, and its rows."""
+
+    dtypes: list[tuple[str, str]]
+    rows: list[tuple]
+
+    @classmethod
+    def of(cls, frame: DataFrame) -> "Result":
+        """Run ``frame``."""
+        return cls(frame.dtypes, rows_of(frame))
+
+
+def started_ahead(
+    request: pytest.FixtureRequest, spark: SparkSession, queries: Mapping[str, Callable]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """A fixture's body: start the queries of a module's selected tests, a few at a time.
+
+    On small data a query mostly waits for its planning, so this is several times faster than one
+    by one. The tests have the parameters ``name`` and ``data``, the fixture of a data folder.
+    """
+
+    def run(name: str, data_dir: str) -> Result:
+        return Result.of(queries[name](spark.newSession(), data_dir))
+
+    tests = [test for test in request.session.items if test.module is request.module]
+    cases = [test.callspec.params for test in tests if request.fixturename in test.fixturenames]
+    pool = ThreadPoolExecutor(6)
+    yield {
+        (name, data): pool.submit(run, name, request.getfixturevalue(data))
+        for name, data in dict.fromkeys((case["name"], case["data"]) for case in cases)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+def assert_matches_sql(result: Result, sql: str, data_dir: str, ordered: bool = False) -> None:
     """Names, types and rows are DuckDB's. Doubles may differ only by floating-point noise."""
     relation = duckdb_over(data_dir).sql(sql)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in relation.types]
-    assert frame.dtypes == list(zip(relation.columns, types))
-    assert_same_rows(rows_of(frame), relation.fetchall(), ordered)
+    expected = list(zip(relation.columns, types))
+    assert result.dtypes == expected, f"got {result.dtypes}, expected {expected}"
+    assert_same_rows(result.rows, relation.fetchall(), ordered)
 
 
 def assert_same_rows(actual: list[tuple], expected: list[tuple], ordered: bool = False) -> None:

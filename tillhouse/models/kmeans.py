@@ -17,8 +17,9 @@ def fit_centres(rows: DataFrame, point: Column, count: int, starts: int = 3) ->
 
     There are fewer than ``count`` only if there are fewer different points.
     """
-    if rows.isEmpty():
-        return []
+    some_points = rows.select(point).distinct().head(count + 1)
+    if len(some_points) <= count:
+        return sorted(only for (only,) in some_points)
     vectors = rows.select(array_to_vector(point).alias("features"))
 
     def run(seed: int) -> KMeansModel:

@@ -41,9 +41,7 @@ def publish_marts(silver: Table, lake: Lake, run_time: datetime) -> None:
 
 def build_gold(silver: Table, lake: Lake, run_time: datetime) -> DataFrame:
     """Publish all marts from a written silver table, and summarise them as read back."""
-    if not silver.exists():
-        raise FileNotFoundError(f"No silver table at {silver.path}")
-    publish_marts(silver, lake, run_time)
+    publish_marts(silver.required(), lake, run_time)
     return layer_summary(lake.gold_layer())
 
 

@@ -1,6 +1,7 @@
 """The layout of the tables below one root folder."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -22,11 +23,15 @@ SILVER_VIEW = "silver_online_retail"
 
 @dataclass(frozen=True)
 class Lake:
-    """The tables below ``root``, any URI that Spark can write to, as ``<layer>/<folder>``."""
+    """The tables below ``root``, any URI that Spark can write to, as ``<layer>/<folder>``.
+
+    ``layer_folders`` moves layers elsewhere, such as ``{"gold": "s3a://reports/retail"}``.
+    """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
+    layer_folders: Mapping[str, str] = field(default_factory=dict)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -34,8 +39,9 @@ class Lake:
         return cls(spark, scratch_path(spark, "lake"))
 
     def path(self, *names: str) -> str:
-        """A path below the root."""
-        return join_path(self.root, *names)
+        """The full path of something in the lake."""
+        layer, *below = "/".join(names).split("/")
+        return join_path(self.layer_folders.get(layer) or join_path(self.root, layer), *below)
 
     @property
     def history(self) -> History:
@@ -88,6 +94,10 @@ class Lake:
         """One of the marts; they are not partitioned."""
         return self.table(mart.name, f"gold/{mart.name}", mart.schema)
 
+    def loaded_bronze(self) -> Table:
+        """The bronze table in use: the stream's if only that exists, or else the batch job's."""
+        return self.arrivals if self.arrivals.exists() and not self.bronze.exists() else self.bronze
+
     def stream_state(self, table: Table) -> str:
         """The folder in which the stream that fills ``table`` keeps its progress."""
         return self.path("streams", table.name)
@@ -99,23 +109,20 @@ class Lake:
     def summary(self, bronze: Table | None = None) -> DataFrame:
         """Dimensions, revenue, format and path of all layers; ``bronze`` may lie elsewhere."""
         lines = [
-            LayerTable("bronze", bronze or self._loaded_bronze(), None),
+            LayerTable("bronze", bronze or self.loaded_bronze(), None),
             LayerTable("silver", self.silver, "line_total"),
         ]
         return layer_summary([*lines, *self.gold_layer()])
 
     def register_views(self) -> None:
         """Expose bronze, silver and the marts to this session's SQL."""
-        tables = {BRONZE_VIEW: self._loaded_bronze(), SILVER_VIEW: self.silver}
+        tables = {BRONZE_VIEW: self.loaded_bronze(), SILVER_VIEW: self.silver}
         tables |= {mart.name: self.mart(mart) for mart in MARTS}
         register_views({name: table.read() for name, table in tables.items()})
 
     def register_tables(self, database: str, location: str | None = None) -> list[str]:
         """Register bronze, silver and ``gold_<mart>`` as external tables; return their names."""
-        tables = {"bronze": self._loaded_bronze(), "silver": self.silver}
+        tables = {"bronze": self.loaded_bronze(), "silver": self.silver}
         tables |= {f"gold_{mart.name}": self.mart(mart) for mart in MARTS}
         register_tables(self.spark, database, tables, location)
         return list(tables)
-
-    def _loaded_bronze(self) -> Table:
-        return self.arrivals if self.arrivals.exists() and not self.bronze.exists() else self.bronze

@@ -1,5 +1,6 @@
 """The batch jobs, run on the datasets of a data folder. Each writes to a scratch lake."""
 
+import uuid
 from dataclasses import replace
 from datetime import date
 
@@ -75,8 +76,9 @@ def analyst_sql(
     return spark.sql(statement)
 
 
-def register_tables(spark: SparkSession, data_dir: str, database: str = "tillhouse") -> DataFrame:
-    """Write all layers, register them as external tables, and count each by name in SQL."""
+def register_tables(spark: SparkSession, data_dir: str, database: str | None = None) -> DataFrame:
+    """Write all layers, register them in ``database`` or a new one, and count each in SQL."""
+    database = database or f"scratch_{uuid.uuid4().hex}"
     lake, bronze, run_time = Lake.scratch(spark), read_bronze(spark, data_dir), utc_now()
 
     def write_bronze() -> None:

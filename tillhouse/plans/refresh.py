@@ -47,7 +47,7 @@ def refresh_all(
         lines = silver.read()
         side_by_side(lake.spark, gold_stage, MARTS)
     except Exception as error:
-        run.note("refresh", "failed", error)
+        run.note("refresh", "failed", error=repr(error))
         raise
     run.note("refresh", "succeeded")
     if resume:
@@ -64,9 +64,10 @@ def run_log(lake: Lake) -> DataFrame:
 class _Run:
     """Runs the stages of one attempt and records their outcomes.
 
-    A completed stage leaves a seal in its table's folder, named after the run and the build of
-    its input. Any overwrite clears the folder first, so half-written output is never sealed, and
-    a rebuilt input voids the seals of the tables after it.
+    Each completed build of a table gets an id. The run log notes it with the id of its input and
+    the size of its files, and the table's folder gets an empty marker of that name. An overwrite
+    clears the marker, so half-written output never passes for complete. Nor does a table that
+    lost files, or whose input was rebuilt.
     """
 
     lake: Lake
@@ -74,25 +75,34 @@ class _Run:
     resume: bool
     retries: int
 
-    def stage(self, table: Table, input_build: str, build: Callable[[], object]) -> str:
+    def stage(self, table: Table, input_id: str, build: Callable[[], object]) -> str:
         """Bring ``table`` up to date, and return the id of its build."""
         folder = Folder(self.lake.spark, table.path)
-        seal = f"_sealed-{self.run_time:%Y%m%dT%H%M%S%f}-{input_build}"
-        if self.resume and folder.exists(seal) and (build_id := folder.first_line(seal)):
-            self.note(table.name, "kept")
-            return build_id
-        self._attempt(table.name, build)
-        build_id = uuid.uuid4().hex
-        folder.create(seal, build_id)
-        self.note(table.name, "succeeded")
+        status, build_id = "kept", self.resume and self._completed(table.name, folder, input_id)
+        if not build_id:
+            self._attempt(table.name, build)
+            status, build_id = "succeeded", uuid.uuid4().hex
+            folder.create(f"_build-{build_id}", "")
+        self.note(table.name, status, build=build_id, input=input_id, size=folder.size_bytes())
         return build_id
 
-    def note(self, stage: str, status: str, error: Exception | None = None) -> None:
+    def note(self, stage: str, status: str, **details: object) -> None:
         """Add an outcome to the run log."""
-        log.log(logging.WARNING if error else logging.INFO, "%s: %s", stage, status)
-        Journal(self.lake.spark, self.lake.path(_RUN_LOG, stage)).append(
-            stage=stage, run_time=self.run_time, status=status, error=error and repr(error)
+        log.log(logging.WARNING if status == "failed" else logging.INFO, "%s: %s", stage, status)
+        self._journal(stage).append(stage=stage, run_time=self.run_time, status=status, **details)
+
+    def _journal(self, stage: str) -> Journal:
+        return Journal(self.lake.spark, self.lake.path(_RUN_LOG, stage))
+
+    def _completed(self, stage: str, folder: Folder, input_id: str) -> str | None:
+        """The id of the build that this run made from this input, if it is still intact."""
+        last = self._journal(stage).latest()
+        intact = (
+            (last.get("run_time"), last.get("input")) == (self.run_time.isoformat(), input_id)
+            and folder.exists(f"_build-{last['build']}")
+            and folder.size_bytes() == last["size"]
         )
+        return last["build"] if intact else None
 
     def _attempt(self, stage: str, build: Callable[[], object]) -> None:
         for retries_left in range(self.retries, -1, -1):
@@ -100,6 +110,6 @@ class _Run:
                 build()
                 return
             except Exception as error:
-                self.note(stage, "failed", error)
+                self.note(stage, "failed", error=repr(error))
                 if not retries_left:
                     raise

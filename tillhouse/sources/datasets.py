@@ -48,10 +48,7 @@ DATASETS = {
 
 def dataset_table(spark: SparkSession, data_dir: str, name: str) -> Table:
     """One of :data:`DATASETS`, which must exist."""
-    table = Table(spark, name, join_path(data_dir, f"{name}.parquet"), DATASETS[name])
-    if not table.exists():
-        raise FileNotFoundError(f"No dataset at {table.path}")
-    return table
+    return Table(spark, name, join_path(data_dir, f"{name}.parquet"), DATASETS[name]).required()
 
 
 def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

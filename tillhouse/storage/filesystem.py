@@ -57,6 +57,10 @@ class Folder:
         """The number of files and folders directly inside."""
         return len(self.file_system.listStatus(self.hadoop_path())) if self.exists() else 0
 
+    def size_bytes(self) -> int:
+        """The size of all files below the folder, which must exist."""
+        return self.file_system.getContentSummary(self.hadoop_path()).getLength()
+
     def files(self, recursive: bool = False) -> list[FileInfo]:
         """All files by name, empty and hidden ones included; none if the folder is missing."""
         found = self._walk("", recursive) if self.exists() else ()

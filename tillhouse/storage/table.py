@@ -56,6 +56,12 @@ class Table:
         """Whether anything was ever written."""
         return Folder(self.spark, self.path).exists()
 
+    def required(self) -> "Table":
+        """The table itself, for a job that must not mistake a wrong path for an empty input."""
+        if not self.exists():
+            raise FileNotFoundError(f"No table {self.name} at {self.path}")
+        return self
+
     def read(self) -> DataFrame:
         """The present rows. A table with a schema is empty until it is first written."""
         reader = self.spark.read.format(self.format)

@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
@@ -58,18 +58,18 @@ def drain(stream: DataFrame, state: str, handle: Callable[[DataFrame, int], None
     return run_to_end(stream.writeStream.foreachBatch(handle), state)
 
 
-def add_bucket(rows: DataFrame, keys: Sequence[str], buckets: int, state: str) -> DataFrame:
-    """Add ``bucket``, the partition for keys that have no date.
+def bucket_of(spark: SparkSession, keys: Sequence[str], buckets: int, state: str) -> Column:
+    """The partition of a row in a table whose keys have no date.
 
     Stored rows would not be found under another number of ``buckets``, so the stream's ``state``
     remembers the first one used.
     """
-    layout = Journal(rows.sparkSession, join_path(state, "layout"))
+    layout = Journal(spark, join_path(state, "layout"))
     if not layout.latest():
         layout.append(buckets=buckets)
     if (used := layout.latest()["buckets"]) != buckets:
         raise ValueError(f"The table has {used} buckets, not {buckets}")
-    return rows.withColumn("bucket", F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
+    return F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int")
 
 
 def fold_batch(

@@ -9,7 +9,7 @@ from tillhouse.plans.lake import Lake
 from tillhouse.plans.silver import merge_into_silver
 from tillhouse.schema import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, WALL_TIME, schema_of
 from tillhouse.storage.table import Table
-from tillhouse.streaming.batches import BUCKETS, add_bucket, drain, fold_batch
+from tillhouse.streaming.batches import BUCKETS, bucket_of, drain, fold_batch
 
 CORRECTIONS_SCHEMA = schema_of(
     {
@@ -51,10 +51,11 @@ def stream_corrections(feed: DataFrame, lake: Lake, buckets: int = BUCKETS) -> T
         "changed_at",
         is_delete().alias("is_deleted"),
         *(F.when(~is_delete(), F.col(name)).alias(name) for name in ("quantity", "price")),
+        bucket_of(lake.spark, LINE_KEY, buckets, state).alias("bucket"),
     )
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         fold_batch(table, latest_changes(batch), latest_changes, batch_id, state)
 
-    drain(add_bucket(changes, LINE_KEY, buckets, state), state, merge)
+    drain(changes, state, merge)
     return table

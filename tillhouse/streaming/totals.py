@@ -14,7 +14,7 @@ from tillhouse.plans.lake import Lake
 from tillhouse.schema import BIGINT, DATE, DOUBLE, INT, TEXT, WALL_TIME, schema_of
 from tillhouse.storage.filesystem import join_path
 from tillhouse.storage.table import Table
-from tillhouse.streaming.batches import BUCKETS, add_bucket, drain, fold_batch
+from tillhouse.streaming.batches import BUCKETS, bucket_of, drain, fold_batch
 from tillhouse.streaming.ledger import LedgerEntry, record_batch
 
 HOURLY_REVENUE_SCHEMA = schema_of(
@@ -75,6 +75,7 @@ def stream_customer_totals(bronze: DataFrame, lake: Lake, buckets: int = BUCKETS
     """
     table = lake.table("customer_totals", "gold/customer_totals", CUSTOMER_TOTALS_SCHEMA, ("bucket",))
     state = lake.stream_state(table)
+    bucket = bucket_of(lake.spark, ["customer_id"], buckets, state)
 
     def add_up(rows: DataFrame) -> DataFrame:
         return rows.groupBy("customer_id", "bucket").agg(
@@ -99,8 +100,7 @@ def stream_customer_totals(bronze: DataFrame, lake: Lake, buckets: int = BUCKETS
         news = new_lines.unionByName(
             new_orders.selectExpr("customer_id", "1 AS frequency"), allowMissingColumns=True
         )
-        changes = add_up(add_bucket(news, ["customer_id"], buckets, state))
-        fold_batch(table, changes, add_up, batch_id, state)
+        fold_batch(table, add_up(news.withColumn("bucket", bucket)), add_up, batch_id, state)
 
     drain(exclude_anonymous(purchase_lines(bronze)), state, merge)
     return table
