@@ -48,8 +48,8 @@ def odd_datasets() -> dict[str, list[dict]]:
         "line_corrections": changes + changes[:40],
         "landing_files": _landing_files(),
         "landing_lines": [
-            {"line_id": n, "file_id": rng.randrange(9), "line_text": rng.choice([*"abcA ", "", "a "])}
-            for n in range(60)
+            {"line_id": line_id, "file_id": rng.randrange(9), "line_text": text}
+            for line_id, text in enumerate(rng.choices([*"abcA ", "", "a "], k=60))
         ],
     }
 

@@ -13,8 +13,9 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.datasets import DATASETS, local_frame
+from tillhouse.sources.datasets import DATASETS
 from tillhouse.sources.landing import STANDARD_HEADER
+from tillhouse.storage.workspace import local_frame
 
 RUN_TIME = datetime(2024, 7, 1, 6)
 # A made-up bronze row; tests change the columns that they care about.

@@ -20,11 +20,12 @@ def baskets() -> list[list[str]]:
 
 def purchases_of(spark, baskets):
     rows = [(str(number), code) for number, basket in enumerate(baskets) for code in basket]
-    return table_of(spark, [*rows, *rows[:9], (None, "a"), ("x", None)], "invoice string, stockcode string")
+    odd_rows = [*rows[:9], (None, "a"), ("x", None)]
+    return table_of(spark, rows + odd_rows, "invoice string, stockcode string")
 
 
 def frequent_subsets(baskets, sizes, threshold) -> dict[tuple, int]:
-    counts = Counter(codes for basket in baskets for n in sizes for codes in combinations(basket, n))
+    counts = Counter(codes for items in baskets for n in sizes for codes in combinations(items, n))
     return {codes: count for codes, count in counts.items() if count >= threshold}
 
 

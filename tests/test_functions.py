@@ -31,7 +31,8 @@ def test_line_amounts_equal_decimal_arithmetic(spark):
 @pytest.mark.parametrize("decimals", [0, 1, 2])
 def test_ratios_are_rounded_half_up(spark, decimals):
     cases = [(dividend, divisor) for dividend in range(60) for divisor in (0, 2, 3, 8, 40, 200)]
-    ratios = table_of(spark, cases, "a long, b long").select(money.rounded_ratio("a", "b", decimals))
+    ratio = money.rounded_ratio("a", "b", decimals)
+    ratios = table_of(spark, cases, "a long, b long").select(ratio)
     assert rows_of(ratios) == [
         (float(half_up(Decimal(a) / b, decimals)) if b else None,) for a, b in cases
     ]
@@ -61,8 +62,8 @@ def test_fields_are_parsed_strictly(spark, data_type, readable, unreadable):
 
 
 def test_the_hour_that_summer_time_skips_stays_as_it_is(spark):
-    skipped = clock.wall_time(datetime(2023, 3, 12, 2, 30))
-    assert rows_of(spark.range(1).select(clock.hour_start(skipped))) == [(datetime(2023, 3, 12, 2),)]
+    hour = clock.hour_start(clock.wall_time(datetime(2023, 3, 12, 2, 30)))
+    assert rows_of(spark.range(1).select(hour)) == [(datetime(2023, 3, 12, 2),)]
 
 
 def test_days_are_matched_from_their_first_to_their_last_instant(spark):

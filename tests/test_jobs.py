@@ -72,8 +72,8 @@ def test_a_retried_copy_leaves_no_extra_rows_and_records_its_sources(delivered,
     assert {source["name"]: source["size_bytes"] for source in sources} == {
         name: Path(delivered, name).stat().st_size for name in ("a.csv", "b.csv")
     }
-    chunks = [pq.read_metadata(file).row_group(0).column(0) for file in data_files(lake.copied.path)]
-    assert {chunk.compression for chunk in chunks} == {"SNAPPY"}
+    for file in data_files(lake.copied.path):
+        assert pq.read_metadata(file).row_group(0).column(0).compression == "SNAPPY"
 
 
 def test_silver_has_one_file_per_small_month(split_spark, lake):
@@ -93,7 +93,8 @@ def test_a_header_only_delivery_gives_empty_tables_with_full_schemas(spark, land
     write_csv(landing / "a.csv")
     summary = refresh_all(str(landing), lake, RUN_TIME).collect()
     assert [row.row_count for row in summary] == [0] * 6
-    assert [len(spark.read.parquet(row.path).columns) for row in summary] == [11, 19, 12, 11, 15, 13]
+    widths = [len(spark.read.parquet(row.path).columns) for row in summary]
+    assert widths == [11, 19, 12, 11, 15, 13]
 
 
 def test_a_stage_is_retried_once_and_then_stops_the_later_ones(delivered, lake, failures):
@@ -167,7 +168,8 @@ def test_a_corrected_date_moves_the_line_to_its_new_month(spark, lake):
     stored = frame_of(spark, [line(invoicedate=JANUARY), line(invoice="2", invoicedate=FEBRUARY)])
     silver.write_silver(stored, lake.silver, RUN_TIME)
     february = month_files(lake.silver, 2)
-    moved = line(change_id=9, changed_at=RUN_TIME, change_type="upsert", invoicedate=MARCH, price=3.0)
+    change = {"change_id": 9, "changed_at": RUN_TIME, "change_type": "upsert"}
+    moved = line(invoicedate=MARCH, price=3.0, **change)
     unusable = [moved | {"change_id": 10, "quantity": None}, moved | {"change_type": None}]
     feed = frame_of(spark, [moved, moved, *unusable], "line_corrections")
 

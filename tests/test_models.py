@@ -1,7 +1,7 @@
 """Each model beats its simple rivals on sales that it has not seen, and never learns from them."""
 
 from collections import Counter, defaultdict
-from datetime import date, datetime
+from datetime import date
 from itertools import combinations
 
 import numpy as np
@@ -145,7 +145,8 @@ def test_a_small_catalogue_is_offered_whole(spark):
     bought = [(1.0, "A"), (1.0, "B"), (1.0, "C"), (2.0, "C"), (3.0, "A"), (None, "D")]
     lines = frame_of(spark, [line(customer_id=buyer, stockcode=code) for buyer, code in bought])
     offers = recommendations.product_recommendations(silver_lines(lines), date(2025, 1, 1))
-    assert sorted(rows_of(offers.drop("score"))) == [(2, 1, "A"), (2, 2, "B"), (3, 1, "C"), (3, 2, "B")]
+    expected = [(2, 1, "A"), (2, 2, "B"), (3, 1, "C"), (3, 2, "B")]
+    assert sorted(rows_of(offers.drop("score"))) == expected
 
 
 def lloyd_cost(points: np.ndarray, seed: int) -> float:
@@ -165,7 +166,8 @@ def test_clusters(spark, sales, tmp_path):
     assert set(own) == set(range(5))
     means = np.array([points[own == cluster].mean(axis=0) for cluster in range(5)])
     assert (((points[:, None] - means) ** 2).sum(axis=2).argmin(axis=1) == own).mean() >= 0.95
-    assert ((points - means[own]) ** 2).sum() <= 1.25 * min(lloyd_cost(points, n) for n in range(10))
+    best_of_ten = min(lloyd_cost(points, seed) for seed in range(10))
+    assert ((points - means[own]) ** 2).sum() <= 1.25 * best_of_ten
 
     stored = load_model(spark, str(tmp_path), clusters.ClusterModel)
     assert_same_rows(rows_of(stored.assign(result.drop("cluster"))), rows_of(result))
@@ -195,10 +197,10 @@ def test_later_baskets_stay_within_the_learned_categories(sales, truth):
 def test_a_product_that_is_only_bought_alone_joins_its_namesakes(spark):
     shelves = {"TEA": ["CUP", "POT", "TIN"], "GARDEN": ["HOE", "RAKE", "FORK"]}
     lines = [
-        line(invoice=f"{shelf}{day}", stockcode=item, description=f"{shelf} {item}", invoicedate=sold)
+        line(invoice=f"{shelf} {visit}", stockcode=item, description=f"{shelf} {item}")
         for shelf, items in shelves.items()
         for item in items
-        for day, sold in enumerate([datetime(2024, 1, 1), None])
+        for visit in range(2)
     ] + [line(invoice="alone", stockcode="COSY", description="tea cosy")]
     learned = categories.product_categories(silver_lines(frame_of(spark, lines)), count=2)
     names = dict(rows_of(learned, "stockcode", "category_name"))

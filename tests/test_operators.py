@@ -72,7 +72,8 @@ def test_running_totals_continue_across_ranges(split_spark):
 
 
 def test_a_state_that_comes_back_starts_a_new_period(spark):
-    states = table_of(spark, zip("kkkkkk", range(6), [*"aab", None, None, "a"]), "k string, t int, s string")
+    observations = zip("kkkkkk", range(6), [*"aab", None, None, "a"])
+    states = table_of(spark, observations, "k string, t int, s string")
     periods = ordering.validity_periods(states, "k", "t", "s").orderBy("valid_from").drop("k")
     assert rows_of(periods) == [(0, 2, "a", 2), (2, 3, "b", 1), (3, 5, None, 2), (5, None, "a", 1)]
 
@@ -81,7 +82,7 @@ def test_as_of_join_equals_searching_all_events(split_spark):
     rng = random.Random(4)
 
     def moment() -> datetime:
-        return datetime(2024, 1, 1) + timedelta(days=rng.randrange(0, 60, 3), hours=rng.randrange(4))
+        return datetime(2024, 1, 1, rng.randrange(4)) + timedelta(days=rng.randrange(0, 60, 3))
 
     events = [(rng.choice([0, 0, 0, 1, 2]), moment(), n) for n in range(80)]
     probes = [(rng.randrange(4), moment()) for _ in range(200)]
@@ -92,20 +93,23 @@ def test_as_of_join_equals_searching_all_events(split_spark):
         "asked",
         "happened",
     )
-    assert bag_of(joined) == Counter(
-        (key, time, *max((e[1:] for e in events if e[0] == key and e[1] <= time), default=(None,) * 2))
-        for key, time in probes
-    )
+
+    def latest_event(key: int, time: datetime) -> tuple:
+        return max((e[1:] for e in events if e[0] == key and e[1] <= time), default=(None, None))
+
+    assert bag_of(joined) == Counter((*probe, *latest_event(*probe)) for probe in probes)
 
 
 def test_components_follow_long_chains_and_hubs(spark):
     chain = [(n, n + 1) for n in range(300)]
     hub = [(1000, n) for n in range(1001, 1200)]
-    edges = table_of(spark, [*chain, *hub, (2000, 2001), (2001, 2000), (3000, 3000)], "a int, b int")
+    loops = [(2000, 2001), (2001, 2000), (3000, 3000)]
+    edges = table_of(spark, chain + hub + loops, "a int, b int")
     members = defaultdict(set)
     for node, component in rows_of(connected_components(edges)):
         members[component].add(node)
-    assert sorted(members.values(), key=min) == [set(range(301)), set(range(1000, 1200)), {2000, 2001}]
+    expected = [set(range(301)), set(range(1000, 1200)), {2000, 2001}]
+    assert sorted(members.values(), key=min) == expected
     assert all(component in nodes for component, nodes in members.items())
 
 

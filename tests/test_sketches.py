@@ -38,7 +38,8 @@ def test_approximate_quartiles(spark, data):
     assert [row[0] for row in report] == list(MEASURES)
     for measure, customers, *cuts in report:
         assert customers == sum(value is not None for value in values[measure])
-        assert all(cut in near_quantile(values[measure], p, 0.05) for cut, p in zip(cuts, QUARTILES))
+        for cut, fraction in zip(cuts, QUARTILES):
+            assert cut in near_quantile(values[measure], fraction, 0.05)
 
 
 def test_approximate_scores_follow_from_allowed_cuts(spark, data):

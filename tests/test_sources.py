@@ -88,7 +88,8 @@ def test_each_file_gets_the_narrowest_types_that_fit(spark, landing):
         "2,3000000000,,1.5,,5d,7",
     )
     write_csv(landing / "header only.csv")
-    report = infer_column_types(find_deliveries(spark, str(landing))).orderBy("file_name", "position")
+    deliveries = find_deliveries(spark, str(landing))
+    report = infer_column_types(deliveries).orderBy("file_name", "position")
     inferred = ["int", "bigint", "string", "double", "timestamp", "string", "string", "int"]
     assert rows_of(report, "inferred_type") == [(name,) for name in inferred + ["string"] * 8]
     assert rows_of(report.where("NOT differs AND file_name = 'a.csv'"), "position") == [(3,), (5,)]

@@ -10,7 +10,6 @@ import pytest
 
 from tests.support import RUN_TIME, bag_of, data_files, rows_of
 from tillhouse.schema import INT, TEXT, schema_of
-from tillhouse.sources.datasets import local_frame
 from tillhouse.storage import catalog, workspace
 from tillhouse.storage.compaction import compact_table, files_per_partition
 from tillhouse.storage.journal import Journal
@@ -27,7 +26,7 @@ def table(lake):
 
 @pytest.fixture
 def notes(spark):
-    return lambda *rows: local_frame(spark, rows, SCHEMA)
+    return lambda *rows: workspace.local_frame(spark, rows, SCHEMA)
 
 
 def test_a_table_is_empty_until_written_and_keeps_its_column_order(table, notes):

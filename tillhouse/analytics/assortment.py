@@ -6,11 +6,11 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.lines import is_product_name
+from tillhouse.functions.lines import product_name
 from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.operators.cleaning import require
 from tillhouse.operators.components import connected_components
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.joins import join_null_safe, look_up
 from tillhouse.operators.ordering import running_totals, top_per_group
 from tillhouse.storage.workspace import materialize
 
@@ -70,9 +70,8 @@ def product_dimension(purchases: DataFrame) -> DataFrame:
         F.min("invoicedate").alias("first_sold"),
         F.max("invoicedate").alias("last_sold"),
     )
-    name = _tidy("description")
     names = spellings.groupBy(
-        _tidy("stockcode").alias("stockcode"), F.when(is_product_name(name), name).alias("name")
+        _tidy("stockcode").alias("stockcode"), product_name(_tidy("description")).alias("name")
     ).agg(*usage)
     most_used = F.min(F.when(F.col("name").isNotNull(), F.struct(-F.col("line_count"), "name")))
     return names.groupBy("stockcode").agg(
@@ -86,14 +85,13 @@ def linked_stock_codes(purchases: DataFrame) -> DataFrame:
     Each code is linked only to the smallest code of a description, so a description that many
     codes share gives as many links, not their square.
     """
-    description = F.col("description")
     names = materialize(
         require(purchases, "stockcode")
-        .select("stockcode", F.when(is_product_name(description), description).alias("name"))
+        .select("stockcode", product_name(F.col("description")).alias("name"))
         .distinct()
     )
     anchors = names.groupBy("name").agg(F.min("stockcode").alias("anchor"))
-    components = connected_components(names.join(anchors, "name").select("stockcode", "anchor"))
+    components = connected_components(look_up(names, anchors, "name").select("stockcode", "anchor"))
     members = materialize(
         names.select("stockcode")
         .distinct()
@@ -103,7 +101,7 @@ def linked_stock_codes(purchases: DataFrame) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("stockcode").alias("group_code"), F.count("*").alias("group_size")
     )
-    return members.join(groups, "component").drop("component")
+    return look_up(members, groups, "component").drop("component")
 
 
 def _tidy(text: str) -> Column:

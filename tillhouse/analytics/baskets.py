@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import require
+from tillhouse.operators.joins import look_up
 from tillhouse.storage.workspace import materialize
 
 CHUNK_SIZE = 512
@@ -43,7 +44,8 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_S
     )
     members = items.join(products, "stockcode").select("invoice", "id")
     large = materialize(members.groupBy("invoice").count().where(F.col("count") > chunk_size))
-    largest = [row.invoice for row in large.orderBy(F.desc("count"), "invoice").head(_MASK_BITS + 1)]
+    by_size = large.orderBy(F.desc("count"), "invoice")
+    largest = [row.invoice for row in by_size.head(_MASK_BITS + 1)]
     aside = largest[: min(min_baskets - 1, _MASK_BITS)]
 
     proposing = members.where(~F.col("invoice").isin(aside))
@@ -112,7 +114,7 @@ def frequent_itemsets(
     )
     paired = found.selectExpr("explode(array_append(prefix, last)) AS stockcode").distinct()
     remainders = (
-        items.join(paired, "stockcode")
+        look_up(items, paired, "stockcode")
         .groupBy("invoice")
         .agg(_sorted_list("stockcode").alias("items"))
         .selectExpr("CAST(array() AS array<string>) AS prefix", "items", "1L AS baskets")
@@ -154,7 +156,7 @@ def _pairs_by_chunk(members: DataFrame, large: DataFrame, chunk_size: int) -> Da
     """The same pairs as of whole baskets, from chunks of about ``chunk_size`` products."""
     chunk_count = F.coalesce(F.ceil(F.col("count") / chunk_size), F.lit(1))
     chunks = materialize(
-        members.join(large, "invoice", "left")
+        look_up(members, large, "invoice", "left")
         .withColumn("chunks", chunk_count)
         .groupBy("invoice", "chunks", F.pmod(F.xxhash64("id"), "chunks").alias("chunk"))
         .agg(_sorted_list("id").alias("items"))
@@ -194,11 +196,13 @@ def _with_masks(products: DataFrame, members: DataFrame, invoices: list[str]) ->
 def _extend_prefixes(remainders: DataFrame, found: DataFrame) -> DataFrame:
     """Move each item in turn to the prefix, and keep the later items that ``found`` allows."""
     followers = found.groupBy("prefix").agg(F.collect_list("last").alias("followers"))
-    return (
+    extended = (
         _heads_and_tails(remainders, "prefix", "baskets")
         .where("size(items) > 1")
         .withColumn("prefix", F.array_append("prefix", F.col("a")))
-        .join(followers, "prefix")
+    )
+    return (
+        look_up(extended, followers, "prefix")
         .withColumn("items", F.array_intersect("items", "followers"))
         .where("size(items) > 1")
         .groupBy("prefix", "items")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.cleaning import require
 from tillhouse.operators.distribution import exact_quantiles
-from tillhouse.operators.joins import narrow_to_keys
+from tillhouse.operators.joins import look_up, narrow_to_keys
 from tillhouse.operators.ordering import validity_periods
 from tillhouse.storage.workspace import materialize
 
@@ -50,7 +50,7 @@ def price_outliers(purchases: DataFrame, factor: int = 5) -> DataFrame:
     direction = F.when(exceeds("rounded", "median_price"), "high").when(
         exceeds("median_price", "rounded"), "low"
     )
-    judged = prices.join(medians, "stockcode").withColumn("direction", direction)
+    judged = look_up(prices, medians, "stockcode").withColumn("direction", direction)
     outlying = materialize(require(judged, "direction"))
     return (
         narrow_to_keys(lines, outlying, key, outlying.count())

@@ -4,7 +4,16 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.analytics import assortment, baskets, loyalty, prices, returns, revenue, segments, sketches
+from tillhouse.analytics import (
+    assortment,
+    baskets,
+    loyalty,
+    prices,
+    returns,
+    revenue,
+    segments,
+    sketches,
+)
 from tillhouse.marts.customers import customer_metrics
 from tillhouse.plans.lake import Lake
 from tillhouse.sources.datasets import read_bronze, read_purchases, read_sales

@@ -127,7 +127,9 @@ def rolling_daily_trends(sales: DataFrame) -> DataFrame:
         .fillna(0)
         .select(
             "date",
-            *(from_cents(name).alias(name) for name in ("daily_revenue", "revenue_7d", "revenue_28d")),
+            from_cents("daily_revenue").alias("daily_revenue"),
+            from_cents("revenue_7d").alias("revenue_7d"),
+            from_cents("revenue_28d").alias("revenue_28d"),
             from_cents(F.sum("daily_revenue").over(year_so_far)).alias("revenue_ytd"),
             "customers_28d",
         )

@@ -17,7 +17,7 @@ from tillhouse.storage.table import Table, Write
 COUNTED = {"invoices": "invoice", "customers": "customer_id", "products": "stockcode"}
 # 2^14 registers take at most 16 KB and have a standard error of 0.8%.
 SKETCH_BITS = 14
-LINE_VALUE_QUANTILES = {"p50": Fraction(50, 100), "p90": Fraction(90, 100), "p99": Fraction(99, 100)}
+LINE_VALUE_QUANTILES = {f"p{percent}": Fraction(percent, 100) for percent in (50, 90, 99)}
 
 
 def daily_summaries(purchases: DataFrame) -> DataFrame:
@@ -66,7 +66,9 @@ def line_value_quantiles(sales: DataFrame, rank_error: float = 0.001) -> DataFra
     )
 
 
-def frequent_products(purchases: DataFrame, share: float = 0.004, error: float = 0.001) -> DataFrame:
+def frequent_products(
+    purchases: DataFrame, share: float = 0.004, error: float = 0.001
+) -> DataFrame:
     """Each month's stock codes that are on at least ``share`` of its lines.
 
     Estimates are off by at most ``error`` of the month's lines, and codes within that distance

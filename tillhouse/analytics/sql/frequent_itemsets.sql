@@ -10,7 +10,10 @@ WITH RECURSIVE items AS (
     FROM subsets s JOIN items i ON i.invoice = s.invoice AND stockcode > stockcodes[-1]
     QUALIFY count(*) OVER (PARTITION BY stockcodes, stockcode) >= greatest(10, s.n / 500)
 )
-SELECT stockcodes, len(stockcodes)::INTEGER AS set_size, count(*) AS baskets, count(*) / n AS support
+SELECT stockcodes,
+       len(stockcodes)::INTEGER AS set_size,
+       count(*) AS baskets,
+       count(*) / n AS support
 FROM subsets
 WHERE len(stockcodes) >= 2
 GROUP BY stockcodes, n

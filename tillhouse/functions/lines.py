@@ -41,6 +41,6 @@ def customer_number(anonymous: int = ANONYMOUS_CUSTOMER) -> Column:
     return F.coalesce(F.col("customer_id").try_cast("int"), F.lit(anonymous))
 
 
-def is_product_name(description: Column) -> Column:
-    """The description names a product: it is neither blank nor the placeholder."""
-    return (F.trim(description) != "") & (description != NO_DESCRIPTION)
+def product_name(description: Column) -> Column:
+    """The description if it names a product; null if it is blank or the placeholder."""
+    return F.when((F.trim(description) != "") & (description != NO_DESCRIPTION), description)

@@ -19,9 +19,12 @@ _SPELLINGS = {
 }
 
 
+def is_spelled_like(text: Column, data_type: DataType) -> Column:
+    """``text`` has the form of a number or time of that type, though it may be out of range."""
+    return text.rlike(rf"\A{_SPELLINGS[data_type]}\z")
+
+
 def parse_field(text: Column, data_type: DataType) -> Column:
     """The value that ``text`` spells, or null if it spells none of that type."""
     value = text.try_cast(data_type)
-    if data_type not in _SPELLINGS:
-        return value
-    return F.when(text.rlike(rf"\A{_SPELLINGS[data_type]}\z"), value)
+    return F.when(is_spelled_like(text, data_type), value) if data_type in _SPELLINGS else value

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import basket_items
-from tillhouse.functions.lines import is_product_name
+from tillhouse.functions.lines import product_name
 from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.models.kmeans import fit_centres, nearest_centre
 from tillhouse.operators.cleaning import require
-from tillhouse.operators.joins import attach_scalars
+from tillhouse.operators.joins import attach_scalars, look_up
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.storage.workspace import materialize
 
@@ -23,23 +23,20 @@ DIMENSIONS = 32
 SMOOTHING_STEPS = 2
 WORDS_IN_NAME = 3
 UNNAMED = "UNNAMED"
+_WORD = r"\p{L}{2,}"
 _AXES = [f"v{axis}" for axis in range(DIMENSIONS)]
 
 
 def product_categories(purchases: DataFrame, count: int = 12) -> DataFrame:
-    """Each stock code's most used ``description``, its ``category`` from 0, and a ``category_name``.
+    """Each stock code's most used ``description``, its ``category`` from 0, and that one's name.
 
-    The name lists the words that are most typical of the category.
+    ``category_name`` lists the words that are most typical of the category.
     """
     description = F.col("description")
-    names = materialize(
-        require(purchases, "stockcode")
-        .groupBy("stockcode", F.when(is_product_name(description), description).alias("description"))
-        .count()
-    )
-    words = names.selectExpr(
-        "stockcode", r"explode(regexp_extract_all(upper(description), r'\p{L}{2,}', 0)) AS word"
-    ).distinct()
+    name = product_name(description).alias("description")
+    names = materialize(require(purchases, "stockcode").groupBy("stockcode", name).count())
+    word = F.explode(F.regexp_extract_all(F.upper(description), F.lit(_WORD), 0)).alias("word")
+    words = materialize(names.select("stockcode", word).distinct())
     products = names.groupBy("stockcode").agg(
         F.expr("min_by(description, (description IS NULL, -count, description)) AS description")
     )
@@ -93,7 +90,7 @@ def _companion_vectors(vectors: DataFrame, items: DataFrame) -> DataFrame:
         "invoice", "1 / size AS own_share", *_each_axis("{v} / size")
     )
     around = _sum_by(
-        items.join(baskets, "invoice"),
+        look_up(items, baskets, "invoice"),
         "stockcode",
         "sum(own_share) AS own_weight",
         "sum(1 - own_share) AS weight",
@@ -114,7 +111,7 @@ def _blend_with_namesakes(vectors: DataFrame, words: DataFrame) -> DataFrame:
     meanings = _sum_by(words.join(vectors, "stockcode"), "word", "count(*) AS uses").selectExpr(
         "word", *_each_axis("{v} / (uses + 2)")
     )
-    namesakes = _unit_length(_sum_by(words.join(meanings, "word"), "stockcode"))
+    namesakes = _unit_length(_sum_by(look_up(words, meanings, "word"), "stockcode"))
     return _unit_length(_sum_by(vectors.unionByName(namesakes), "stockcode"))
 
 

@@ -38,5 +38,6 @@ def nearest_centre(point: Column, centres: Centres) -> Column:
         squares = F.zip_with(point, centre, lambda x, y: (x - y) * (x - y))
         return F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
 
-    distances = F.transform(F.expr(f"array({listed})").cast("array<array<double>>"), squared_distance)
+    matrix = F.expr(f"CAST(array({listed}) AS array<array<double>>)")
+    distances = F.transform(matrix, squared_distance)
     return (F.array_position(distances, F.array_min(distances)) - 1).cast("int")

@@ -60,7 +60,7 @@ def daily_activity(sales: DataFrame) -> DataFrame:
 
 
 def customer_snapshots(activity: DataFrame, cutoffs: Sequence[date]) -> DataFrame:
-    """Per cutoff and customer who bought before it: their past, ``churned`` and ``actual_spend``."""
+    """Per cutoff and customer known by then: their past, ``churned`` and ``actual_spend``."""
     recent, ahead = f"age BETWEEN 1 AND {HORIZON_DAYS}", f"age BETWEEN {1 - HORIZON_DAYS} AND 0"
     measures = [
         "min(age) FILTER (WHERE age > 0) AS days_silent",

@@ -195,7 +195,7 @@ def sale_days(rows: DataFrame) -> set[date | None]:
 def split_by_load_date(
     bronze: DataFrame, starts: Sequence[date]
 ) -> Iterator[tuple[DataFrame, DataFrame]]:
-    """Cut bronze before each of the load dates ``starts``: each part, and all rows up to its end."""
+    """Cut bronze before each load date of ``starts``: each part, and all rows up to its end."""
     loaded_on = F.col("_ingestion_date")
     for start, end in zip((None, *starts), (*starts, None)):
         so_far = bronze.where(loaded_on < end) if end else bronze

@@ -25,14 +25,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     components = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
         later = components.toDF("component", "_final")
-        components = earlier.join(later, "component", "left").select(
-            "node", F.coalesce("_final", "component").alias("component")
-        )
+        followed = earlier.join(later, "component", "left")
+        components = materialize(followed.selectExpr("node", "nvl(_final, component) AS component"))
     return components
 
 
 def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("node")) for end in "ab"]
+    ends = [F.expr(f"struct(xxhash64({seed}, {end}) AS lot, {end} AS node)") for end in "ab"]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
 

@@ -22,6 +22,16 @@ def join_null_safe(
     return joined.drop(*aliases.values())
 
 
+def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """An ordinary join for ``rows`` among which one key may be very common.
+
+    Adaptive execution splits a hot key over many tasks, but not if an aggregation by the same key
+    comes just before or after the join and shares its shuffle. A null-safe join always has
+    shuffles of its own, so it is used here, with the null keys taken out.
+    """
+    return join_null_safe(rows, per_key.where(F.col(key).isNotNull()), [key], how)
+
+
 def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame, such as a grand total, to every row.
 

@@ -62,7 +62,7 @@ class Lake:
 
     @property
     def arrivals(self) -> Table:
-        """Bronze as the file stream fills it. It has its own folder, which batch jobs never write."""
+        """Bronze as the file stream fills it, in a folder that batch jobs never write to."""
         return self.table("arrivals", "bronze/arrivals", BRONZE_SCHEMA, ("_ingestion_date",))
 
     @property

@@ -117,14 +117,16 @@ def update_daily_trends(
     """Bring the daily mart up to date load by load, recomputing only the days that change."""
     lake, bronze = Lake.scratch(spark), read_bronze(spark, data_dir)
     for number, (load, so_far) in enumerate(split_by_load_date(bronze, starts)):
-        gold.update_daily_trends(silver_lines(so_far), purchase_lines(load), lake, number, utc_now())
+        lines, new_sales = silver_lines(so_far), purchase_lines(load)
+        gold.update_daily_trends(lines, new_sales, lake, number, utc_now())
     measures = ["total_orders", "unique_customers", "total_items", "daily_revenue"]
     return gold.updated_daily_mart(lake).read().select("date", *measures, "last_round")
 
 
 def _built_silver(bronze: DataFrame) -> DataFrame:
-    silver.build_silver(bronze, Lake.scratch(bronze.sparkSession).silver, utc_now())
-    return bronze.sparkSession.table(SILVER_VIEW).drop("_silver_timestamp")
+    table = Lake.scratch(bronze.sparkSession).silver
+    silver.build_silver(bronze, table, utc_now())
+    return table.read().drop("_silver_timestamp")
 
 
 def _lake_with_silver(spark: SparkSession, data_dir: str) -> Lake:

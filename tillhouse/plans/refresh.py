@@ -57,7 +57,8 @@ def refresh_all(
 
 def run_log(lake: Lake) -> DataFrame:
     """Every recorded outcome of each stage, and of each whole ``refresh``, oldest first."""
-    return read_journals(lake.spark, lake.path(_RUN_LOG), RUN_LOG_SCHEMA).orderBy("stage", "version")
+    outcomes = read_journals(lake.spark, lake.path(_RUN_LOG), RUN_LOG_SCHEMA)
+    return outcomes.orderBy("stage", "version")
 
 
 @dataclass(frozen=True)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import customer_number, is_valid
 from tillhouse.operators.cleaning import conform_bronze, require
+from tillhouse.operators.joins import look_up
 from tillhouse.schema import BUSINESS_COLUMNS
 
 # A sale is normally loaded the next morning.
@@ -32,12 +33,11 @@ def load_quality_report(bronze: DataFrame) -> DataFrame:
         F.count_if(load_delay() > ON_TIME_DAYS).alias("late_rows"),
         F.max(load_delay()).alias("max_delay_days"),
     )
+    lines = bronze.groupBy("_source_file", *BUSINESS_COLUMNS).agg(F.count("*").alias("copies"))
     # A line has one row per file by now, however often it was repeated.
     deliveries_of_line = Window.partitionBy(*BUSINESS_COLUMNS).orderBy("loaded_at", "_source_file")
     repeats = (
-        bronze.groupBy("_source_file", *BUSINESS_COLUMNS)
-        .agg(F.count("*").alias("copies"))
-        .join(bronze.groupBy("_source_file").agg(loaded_at), "_source_file")
+        look_up(lines, bronze.groupBy("_source_file").agg(loaded_at), "_source_file")
         .withColumn("resent", F.row_number().over(deliveries_of_line) > 1)
         .groupBy("_source_file")
         .agg(F.count("*").alias("lines"), F.expr("sum(if(resent, copies, 0)) AS resent_rows"))

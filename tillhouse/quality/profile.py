@@ -47,5 +47,5 @@ def null_rates(rows: DataFrame) -> DataFrame:
 def duplicate_count(rows: DataFrame) -> DataFrame:
     """One row: how many rows there are, how many different ones, and how many repeats."""
     copies = rows.groupBy(*map(quoted, rows.columns)).agg(F.count("*").alias("_copies"))
-    counts = copies.selectExpr("coalesce(sum(_copies), 0) AS total_rows", "count(*) AS distinct_rows")
+    counts = copies.selectExpr("nvl(sum(_copies), 0) AS total_rows", "count(*) AS distinct_rows")
     return counts.withColumn("duplicate_rows", F.expr("total_rows - distinct_rows"))

@@ -12,8 +12,8 @@ from tillhouse.functions.names import normalize_name
 from tillhouse.functions.parsing import parse_field
 from tillhouse.operators.cleaning import conform_bronze
 from tillhouse.schema import BUSINESS_TYPES, LANDING_TYPES, LINEAGE_TYPES, TEXT, schema_of
-from tillhouse.sources.delimited import STANDARD_DIALECT, read_raw_lines, source_name, text_schema
-from tillhouse.sources.landing import Deliveries
+from tillhouse.sources.delimited import STANDARD_DIALECT, read_raw_lines, text_schema
+from tillhouse.sources.landing import STANDARD_HEADER, Deliveries
 from tillhouse.storage.table import Table, Write
 
 INVALID_SCHEMA = schema_of(BUSINESS_TYPES | LINEAGE_TYPES | {"reason": TEXT})
@@ -37,7 +37,7 @@ def invalid_lines(bronze: DataFrame) -> DataFrame:
 def quarantine_invalid_lines(
     bronze: DataFrame, quarantine: Table, run_time: datetime | None = None
 ) -> Write:
-    """Overwrite ``quarantine`` with bronze's invalid lines, so returns and errors can be audited."""
+    """Overwrite ``quarantine`` with bronze's invalid lines, for an audit of returns and errors."""
     return quarantine.overwrite(invalid_lines(bronze).hint("rebalance"), run_time)
 
 
@@ -52,8 +52,8 @@ def screen_lines(deliveries: Deliveries) -> DataFrame:
     options = STANDARD_DIALECT.options() | {"columnNameOfCorruptRecord": "_misfit"}
     # Behind a generator, a filter on the reason cannot make Spark split the line again.
     split = F.inline(F.array(F.from_csv("line_text", layout, options)))
-    lines = read_raw_lines(deliveries.folder.spark, deliveries.paths)
-    fields = lines.select(source_name(deliveries.folder).alias("file_name"), "line_text", split)
+    lines = read_raw_lines(deliveries.folder.spark, deliveries.paths, STANDARD_HEADER)
+    fields = lines.select("*", split)
 
     reason, typed = F.when(F.col("_misfit").isNotNull(), "field_count"), {}
     for name, data_type in LANDING_TYPES.items():

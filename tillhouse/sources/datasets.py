@@ -1,11 +1,6 @@
 """The datasets of a data folder. Each is a Parquet file or folder named ``<name>.parquet``."""
 
-from collections.abc import Iterable
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from tillhouse.operators.cleaning import exclude_cancelled, purchase_lines, silver_lines
 from tillhouse.schema import (
@@ -74,9 +69,3 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid bronze lines that are not cancellations, repeats included."""
     return purchase_lines(read_bronze(spark, data_dir))
-
-
-def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
-    """A few rows of metadata as a DataFrame whose size Spark knows and that needs no worker."""
-    records = [dict(zip(schema.names, row)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

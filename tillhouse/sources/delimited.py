@@ -55,9 +55,10 @@ def read_csv_text(
     return spark.read.csv(paths, text_schema(names), header=True, **dialect.options())
 
 
-def read_raw_lines(spark: SparkSession, paths: Paths) -> DataFrame:
-    """The non-blank lines after each file's header, unsplit, as ``line_text``."""
-    return read_csv_text(spark, paths, ["line_text"], _WHOLE_LINES)
+def read_raw_lines(spark: SparkSession, paths: Paths, header: str) -> DataFrame:
+    """``file_name`` and unsplit ``line_text`` of the non-blank lines after the ``header``."""
+    lines = read_csv_text(spark, paths, [header], _WHOLE_LINES)
+    return lines.select(source_name().alias("file_name"), column(header).alias("line_text"))
 
 
 def apply_types(fields: DataFrame, schema: StructType = LANDING_SCHEMA) -> DataFrame:
@@ -87,9 +88,17 @@ def read_csv_inferred(
     return spark.read.csv(paths, header=True, inferSchema=True, **dialect.options())
 
 
-def source_name(folder: Folder) -> Column:
-    """For rows read from files below ``folder``: the file's relative name, not URL-encoded."""
-    path = F.col("_metadata.file_path")
+def source_name() -> Column:
+    """For rows read from files: the file's own name."""
+    return _decoded(F.col("_metadata.file_name"))
+
+
+def source_path(folder: Folder) -> Column:
+    """For rows read from files below ``folder``: the file's name with its subfolders."""
+    return F.substr(_decoded(F.col("_metadata.file_path")), F.lit(len(folder.uri) + 2))
+
+
+def _decoded(url: Column) -> Column:
     # In a path a plus is a plus, whereas url_decode would take it for a space.
-    decoded = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-    return F.substr(F.when(path.contains("%"), decoded).otherwise(path), F.lit(len(folder.uri) + 2))
+    decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
+    return F.when(url.contains("%"), decoded).otherwise(url)

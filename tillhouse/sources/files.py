@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.schema import BIGINT, DOUBLE, TEXT, WALL_TIME, schema_of
-from tillhouse.sources.datasets import local_frame
 from tillhouse.storage.filesystem import Folder
+from tillhouse.storage.workspace import local_frame
 
 BYTES_PER_MB = 1024 * 1024
 INVENTORY_SCHEMA = schema_of(

@@ -2,17 +2,24 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillhouse.functions import column
-from tillhouse.functions.parsing import parse_field
+from tillhouse.functions.parsing import is_spelled_like
 from tillhouse.schema import BIGINT, DOUBLE, INT, LANDING_TYPES, TEXT, WALL_TIME, schema_of
-from tillhouse.sources.datasets import local_frame
 from tillhouse.sources.delimited import read_csv_text, source_name
 from tillhouse.sources.landing import Deliveries
+from tillhouse.storage.workspace import local_frame
 
-# The types that can be inferred. Each kind of number also holds the ones before it.
-TYPE_NAMES = {INT: "int", BIGINT: "bigint", DOUBLE: "double", WALL_TIME: "timestamp", TEXT: "string"}
-_LEVELS = {data_type: level for level, data_type in enumerate(TYPE_NAMES)}
+# The types that can be inferred, narrowest first.
+TYPE_NAMES = {
+    INT: "int",
+    BIGINT: "bigint",
+    DOUBLE: "double",
+    WALL_TIME: "timestamp",
+    TEXT: "string",
+}
+_BITS = {data_type: 1 << place for place, data_type in enumerate(TYPE_NAMES)}
 
 
 def infer_column_types(deliveries: Deliveries) -> DataFrame:
@@ -21,39 +28,46 @@ def infer_column_types(deliveries: Deliveries) -> DataFrame:
     One scan serves all files, where Spark's own inference would need a job for each. A column
     without values is text.
     """
-    spark = deliveries.folder.spark
-    fields = read_csv_text(spark, deliveries.paths, list(LANDING_TYPES))
-    levels = F.array(*(_narrowest_level(column(name)) for name in LANDING_TYPES))
-    seen = (
-        fields.select(source_name(deliveries.folder).alias("file_name"), levels.alias("levels"))
-        .distinct()
-        .select("file_name", F.posexplode("levels").alias("index", "level"))
-        .groupBy("file_name", (F.col("index") + 1).alias("position"))
-        .agg(F.min("level").alias("lowest"), F.max("level").alias("highest"))
+    spark, names = deliveries.folder.spark, list(LANDING_TYPES)
+    fit_all = F.array(*(F.bit_and(_fitting_types(column(name))) for name in names))
+    fitting = (
+        read_csv_text(spark, deliveries.paths, names)
+        .groupBy(source_name().alias("file_name"))
+        .agg(fit_all.alias("fitting"))
     )
-    declared = local_frame(
-        spark,
-        [
-            (file.name, position, name, TYPE_NAMES[data_type])
-            for file in deliveries.files
-            for position, (name, data_type) in enumerate(LANDING_TYPES.items(), start=1)
-        ],
-        schema_of({"file_name": TEXT, "position": INT, "column_name": TEXT, "declared_type": TEXT}),
+    file_names = [(file.name,) for file in deliveries.files]
+    files = local_frame(spark, file_names, schema_of({"file_name": TEXT}))
+
+    index = F.col("index")
+    inferred = F.coalesce(
+        *(F.when(F.expr(f"fitting[index] & {_BITS[t]} > 0"), n) for t, n in TYPE_NAMES.items()),
+        F.lit(TYPE_NAMES[TEXT]),
     )
-    lowest, highest = F.col("lowest"), F.col("highest")
-    one_type_fits = (highest <= _LEVELS[DOUBLE]) | (lowest == highest)
-    inferred = F.when(one_type_fits, F.lit(list(TYPE_NAMES.values()))[highest]).otherwise("string")
-    return declared.join(seen, ["file_name", "position"], "left").select(
-        "file_name",
-        "position",
-        "column_name",
-        inferred.alias("inferred_type"),
-        "declared_type",
-        (inferred != F.col("declared_type")).alias("differs"),
+    declared = F.lit([TYPE_NAMES[data_type] for data_type in LANDING_TYPES.values()])[index]
+    return (
+        files.join(fitting, "file_name", "left")
+        .select("*", F.posexplode(F.lit(names)).alias("index", "column_name"))
+        .select(
+            "file_name",
+            (index + 1).alias("position"),
+            "column_name",
+            inferred.alias("inferred_type"),
+            declared.alias("declared_type"),
+            (inferred != declared).alias("differs"),
+        )
     )
 
 
-def _narrowest_level(text: Column) -> Column:
-    """The place in :data:`TYPE_NAMES` of the first type that ``text`` spells; null for null."""
-    fits = [F.when(parse_field(text, kind).isNotNull(), level) for kind, level in _LEVELS.items()]
-    return F.coalesce(*fits)
+def _fitting_types(text: Column) -> Column:
+    """A bit for each type that can hold ``text``; null for null."""
+
+    def bit_if_in_range(data_type: DataType) -> Column:
+        return F.nvl2(text.try_cast(data_type), F.lit(_BITS[data_type]), F.lit(0))
+
+    whole_number = bit_if_in_range(INT) + bit_if_in_range(BIGINT) + _BITS[DOUBLE]
+    return _BITS[TEXT] + (
+        F.when(is_spelled_like(text, INT), whole_number)
+        .when(is_spelled_like(text, DOUBLE), _BITS[DOUBLE])
+        .when(is_spelled_like(text, WALL_TIME), bit_if_in_range(WALL_TIME))
+        .when(text.isNotNull(), 0)
+    )

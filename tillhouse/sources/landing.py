@@ -6,10 +6,10 @@ from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions import column
 from tillhouse.functions.names import bare_name
 from tillhouse.operators.cleaning import add_lineage
 from tillhouse.schema import BUSINESS_COLUMNS, BUSINESS_TYPES, LANDING_TYPES, schema_of
@@ -20,6 +20,7 @@ from tillhouse.sources.delimited import (
     read_csv_text,
     read_csv_typed,
     source_name,
+    source_path,
 )
 from tillhouse.storage.filesystem import FileInfo, Folder, escape_glob, join_path
 
@@ -49,7 +50,7 @@ class Deliveries:
 
     def read_with_lineage(self, run_time: datetime) -> DataFrame:
         """Their lines as bronze rows."""
-        return add_lineage(self.read(), run_time, source_name(self.folder))
+        return add_lineage(self.read(), run_time, source_name())
 
 
 def find_deliveries(spark: SparkSession, landing: str) -> Deliveries:
@@ -82,34 +83,42 @@ def read_csv_dialects(
     """
     folder = Folder(spark, landing)
     headers, skipped = _read_headers(folder, recursive=True)
-    layouts = defaultdict(list, {(default, BUSINESS_COLUMNS): []})
+    layouts = defaultdict(list)
     for file, header in headers.items():
-        dialect = (dialects or {}).get(file.name, default)
-        try:
-            layouts[dialect, _match_header(dialect.split_header(header))].append(file)
-        except ValueError as problem:
-            skipped[file.name] = str(problem)
+        layouts[(dialects or {}).get(file.name, default), header].append(file)
+
+    # An empty scan with all columns, so that the result has them whatever the files hold.
+    fields = _read_layout(folder, [], STANDARD_DIALECT, STANDARD_HEADER)
+    for (dialect, header), files in layouts.items():
+        if problem := _header_problem(dialect.split_header(header)):
+            skipped |= {file.name: problem for file in files}
+        else:
+            scan = _read_layout(folder, files, dialect, header)
+            fields = fields.unionByName(scan, allowMissingColumns=True)
     _report(skipped)
+    return apply_types(fields, schema_of(BUSINESS_TYPES)), skipped
+
+
+def _column_fed_by(name: str) -> str | None:
+    return _COLUMN_OF_BARE_NAME.get(bare_name(name))
+
+
+def _header_problem(names: Sequence[str]) -> str | None:
+    claims = Counter(filter(None, map(_column_fed_by, names)))
+    if colliding := [name for name in names if claims[_column_fed_by(name)] > 1]:
+        return f"colliding columns: {', '.join(colliding)}"
+    return None if claims else "no known column"
+
 
-    name = source_name(folder)
-    scans = [
-        read_csv_text(spark, _paths(folder, files), names, dialect).withColumn("_source_file", name)
-        for (dialect, names), files in layouts.items()
-    ]
-    fields = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), scans)
-    rows = apply_types(fields.select(*BUSINESS_COLUMNS, "_source_file"), schema_of(BUSINESS_TYPES))
-    return rows, skipped
-
-
-def _match_header(names: Sequence[str]) -> tuple[str, ...]:
-    """The business column that each header name feeds, or a stand-in for an unknown name."""
-    columns = [_COLUMN_OF_BARE_NAME.get(bare_name(name)) for name in names]
-    claims = Counter(filter(None, columns))
-    if not claims:
-        raise ValueError("no known column")
-    if colliding := [name for name, column in zip(names, columns) if claims[column] > 1]:
-        raise ValueError(f"colliding columns: {', '.join(colliding)}")
-    return tuple(column or f"_unused_{position}" for position, column in enumerate(columns))
+def _read_layout(folder: Folder, files: list[FileInfo], dialect: Dialect, header: str) -> DataFrame:
+    """The text of the business columns that files of one dialect and header have."""
+    names = dialect.split_header(header)
+    known = {name: target for name in names if (target := _column_fed_by(name))}
+    labels = [name if name in known else f"_unused_{place}" for place, name in enumerate(names)]
+    return read_csv_text(folder.spark, _paths(folder, files), labels, dialect).select(
+        *(column(name).alias(target) for name, target in known.items()),
+        source_path(folder).alias("_source_file"),
+    )
 
 
 def _read_headers(folder: Folder, recursive: bool) -> tuple[dict[FileInfo, str], dict[str, str]]:

@@ -2,16 +2,18 @@
 
 import math
 from datetime import datetime
+from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import join_null_safe
+from tillhouse.schema import INT, TEXT, schema_of
 from tillhouse.storage.filesystem import Folder
 from tillhouse.storage.table import Table, Write
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import local_frame
 
 ROWS_PER_FILE = 10_000_000
+_TASKS_SCHEMA = schema_of({"_partition": TEXT, "_first_task": INT, "_tasks": INT})
 
 
 def compact_table(
@@ -22,20 +24,24 @@ def compact_table(
 ) -> Write:
     """Write the rows of ``source`` to ``target`` in files of at most ``rows_per_file`` rows.
 
-    Each partition is dealt out over as many slots as it needs files, so a large month is written
-    by many tasks and a small one by one. The source is left as it is.
+    Each partition is dealt out over as many tasks as it needs files, so a large month is written
+    by many and a small one by one. The source is left as it is.
     """
     _require_apart(source, target)
-    keys = list(target.partition_by)
     rows = source.read()
-    # Copies of one row differ in their place in the files, so they spread like any others.
-    place = ["_metadata.row_index"] if source.format == "parquet" else ["*"]
-    rows = rows.withColumn("_lot", F.xxhash64("_metadata.file_path", *place))
+    sizes = target.partition_sizes(rows)
+    counts = [_file_count(size, rows_per_file) for size in sizes.values()]
+    tasks = local_frame(source.spark, zip(sizes, accumulate([0, *counts]), counts), _TASKS_SCHEMA)
 
-    slots = materialize(rows.groupBy(*keys).agg(_slot_count(rows_per_file).alias("_slots")))
-    tasks = slots.agg(F.sum("_slots")).first()[0] or 1
-    rows = join_null_safe(rows, slots, keys) if keys else rows.withColumn("_slots", F.lit(tasks))
-    dealt = rows.repartition(tasks, *keys, F.pmod("_lot", "_slots")).drop("_lot", "_slots")
+    # Copies of one row differ in their place in the files, so they spread like any others.
+    place = "_metadata.row_index" if source.format == "parquet" else "*"
+    lots = {"_lot": F.xxhash64("_metadata.file_path", place), "_partition": target.partition_name()}
+    dealt = (
+        rows.withColumns(lots)
+        .join(F.broadcast(tasks), "_partition")
+        .repartitionById(max(sum(counts), 1), F.expr("_first_task + int(pmod(_lot, _tasks))"))
+        .drop("_lot", *_TASKS_SCHEMA.names)
+    )
     return target.overwrite(
         dealt, run_time, operation="COMPACT", rebalance=False, maxRecordsPerFile=rows_per_file
     )
@@ -47,11 +53,10 @@ def files_per_partition(table: Table) -> DataFrame:
     return table.read().groupBy(*table.partition_by).agg(files)
 
 
-def _slot_count(rows_per_file: int) -> Column:
-    """Aggregate: the slots for a partition, with room for the chance variation of dealing."""
+def _file_count(rows: int, rows_per_file: int) -> int:
+    """The files for a partition, with room for the chance variation of dealing out its rows."""
     fill = max(rows_per_file - 4 * math.sqrt(rows_per_file), 0.8 * rows_per_file)
-    rows = F.count("*")
-    return F.when(rows <= rows_per_file, 1).otherwise(F.ceil(rows / fill))
+    return 1 if rows <= rows_per_file else math.ceil(rows / fill)
 
 
 def _require_apart(source: Table, target: Table) -> None:

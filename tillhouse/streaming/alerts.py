@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import month_start, wall_time
 from tillhouse.functions.lines import is_cancellation, is_valid
-from tillhouse.operators.cleaning import conform_bronze, exclude_anonymous, fill_customer_id, require
+from tillhouse.operators.cleaning import conform_bronze, exclude_anonymous, fill_missing, require
 from tillhouse.plans.lake import Lake
 from tillhouse.schema import DATE, INT, TEXT, WALL_TIME, schema_of
 from tillhouse.storage.filesystem import EPOCH, join_path
@@ -31,7 +31,7 @@ def order_events(bronze: DataFrame) -> DataFrame:
     """The purchases and cancellations that name a customer, a code, an invoice and a time."""
     lines = conform_bronze(bronze).where(is_cancellation() | is_valid())
     columns = [*_KEY, "invoice", "invoicedate"]
-    return require(exclude_anonymous(fill_customer_id(lines)), *columns).select(*columns)
+    return require(exclude_anonymous(fill_missing(lines)), *columns).select(*columns)
 
 
 def quick_cancellations(
@@ -78,8 +78,9 @@ def stream_quick_cancellations(
             quick_cancellations(events.rows, events.rows.union(earlier), within)
             .union(quick_cancellations(earlier, events.rows, within))
             .distinct()
+            .withColumn("month", month_start("sale_time"))
         )
-        insert_missing(table, alerts.withColumn("month", month_start("sale_time")), list(ALERT_TYPES))
+        insert_missing(table, alerts, list(ALERT_TYPES))
 
     drain(order_events(bronze), state, raise_alerts)
     return table

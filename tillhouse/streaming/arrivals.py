@@ -44,7 +44,7 @@ def ingest_arrivals(
         return ArrivalReport(0, deliveries.skipped)
     reader = file_stream(bronze.spark, text_schema(LANDING_SCHEMA.names), max_files_per_batch)
     fields = reader.csv(_pattern_of(deliveries), header=True, **STANDARD_DIALECT.options())
-    lines = add_lineage(apply_types(fields), run_time, source_name(deliveries.folder))
+    lines = add_lineage(apply_types(fields), run_time, source_name())
     writer = lines.writeStream.format(bronze.format).partitionBy(*bronze.partition_by)
     rows = run_to_end(writer.option("path", bronze.path), state)
     if rows and bronze.history:

@@ -17,7 +17,7 @@ from tillhouse.storage.table import Table
 from tillhouse.streaming.batches import BUCKETS, bucket_of, drain, fold_batch
 from tillhouse.streaming.ledger import LedgerEntry, record_batch
 
-HOURLY_REVENUE_SCHEMA = schema_of(
+HOURLY_SCHEMA = schema_of(
     {
         "hour_start": WALL_TIME,
         "country": TEXT,
@@ -27,7 +27,7 @@ HOURLY_REVENUE_SCHEMA = schema_of(
         "month": DATE,
     }
 )
-CUSTOMER_TOTALS_SCHEMA = schema_of(
+CUSTOMER_SCHEMA = schema_of(
     {
         "customer_id": INT,
         "frequency": BIGINT,
@@ -42,7 +42,7 @@ CUSTOMER_TOTALS_SCHEMA = schema_of(
 
 def stream_hourly_revenue(bronze: DataFrame, lake: Lake) -> Table:
     """Keep lines, units and revenue per hour and country current, late rows included."""
-    table = lake.table("hourly_revenue", "gold/hourly_revenue", HOURLY_REVENUE_SCHEMA, ("month",))
+    table = lake.table("hourly_revenue", "gold/hourly_revenue", HOURLY_SCHEMA, ("month",))
     state = lake.stream_state(table)
 
     def add_up(rows: DataFrame) -> DataFrame:
@@ -73,7 +73,7 @@ def stream_customer_totals(bronze: DataFrame, lake: Lake, buckets: int = BUCKETS
     An invoice whose lines arrive apart counts once. ``add_recency`` and ``score_customers`` of the
     customer mart take the table as it is.
     """
-    table = lake.table("customer_totals", "gold/customer_totals", CUSTOMER_TOTALS_SCHEMA, ("bucket",))
+    table = lake.table("customer_totals", "gold/customer_totals", CUSTOMER_SCHEMA, ("bucket",))
     state = lake.stream_state(table)
     bucket = bucket_of(lake.spark, ["customer_id"], buckets, state)
 
