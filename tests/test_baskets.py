@@ -44,10 +44,10 @@ def test_itemsets_of_every_size_are_found(spark, baskets):
     assert max(len(codes) for codes, _ in found) > 5
 
 
-def test_a_few_giant_baskets_are_counted_without_forming_their_pairs(spark):
-    """Five billion pairs lie in each giant, though only neighbours share a fifth basket."""
+def test_giant_baskets_are_counted_without_forming_their_pairs(spark):
+    """Eight giants hold over a billion pairs each, though only neighbours share a fifth basket."""
     codes = spark.range(100_000)
-    giants = codes.selectExpr("explode(array('w', 'x', 'y', 'z')) AS invoice", "id")
-    purchases = giants.union(codes.selectExpr("string(id div 2)", "id"))
-    pairs = basket_pairs(purchases.selectExpr("invoice", "string(id) AS stockcode"))
+    giants = codes.selectExpr("explode(array('w', 'x', 'y', 'z')) AS letter", "id")
+    purchases = giants.selectExpr("letter || (id div 50000) AS invoice", "string(id) AS stockcode")
+    pairs = basket_pairs(purchases.union(codes.selectExpr("string(id div 2)", "string(id)")))
     assert rows_of(pairs.groupBy("baskets").count()) == [(5, 50_000)]

@@ -1,27 +1,23 @@
-"""Products that are bought together. A basket is the set of stock codes on one invoice.
-
-All counts are exact and every basket counts, but no basket is joined with itself:
-
-* Products that are too rare to be in a frequent pair are dropped first.
-* A pair that needs n baskets shows up even if n - 1 are left out. So the largest ones propose no
-  pairs; each product just carries a bit per such basket, which is added to its pairs' counts.
-* Any other large basket is cut into chunks, and a task never holds more than two of them.
-"""
+"""Products that are bought together. A basket is the set of stock codes on one invoice."""
 
 import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.analytics.cooccurrence import (
+    CHUNK_SIZE,
+    frequent_pairs,
+    heads_and_tails,
+    pairs_within,
+    sorted_items,
+)
 from tillhouse.operators.cleaning import require
 from tillhouse.operators.joins import look_up
 from tillhouse.storage.workspace import materialize
 
-CHUNK_SIZE = 512
-_MASK_BITS = 63
-
 
 def basket_items(purchases: DataFrame) -> DataFrame:
     """Each ``invoice`` and ``stockcode`` once, where both are known. It is computed right away."""
@@ -29,50 +25,6 @@ def basket_items(purchases: DataFrame) -> DataFrame:
     return materialize(require(purchases, *key).select(*key).distinct())
 
 
-def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
-    """The pairs of codes that share at least ``min_baskets`` of the baskets in ``items``.
-
-    ``stockcode_a`` is the smaller code. ``baskets`` counts the baskets with both, and
-    ``baskets_a`` and ``baskets_b`` those with each.
-    """
-    # Numbers are counted faster than text, and the checkpoint fixes them for good.
-    products = materialize(
-        items.groupBy("stockcode")
-        .agg(F.count("*").alias("baskets"))
-        .where(F.col("baskets") >= min_baskets)
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    members = items.join(products, "stockcode").select("invoice", "id")
-    large = materialize(members.groupBy("invoice").count().where(F.col("count") > chunk_size))
-    by_size = large.orderBy(F.desc("count"), "invoice")
-    largest = [row.invoice for row in by_size.head(_MASK_BITS + 1)]
-    aside = largest[: min(min_baskets - 1, _MASK_BITS)]
-
-    proposing = members.where(~F.col("invoice").isin(aside))
-    if len(aside) == len(largest):
-        pairs = _pairs_within(proposing.groupBy("invoice").agg(_sorted_list("id").alias("items")))
-    else:
-        pairs = _pairs_by_chunk(proposing, large, chunk_size)
-    counts = pairs.groupBy("a", "b").count().where(F.col("count") >= min_baskets - len(aside))
-
-    sides = _with_masks(products, members, aside).select(
-        "id", F.struct("stockcode", "baskets", "mask")
-    )
-    smaller, greater = F.least("one", "other"), F.greatest("one", "other")
-    return (
-        counts.join(sides.toDF("a", "one"), "a")
-        .join(sides.toDF("b", "other"), "b")
-        .select(
-            smaller["stockcode"].alias("stockcode_a"),
-            greater["stockcode"].alias("stockcode_b"),
-            F.expr("count + bit_count(one.mask & other.mask) AS baskets"),
-            smaller["baskets"].alias("baskets_a"),
-            greater["baskets"].alias("baskets_b"),
-        )
-        .where(F.col("baskets") >= min_baskets)
-    )
-
-
 def basket_pairs(
     purchases: DataFrame, min_baskets: int = 5, chunk_size: int = CHUNK_SIZE
 ) -> DataFrame:
@@ -116,14 +68,14 @@ def frequent_itemsets(
     remainders = (
         look_up(items, paired, "stockcode")
         .groupBy("invoice")
-        .agg(_sorted_list("stockcode").alias("items"))
+        .agg(sorted_items("stockcode"))
         .selectExpr("CAST(array() AS array<string>) AS prefix", "items", "1L AS baskets")
     )
     levels = [found]
     while not found.isEmpty():
         remainders = materialize(_extend_prefixes(remainders, found))
         found = materialize(
-            _pairs_within(remainders, "prefix", "baskets")
+            pairs_within(remainders, "prefix", "baskets")
             .groupBy(F.array_append("prefix", F.col("a")).alias("prefix"), F.col("b").alias("last"))
             .agg(F.sum("baskets").alias("baskets"))
             .where(F.col("baskets") >= threshold)
@@ -137,67 +89,11 @@ def frequent_itemsets(
     )
 
 
-def _sorted_list(name: str) -> Column:
-    return F.sort_array(F.collect_list(name))
-
-
-def _heads_and_tails(lists: DataFrame, *kept: str) -> DataFrame:
-    """Each element ``a`` of the sorted ``items``, with the ``items`` after it."""
-    return lists.selectExpr(*kept, "items", "posexplode(items) AS (index, a)").selectExpr(
-        *kept, "a", "slice(items, index + 2, size(items)) AS items"
-    )
-
-
-def _pairs_within(lists: DataFrame, *kept: str) -> DataFrame:
-    return _heads_and_tails(lists, *kept).selectExpr(*kept, "a", "explode(items) AS b")
-
-
-def _pairs_by_chunk(members: DataFrame, large: DataFrame, chunk_size: int) -> DataFrame:
-    """The same pairs as of whole baskets, from chunks of about ``chunk_size`` products."""
-    chunk_count = F.coalesce(F.ceil(F.col("count") / chunk_size), F.lit(1))
-    chunks = materialize(
-        look_up(members, large, "invoice", "left")
-        .withColumn("chunks", chunk_count)
-        .groupBy("invoice", "chunks", F.pmod(F.xxhash64("id"), "chunks").alias("chunk"))
-        .agg(_sorted_list("id").alias("items"))
-    )
-    lower = chunks.where("chunk < chunks - 1").selectExpr(
-        "invoice", "chunk AS i", "explode(sequence(chunk + 1, chunks - 1)) AS j", "items AS xs"
-    )
-    upper = chunks.where("chunk > 0").selectExpr(
-        "invoice", "explode(sequence(0L, chunk - 1)) AS i", "chunk AS j", "items AS ys"
-    )
-    # Two chunks are few bytes but much work, so Spark must not size these tasks by their input.
-    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    tile = ["invoice", "i", "j"]
-    across = (
-        lower.join(upper, tile)
-        .repartition(tasks, *tile)
-        .selectExpr("explode(xs) AS x", "ys")
-        .selectExpr("x", "explode(ys) AS y")
-        .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
-    )
-    return _pairs_within(chunks).union(across)
-
-
-def _with_masks(products: DataFrame, members: DataFrame, invoices: list[str]) -> DataFrame:
-    """Add ``mask``, whose n-th bit says that the product is on the n-th of ``invoices``."""
-    if not invoices:
-        return products.withColumn("mask", F.lit(0))
-    masks = (
-        members.withColumn("place", F.array_position(F.lit(invoices), F.col("invoice")))
-        .where("place > 0")
-        .groupBy("id")
-        .agg(F.expr("bit_or(shiftleft(1L, int(place) - 1)) AS mask"))
-    )
-    return products.join(masks, "id", "left").fillna({"mask": 0})
-
-
 def _extend_prefixes(remainders: DataFrame, found: DataFrame) -> DataFrame:
     """Move each item in turn to the prefix, and keep the later items that ``found`` allows."""
     followers = found.groupBy("prefix").agg(F.collect_list("last").alias("followers"))
     extended = (
-        _heads_and_tails(remainders, "prefix", "baskets")
+        heads_and_tails(remainders, "prefix", "baskets")
         .where("size(items) > 1")
         .withColumn("prefix", F.array_append("prefix", F.col("a")))
     )

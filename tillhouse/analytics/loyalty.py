@@ -8,7 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import month_start
+from tillhouse.functions.money import from_cents, sum_cents
 from tillhouse.operators.cleaning import exclude_anonymous, require
+from tillhouse.operators.joins import attach_scalars
+from tillhouse.storage.workspace import materialize
 
 
 def cohort_retention(purchases: DataFrame) -> DataFrame:
@@ -46,6 +49,38 @@ def repurchase_intervals(purchases: DataFrame) -> DataFrame:
     )
 
 
+def customer_flows(sales: DataFrame) -> DataFrame:
+    """Per month and ``status``, how many customers came, stayed or left, and what they spent.
+
+    A customer is ``new`` in their first month, ``retained`` if they also bought the month before,
+    and ``returned`` after a gap. They count as ``lapsed`` in the first month that they miss, with
+    the revenue of the month before, which is what was lost.
+    """
+    in_time = Window.partitionBy("customer_id").orderBy("month")
+    previous, following = F.lag("month").over(in_time), F.lead("month").over(in_time)
+    status = (
+        F.when(previous.isNull(), "new")
+        .when(previous == F.add_months("month", -1), "retained")
+        .otherwise("returned")
+    )
+    months = materialize(
+        require(exclude_anonymous(sales), "invoicedate")
+        .groupBy("customer_id", month_start("invoicedate").alias("month"))
+        .agg(sum_cents().alias("cents"))
+        .withColumns({"came_as": status, "stays": following.eqNullSafe(F.add_months("month", 1))})
+        .groupBy("month", "came_as", "stays")
+        .agg(F.count("*").alias("customers"), F.sum("cents").alias("cents"))
+    )
+    flows = "stack(2, month, came_as, if(stays, NULL, add_months(month, 1)), 'lapsed')"
+    return (
+        attach_scalars(months, months.agg(F.max("month").alias("last_month")))
+        .selectExpr("*", f"{flows} AS (month_start, status)")
+        .where("month_start <= last_month")
+        .groupBy("month_start", "status")
+        .agg(F.sum("customers").alias("customers"), from_cents(F.sum("cents")).alias("revenue"))
+    )
+
+
 def _visits(purchases: DataFrame, period: Column) -> DataFrame:
     dated = require(exclude_anonymous(purchases), "invoicedate")
     return dated.select("customer_id", period.alias("visit")).distinct()

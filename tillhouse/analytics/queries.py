@@ -35,6 +35,11 @@ def country_monthly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.country_monthly_growth(read_sales(spark, data_dir))
 
 
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each year's change in revenue, split into volume, price, new and dropped products."""
+    return revenue.revenue_bridge(read_sales(spark, data_dir))
+
+
 def rolling_daily_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily series without gaps, with trailing revenue and trailing active customers."""
     return revenue.rolling_daily_trends(read_sales(spark, data_dir))
@@ -75,6 +80,11 @@ def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty.repurchase_intervals(read_purchases(spark, data_dir))
 
 
+def customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, returned and lapsed customers, with their revenue."""
+    return loyalty.customer_flows(read_sales(spark, data_dir))
+
+
 def segment_migration(
     spark: SparkSession, data_dir: str, since: date = date(2023, 7, 1)
 ) -> DataFrame:

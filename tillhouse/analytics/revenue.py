@@ -88,6 +88,39 @@ def country_monthly_growth(sales: DataFrame) -> DataFrame:
     )
 
 
+def revenue_bridge(sales: DataFrame) -> DataFrame:
+    """Why each year's revenue differs from that of the year before, in four parts that add up.
+
+    For a stock code sold in both years, ``volume_effect`` values its change in units at the old
+    mean price, and ``price_effect`` is the rest of its change. ``new_products`` and
+    ``dropped_products`` are the codes sold in only one of the two years.
+    """
+    keys = ["stockcode", "invoice_year"]
+    sold = require(sales, "invoicedate").groupBy(*keys)
+    years = sold.agg(F.sum("quantity").alias("units"), sum_cents().alias("cents"))
+    # Each year's figures serve as the present for that year, and as the past for the next.
+    roles = "stack(2, invoice_year, units, cents, 0L, 0L, invoice_year + 1, 0L, 0L, units, cents)"
+    figures = ["units", "cents", "old_units", "old_cents"]
+    products = (
+        years.selectExpr("stockcode", f"{roles} AS (invoice_year, {', '.join(figures)})")
+        .groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in figures))
+        .withColumn("at_old_price", F.expr("floor(try_divide(old_cents, old_units) * units + .5D)"))
+    )
+    parts = {
+        "previous_revenue": "old_cents",
+        "volume_effect": "if(units > 0 AND old_units > 0, at_old_price - old_cents, 0)",
+        "price_effect": "if(units > 0 AND old_units > 0, cents - at_old_price, 0)",
+        "new_products": "if(old_units = 0, cents, 0)",
+        "dropped_products": "if(units = 0, -old_cents, 0)",
+        "revenue": "cents",
+    }
+    both_sold = F.expr("sum(units) > 0 AND sum(old_units) > 0 AS comparable")
+    totals = [from_cents(F.sum(F.expr(cents))).alias(name) for name, cents in parts.items()]
+    bridge = products.groupBy("invoice_year").agg(both_sold, *totals)
+    return bridge.where("comparable").drop("comparable")
+
+
 def rolling_daily_trends(sales: DataFrame) -> DataFrame:
     """Every day from the first sale to the last, with trailing revenue and active customers.
 

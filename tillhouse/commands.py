@@ -221,9 +221,12 @@ REPORTS = _by_name(
         ],
         _sales: [
             quartile_report,
+            loads.resent_revenue,
+            loyalty.customer_flows,
             revenue.order_value_by_country,
             revenue.revenue_rollup,
             revenue.country_monthly_growth,
+            revenue.revenue_bridge,
             revenue.rolling_daily_trends,
             revenue.hour_weekday_profile,
             revenue.revenue_restatements,
@@ -240,7 +243,7 @@ REPORTS = _by_name(
             reports.segment_distribution,
             reports.segment_summary,
         ],
-        _stored(DAILY_MART): [reports.weekday_summary],
+        _stored(DAILY_MART): [reports.weekday_summary, reports.unusual_days],
     }
 )
 STREAMS = _by_name(

@@ -10,6 +10,7 @@ from tillhouse.operators.distribution import add_ranks
 from tillhouse.plans.gold import publish_mart
 from tillhouse.plans.lake import SILVER_VIEW, Lake
 from tillhouse.sources.datasets import read_purchases, read_sales, read_silver
+from tillhouse.storage.workspace import materialize
 
 # How far, as a share of all customers, an approximate quartile may lie from the true one.
 RANK_ERROR = 0.05
@@ -71,6 +72,12 @@ def weekday_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.weekday_summary(_view(spark, data_dir, DAILY_MART))
 
 
+def unusual_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The days whose revenue is far from what their weekday usually brings, missing days too."""
+    daily_mart = _view(spark, data_dir, DAILY_MART).select("date", "daily_revenue")
+    return reports.unusual_days(materialize(daily_mart))
+
+
 def rfm_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact quartile cuts of recency, frequency and monetary value, with the as-of time."""
     return customers.quartile_report(read_sales(spark, data_dir))

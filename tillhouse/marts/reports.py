@@ -1,6 +1,6 @@
 """The standard reports over silver and the marts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.money import money_per, rounded_ratio, sum_cents
@@ -65,3 +65,23 @@ def weekday_summary(daily_mart: DataFrame) -> DataFrame:
         rounded_ratio(F.sum("total_orders"), days, 0).alias("avg_orders"),
     )
     return weekdays.orderBy(F.asc_nulls_last("day_of_week")).drop("day_of_week")
+
+
+def unusual_days(daily_mart: DataFrame, weeks: int = 8, factor: float = 2.0) -> DataFrame:
+    """The days with over ``factor`` times their weekday's usual revenue, or under that fraction.
+
+    Usual is the median over the same weekday of the ``weeks`` before, so the first weeks are not
+    judged. A day that the mart lacks counts as 0, which is how a lost delivery shows up.
+    """
+    calendar = daily_mart.select(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
+    days = calendar.join(daily_mart.select("date", "daily_revenue"), "date", "left").fillna(0.0)
+    before = Window.partitionBy(F.dayofweek("date")).orderBy("date").rowsBetween(-weeks, -1)
+    revenue, usual = F.col("daily_revenue"), F.col("usual_revenue")
+    direction = F.when(revenue > usual * factor, "high").when(revenue * factor < usual, "low")
+    return (
+        days.withColumn("earlier", F.sort_array(F.collect_list(revenue).over(before)))
+        .where(F.size("earlier") == weeks)
+        .select("date", revenue, F.col("earlier")[(weeks - 1) // 2].alias("usual_revenue"))
+        .withColumn("direction", direction)
+        .where("direction IS NOT NULL")
+    )

@@ -5,7 +5,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.analytics.baskets import basket_items, frequent_pairs
+from tillhouse.analytics.baskets import basket_items
+from tillhouse.analytics.cooccurrence import frequent_pairs
 from tillhouse.functions.clock import wall_time
 from tillhouse.operators.cleaning import exclude_anonymous, require
 from tillhouse.operators.ordering import running_totals, top_per_group

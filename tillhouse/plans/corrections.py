@@ -6,12 +6,11 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.lines import is_valid
 from tillhouse.operators.cleaning import add_lineage, enrich, fill_missing, stamp_layer
 from tillhouse.operators.joins import narrow_to_keys
-from tillhouse.schema import BIGINT, MONTH_COLUMNS, SILVER_SCHEMA
+from tillhouse.schema import BIGINT, MONTH_COLUMNS, SILVER_SCHEMA, with_column
 from tillhouse.storage.table import Table
 from tillhouse.storage.workspace import materialize
 
@@ -20,7 +19,7 @@ log = logging.getLogger(__name__)
 LINE_KEY = ["invoice", "stockcode"]
 # What a corrected line has as its source file.
 FEED_NAME = "corrections"
-CORRECTED_SCHEMA = StructType([*SILVER_SCHEMA, StructField("change_id", BIGINT)])
+CORRECTED_SCHEMA = with_column(SILVER_SCHEMA, "change_id", BIGINT)
 
 
 @dataclass(frozen=True)

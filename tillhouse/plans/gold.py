@@ -7,7 +7,6 @@ from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from tillhouse.functions.clock import on_days
 from tillhouse.marts.definitions import DAILY_MART, MARTS, Mart
@@ -15,7 +14,7 @@ from tillhouse.operators.cleaning import exclude_cancelled, sale_days, stamp_lay
 from tillhouse.parallel import side_by_side
 from tillhouse.plans.lake import Lake
 from tillhouse.quality.layers import layer_summary
-from tillhouse.schema import INT
+from tillhouse.schema import INT, with_column
 from tillhouse.storage.merge import upsert
 from tillhouse.storage.table import Table, Write
 
@@ -47,8 +46,7 @@ def build_gold(silver: Table, lake: Lake, run_time: datetime) -> DataFrame:
 
 def updated_daily_mart(lake: Lake) -> Table:
     """The daily mart with one more column: the number of the update that last computed the day."""
-    schema = StructType([*DAILY_MART.schema, StructField("last_round", INT)])
-    return replace(lake.mart(DAILY_MART), schema=schema)
+    return replace(lake.mart(DAILY_MART), schema=with_column(DAILY_MART.schema, "last_round", INT))
 
 
 def update_daily_trends(

@@ -1,9 +1,11 @@
-"""Problems in bronze, traced to the file or the invoice that they came with."""
+"""Problems in the loaded lines, traced to the file or the invoice that they came with."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillhouse.functions.clock import month_start
 from tillhouse.functions.lines import customer_number, is_valid
+from tillhouse.functions.money import from_cents, to_cents
 from tillhouse.operators.cleaning import conform_bronze, require
 from tillhouse.operators.joins import look_up
 from tillhouse.schema import BUSINESS_COLUMNS
@@ -55,6 +57,23 @@ def load_quality_report(bronze: DataFrame) -> DataFrame:
     )
 
 
+def resent_revenue(sales: DataFrame) -> DataFrame:
+    """Per month, by how much the marts overstate revenue because lines were delivered again.
+
+    Silver keeps a line once for each load that brought it. Here all but one of those count as
+    re-sent, which is what building silver ``across_files`` would remove.
+    """
+    deliveries = sales.groupBy(*BUSINESS_COLUMNS, "line_total").agg(F.count("*").alias("copies"))
+    cents, surplus = to_cents("line_total"), F.col("copies") - 1
+    published, resent = F.sum(cents * F.col("copies")), F.sum(cents * surplus)
+    return deliveries.groupBy(month_start("invoicedate").alias("month_start")).agg(
+        from_cents(published).alias("published_revenue"),
+        F.sum(surplus).alias("resent_lines"),
+        from_cents(resent).alias("resent_revenue"),
+        F.try_divide(resent, published).alias("resent_share"),
+    )
+
+
 def invoice_conflicts(bronze: DataFrame) -> DataFrame:
     """The invoices whose lines, valid or not, disagree on customer, country or day.
 

@@ -7,7 +7,7 @@ from tillhouse.operators.cleaning import stamp_layer
 from tillhouse.plans.lake import Lake
 from tillhouse.quality import deliveries, layers, loads, profile, quarantine
 from tillhouse.schema import BUSINESS_COLUMNS
-from tillhouse.sources.datasets import read_bronze, read_dataset, read_silver
+from tillhouse.sources.datasets import read_bronze, read_dataset, read_sales, read_silver
 
 
 def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,6 +59,11 @@ def load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return loads.load_quality_report(read_bronze(spark, data_dir))
 
 
+def resent_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The revenue of each month that the marts count twice because lines were delivered again."""
+    return loads.resent_revenue(read_sales(spark, data_dir))
+
+
 def invoice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The invoices whose lines disagree on customer, country or day."""
     return loads.invoice_conflicts(read_bronze(spark, data_dir))

@@ -35,6 +35,11 @@ def schema_of(types: dict[str, DataType]) -> StructType:
     return StructType([StructField(name, data_type) for name, data_type in types.items()])
 
 
+def with_column(schema: StructType, name: str, data_type: DataType) -> StructType:
+    """A copy of ``schema`` with one more column. Files that lack it read as null."""
+    return StructType([*schema, StructField(name, data_type)])
+
+
 # The standard header of a CSV delivery, with the declared type of each column.
 LANDING_TYPES = {
     "Invoice": TEXT,

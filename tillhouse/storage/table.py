@@ -125,7 +125,6 @@ class Table:
         run_time: datetime | None = None,
         *,
         operation: str = "REPLACE",
-        metrics: Sequence[Column] = (),
     ) -> Write:
         """Replace the partitions that ``rows`` fall in, and empty the other ones in ``names``.
 
@@ -133,7 +132,7 @@ class Table:
         are done, so a lost task still finds its input.
         """
         filled = F.collect_set(self.partition_name()).alias("partitions")
-        write = self._write(rows, "overwrite", "dynamic", [filled, *metrics])
+        write = self._write(rows, "overwrite", "dynamic", [filled])
         for name in set(names) - set(write.metrics["partitions"]):
             shape = self._conform(rows).drop(*self.partition_by)
             self._write_empty(shape, join_path(self.path, name))

@@ -2,7 +2,7 @@
 
 Since no row is too late, no watermark could ever clear Spark's state store, and the executors
 would have to hold every line for good. Here the rows lie in shared storage instead, compressed,
-and a batch consults only the stretch of time that it touches.
+and Parquet's statistics let a batch skip the files outside the stretch of time that it touches.
 """
 
 from dataclasses import dataclass
@@ -11,8 +11,10 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import month_start, wall_time
+from tillhouse.functions.clock import wall_time
 from tillhouse.operators.joins import join_null_safe, narrow_to_keys
+from tillhouse.schema import BIGINT, with_column
+from tillhouse.storage.filesystem import join_path
 from tillhouse.storage.table import Table
 
 
@@ -46,23 +48,16 @@ def record_batch(
     If ``time`` names a column that is never null, the entry's earlier rows are only those within
     ``margin`` of the batch's own range of times.
     """
-    layout = {"_batch": F.lit(batch_id).cast("bigint")}
-    extremes = []
-    if time:
-        layout["_month"] = month_start(time)
-        extremes = [F.min(time).alias("first"), F.max(time).alias("last")]
-    entry = rows.distinct().withColumns(layout)
-    ledger = Table(rows.sparkSession, "ledger", path, entry.schema, tuple(layout))
-    write = ledger.replace_partitions(entry, metrics=extremes)
-
-    stored = ledger.read()
-    earlier = stored.where(F.col("_batch") < batch_id)
+    spark = rows.sparkSession
+    entry = Table(spark, "ledger", join_path(path, f"_batch={batch_id}"), rows.schema)
+    extremes = [F.min(time).alias("first"), F.max(time).alias("last")] if time else []
+    write = entry.overwrite(rows.distinct(), metrics=extremes)
     if not batch_id or not write.rows:
-        earlier = earlier.limit(0)
-    elif time:
-        first = wall_time(write.metrics["first"] - margin)
-        last = wall_time(write.metrics["last"] + margin)
-        in_months = F.col("_month").between(month_start(first), F.to_date(last))
-        earlier = earlier.where(in_months & F.col(time).between(first, last))
-    own = stored.where(F.col("_batch") == batch_id)
-    return LedgerEntry(own.drop(*layout), write.rows, earlier.drop(*layout))
+        return LedgerEntry(entry.read(), write.rows, entry.read().limit(0))
+
+    ledger = Table(spark, "ledger", path, with_column(rows.schema, "_batch", BIGINT), ("_batch",))
+    earlier = ledger.read().where(F.col("_batch") < batch_id).drop("_batch")
+    if time:
+        first, last = write.metrics["first"] - margin, write.metrics["last"] + margin
+        earlier = earlier.where(F.col(time).between(wall_time(first), wall_time(last)))
+    return LedgerEntry(entry.read(), write.rows, earlier)
