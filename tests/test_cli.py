@@ -39,6 +39,7 @@ def test_a_refresh_can_be_inspected_and_queried(run, landing, lake, tmp_path):
 def test_the_layers_can_be_built_and_maintained_one_by_one(run, spark, landing, lake):
     place, delivery = ["--root", lake.root], ["--landing", landing]
     assert json.loads(run("ingest", *place, *delivery))["rows"] == 1
+    assert "|5.0 " in run("stream", "customer_totals", *place)
     assert json.loads(run("bronze", *place, *delivery))["rows"] == 1
     assert json.loads(run("screen", *place, *delivery))["accepted_lines"] == 1
     assert json.loads(run("copy", *place, *delivery))["rows_copied"] == 1
@@ -47,7 +48,7 @@ def test_the_layers_can_be_built_and_maintained_one_by_one(run, spark, landing,
 
     delete = line(change_id=1, changed_at=RUN_TIME, change_type="delete")
     frame_of(spark, [delete], "line_corrections").write.parquet(lake.path("feed"))
-    assert "|true" in run("stream", "stream_corrections", *place, "--source", lake.path("feed"))
+    assert "|true" in run("stream", "corrections", *place, "--source", lake.path("feed"))
     run("correct", *place, "--feed", lake.path("feed"))
     assert lake.silver.read().count() == 0
     run("backfill", *place, "--source", lake.copied.path, "--year", 2024, "--month", 1)

@@ -39,18 +39,12 @@ def detail_of(frame: DataFrame, label: str) -> str:
 
 
 def test_no_query_has_a_cross_join_a_global_window_or_python(spark, empty_data, monkeypatch):
-    plans, frame_type = [], type(spark.range(0))
-    checkpoint, save = frame_type.checkpoint, DataFrameWriter.save
-
-    def noting_checkpoint(frame):
-        plans.append(plan_of(frame))
-        return checkpoint(frame)
+    plans, save = [], DataFrameWriter.save
 
     def noting_save(writer, *args, **options):
         plans.append(plan_of(writer._df))
         return save(writer, *args, **options)
 
-    monkeypatch.setattr(frame_type, "checkpoint", noting_checkpoint)
     monkeypatch.setattr(DataFrameWriter, "save", noting_save)
     results = side_by_side(spark, lambda run: run(spark.newSession(), empty_data), QUERIES.values())
 

@@ -4,6 +4,7 @@ from collections import Counter
 from dataclasses import replace
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -157,6 +158,15 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert Path(folder).name in workspace.scratch_path(spark, "test")
 
 
+def test_temporary_scratch_space_removes_only_its_own_tables(spark):
+    earlier = workspace.materialize(spark.range(3))
+    with workspace.temporary_scratch(spark):
+        own_file = urlparse(workspace.materialize(earlier).inputFiles()[0]).path
+        assert Path(own_file).exists()
+    assert not Path(own_file).exists()
+    assert earlier.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://host:7077", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)

@@ -28,7 +28,7 @@ def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_S
     ``items`` has each ``invoice`` and ``stockcode`` once. ``stockcode_a`` is the smaller code.
     ``baskets`` counts the baskets with both, and ``baskets_a`` and ``baskets_b`` those with each.
     """
-    # Numbers are counted faster than text, and the checkpoint fixes them for good.
+    # Numbers are counted faster than text, and writing them down fixes them for good.
     products = materialize(
         items.groupBy("stockcode")
         .agg(F.count("*").alias("baskets"))

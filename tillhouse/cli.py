@@ -15,6 +15,7 @@ from tillhouse.commands import COMMANDS, NAMED
 from tillhouse.functions.clock import utc_now
 from tillhouse.plans.lake import Lake
 from tillhouse.session import open_session
+from tillhouse.storage.workspace import temporary_scratch
 
 LAYERS = ("bronze", "silver", "gold")
 OPTION_HELP = {
@@ -37,19 +38,21 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger(tillhouse.__name__).setLevel(logging.INFO)
 
-    values = vars(options) | {"spark": open_session(options.local_cores)}
+    spark = open_session(options.local_cores)
+    values = vars(options) | {"spark": spark}
     if "root" in values:
         folders = {layer: values[f"{layer}_folder"] for layer in LAYERS}
-        values["lake"] = Lake(values["spark"], options.root, options.format, folders)
+        values["lake"] = Lake(spark, options.root, options.format, folders)
     wanted = inspect.signature(options.command).parameters
-    result = options.command(**{name: values[name] for name in wanted})
 
-    if not isinstance(result, DataFrame):
-        print(json.dumps(asdict(result), indent=2, default=str, ensure_ascii=False))
-    elif options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.show, truncate=False)
+    with temporary_scratch(spark):
+        result = options.command(**{name: values[name] for name in wanted})
+        if not isinstance(result, DataFrame):
+            print(json.dumps(asdict(result), indent=2, default=str, ensure_ascii=False))
+        elif options.output:
+            result.write.parquet(options.output)
+        else:
+            result.show(options.show, truncate=False)
 
 
 def build_parser() -> argparse.ArgumentParser:

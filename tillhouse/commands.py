@@ -5,7 +5,7 @@ Each function is a command: its docstring is the help, and its parameters are th
 """
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from dataclasses import replace
 from datetime import datetime
 
@@ -37,13 +37,13 @@ from tillhouse.plans.silver import (
 )
 from tillhouse.quality import layers, loads, profile, quarantine
 from tillhouse.quality import queries as quality_queries
-from tillhouse.sources.datasets import DATASETS
 from tillhouse.sources.files import file_inventory, validate_sources
 from tillhouse.sources.inference import infer_column_types
 from tillhouse.sources.landing import find_deliveries
 from tillhouse.storage import queries as storage_queries
 from tillhouse.storage.catalog import count_rows
 from tillhouse.storage.compaction import ROWS_PER_FILE
+from tillhouse.storage.table import Table
 from tillhouse.streaming import alerts, lines, totals
 from tillhouse.streaming.arrivals import ArrivalReport, ingest_arrivals, refresh_on_arrival
 from tillhouse.streaming.batches import read_parquet_stream
@@ -68,8 +68,8 @@ def silver(
     lake: Lake, run_time: datetime, source: str = "", across_files: bool = False
 ) -> SilverReport:
     """Rebuild silver from the lake's bronze, or from a bronze table of either shape."""
-    table = replace(lake.copied, path=source) if source else lake.loaded_bronze()
-    return build_silver(table.required().read(), lake.silver, run_time, across_files)
+    table = _table_at(lake, source) if source else lake.loaded_bronze().required()
+    return build_silver(table.read(), lake.silver, run_time, across_files)
 
 
 def gold(lake: Lake, run_time: datetime, source: str = "") -> DataFrame:
@@ -96,7 +96,7 @@ def correct(lake: Lake, feed: str, run_time: datetime) -> CorrectionReport:
 
 def backfill(lake: Lake, source: str, year: int, month: int, run_time: datetime) -> DataFrame:
     """Replace one month of silver by that month of another bronze table."""
-    export = replace(lake.copied, path=source).read()
+    export = _table_at(lake, source).read()
     replace_silver_month(export, lake.silver.required(), year, month, run_time)
     return layers.month_summary(lake.silver.read())
 
@@ -156,10 +156,11 @@ def report(lake: Lake, name: str) -> DataFrame:
     return analyse(read(lake))
 
 
-def stream(lake: Lake, name: str, source: str) -> DataFrame:
-    """Fold the Parquet files that have arrived in a folder into a running table."""
-    dataset, job = STREAMS[name]
-    return job(read_parquet_stream(lake.spark, source, DATASETS[dataset]), lake).read()
+def stream(lake: Lake, name: str, source: str = "") -> DataFrame:
+    """Fold the new Parquet files of a folder, or of the ingested bronze, into a running table."""
+    folder = source or lake.arrivals.path
+    schema = _table_at(lake, folder).read().schema
+    return STREAMS[name](read_parquet_stream(lake.spark, folder, schema), lake).read()
 
 
 def query(spark: SparkSession, name: str, data: str) -> DataFrame:
@@ -167,6 +168,11 @@ def query(spark: SparkSession, name: str, data: str) -> DataFrame:
     return QUERIES[name](spark, data)
 
 
+def _table_at(lake: Lake, path: str) -> Table:
+    """A table outside the lake's layout, in whatever columns its files have."""
+    return Table(lake.spark, "source", path, format=lake.format).required()
+
+
 def _bronze(lake: Lake) -> DataFrame:
     return cleaning.conform_bronze(lake.loaded_bronze().required().read())
 
@@ -183,80 +189,71 @@ def _stored(mart: Mart) -> Callable[[Lake], DataFrame]:
     return lambda lake: lake.mart(mart).required().read()
 
 
-def _by_name(functions_by_input: Mapping[object, list[Callable]]) -> dict[str, tuple]:
-    return {
-        function.__name__: (source, function)
-        for source, functions in functions_by_input.items()
-        for function in functions
-    }
-
-
-REPORTS = _by_name(
-    {
-        _bronze: [
-            profile.table_profile,
-            profile.null_counts,
-            profile.null_rates,
-            profile.duplicate_count,
-            layers.cleaning_funnel,
-            quarantine.invalid_lines,
-            loads.load_quality_report,
-            loads.invoice_conflicts,
-            cleaning.deduplicate_across_files,
-            returns.net_revenue_monthly,
-            returns.product_return_rates,
-            returns.match_cancellations,
-        ],
-        _purchases: [
-            loyalty.cohort_retention,
-            loyalty.repurchase_intervals,
-            assortment.product_dimension,
-            assortment.linked_stock_codes,
-            prices.product_price_history,
-            prices.price_outliers,
-            baskets.basket_pairs,
-            baskets.frequent_itemsets,
-            frequent_products,
-            product_categories,
-        ],
-        _sales: [
-            quartile_report,
-            loads.resent_revenue,
-            loyalty.customer_flows,
-            revenue.order_value_by_country,
-            revenue.revenue_rollup,
-            revenue.country_monthly_growth,
-            revenue.revenue_bridge,
-            revenue.rolling_daily_trends,
-            revenue.hour_weekday_profile,
-            revenue.revenue_restatements,
-            segments.segment_history,
-            assortment.top_products_per_country,
-            assortment.product_abc_classes,
-            prices.price_elasticity,
-            line_value_quantiles,
-        ],
-        _stored(COUNTRY_MART): [reports.top_countries],
-        _stored(PRODUCT_MART): [reports.best_selling_products],
-        _stored(CUSTOMER_MART): [
-            reports.top_customers,
-            reports.segment_distribution,
-            reports.segment_summary,
-        ],
-        _stored(DAILY_MART): [reports.weekday_summary, reports.unusual_days],
-    }
-)
-STREAMS = _by_name(
-    {
-        "bronze_lines": [
-            lines.stream_silver,
-            totals.stream_hourly_revenue,
-            totals.stream_customer_totals,
-            alerts.stream_quick_cancellations,
-        ],
-        "line_corrections": [lines.stream_corrections],
-    }
-)
+_REPORTS_BY_INPUT = {
+    _bronze: [
+        profile.table_profile,
+        profile.null_counts,
+        profile.null_rates,
+        profile.duplicate_count,
+        layers.cleaning_funnel,
+        quarantine.invalid_lines,
+        loads.load_quality_report,
+        loads.invoice_conflicts,
+        cleaning.deduplicate_across_files,
+        returns.net_revenue_monthly,
+        returns.product_return_rates,
+        returns.match_cancellations,
+    ],
+    _purchases: [
+        loyalty.cohort_retention,
+        loyalty.repurchase_intervals,
+        assortment.product_dimension,
+        assortment.linked_stock_codes,
+        prices.product_price_history,
+        prices.price_outliers,
+        baskets.basket_pairs,
+        baskets.frequent_itemsets,
+        frequent_products,
+        product_categories,
+    ],
+    _sales: [
+        quartile_report,
+        loads.resent_revenue,
+        loyalty.customer_flows,
+        revenue.order_value_by_country,
+        revenue.revenue_rollup,
+        revenue.country_monthly_growth,
+        revenue.revenue_bridge,
+        revenue.rolling_daily_trends,
+        revenue.hour_weekday_profile,
+        revenue.revenue_restatements,
+        segments.segment_history,
+        assortment.top_products_per_country,
+        assortment.product_abc_classes,
+        prices.price_elasticity,
+        line_value_quantiles,
+    ],
+    _stored(COUNTRY_MART): [reports.top_countries],
+    _stored(PRODUCT_MART): [reports.best_selling_products],
+    _stored(CUSTOMER_MART): [
+        reports.top_customers,
+        reports.segment_distribution,
+        reports.segment_summary,
+    ],
+    _stored(DAILY_MART): [reports.weekday_summary, reports.unusual_days],
+}
+REPORTS = {
+    analyse.__name__: (read, analyse)
+    for read, analyses in _REPORTS_BY_INPUT.items()
+    for analyse in analyses
+}
+STREAMS = {
+    "silver": lines.stream_silver,
+    "corrections": lines.stream_corrections,
+    "hourly_revenue": totals.stream_hourly_revenue,
+    "customer_totals": totals.stream_customer_totals,
+    "quick_cancellations": alerts.stream_quick_cancellations,
+}
 QUERIES = {
     name: function
     for module in (

@@ -35,17 +35,8 @@ def refresh_all(
     kept.
     """
     run = _Run(lake, run_time, resume, retries)
-    bronze, silver = lake.bronze, lake.silver
     try:
-        loaded = run.stage(bronze, "", lambda: build_bronze(landing, bronze, run_time))
-        cleaned = run.stage(silver, loaded, lambda: build_silver(bronze.read(), silver, run_time))
-
-        def gold_stage(mart: Mart) -> str:
-            table = lake.mart(mart)
-            return run.stage(table, cleaned, lambda: publish_mart(mart, lines, lake, run_time))
-
-        lines = silver.read()
-        side_by_side(lake.spark, gold_stage, MARTS)
+        _run_stages(landing, run)
     except Exception as error:
         run.note("refresh", "failed", error=repr(error))
         raise
@@ -61,6 +52,19 @@ def run_log(lake: Lake) -> DataFrame:
     return outcomes.orderBy("stage", "version")
 
 
+def _run_stages(landing: str, run: "_Run") -> None:
+    lake, run_time = run.lake, run.run_time
+    bronze, silver = lake.bronze, lake.silver
+    bronze_id = run.stage(bronze, "", lambda: build_bronze(landing, bronze, run_time))
+    silver_id = run.stage(silver, bronze_id, lambda: build_silver(bronze.read(), silver, run_time))
+    lines = silver.read()
+
+    def gold_stage(mart: Mart) -> None:
+        run.stage(lake.mart(mart), silver_id, lambda: publish_mart(mart, lines, lake, run_time))
+
+    side_by_side(lake.spark, gold_stage, MARTS)
+
+
 @dataclass(frozen=True)
 class _Run:
     """Runs the stages of one attempt and records their outcomes.
@@ -79,11 +83,12 @@ class _Run:
     def stage(self, table: Table, input_id: str, build: Callable[[], object]) -> str:
         """Bring ``table`` up to date, and return the id of its build."""
         folder = Folder(self.lake.spark, table.path)
-        status, build_id = "kept", self.resume and self._completed(table.name, folder, input_id)
-        if not build_id:
+        kept_id = self._completed(table.name, folder, input_id) if self.resume else None
+        build_id = kept_id or uuid.uuid4().hex
+        if not kept_id:
             self._attempt(table.name, build)
-            status, build_id = "succeeded", uuid.uuid4().hex
             folder.create(f"_build-{build_id}", "")
+        status = "kept" if kept_id else "succeeded"
         self.note(table.name, status, build=build_id, input=input_id, size=folder.size_bytes())
         return build_id
 

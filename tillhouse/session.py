@@ -8,7 +8,6 @@ SETTINGS = {
     # Adaptive execution sizes shuffles, splits skewed joins and balances partitioned writes.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A refresh generates more classes than the default 100, and would compile some many times.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression makes planning five times slower.

@@ -2,16 +2,20 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillhouse.storage.filesystem import join_path
+from tillhouse.storage.filesystem import Folder, escape_glob, join_path
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Kept in the session, so that the threads and streams that it starts see it too.
+_SUBFOLDER_SETTING = "tillhouse.scratch.subfolder"
+_DEFAULT_SUBFOLDER = "tillhouse"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -20,28 +24,49 @@ def shared_folder(spark: SparkSession) -> str:
     Only a session on a single machine may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="tillhouse-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillhouse-"))
+    return context.getCheckpointDir()
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    return join_path(shared_folder(spark), f"{purpose}-{uuid.uuid4().hex}")
+    subfolder = spark.conf.get(_SUBFOLDER_SETTING, _DEFAULT_SUBFOLDER)
+    return join_path(shared_folder(spark), subfolder, f"{purpose}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Keep the block's scratch paths in a new folder, and remove that folder at the end.
+
+    DataFrames that were built within the block may read from it, so use them there.
+    """
+    name = f"{_DEFAULT_SUBFOLDER}-{uuid.uuid4().hex}"
+    own_folder = Folder(spark, join_path(shared_folder(spark), name))
+    own_folder.file_system.mkdirs(own_folder.hadoop_path())
+    outer_name = spark.conf.get(_SUBFOLDER_SETTING, _DEFAULT_SUBFOLDER)
+    spark.conf.set(_SUBFOLDER_SETTING, name)
+    try:
+        yield
+    finally:
+        spark.conf.set(_SUBFOLDER_SETTING, outer_name)
+        own_folder.file_system.delete(own_folder.hadoop_path(), True)
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once, into the shared folder, for a plan that uses it several times.
+    """Compute ``frame`` once, into a scratch table, for a plan that uses it several times.
 
-    Unlike a cache, the result survives lost executors and ends the lineage of iterative jobs.
+    Unlike a cache, the table survives lost executors and ends the lineage of iterative jobs.
+    Unlike a checkpoint, it can be read by column, and Spark knows its true size when it decides
+    whether to broadcast it.
     """
-    shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    spark = frame.sparkSession
+    path = scratch_path(spark, "step")
+    frame.write.save(path, "parquet")
+    return spark.read.schema(frame.schema).parquet(escape_glob(path))
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:

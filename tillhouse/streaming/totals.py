@@ -1,7 +1,7 @@
 """Running totals that equal the batch results, however the rows are ordered and batched.
 
 Each batch is reduced to the sales that no earlier batch had. Their totals are then added to the
-stored ones, so the work follows the size of the batch and not that of the history.
+stored ones, so no earlier line is ever aggregated again.
 """
 
 from pyspark.sql import DataFrame
