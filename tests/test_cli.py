@@ -7,6 +7,7 @@ import pytest
 from tests.support import CSV_LINE, RUN_TIME, frame_of, line, rows_of, write_csv
 from tillhouse import commands
 from tillhouse.cli import build_parser, main
+from tillhouse.models.store import load_measures
 from tillhouse.parallel import side_by_side
 from tillhouse.plans.refresh import refresh_all
 
@@ -53,6 +54,7 @@ def test_the_layers_can_be_built_and_maintained_one_by_one(run, spark, landing,
     assert lake.silver.read().count() == 0
     run("backfill", *place, "--source", lake.copied.path, "--year", 2024, "--month", 1)
     run("merge", *place, *delivery)
+    run("update", *place, "--loaded-since", "2024-01-01", "--number", 1)
     run("compact", *place, "--target", lake.path("compacted"))
     assert spark.read.parquet(lake.path("compacted")).count() == 1
 
@@ -65,10 +67,14 @@ def test_files_and_datasets_can_be_inspected_without_a_lake(run, landing, small_
     assert "silver_rows" in run("query", "cleaning_funnel", "--data", small_data)
 
 
-def test_every_report_runs_on_the_stored_tables(spark, landing, lake):
+def test_every_report_and_model_runs_on_the_stored_tables(spark, landing, lake):
     write_csv(landing / "a.csv", CSV_LINE)
     refresh_all(str(landing), lake, RUN_TIME)
     side_by_side(spark, lambda name: commands.report(lake, name).collect(), commands.REPORTS)
+    cutoff = RUN_TIME.date()
+    side_by_side(spark, lambda name: commands.model(lake, name, cutoff).collect(), commands.MODELS)
+    # One earlier example, which churned, gives a probability of 2/3; the customer churns again.
+    assert load_measures(spark, lake.path("models", "churn"))["mse"] == pytest.approx(1 / 9)
 
 
 def test_an_unknown_name_is_refused_before_spark_starts():

@@ -6,7 +6,7 @@ import json
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import asdict
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 
@@ -25,6 +25,9 @@ OPTION_HELP = {
     "across_files": "keep a line once even if several files delivered it",
     "rebuild": "then rebuild silver and the marts",
     "feed": "path of the change feed",
+    "loaded_since": "first load date that is new, as YYYY-MM-DD",
+    "number": "number of this update, which is stored with the days that it recomputes",
+    "cutoff": "first day that the model may not learn from, as YYYY-MM-DD",
     "target": "folder to write to",
     "pattern": "shell pattern for the file names",
     "expected": "path of the list of expected files",
@@ -89,4 +92,5 @@ def _add_option(add: Callable, command: Callable, parameter: inspect.Parameter)
     elif name != "spark":
         required = parameter.default is parameter.empty
         settings = {"required": True} if required else {"default": parameter.default}
-        add(flag, type=parameter.annotation, help=OPTION_HELP.get(name), **settings)
+        parse = date.fromisoformat if parameter.annotation is date else parameter.annotation
+        add(flag, type=parse, help=OPTION_HELP.get(name), **settings)

@@ -7,9 +7,10 @@ Each function is a command: its docstring is the help, and its parameters are th
 import inspect
 from collections.abc import Callable
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.analytics import assortment, baskets, loyalty, prices, returns, revenue, segments
 from tillhouse.analytics import queries as analytics_queries
@@ -18,14 +19,19 @@ from tillhouse.marts import queries as mart_queries
 from tillhouse.marts import reports
 from tillhouse.marts.customers import quartile_report
 from tillhouse.marts.definitions import COUNTRY_MART, CUSTOMER_MART, DAILY_MART, PRODUCT_MART, Mart
+from tillhouse.models import outlook
 from tillhouse.models import queries as model_queries
 from tillhouse.models.categories import product_categories
+from tillhouse.models.clusters import customer_clusters
+from tillhouse.models.demand import demand_forecast
+from tillhouse.models.recommendations import product_recommendations
 from tillhouse.operators import cleaning
 from tillhouse.operators import queries as operator_queries
+from tillhouse.operators.cleaning import sold_before
 from tillhouse.plans import queries as plan_queries
 from tillhouse.plans.bronze import BronzeReport, CopyReport, build_bronze, copy_csv_to_parquet
 from tillhouse.plans.corrections import CorrectionReport, apply_corrections, with_change_ids
-from tillhouse.plans.gold import build_gold
+from tillhouse.plans.gold import build_gold, update_daily_trends
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.refresh import refresh_all, run_log
 from tillhouse.plans.silver import (
@@ -43,7 +49,7 @@ from tillhouse.sources.landing import find_deliveries
 from tillhouse.storage import queries as storage_queries
 from tillhouse.storage.catalog import count_rows
 from tillhouse.storage.compaction import ROWS_PER_FILE
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Table, Write
 from tillhouse.streaming import alerts, lines, totals
 from tillhouse.streaming.arrivals import ArrivalReport, ingest_arrivals, refresh_on_arrival
 from tillhouse.streaming.batches import read_parquet_stream
@@ -101,6 +107,12 @@ def backfill(lake: Lake, source: str, year: int, month: int, run_time: datetime)
     return layers.month_summary(lake.silver.read())
 
 
+def update(lake: Lake, loaded_since: date, number: int, run_time: datetime) -> Write:
+    """Recompute the days of the daily mart that the lines loaded since a date belong to."""
+    new_sales = _sales(lake).where(F.col("_ingestion_date") >= loaded_since)
+    return update_daily_trends(lake.silver.read(), new_sales, lake, number, run_time)
+
+
 def compact(lake: Lake, target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write silver anew to another folder, in few large files."""
     source = with_change_ids(lake.silver.required())
@@ -156,6 +168,11 @@ def report(lake: Lake, name: str) -> DataFrame:
     return analyse(read(lake))
 
 
+def model(lake: Lake, name: str, cutoff: date) -> DataFrame:
+    """Learn from the lake's sales before a date, and predict; fitted models go to ROOT/models."""
+    return MODELS[name](_sales(lake), cutoff, lake.path("models", name))
+
+
 def stream(lake: Lake, name: str, source: str = "") -> DataFrame:
     """Fold the new Parquet files of a folder, or of the ingested bronze, into a running table."""
     folder = source or lake.arrivals.path
@@ -247,6 +264,13 @@ REPORTS = {
     for read, analyses in _REPORTS_BY_INPUT.items()
     for analyse in analyses
 }
+MODELS = {
+    "churn": outlook.churn_scores,
+    "spend": outlook.customer_spend_forecast,
+    "clusters": lambda sales, cutoff, path: customer_clusters(sold_before(sales, cutoff), path),
+    "demand": lambda sales, cutoff, _: demand_forecast(sales, cutoff),
+    "recommendations": lambda sales, cutoff, _: product_recommendations(sales, cutoff),
+}
 STREAMS = {
     "silver": lines.stream_silver,
     "corrections": lines.stream_corrections,
@@ -269,8 +293,9 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-JOBS = (refresh, bronze, copy, silver, gold, ingest, merge, correct, backfill, compact, screen)
+BUILDS = (refresh, bronze, copy, screen, silver, gold)
+UPKEEP = (ingest, merge, correct, backfill, update, compact)
 INSPECTIONS = (inventory, validate, infer, history, runs, register, sql)
 # The commands that take a name, with the names that they accept.
-NAMED = {report: REPORTS, stream: STREAMS, query: QUERIES}
-COMMANDS = (*JOBS, *INSPECTIONS, *NAMED)
+NAMED = {report: REPORTS, model: MODELS, stream: STREAMS, query: QUERIES}
+COMMANDS = (*BUILDS, *UPKEEP, *INSPECTIONS, *NAMED)

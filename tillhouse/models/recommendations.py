@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import basket_items
 from tillhouse.analytics.cooccurrence import frequent_pairs
-from tillhouse.functions.clock import wall_time
-from tillhouse.operators.cleaning import exclude_anonymous, require
+from tillhouse.operators.cleaning import exclude_anonymous, require, sold_before
 from tillhouse.operators.ordering import running_totals, top_per_group
 from tillhouse.storage.workspace import materialize
 
@@ -39,9 +38,7 @@ def product_recommendations(purchases: DataFrame, cutoff: date, count: int = 10)
     it was bought. The most popular codes get a small vote too, which fills short lists. Customers
     are never paired with the whole catalogue.
     """
-    history = require(exclude_anonymous(purchases), "stockcode").where(
-        F.col("invoicedate") < wall_time(cutoff)
-    )
+    history = sold_before(require(exclude_anonymous(purchases), "stockcode"), cutoff)
     bought = materialize(history.groupBy("customer_id", "stockcode").count())
     by_rule = bought.join(materialize(association_rules(history)), "stockcode").selectExpr(
         "customer_id", "offer AS stockcode", "log1p(count) * confidence AS vote"

@@ -187,6 +187,11 @@ def cancellation_lines(bronze: DataFrame) -> DataFrame:
     return fill_missing(conform_bronze(bronze)).where(lines.is_cancellation())
 
 
+def sold_before(rows: DataFrame, cutoff: date) -> DataFrame:
+    """The lines whose time of sale is known and lies before the start of ``cutoff``."""
+    return rows.where(F.col("invoicedate") < wall_time(cutoff))
+
+
 def sale_days(rows: DataFrame) -> set[date | None]:
     """The calendar days of the lines, with ``None`` for those without a time."""
     return {day for (day,) in rows.select(F.to_date("invoicedate")).distinct().collect()}

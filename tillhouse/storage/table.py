@@ -38,7 +38,7 @@ class Table:
     With a ``schema``, writes must supply those columns in those types, and reads return them in
     that order without opening a file first. With a ``history``, every write is recorded under
     ``name``. Partition columns hold numbers or dates, and a partition is named by its folder,
-    such as ``invoice_year=2023/invoice_month=12``.
+    such as ``invoice_year=2023/invoice_month=12``. Each file is sorted by ``sort_by``.
 
     Tables are plain folders: they take one writer at a time, and a reader that overlaps with an
     overwrite can fail.
@@ -51,6 +51,7 @@ class Table:
     partition_by: tuple[str, ...] = ()
     format: str = "parquet"
     history: History | None = None
+    sort_by: tuple[str, ...] = ()
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -158,6 +159,8 @@ class Table:
         if rebalance and self.partition_by:
             # Adaptive execution splits a large partition over many tasks and joins small ones.
             rows = rows.hint("rebalance", *self.partition_by)
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
         # Observed after the last shuffle, where Spark counts a retried task only once.
         observation = Observation()
         rows = rows.observe(observation, F.count("*").alias("_rows"), *metrics)
