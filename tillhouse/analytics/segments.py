@@ -74,10 +74,9 @@ def segment_history(sales: DataFrame) -> DataFrame:
     )
     until_next = "filter(ends, e -> e.snapshot >= month AND nvl(e.snapshot < next_month, true))"
     snapshots = attach_scalars(running, month_ends).selectExpr("*", f"inline({until_next})")
-    scored = _score_snapshots(snapshots.drop("ends"))
-    return validity_periods(scored, "customer_id", "snapshot", "customer_segment").drop(
-        "observations"
-    )
+    scored = _score_snapshots(materialize(snapshots.drop("ends", "month", "next_month")))
+    periods = validity_periods(scored, "customer_id", "snapshot", "customer_segment")
+    return periods.drop("observations")
 
 
 def segment_top_products(sales: DataFrame, customer_mart: DataFrame, count: int = 10) -> DataFrame:

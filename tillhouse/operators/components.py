@@ -20,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_contract(edges, merges[-1]))
+        edges = materialize(_link_leaders(edges, merges[-1]))
 
     components = merges.pop() if merges else edges.toDF("node", "component")
     for earlier in reversed(merges):
@@ -36,7 +36,7 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return offers.groupBy("node").agg(F.min("best")["node"].alias("component"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
+def _link_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return (
         edges.join(leaders.toDF("a", "new_a"), "a")
         .join(leaders.toDF("b", "new_b"), "b")

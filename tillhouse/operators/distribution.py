@@ -50,6 +50,7 @@ def exact_quantiles(
 
     The quantile at fraction p is the value at ascending position p·n, rounded up. It is always
     one of the values, never an interpolation. A row counts ``weight`` times if that is given.
+    ``rows`` are read twice, so materialize them if they are costly.
     """
     positions = {
         name: F.expr(f"greatest((_total * {p.numerator} - 1) div {p.denominator} + 1, 1)")
@@ -100,16 +101,13 @@ def _value_spans(
     """
     measure = F.col(value)
     band = F.floor(F.signum(measure) * F.log1p(F.abs(measure)) * _BANDS_PER_LOG_UNIT)
-    counts = (
-        rows.where(measure.isNotNull())
-        .groupBy(*by, value)
-        .agg((F.sum(weight) if weight else F.count("*")).alias("_rows"))
-        .withColumn("_band", band)
-    )
+    banded = rows.where(measure.isNotNull()).withColumn("_band", band)
+    tally = F.sum(weight) if weight else F.count("*")
+    counts = banded.groupBy(*by, "_band", value).agg(tally.alias("_rows"))
     group = Window.partitionBy(*by)
     bands = (
-        counts.groupBy(*by, "_band")
-        .agg(F.sum("_rows").alias("_size"))
+        banded.groupBy(*by, "_band")
+        .agg(tally.alias("_size"))
         .withColumns(
             {
                 "_below": F.sum("_size").over(group.orderBy("_band")) - F.col("_size"),

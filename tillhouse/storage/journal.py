@@ -26,8 +26,10 @@ class Journal:
     def latest(self) -> dict[str, Any]:
         """The newest record; empty if there is none or a crash cut it short."""
         count = self._folder.entry_count()
+        if not count:
+            return {}
         try:
-            return json.loads(self._folder.first_line(_record_name(count - 1))) if count else {}
+            return json.loads(self._folder.first_line(_record_name(count - 1), max_bytes=1 << 30))
         except json.JSONDecodeError:
             return {}
 
