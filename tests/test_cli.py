@@ -62,6 +62,9 @@ def test_the_layers_can_be_built_and_maintained_one_by_one(run, spark, landing,
 def test_files_and_datasets_can_be_inspected_without_a_lake(run, landing, small_data):
     assert "a.csv" in run("inventory", "--landing", landing, "--pattern", "*.csv")
     assert "StockCode" in run("infer", "--landing", landing)
+    assert "|ok " in run("drift", "--landing", landing)
+    assert "|false " in run("redelivered", "--landing", landing)
+    assert "|MUG " in run("convert", "--landing", landing, "--escape", '"')
     expected = f"{small_data}/expected_files.parquet"
     assert "false" in run("validate", "--landing", landing, "--expected", expected)
     assert "silver_rows" in run("query", "cleaning_funnel", "--data", small_data)

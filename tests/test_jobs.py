@@ -84,6 +84,14 @@ def test_silver_has_one_file_per_small_month(split_spark, lake):
     assert rows_of(lake.history.read()) == [("silver", 0, RUN_TIME, "OVERWRITE", 90)]
 
 
+def test_silver_files_are_in_order_of_time(spark, lake):
+    times = [JANUARY + timedelta(minutes=n * 37 % 50) for n in range(50)]
+    lines = frame_of(spark, [line(invoicedate=time) for time in times])
+    silver.write_silver(lines, lake.silver, RUN_TIME)
+    (file,) = data_files(lake.silver.path)
+    assert pq.ParquetFile(file).read()["invoicedate"].to_pylist() == sorted(times)
+
+
 def test_gold_refuses_a_missing_silver_table(lake):
     with pytest.raises(FileNotFoundError):
         gold.build_gold(lake.silver, lake, RUN_TIME)

@@ -7,12 +7,18 @@ from datetime import datetime
 import pytest
 
 from tests.support import CSV_LINE, RUN_TIME, bag_of, frame_of, rows_of, write_csv
+from tillhouse.quality.deliveries import landing_schema_drift, redelivered_files
 from tillhouse.quality.quarantine import Screening, quarantine_malformed_lines
 from tillhouse.sources.datasets import read_bronze
 from tillhouse.sources.delimited import Dialect, read_csv_inferred, read_csv_typed
 from tillhouse.sources.files import file_inventory, validate_sources
 from tillhouse.sources.inference import infer_column_types
-from tillhouse.sources.landing import STANDARD_HEADER, find_deliveries, read_csv_dialects
+from tillhouse.sources.landing import (
+    STANDARD_HEADER,
+    find_deliveries,
+    read_csv_dialects,
+    read_register,
+)
 
 NINE = datetime(2024, 1, 7, 9)
 
@@ -137,6 +143,22 @@ def test_screening_splits_the_lines_and_keeps_the_raw_text(spark, landing, lake)
     assert bag_of(lake.accepted_lines.read(), "Quantity") == Counter([(None,), (-1,), (2,)])
 
 
+def test_deliveries_can_be_checked_in_the_folder_itself(spark, landing):
+    write_csv(landing / "z.csv", CSV_LINE, "other", "")
+    write_csv(landing / "east/again.csv", CSV_LINE, CSV_LINE)
+    write_csv(landing / "part.csv", "other", "new", header="Invoice;Price")
+    os.utime(landing / "z.csv", (0, 86_400))
+
+    register = read_register(spark, str(landing), {"part.csv": Dialect(";")})
+    assert sorted(rows_of(redelivered_files(*register))) == [
+        ("east/again.csv", 2, 2, True),
+        ("part.csv", 2, 1, False),
+        ("z.csv", 2, 0, False),
+    ]
+    drifting = landing_schema_drift(*register).where("status <> 'ok'")
+    assert rows_of(drifting, "normalized_columns", "status") == [(["invoice", "price"], "missing")]
+
+
 def test_the_inventory_lists_every_file(spark, landing):
     (landing / "old").mkdir()
     for name, content in {"a b.csv": "é\n", "_empty": "", "old/c.txt": "abc"}.items():

@@ -30,6 +30,8 @@ OPTION_HELP = {
     "cutoff": "first day that the model may not learn from, as YYYY-MM-DD",
     "target": "folder to write to",
     "pattern": "shell pattern for the file names",
+    "sep": "delimiter of the fields",
+    "escape": "what stands before a quote within quotes",
     "expected": "path of the list of expected files",
     "data": "folder of Parquet datasets",
 }

@@ -43,9 +43,11 @@ from tillhouse.plans.silver import (
 )
 from tillhouse.quality import layers, loads, profile, quarantine
 from tillhouse.quality import queries as quality_queries
+from tillhouse.quality.deliveries import landing_schema_drift, redelivered_files
+from tillhouse.sources.delimited import Dialect
 from tillhouse.sources.files import file_inventory, validate_sources
 from tillhouse.sources.inference import infer_column_types
-from tillhouse.sources.landing import find_deliveries
+from tillhouse.sources.landing import find_deliveries, read_csv_dialects, read_register
 from tillhouse.storage import queries as storage_queries
 from tillhouse.storage.catalog import count_rows
 from tillhouse.storage.compaction import ROWS_PER_FILE
@@ -141,6 +143,22 @@ def infer(spark: SparkSession, landing: str) -> DataFrame:
     return infer_column_types(find_deliveries(spark, landing))
 
 
+def drift(spark: SparkSession, landing: str, sep: str = ",") -> DataFrame:
+    """Show how each delivery's header departs from the declared schema."""
+    return landing_schema_drift(*read_register(spark, landing, default=Dialect(sep)))
+
+
+def redelivered(spark: SparkSession, landing: str) -> DataFrame:
+    """Show which deliveries repeat earlier ones, wholly or in part."""
+    return redelivered_files(*read_register(spark, landing))
+
+
+def convert(spark: SparkSession, landing: str, sep: str = ",", escape: str = "\\") -> DataFrame:
+    """Read deliveries of another dialect or column layout into the declared schema."""
+    lines, _ = read_csv_dialects(spark, landing, default=Dialect(sep, escape=escape))
+    return lines
+
+
 def history(lake: Lake, table: str = "") -> DataFrame:
     """List the writes to one table or to all, newest first."""
     return lake.history.read(table)
@@ -295,7 +313,8 @@ QUERIES = {
 
 BUILDS = (refresh, bronze, copy, screen, silver, gold)
 UPKEEP = (ingest, merge, correct, backfill, update, compact)
-INSPECTIONS = (inventory, validate, infer, history, runs, register, sql)
+DELIVERIES = (inventory, validate, infer, drift, redelivered, convert)
+INSPECTIONS = (history, runs, register, sql)
 # The commands that take a name, with the names that they accept.
 NAMED = {report: REPORTS, model: MODELS, stream: STREAMS, query: QUERIES}
-COMMANDS = (*BUILDS, *UPKEEP, *INSPECTIONS, *NAMED)
+COMMANDS = (*BUILDS, *UPKEEP, *DELIVERIES, *INSPECTIONS, *NAMED)

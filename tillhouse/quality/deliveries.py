@@ -1,7 +1,7 @@
 """Checks of deliveries before they are loaded.
 
 They work on the register of deliveries: ``files`` has a row per file with its header, and
-``lines`` has the raw lines after the headers.
+``lines`` has the raw lines after the headers. ``read_register`` makes both from a landing folder.
 """
 
 from pyspark.sql import DataFrame

@@ -12,7 +12,7 @@ from tillhouse.functions.names import normalize_name
 from tillhouse.functions.parsing import parse_field
 from tillhouse.operators.cleaning import conform_bronze
 from tillhouse.schema import BUSINESS_TYPES, LANDING_TYPES, LINEAGE_TYPES, TEXT, schema_of
-from tillhouse.sources.delimited import STANDARD_DIALECT, read_raw_lines, text_schema
+from tillhouse.sources.delimited import STANDARD_DIALECT, read_raw_lines, source_name, text_schema
 from tillhouse.sources.landing import STANDARD_HEADER, Deliveries
 from tillhouse.storage.table import Table, Write
 
@@ -53,7 +53,7 @@ def screen_lines(deliveries: Deliveries) -> DataFrame:
     # Behind a generator, a filter on the reason cannot make Spark split the line again.
     split = F.inline(F.array(F.from_csv("line_text", layout, options)))
     lines = read_raw_lines(deliveries.folder.spark, deliveries.paths, STANDARD_HEADER)
-    fields = lines.select("*", split)
+    fields = lines.select(source_name().alias("file_name"), "line_text", split)
 
     reason, typed = F.when(F.col("_misfit").isNotNull(), "field_count"), {}
     for name, data_type in LANDING_TYPES.items():

@@ -46,19 +46,26 @@ def text_schema(names: Sequence[str]) -> StructType:
 
 
 def read_csv_text(
-    spark: SparkSession, paths: Paths, names: Sequence[str], dialect: Dialect = STANDARD_DIALECT
+    spark: SparkSession,
+    paths: Paths,
+    names: Sequence[str] | None = None,
+    dialect: Dialect = STANDARD_DIALECT,
 ) -> DataFrame:
-    """The non-blank lines after each file's header, as text fields named by position.
+    """The non-blank lines after each file's header, as text fields under ``names`` or the header's.
 
     Empty and missing fields are null, surplus ones are dropped, and nothing is trimmed.
     """
-    return spark.read.csv(paths, text_schema(names), header=True, **dialect.options())
+    schema = text_schema(names) if names else None
+    return spark.read.csv(paths, schema, header=True, **dialect.options())
 
 
 def read_raw_lines(spark: SparkSession, paths: Paths, header: str) -> DataFrame:
-    """``file_name`` and unsplit ``line_text`` of the non-blank lines after the ``header``."""
+    """The non-blank lines after the header, unsplit, as ``line_text``.
+
+    Spark warns of each file whose header is not the one given.
+    """
     lines = read_csv_text(spark, paths, [header], _WHOLE_LINES)
-    return lines.select(source_name().alias("file_name"), column(header).alias("line_text"))
+    return lines.select(column(header).alias("line_text"))
 
 
 def apply_types(fields: DataFrame, schema: StructType = LANDING_SCHEMA) -> DataFrame:

@@ -30,11 +30,9 @@ def infer_column_types(deliveries: Deliveries) -> DataFrame:
     """
     spark, names = deliveries.folder.spark, list(LANDING_TYPES)
     fit_all = F.array(*(F.bit_and(_fitting_types(column(name))) for name in names))
-    fitting = (
-        read_csv_text(spark, deliveries.paths, names)
-        .groupBy(source_name().alias("file_name"))
-        .agg(fit_all.alias("fitting"))
-    )
+    # Without any file there is no header to take the names from.
+    fields = read_csv_text(spark, deliveries.paths, None if deliveries.files else names)
+    fitting = fields.groupBy(source_name().alias("file_name")).agg(fit_all.alias("fitting"))
     file_names = [(file.name,) for file in deliveries.files]
     files = local_frame(spark, file_names, schema_of({"file_name": TEXT}))
 

@@ -12,23 +12,41 @@ from pyspark.sql import DataFrame, SparkSession
 from tillhouse.functions import column
 from tillhouse.functions.names import bare_name
 from tillhouse.operators.cleaning import add_lineage
-from tillhouse.schema import BUSINESS_COLUMNS, BUSINESS_TYPES, LANDING_TYPES, schema_of
+from tillhouse.schema import (
+    BUSINESS_COLUMNS,
+    BUSINESS_TYPES,
+    LANDING_TYPES,
+    TEXT,
+    WALL_TIME,
+    schema_of,
+)
 from tillhouse.sources.delimited import (
     STANDARD_DIALECT,
     Dialect,
     apply_types,
     read_csv_text,
     read_csv_typed,
+    read_raw_lines,
     source_name,
     source_path,
 )
 from tillhouse.storage.filesystem import FileInfo, Folder, escape_glob, join_path
+from tillhouse.storage.workspace import local_frame
 
 log = logging.getLogger(__name__)
 
 STANDARD_HEADER = STANDARD_DIALECT.sep.join(LANDING_TYPES)
 _HEADER_THREADS = 8
 _COLUMN_OF_BARE_NAME = {bare_name(name): name for name in BUSINESS_COLUMNS}
+_REGISTER_SCHEMA = schema_of(
+    {
+        "file_id": TEXT,
+        "file_name": TEXT,
+        "modified_at": WALL_TIME,
+        "header_line": TEXT,
+        "field_sep": TEXT,
+    }
+)
 
 
 @dataclass(frozen=True)
@@ -99,6 +117,26 @@ def read_csv_dialects(
     return apply_types(fields, schema_of(BUSINESS_TYPES)), skipped
 
 
+def read_register(
+    spark: SparkSession,
+    landing: str,
+    dialects: Mapping[str, Dialect] | None = None,
+    default: Dialect = STANDARD_DIALECT,
+) -> tuple[DataFrame, DataFrame]:
+    """The ``.csv`` files below ``landing`` and their raw lines, for the checks of deliveries."""
+    folder = Folder(spark, landing)
+    headers, skipped = _read_headers(folder, recursive=True)
+    _report(skipped)
+    separators = {name: dialect.sep for name, dialect in (dialects or {}).items()}
+    files = [
+        (file.name, file.name, file.modified_at, header, separators.get(file.name, default.sep))
+        for file, header in headers.items()
+    ]
+    lines = read_raw_lines(spark, _paths(folder, list(headers)), STANDARD_HEADER)
+    lines = lines.withColumn("file_id", source_path(folder))
+    return local_frame(spark, files, _REGISTER_SCHEMA), lines
+
+
 def _column_fed_by(name: str) -> str | None:
     return _COLUMN_OF_BARE_NAME.get(bare_name(name))
 
