@@ -192,6 +192,21 @@ def test_a_corrected_date_moves_the_line_to_its_new_month(spark, lake):
     assert month_files(lake.silver, 2) == february
 
 
+def test_a_stale_change_does_not_undo_a_later_one_until_silver_is_rebuilt(spark, lake):
+    delete = line(change_id=1, changed_at=RUN_TIME, change_type="delete")
+    stale = line(change_id=2, changed_at=MARCH, change_type="upsert", quantity=9)
+
+    def quantities_after(change: dict) -> list[tuple]:
+        feed = frame_of(spark, [change], "line_corrections")
+        corrections.apply_corrections(feed, lake.silver, RUN_TIME)
+        return rows_of(lake.silver.read(), "quantity")
+
+    silver.write_silver(frame_of(spark, [line()]), lake.silver, RUN_TIME)
+    assert quantities_after(delete) == quantities_after(stale) == []
+    silver.write_silver(frame_of(spark, [line()]), lake.silver, RUN_TIME)
+    assert quantities_after(stale) == [(9,)]
+
+
 def test_an_update_recomputes_only_its_own_days_and_can_be_repeated(spark, lake):
     first = frame_of(spark, [line(invoicedate=time) for time in (JANUARY, FEBRUARY, None)])
     late = frame_of(spark, [line(stockcode="B", invoicedate=time) for time in (JANUARY, None)])

@@ -6,7 +6,7 @@ taste together (as in FastRP; Chen and others, CIKM 2019). Sums per basket make
 lines, without any pairs. Finally k-means cuts the vectors into categories.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.analytics.baskets import basket_items
@@ -18,13 +18,11 @@ from tillhouse.operators.joins import attach_scalars, look_up
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.storage.workspace import materialize
 
-# A vector is this many plain columns, which Spark sums in generated code.
 DIMENSIONS = 32
 SMOOTHING_STEPS = 2
 WORDS_IN_NAME = 3
 UNNAMED = "UNNAMED"
 _WORD = r"\p{L}{2,}"
-_AXES = [f"v{axis}" for axis in range(DIMENSIONS)]
 
 
 def product_categories(purchases: DataFrame, count: int = 12) -> DataFrame:
@@ -44,10 +42,9 @@ def product_categories(purchases: DataFrame, count: int = 12) -> DataFrame:
     vectors, items = materialize(_word_vectors(products, words)), basket_items(purchases)
     for _ in range(SMOOTHING_STEPS):
         vectors = materialize(_companion_vectors(vectors, items))
-    vectors = _blend_with_namesakes(vectors, words)
-    points = materialize(vectors.select("stockcode", F.array(*_AXES).alias("point")))
+    points = materialize(_blend_with_namesakes(products, vectors, words))
 
-    point = F.col("point")
+    point = F.col("vector")
     category = nearest_centre(point, fit_centres(points, point, count)).alias("category")
     members = materialize(points.select("stockcode", category))
     return (
@@ -76,43 +73,56 @@ def sales_by_category(sales: DataFrame, categories: DataFrame) -> DataFrame:
 
 
 def _word_vectors(products: DataFrame, words: DataFrame) -> DataFrame:
-    """Each bit of a word's hash is a step of +1 or -1 on one axis. A code without words is one."""
+    """Each bit of a word's hash is a step of +1 or -1 on one axis; a wordless code is a word."""
     hashed = products.join(words, "stockcode", "left").selectExpr(
         "stockcode", "xxhash64(nvl(word, stockcode)) AS bits"
     )
-    steps = (f"getbit(bits, {bit}) * 2D - 1 AS {axis}" for bit, axis in enumerate(_AXES))
-    return _unit_length(_sum_by(hashed.selectExpr("stockcode", *steps), "stockcode"))
+    return _unit_length(hashed.groupBy("stockcode").agg(_vector_sum("getbit(bits, {i}) * 2D - 1")))
 
 
 def _companion_vectors(vectors: DataFrame, items: DataFrame) -> DataFrame:
-    """How each product's companions differ from those of the average product; zero without any."""
-    baskets = _sum_by(items.join(vectors, "stockcode"), "invoice", "count(*) AS size").selectExpr(
-        "invoice", "1 / size AS own_share", *_each_axis("{v} / size")
+    """How each product's companions differ from the usual ones, for the products that have any."""
+    baskets = (
+        items.join(vectors, "stockcode")
+        .groupBy("invoice")
+        .agg(_vector_sum("vector[{i}]"), (1 / F.count("*")).alias("share"))
     )
-    around = _sum_by(
-        look_up(items, baskets, "invoice"),
-        "stockcode",
-        "sum(own_share) AS own_weight",
-        "sum(1 - own_share) AS weight",
-    )
-    companions = materialize(
-        vectors.alias("own")
-        .join(around.where("weight > 0").alias("around"), "stockcode", "left")
-        .selectExpr("stockcode", "weight", *_each_axis("around.{v} - own_weight * own.{v}"))
+    around = (
+        look_up(items, baskets, "invoice")
+        .groupBy("stockcode")
+        .agg(
+            _vector_sum("vector[{i}] * share"),
+            F.sum("share").alias("own_weight"),
+            F.sum(1 - F.col("share")).alias("weight"),
+        )
     )
-    usual = companions.selectExpr(*(f"sum({v}) / sum(weight) AS usual_{v}" for v in _AXES))
-    centred = _each_axis("nvl({v} / weight - usual_{v}, 0)")
-    return _unit_length(attach_scalars(companions, usual).selectExpr("stockcode", *centred))
+    without_own = "zip_with(vector, own, (total, x) -> total - own_weight * x) AS vector"
+    with_own = around.join(vectors.withColumnRenamed("vector", "own"), "stockcode")
+    companions = materialize(with_own.selectExpr("stockcode", "weight", without_own))
+
+    usual = companions.agg(_vector_sum("vector[{i}]"), F.sum("weight")).toDF("every", "all_weight")
+    departure = "zip_with(vector, every, (x, total) -> x / weight - total / all_weight) AS vector"
+    accompanied = attach_scalars(companions.where("weight > 0"), usual)
+    return _unit_length(accompanied.selectExpr("stockcode", departure))
 
 
-def _blend_with_namesakes(vectors: DataFrame, words: DataFrame) -> DataFrame:
+def _blend_with_namesakes(products: DataFrame, vectors: DataFrame, words: DataFrame) -> DataFrame:
     """Add the direction of the products that share its words, which places a rarely sold one."""
     # Two imaginary products without direction keep a rare word from deciding.
-    meanings = _sum_by(words.join(vectors, "stockcode"), "word", "count(*) AS uses").selectExpr(
-        "word", *_each_axis("{v} / (uses + 2)")
+    meanings = (
+        words.join(vectors, "stockcode")
+        .groupBy("word")
+        .agg(_vector_sum("vector[{i}]"), (F.count("*") + 2).alias("uses"))
+    )
+    by_product = look_up(words, meanings, "word").groupBy("stockcode")
+    namesakes = _unit_length(by_product.agg(_vector_sum("vector[{i}] / uses")))
+    origin = f"array_repeat(0D, {DIMENSIONS})"
+    blend = f"zip_with(nvl(vector, {origin}), nvl(by_name, {origin}), (x, y) -> x + y) AS vector"
+    return _unit_length(
+        products.join(vectors, "stockcode", "left")
+        .join(namesakes.withColumnRenamed("vector", "by_name"), "stockcode", "left")
+        .selectExpr("stockcode", blend)
     )
-    namesakes = _unit_length(_sum_by(look_up(words, meanings, "word"), "stockcode"))
-    return _unit_length(_sum_by(vectors.unionByName(namesakes), "stockcode"))
 
 
 def _category_names(members: DataFrame, words: DataFrame) -> DataFrame:
@@ -125,15 +135,13 @@ def _category_names(members: DataFrame, words: DataFrame) -> DataFrame:
     return typical.groupBy("category").agg(F.array_join(in_order, " / ").alias("category_name"))
 
 
-def _each_axis(template: str) -> list[str]:
-    return [f"{template.format(v=axis)} AS {axis}" for axis in _AXES]
-
-
-def _sum_by(rows: DataFrame, key: str, *other_aggregates: str) -> DataFrame:
-    return rows.groupBy(key).agg(*map(F.expr, [*other_aggregates, *_each_axis("sum({v})")]))
+def _vector_sum(term: str) -> Column:
+    """Aggregate: the ``vector`` whose element ``{i}`` is the sum of the SQL ``term``."""
+    sums = ", ".join(f"sum({term.format(i=axis)})" for axis in range(DIMENSIONS))
+    return F.expr(f"array({sums}) AS vector")
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
-    length = "sqrt(" + " + ".join(f"{axis} * {axis}" for axis in _AXES) + ")"
-    measured = vectors.withColumn("length", F.expr(f"greatest({length}, 1e-9)"))
-    return measured.selectExpr("stockcode", *_each_axis("{v} / length"))
+    length = F.expr("greatest(sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)), 1e-9)")
+    measured = vectors.withColumn("length", length)
+    return measured.selectExpr("stockcode", "transform(vector, x -> x / length) AS vector")

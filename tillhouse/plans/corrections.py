@@ -10,13 +10,23 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import is_valid
 from tillhouse.operators.cleaning import add_lineage, enrich, fill_missing, stamp_layer
 from tillhouse.operators.joins import narrow_to_keys
-from tillhouse.schema import BIGINT, MONTH_COLUMNS, SILVER_SCHEMA, with_column
+from tillhouse.schema import (
+    BIGINT,
+    MONTH_COLUMNS,
+    SILVER_SCHEMA,
+    TEXT,
+    WALL_TIME,
+    schema_of,
+    with_column,
+)
+from tillhouse.storage.filesystem import join_path
 from tillhouse.storage.table import Table
 from tillhouse.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 LINE_KEY = ["invoice", "stockcode"]
+PRECEDENCE = {"changed_at": WALL_TIME, "change_id": BIGINT}
 # What a corrected line has as its source file.
 FEED_NAME = "corrections"
 CORRECTED_SCHEMA = with_column(SILVER_SCHEMA, "change_id", BIGINT)
@@ -44,9 +54,8 @@ def is_usable() -> Column:
 
 def latest_changes(changes: DataFrame) -> DataFrame:
     """The change in force for each line: the one made last, and of those the greatest id."""
-    precedence = ["changed_at", "change_id"]
-    payload = [name for name in changes.columns if name not in (*LINE_KEY, *precedence)]
-    winners = changes.groupBy(*LINE_KEY).agg(F.max(F.struct(*precedence, *payload)).alias("last"))
+    payload = [name for name in changes.columns if name not in (*LINE_KEY, *PRECEDENCE)]
+    winners = changes.groupBy(*LINE_KEY).agg(F.max(F.struct(*PRECEDENCE, *payload)).alias("last"))
     return winners.select(*LINE_KEY, "last.*")
 
 
@@ -58,12 +67,12 @@ def with_change_ids(silver: Table) -> Table:
 def apply_corrections(feed: DataFrame, silver: Table, run_time: datetime) -> CorrectionReport:
     """Remove every silver row of each corrected line, and add the line anew if it was upserted.
 
-    Only the months that lose or gain a row are rewritten. Precedence is settled within ``feed``,
-    so pass all of it, or parts in the order in which the changes were made. Applying a feed again
-    gives the same lines.
+    Only the months that lose or gain a row are rewritten. The feed may come in parts, in any
+    order and any number of times: a change is passed over if a later one was applied before.
     """
-    silver = with_change_ids(silver)
-    changes = materialize(latest_changes(feed.where(is_usable())))
+    silver, applied = with_change_ids(silver), _applied_changes(silver)
+    changes = materialize(_not_superseded(latest_changes(feed.where(is_usable())), applied))
+    applied.append(changes.join(applied.read(), "change_id", "left_anti"))
     corrected_keys = changes.count()
     keys = changes.select(*LINE_KEY)
     upserts = add_lineage(fill_missing(changes.where(~is_delete())), run_time, F.lit(FEED_NAME))
@@ -79,3 +88,16 @@ def apply_corrections(feed: DataFrame, silver: Table, run_time: datetime) -> Cor
     report = CorrectionReport(ignored, corrected_keys, partitions)
     log.info("Corrected %s: %s", silver.path, report)
     return report
+
+
+def _applied_changes(silver: Table) -> Table:
+    """The changes applied so far. They lie within silver's folder, so a rebuild forgets them."""
+    schema = schema_of(dict.fromkeys(LINE_KEY, TEXT) | PRECEDENCE)
+    return Table(silver.spark, "applied", join_path(silver.path, "_corrections", "applied"), schema)
+
+
+def _not_superseded(changes: DataFrame, applied: Table) -> DataFrame:
+    same_line = " AND ".join(f"done.{key} = due.{key}" for key in LINE_KEY)
+    later = "(done.changed_at, done.change_id) > (due.changed_at, due.change_id)"
+    superseded = F.expr(f"{same_line} AND {later}")
+    return changes.alias("due").join(applied.read().alias("done"), superseded, "left_anti")

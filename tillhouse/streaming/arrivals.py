@@ -5,13 +5,14 @@ from dataclasses import dataclass
 from datetime import datetime
 
 from tillhouse.operators.cleaning import add_lineage
-from tillhouse.plans.gold import build_gold
+from tillhouse.plans.gold import publish_marts
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.silver import build_silver
 from tillhouse.schema import LANDING_SCHEMA
 from tillhouse.sources.delimited import STANDARD_DIALECT, apply_types, source_name, text_schema
 from tillhouse.sources.landing import Deliveries, find_deliveries
-from tillhouse.storage.filesystem import escape_glob, join_path
+from tillhouse.storage.filesystem import Folder, escape_glob, join_path
+from tillhouse.storage.journal import Journal
 from tillhouse.storage.table import Table
 from tillhouse.streaming.batches import file_stream, run_to_end
 
@@ -56,12 +57,18 @@ def ingest_arrivals(
 def refresh_on_arrival(landing: str, lake: Lake, run_time: datetime) -> ArrivalReport:
     """Ingest the new files, then rebuild silver and the marts from all that ever arrived.
 
-    A line that several files delivered counts once, with its earliest lineage. The rebuild also
-    happens without new files, which completes a run that stopped after ingesting.
+    A line that several files delivered counts once, with its earliest lineage. The rebuild is
+    skipped only if bronze has not grown since the last one that was completed, so a run that
+    stopped after ingesting is finished by the next.
     """
-    report = ingest_arrivals(landing, lake.arrivals, lake.stream_state(lake.arrivals), run_time)
-    build_silver(lake.arrivals.read(), lake.silver, run_time, across_files=True)
-    build_gold(lake.silver, lake, run_time)
+    bronze, state = lake.arrivals, lake.stream_state(lake.arrivals)
+    report = ingest_arrivals(landing, bronze, state, run_time)
+    rebuilds = Journal(lake.spark, join_path(state, "rebuilds"))
+    size = Folder(lake.spark, bronze.path).size_bytes() if bronze.exists() else 0
+    if rebuilds.latest().get("bronze_bytes") != size:
+        build_silver(bronze.read(), lake.silver, run_time, across_files=True)
+        publish_marts(lake.silver, lake, run_time)
+        rebuilds.append(run_time=run_time, bronze_bytes=size)
     return report
 
 
