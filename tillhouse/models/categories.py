@@ -142,6 +142,8 @@ def _vector_sum(term: str) -> Column:
 
 
 def _unit_length(vectors: DataFrame) -> DataFrame:
-    length = F.expr("greatest(sqrt(aggregate(vector, 0D, (total, x) -> total + x * x)), 1e-9)")
-    measured = vectors.withColumn("length", length)
-    return measured.selectExpr("stockcode", "transform(vector, x -> x / length) AS vector")
+    def shrink(squared_length: Column) -> Column:
+        return F.transform("vector", lambda x: x / F.greatest(F.sqrt(squared_length), F.lit(1e-9)))
+
+    unit = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x, shrink)
+    return vectors.select("stockcode", unit.alias("vector"))
