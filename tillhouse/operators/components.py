@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import materialize, release
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,13 +20,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     while not edges.isEmpty():
         merges.append(materialize(_choose_leaders(edges, seed=len(merges))))
-        edges = materialize(_link_leaders(edges, merges[-1]))
+        spent, edges = edges, materialize(_link_leaders(edges, merges[-1]))
+        release(spent)
+    if not merges:
+        return edges.toDF("node", "component")
+    release(edges)
 
-    components = merges.pop() if merges else edges.toDF("node", "component")
+    components = merges.pop()
     for earlier in reversed(merges):
-        later = components.toDF("component", "_final")
-        followed = earlier.join(later, "component", "left")
+        later = components
+        followed = earlier.join(later.toDF("component", "_final"), "component", "left")
         components = materialize(followed.selectExpr("node", "nvl(_final, component) AS component"))
+        release(earlier, later)
     return components
 
 

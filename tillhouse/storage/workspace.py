@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from weakref import WeakKeyDictionary
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Kept in the session, so that the threads and streams that it starts see it too.
 _SUBFOLDER_SETTING = "tillhouse.scratch.subfolder"
 _DEFAULT_SUBFOLDER = "tillhouse"
+# The folder that ``materialize`` made for each DataFrame that it returned.
+_own_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -56,7 +59,7 @@ def temporary_scratch(spark: SparkSession) -> Iterator[None]:
         own_folder.file_system.delete(own_folder.hadoop_path(), True)
 
 
-def materialize(frame: DataFrame) -> DataFrame:
+def materialize(frame: DataFrame, **parquet_options: str) -> DataFrame:
     """Compute ``frame`` once, into a scratch table, for a plan that uses it several times.
 
     Unlike a cache, the table survives lost executors and ends the lineage of iterative jobs.
@@ -65,8 +68,22 @@ def materialize(frame: DataFrame) -> DataFrame:
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
-    frame.write.save(path, "parquet")
-    return spark.read.schema(frame.schema).parquet(escape_glob(path))
+    frame.write.save(path, "parquet", **parquet_options)
+    table = spark.read.schema(frame.schema).parquet(escape_glob(path))
+    _own_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Remove scratch tables whose last reader has finished.
+
+    Only the very DataFrames that ``materialize`` returned in this process count as such. Any
+    other DataFrame, also one derived from them, is left alone.
+    """
+    for table in tables:
+        if path := _own_tables.pop(table, None):
+            folder = Folder(table.sparkSession, path)
+            folder.file_system.delete(folder.hadoop_path(), True)
 
 
 def local_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType) -> DataFrame:
