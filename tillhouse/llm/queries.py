@@ -7,8 +7,18 @@ Operators that learn leave a fold of the documents out, chosen by checksum of th
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm import bpe, exact_dedup, language, toxicity
+from tillhouse.llm import bpe, language, quality, toxicity
 from tillhouse.llm.corpus import read_documents, read_table, tokenizer_file
+from tillhouse.llm.exact_dedup import find_exact_duplicates
+from tillhouse.llm.language_model import score_documents
+from tillhouse.llm.licenses import scan_licenses
+from tillhouse.llm.near_dedup import find_near_duplicates
+from tillhouse.llm.near_links import Similarity
+from tillhouse.llm.packing import pack
+from tillhouse.llm.repeats import find_repeats
+from tillhouse.llm.tokens import DocumentEncoder
+
+END_OF_DOCUMENT_ID = 2
 
 
 def in_fold(folds: int, fold: int) -> Column:
@@ -37,23 +47,73 @@ def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def packing_encoder() -> DocumentEncoder:
+    """The tokenizer with which documents are packed."""
+    return DocumentEncoder(tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT_ID)
+
+
+def with_checksums(pieces: DataFrame) -> DataFrame:
+    """Packed pieces with ``ids_crc32``, the CRC-32 of their ids."""
+    checksum = F.crc32("ids").alias("ids_crc32")
+    places = ("doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, *places, "ids")
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in the sequences of 4,096 tokens."""
+    return with_checksums(pack(read_documents(spark, sf_dir), packing_encoder())).drop("ids")
+
+
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and the one that stays."""
-    return exact_dedup.find_exact_duplicates(read_documents(spark, sf_dir))
+    return find_exact_duplicates(read_documents(spark, sf_dir))
+
+
+def license_findings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The licences that each document names, and where."""
+    return scan_licenses(read_documents(spark, sf_dir)).drop("detections")
 
 
-def toxicity_lexicon(docs: DataFrame, sf_dir: str) -> toxicity.Lexicon:
+def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's measures of quality, and whether the standard rules keep it."""
+    docs = read_documents(spark, sf_dir)
+    return quality.assess_quality(docs, quality.plan_cascade(docs)).drop("rejected_by")
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of each document repeats 100 earlier bytes, and a digest of the rest."""
+    return find_repeats(read_documents(spark, sf_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("remainder")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("remainder", 256).alias("kept_sha256"),
+    )
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under models of six sevenths of the documents."""
+    held_out = in_fold(7, 2)
+    scores = score_documents(read_documents(spark, sf_dir), train=~held_out)
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
+def toxicity_lexicon(spark: SparkSession, sf_dir: str) -> toxicity.Lexicon:
     """The lexicon learned from three quarters of the table ``labels``."""
-    labels = read_table(docs.sparkSession, sf_dir, "labels")
-    return toxicity.learn_lexicon(docs, labels.where(~_toxicity_fold()))
+    labels = read_table(spark, sf_dir, "labels").where(~_toxicity_fold())
+    return toxicity.learn_lexicon(read_documents(spark, sf_dir), labels)
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity score and the verdict at the usual threshold."""
-    docs = read_documents(spark, sf_dir)
-    scores = toxicity.score_toxicity(docs, toxicity_lexicon(docs, sf_dir))
+    scores = toxicity.score_toxicity(read_documents(spark, sf_dir), toxicity_lexicon(spark, sf_dir))
     return scores.select("doc_id", _toxicity_fold(), "score", "predicted")
 
 
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts linked by sharing 80% of their four-word shingles."""
+    return find_near_duplicates(read_documents(spark, sf_dir), Similarity(width=4, percent=80))
+
+
 def _toxicity_fold() -> Column:
     return in_fold(4, 2)

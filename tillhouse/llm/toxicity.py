@@ -35,7 +35,8 @@ _LEAST_LOG_LIKELIHOOD = 11
 
 _INNER_SYMBOL = re.compile(r"[@$!](?:(?<=\w.)(?=[@$]?\w)|(?<=\$)(?=[^\W\d]))")
 _WORD = re.compile(r"[^\W_]+")
-_INVISIBLE = re.compile("[­​-‏⁠﻿]")
+# The soft hyphen, the zero-width characters and the marks of writing direction.
+_INVISIBLE = re.compile(r"[\xad\u200b-\u200f\u2060\ufeff]")
 _SKELETON = {ord(alike): letter for letter, alikes in LOOKALIKES.items() for alike in alikes}
 
 
