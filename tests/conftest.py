@@ -36,12 +36,12 @@ def split_spark(spark: SparkSession) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def small_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _given_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_data() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _given_data("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -64,3 +64,9 @@ def landing(tmp_path: Path) -> Path:
     folder = tmp_path / "landing zone"
     folder.mkdir()
     return folder
+
+
+def _given_data(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)

@@ -1,6 +1,9 @@
 """Builders for small inputs, and comparisons of results."""
 
+import contextlib
+import io
 import math
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -39,6 +42,7 @@ _SPARK_TYPES = {
     "TIMESTAMP": "timestamp_ntz",
     "VARCHAR[]": "array<string>",
 }
+_printing = threading.Lock()
 
 
 def line(**changes) -> dict:
@@ -73,6 +77,13 @@ def bag_of(frame: DataFrame, *columns: str) -> Counter:
     return Counter(map(_comparable, rows_of(frame, *columns)))
 
 
+def plan_of(frame: DataFrame, mode: str = "simple") -> str:
+    """The physical plan as text."""
+    with _printing, contextlib.redirect_stdout(io.StringIO()) as text:
+        frame.explain(mode)
+    return text.getvalue()
+
+
 def data_files(folder: str) -> set[Path]:
     """The Parquet files below a folder."""
     return set(Path(folder).rglob("*.parquet"))

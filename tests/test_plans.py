@@ -1,16 +1,13 @@
 """The physical plans have the shapes that large inputs need."""
 
-import contextlib
-import io
 import re
-import threading
 from datetime import date
 
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.support import RUN_TIME, frame_of, line
+from tests.support import RUN_TIME, frame_of, line, plan_of
 from tillhouse.commands import QUERIES
 from tillhouse.functions.clock import on_days
 from tillhouse.marts.countries import sales_by_country
@@ -25,13 +22,6 @@ from tillhouse.sources.datasets import read_purchases, read_silver
 FORBIDDEN = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
 # A window whose rows all go to one task.
 GLOBAL_WINDOW = re.compile(r"Window .*\n(.*Sort .*\n)?.*Exchange SinglePartition")
-_printing = threading.Lock()
-
-
-def plan_of(frame: DataFrame, mode: str = "simple") -> str:
-    with _printing, contextlib.redirect_stdout(io.StringIO()) as text:
-        frame.explain(mode)
-    return text.getvalue()
 
 
 def detail_of(frame: DataFrame, label: str) -> str:
