@@ -24,7 +24,7 @@ THRESHOLD = 0.3
 MAX_EXAMPLES_PER_LABEL = 5_000
 
 # Every text counts as this many words longer, so that one term does not condemn a short one.
-_EXTRA_WORDS = 100
+_EXTRA_WORDS = 110
 # The evidence per word at which a score reaches one half.
 _MIDPOINT_DENSITY = 0.005
 _STEM_LENGTHS = range(4, 9)
