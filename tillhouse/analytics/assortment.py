@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import product_name
-from tillhouse.functions.money import from_cents, sum_cents
+from tillhouse.functions.money import from_cents, share_of, sum_cents
 from tillhouse.operators.cleaning import require
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import join_null_safe, look_up
@@ -33,7 +33,7 @@ def top_products_per_country(sales: DataFrame, count: int = 10) -> DataFrame:
         "stockcode",
         "units",
         from_cents("cents").alias("revenue"),
-        F.try_divide("cents", "country_cents").alias("revenue_share"),
+        share_of("cents", "country_cents").alias("revenue_share"),
     )
 
 
@@ -52,7 +52,7 @@ def product_abc_classes(sales: DataFrame) -> DataFrame:
         "stockcode",
         from_cents("cents").alias("revenue"),
         "position",
-        F.try_divide("running_total", total).alias("cumulative_share"),
+        share_of("running_total", total).alias("cumulative_share"),
         F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 

@@ -6,7 +6,15 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import month_start
-from tillhouse.functions.money import from_cents, money_per, rounded_ratio, sum_cents, sum_money
+from tillhouse.functions.money import (
+    WHOLE_NUMBER,
+    from_cents,
+    money_per,
+    rounded_ratio,
+    share_of,
+    sum_cents,
+    sum_money,
+)
 from tillhouse.operators.cleaning import require
 from tillhouse.operators.distribution import exact_quantiles
 from tillhouse.operators.joins import attach_scalars, join_null_safe
@@ -76,7 +84,7 @@ def country_monthly_growth(sales: DataFrame) -> DataFrame:
     own_months = Window.partitionBy("country").orderBy(month_number)
 
     def ratio_to(window: WindowSpec) -> Column:
-        return F.try_divide("cents", F.sum("cents").over(window))
+        return share_of("cents", F.sum("cents").over(window))
 
     return months.select(
         "country",
@@ -99,13 +107,15 @@ def revenue_bridge(sales: DataFrame) -> DataFrame:
     sold = require(sales, "invoicedate").groupBy(*keys)
     years = sold.agg(F.sum("quantity").alias("units"), sum_cents().alias("cents"))
     # Each year's figures serve as the present for that year, and as the past for the next.
-    roles = "stack(2, invoice_year, units, cents, 0L, 0L, invoice_year + 1, 0L, 0L, units, cents)"
+    none = f"0L, CAST(0 AS {WHOLE_NUMBER})"
+    roles = f"stack(2, invoice_year, units, cents, {none}, invoice_year + 1, {none}, units, cents)"
+    at_old_price = (share_of("old_cents", "old_units") * F.col("units")).cast(WHOLE_NUMBER)
     figures = ["units", "cents", "old_units", "old_cents"]
     products = (
         years.selectExpr("stockcode", f"{roles} AS (invoice_year, {', '.join(figures)})")
         .groupBy(*keys)
         .agg(*(F.sum(name).alias(name) for name in figures))
-        .withColumn("at_old_price", F.expr("floor(try_divide(old_cents, old_units) * units + .5D)"))
+        .withColumn("at_old_price", at_old_price)
     )
     parts = {
         "previous_revenue": "old_cents",
@@ -183,7 +193,7 @@ def hour_weekday_profile(sales: DataFrame) -> DataFrame:
     return (
         attach_scalars(slots, slots.agg(F.sum("cents").alias("all_cents")))
         .withColumn("revenue", from_cents("cents"))
-        .withColumn("revenue_share", F.try_divide("cents", "all_cents"))
+        .withColumn("revenue_share", share_of("cents", "all_cents"))
         .drop("cents", "all_cents")
     )
 

@@ -1,8 +1,11 @@
 """Exact money arithmetic.
 
 Tables store money as doubles, but sums of doubles depend on the order of the rows and round
-half cents unpredictably. So amounts are turned into whole cents, added as 64-bit integers and
-turned back at the very end. Every rounding is decimal half-up, and a total may reach 4e16.
+half cents unpredictably. So amounts are turned into whole cents, added as 38-digit decimals and
+turned back at the very end. Every rounding is decimal half-up.
+
+An amount of ``MAX_AMOUNT`` or more stops the job, whether or not Spark runs in ANSI mode. Below
+that, a sum could overflow only after a trillion such amounts.
 """
 
 from pyspark.sql import Column
@@ -10,21 +13,22 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions import ColumnOrName, column
 
+_WHOLE_DIGITS = 22
+MAX_AMOUNT = 10.0**_WHOLE_DIGITS
 # Prices count to four decimals; a tick is one ten-thousandth.
-TICKS_PER_UNIT = 10_000
+PRICE_DECIMALS = 4
 TICKS_PER_CENT = 100
-# From here on a double no longer tells neighbouring cents apart.
-_CENT_PRECISION_LIMIT = 1e14
+WHOLE_NUMBER = "decimal(38, 0)"
 
 
 def to_cents(amount: ColumnOrName) -> Column:
     """An amount that has at most two decimals, as whole cents."""
-    return F.rint(column(amount) * 100).cast("bigint")
+    return (_to_decimal(amount, 2) * 100).cast(WHOLE_NUMBER)
 
 
 def from_cents(cents: ColumnOrName) -> Column:
     """Whole cents as an amount."""
-    return column(cents) / 100
+    return (column(cents) / 100).cast("double")
 
 
 def sum_cents(amount: ColumnOrName = "line_total", where: Column | None = None) -> Column:
@@ -40,24 +44,25 @@ def sum_money(amount: ColumnOrName = "line_total", where: Column | None = None)
 
 def to_ticks(price: ColumnOrName) -> Column:
     """A price rounded to four decimals, as whole ticks."""
-    return F.rint(F.round(column(price), 4) * TICKS_PER_UNIT).cast("bigint")
+    return (_to_decimal(price, PRICE_DECIMALS) * 10**PRICE_DECIMALS).cast(WHOLE_NUMBER)
 
 
-def floor_divide(dividend: Column, divisor: Column | int) -> Column:
-    """Integer division of non-negative whole numbers, without a detour through doubles."""
-    return F.call_function("div", dividend, F.lit(divisor))
+def share_of(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """An unrounded ratio, which a division of decimals would cut to six places; null for 0."""
+    return F.try_divide(column(part).cast("double"), column(whole).cast("double"))
 
 
 def divide_half_up(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
     """The whole number nearest to a ratio of non-negative whole numbers; null for a 0 divisor."""
-    dividend, divisor = column(dividend), column(divisor)
-    return F.when(divisor > 0, floor_divide(dividend * 2 + divisor, divisor * 2))
+    divisor = column(divisor)
+    raised = column(dividend).cast(WHOLE_NUMBER) + F.call_function("div", divisor, F.lit(2))
+    return F.when(divisor > 0, ((raised - raised % divisor) / divisor).cast(WHOLE_NUMBER))
 
 
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, decimals: int) -> Column:
     """A ratio of non-negative whole numbers to ``decimals`` places; null for a 0 divisor."""
     scale = 10**decimals
-    return divide_half_up(column(dividend) * scale, divisor) / scale
+    return (divide_half_up(column(dividend) * scale, divisor) / scale).cast("double")
 
 
 def money_per(cents: ColumnOrName, count: ColumnOrName) -> Column:
@@ -67,8 +72,11 @@ def money_per(cents: ColumnOrName, count: ColumnOrName) -> Column:
 
 def line_amount(quantity: ColumnOrName, price: ColumnOrName) -> Column:
     """A non-negative quantity times its four-decimal price, to the cent."""
-    quantity, price = column(quantity), column(price)
-    cents = floor_divide(quantity * to_ticks(price) + TICKS_PER_CENT // 2, TICKS_PER_CENT)
-    return F.when(quantity * price < _CENT_PRECISION_LIMIT, from_cents(cents)).otherwise(
-        quantity * F.round(price, 4)
-    )
+    return F.round(column(quantity) * _to_decimal(price, PRICE_DECIMALS), 2).cast("double")
+
+
+def _to_decimal(amount: ColumnOrName, decimals: int) -> Column:
+    amount = column(amount)
+    complaint = F.concat(F.lit(f"An amount of money must be below {MAX_AMOUNT}, not "), amount)
+    exact = amount.cast(f"decimal({_WHOLE_DIGITS + decimals}, {decimals})")
+    return F.when(F.abs(amount) >= MAX_AMOUNT, F.raise_error(complaint)).otherwise(exact)

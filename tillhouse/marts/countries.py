@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import from_cents, money_per, rounded_ratio, sum_cents, to_cents
+from tillhouse.functions.money import from_cents, money_per, rounded_ratio, to_cents
+from tillhouse.marts.orders import order_totals
 from tillhouse.schema import BIGINT, DOUBLE, TEXT, WALL_TIME
 
 COLUMN_TYPES = {
@@ -27,17 +28,18 @@ def country_metrics(sales: DataFrame) -> DataFrame:
     A "transaction" is a line, not an invoice: ``total_transactions`` counts the lines that have
     an invoice number, and both averages are over all lines.
     """
-    lines, units, cents = F.count("*"), F.sum("quantity"), sum_cents()
-    return sales.groupBy("country").agg(
-        F.count("invoice").alias("total_transactions"),
+    lines, units, cents = F.sum("lines"), F.sum("units"), F.sum("cents")
+    orders = order_totals(sales)
+    return orders.groupBy("country").agg(
+        F.expr("sum(nvl2(invoice, lines, 0))").alias("total_transactions"),
         F.count_distinct("invoice").alias("unique_invoices"),
         F.count_distinct("customer_id").alias("unique_customers"),
         units.alias("total_items_sold"),
         from_cents(cents).alias("total_revenue"),
         money_per(cents, lines).alias("avg_transaction_value"),
         rounded_ratio(units, lines, 2).alias("avg_items_per_transaction"),
-        F.min("invoicedate").alias("first_purchase_date"),
-        F.max("invoicedate").alias("last_purchase_date"),
+        F.min("first_sale").alias("first_purchase_date"),
+        F.max("last_sale").alias("last_purchase_date"),
     )
 
 

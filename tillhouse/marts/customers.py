@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import wall_time
-from tillhouse.functions.money import from_cents, money_per, sum_cents
+from tillhouse.functions.money import from_cents, money_per
+from tillhouse.marts.orders import order_totals
 from tillhouse.operators.cleaning import exclude_anonymous
 from tillhouse.operators.distribution import approximate_quantiles, exact_quantiles
 from tillhouse.operators.joins import attach_scalars
@@ -52,14 +53,15 @@ def customer_totals(sales: DataFrame) -> DataFrame:
 
     ``total_items_purchased`` counts lines, and ``avg_order_value`` is the mean over lines.
     """
-    lines, cents = F.count("*"), sum_cents()
-    return sales.groupBy("customer_id").agg(
+    lines, cents = F.sum("lines"), F.sum("cents")
+    orders = order_totals(sales)
+    return orders.groupBy("customer_id").agg(
         F.count_distinct("invoice").alias("frequency"),
         from_cents(cents).alias("monetary_value"),
         lines.alias("total_items_purchased"),
         money_per(cents, lines).alias("avg_order_value"),
-        F.min("invoicedate").alias("first_purchase"),
-        F.max("invoicedate").alias("last_purchase"),
+        F.min("first_sale").alias("first_purchase"),
+        F.max("last_sale").alias("last_purchase"),
         F.count_distinct("country").alias("countries_purchased_from"),
     )
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import from_cents, money_per, sum_cents
+from tillhouse.functions.money import from_cents, money_per
+from tillhouse.marts.orders import order_totals
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.schema import BIGINT, DATE, DOUBLE, INT, TEXT
 
 COLUMN_TYPES = {
@@ -39,14 +41,15 @@ def daily_trends(sales: DataFrame) -> DataFrame:
 
     ``avg_order_value`` is the mean over lines, not over invoices.
     """
-    cents = sum_cents()
-    days = sales.groupBy(F.to_date("invoicedate").alias("date")).agg(
+    date, cents = F.to_date("invoicedate").alias("date"), F.sum("cents")
+    orders = order_totals(sales, date)
+    days = orders.groupBy("date").agg(
         F.count_distinct("invoice").alias("total_orders"),
         F.count_distinct("customer_id").alias("unique_customers"),
-        F.sum("quantity").alias("total_items"),
+        F.sum("units").alias("total_items"),
         from_cents(cents).alias("daily_revenue"),
-        money_per(cents, F.count("*")).alias("avg_order_value"),
-        F.count_distinct("stockcode").alias("unique_products_sold"),
+        money_per(cents, F.sum("lines")).alias("avg_order_value"),
         F.count_distinct("country").alias("countries_with_orders"),
     )
-    return add_calendar(days)
+    products = sales.groupBy(date).agg(F.count_distinct("stockcode").alias("unique_products_sold"))
+    return add_calendar(join_null_safe(days, products, ["date"])).select(*COLUMN_TYPES)

@@ -9,7 +9,7 @@ from tillhouse.marts.definitions import COUNTRY_MART, CUSTOMER_MART, PRODUCT_MAR
 _TOP_COUNTRIES_FROM_LINES = """
     SELECT country,
            count(*) AS transactions,
-           sum(bigint(rint(line_total * 100))) / 100 AS total_revenue,
+           double(sum(CAST(line_total AS DECIMAL(38, 2)))) AS total_revenue,
            count(DISTINCT customer_id) AS unique_customers
     FROM IDENTIFIER(:silver)
     WHERE NOT is_cancelled

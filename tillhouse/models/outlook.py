@@ -68,10 +68,10 @@ def customer_snapshots(activity: DataFrame, cutoffs: Sequence[date]) -> DataFram
         "count_if(age > 0) AS visits",
         f"count_if({recent}) AS recent_visits",
         f"count_if(age BETWEEN 1 AND {YEAR_DAYS}) AS year_visits",
-        "sum(if(age > 0, cents, 0)) / 100 AS past_spend",
-        f"sum(if({recent}, cents, 0)) / 100 AS recent_spend",
+        "double(sum(if(age > 0, cents, 0)) / 100) AS past_spend",
+        f"double(sum(if({recent}, cents, 0)) / 100) AS recent_spend",
         f"count_if({ahead}) = 0 AS churned",
-        f"sum(if({ahead}, cents, 0)) / 100 AS actual_spend",
+        f"double(sum(if({ahead}, cents, 0)) / 100) AS actual_spend",
     ]
     return (
         activity.withColumn("cutoff", F.explode(F.lit(list(cutoffs))))

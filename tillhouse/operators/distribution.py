@@ -32,6 +32,7 @@ def add_ranks(rows: DataFrame, ranks: Mapping[str, str]) -> DataFrame:
     ranked = rows = materialize(rows)
     values = rows.unpivot([], sorted(set(ranks.values())), "_measure", "_value")
     spans = _value_spans(values, "_value", ["_measure"])
+    spans = materialize(spans) if len(ranks) > 1 else spans
     rank = F.expr("int(_total - _through + 1)")
     for name, measure in ranks.items():
         lookup = spans.where(F.col("_measure") == measure).select("_value", rank.alias(name))

@@ -5,8 +5,10 @@ from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from tillhouse.functions import ColumnOrName
+from tillhouse.schema import BIGINT
 from tillhouse.storage.workspace import materialize
 
 
@@ -45,18 +47,19 @@ def running_totals(rows: DataFrame, order_by: Sequence[ColumnOrName], amount: st
     range_count = subtotals[-1][0] + 1 if subtotals else 0
     sizes, sums = [0] * range_count, [0] * range_count
     for index, size, total in subtotals:
-        sizes[index], sums[index] = size, total
+        sizes[index], sums[index] = size, int(total)
 
-    def before_range(values: list[int]) -> Column:
-        offsets = ", ".join(f"{offset}L" for offset in accumulate(values, initial=0))
-        return F.expr(f"array({offsets})[_range]")
+    def before_range(values: list[int], data_type: DataType) -> Column:
+        offsets = ", ".join(map(str, accumulate(values, initial=0)))
+        return F.expr(f"array({offsets})[_range]").cast(data_type)
 
+    sum_type = ranges.agg(subtotal).schema[0].dataType
     in_range = Window.partitionBy("_range").orderBy(*order_by)
     return ranges.withColumns(
         {
-            "position": before_range(sizes) + F.row_number().over(in_range),
-            "running_total": before_range(sums) + F.sum(amount).over(in_range),
-            "grand_total": F.lit(sum(sums)).cast("bigint"),
+            "position": before_range(sizes, BIGINT) + F.row_number().over(in_range),
+            "running_total": before_range(sums, sum_type) + F.sum(amount).over(in_range),
+            "grand_total": F.lit(str(sum(sums))).cast(sum_type),
         }
     ).drop("_range")
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import month_start
 from tillhouse.functions.lines import customer_number, is_valid
-from tillhouse.functions.money import from_cents, to_cents
+from tillhouse.functions.money import from_cents, share_of, to_cents
 from tillhouse.operators.cleaning import conform_bronze, require
 from tillhouse.operators.joins import look_up
 from tillhouse.schema import BUSINESS_COLUMNS
@@ -70,7 +70,7 @@ def resent_revenue(sales: DataFrame) -> DataFrame:
         from_cents(published).alias("published_revenue"),
         F.sum(surplus).alias("resent_lines"),
         from_cents(resent).alias("resent_revenue"),
-        F.try_divide(resent, published).alias("resent_share"),
+        share_of(resent, published).alias("resent_share"),
     )
 
 
