@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.cooccurrence import (
     CHUNK_SIZE,
     frequent_pairs,
-    heads_and_tails,
-    pairs_within,
     sorted_items,
+    spread_heads_and_tails,
 )
 from tillhouse.operators.cleaning import require
 from tillhouse.operators.joins import look_up
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import materialize, release
 
 
 def basket_items(purchases: DataFrame) -> DataFrame:
@@ -54,7 +53,8 @@ def frequent_itemsets(
     Sets grow by one code per pass. Each frequent ``prefix`` keeps, for the baskets that contain
     it, only the later ``items`` that extend it to a frequent set, and equal remainders merge into
     one weighted row. So the passes shrink quickly. A remainder holds frequent codes only, of which
-    there are at most the mean basket size over ``min_support``.
+    there are at most the mean basket size over ``min_support``. The work on one that is longer than
+    ``chunk_size`` is shared among tasks.
     """
     items = basket_items(purchases)
     basket_count = items.select("invoice").distinct().count()
@@ -65,7 +65,7 @@ def frequent_itemsets(
         )
     )
     paired = found.selectExpr("explode(array_append(prefix, last)) AS stockcode").distinct()
-    remainders = (
+    remainders = materialize(
         look_up(items, paired, "stockcode")
         .groupBy("invoice")
         .agg(sorted_items("stockcode"))
@@ -73,14 +73,17 @@ def frequent_itemsets(
     )
     levels = [found]
     while not found.isEmpty():
-        remainders = materialize(_extend_prefixes(remainders, found))
+        spent, remainders = remainders, materialize(_extend_prefixes(remainders, found, chunk_size))
+        release(spent)
         found = materialize(
-            pairs_within(remainders, "prefix", "baskets")
+            spread_heads_and_tails(remainders, chunk_size, "prefix", "baskets")
+            .withColumn("b", F.explode("items"))
             .groupBy(F.array_append("prefix", F.col("a")).alias("prefix"), F.col("b").alias("last"))
             .agg(F.sum("baskets").alias("baskets"))
             .where(F.col("baskets") >= threshold)
         )
         levels.append(found)
+    release(items, remainders)
     return reduce(DataFrame.union, levels).select(
         F.array_append("prefix", F.col("last")).alias("stockcodes"),
         (F.size("prefix") + 1).alias("set_size"),
@@ -89,11 +92,11 @@ def frequent_itemsets(
     )
 
 
-def _extend_prefixes(remainders: DataFrame, found: DataFrame) -> DataFrame:
+def _extend_prefixes(remainders: DataFrame, found: DataFrame, chunk_size: int) -> DataFrame:
     """Move each item in turn to the prefix, and keep the later items that ``found`` allows."""
     followers = found.groupBy("prefix").agg(F.collect_list("last").alias("followers"))
     extended = (
-        heads_and_tails(remainders, "prefix", "baskets")
+        spread_heads_and_tails(remainders, chunk_size, "prefix", "baskets")
         .where("size(items) > 1")
         .withColumn("prefix", F.array_append("prefix", F.col("a")))
     )

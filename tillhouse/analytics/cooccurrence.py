@@ -65,6 +65,25 @@ def heads_and_tails(lists: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def spread_heads_and_tails(lists: DataFrame, chunk_size: int, *kept: str) -> DataFrame:
+    """``heads_and_tails`` for a stored table with lists of any length.
+
+    A long list is first dealt out over tasks, each of which takes only so many of its heads that
+    their tails together are as long as those of a list of ``chunk_size``.
+    """
+    size = F.size("items").cast("bigint")
+    tasks = int(lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = (
+        lists.where(size > chunk_size)
+        .withColumn("shares", F.least(size, F.ceil(size * size / chunk_size**2)).cast("int"))
+        .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
+        .repartition(tasks, F.xxhash64("items", "share"))
+        .withColumn("index", F.expr("explode(sequence(share, size(items) - 1, shares))"))
+        .selectExpr(*kept, "items[index] AS a", "slice(items, index + 2, size(items)) AS items")
+    )
+    return heads_and_tails(lists.where(size <= chunk_size), *kept).union(dealt)
+
+
 def pairs_within(lists: DataFrame, *kept: str) -> DataFrame:
     """Each element ``a`` with each later one ``b``, for sorted ``items`` of bounded length."""
     return heads_and_tails(lists, *kept).selectExpr(*kept, "a", "explode(items) AS b")

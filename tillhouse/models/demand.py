@@ -1,7 +1,8 @@
 """Weekly demand of every product.
 
 Most products sell in bursts, and the forecast with the least absolute error for such a series is
-its median. How many weeks that median should span is learned by replaying earlier forecasts.
+its median. How many weeks that median should span, up to the whole history, is learned by replaying
+earlier forecasts.
 """
 
 import logging
@@ -15,7 +16,8 @@ from tillhouse.storage.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-SPAN_CHOICES = (8, 13, 26, 52)
+# Beyond these, the spans on offer double until one covers the whole history.
+SHORT_SPANS = (8, 13)
 REPLAYS = 3
 
 
@@ -34,12 +36,8 @@ def demand_forecast(sales: DataFrame, cutoff: date, weeks: int = 4) -> DataFrame
 
 
 def _weekly_series(sales: DataFrame, cutoff: date, weeks: int) -> DataFrame:
-    """Per code, its ``units`` in each week from ``first_week``, counted from the cutoff.
-
-    A series starts at the code's first sale, or as far back as the longest replay looks.
-    """
-    earliest = -(max(SPAN_CHOICES) + REPLAYS * weeks) - 1
-    week = F.greatest(F.floor(F.datediff("invoicedate", F.lit(cutoff)) / 7), F.lit(earliest))
+    """Per code, its ``units`` in each week since its ``first_week``, counted from the cutoff."""
+    week = F.floor(F.datediff("invoicedate", F.lit(cutoff)) / 7)
     sparse = (
         require(sales, "stockcode", "invoicedate")
         .where(week < weeks)
@@ -66,13 +64,16 @@ def _median_before(origin: Column, span: int) -> Column:
 
 def _best_span(series: DataFrame, weeks: int) -> int:
     """The span whose forecasts erred least over the periods just before the cutoff."""
+    history, spans = -(series.agg(F.min("first_week")).first()[0] or 0), list(SHORT_SPANS)
+    while spans[-1] < history:
+        spans.append(min(2 * spans[-1], history))
     origin = F.col("origin")
     origins = F.lit([-weeks * replay for replay in range(1, REPLAYS + 1)])
     replays = (
         series.withColumn("origin", F.explode(origins))
         .where("first_week < origin")
-        .withColumns({f"span_{span}": _median_before(origin, span) for span in SPAN_CHOICES})
+        .withColumns({f"span_{span}": _median_before(origin, span) for span in spans})
         .withColumn("actual", F.expr(f"explode(slice(units, origin - first_week + 1, {weeks}))"))
     )
-    errors = replays.selectExpr(*(f"nvl(sum(abs(span_{s} - actual)), 0)" for s in SPAN_CHOICES))
-    return min(zip(errors.first(), SPAN_CHOICES))[1]
+    errors = replays.selectExpr(*(f"nvl(sum(abs(span_{s} - actual)), 0)" for s in spans))
+    return min(zip(errors.first(), spans))[1]

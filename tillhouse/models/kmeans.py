@@ -1,5 +1,6 @@
 """Distributed k-means with several starts, and assignment to its centres in plain SQL."""
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans, KMeansModel
@@ -9,13 +10,18 @@ from pyspark.sql import functions as F
 
 from tillhouse.parallel import side_by_side
 
+log = logging.getLogger(__name__)
+
 Centres = Sequence[Sequence[float]]
 
 
-def fit_centres(rows: DataFrame, point: Column, count: int, starts: int = 3) -> Centres:
+def fit_centres(
+    rows: DataFrame, point: Column, count: int, starts: int = 3, max_iterations: int = 1000
+) -> Centres:
     """The centres of the best of ``starts`` runs over the arrays ``point``, in ascending order.
 
-    There are fewer than ``count`` only if there are fewer different points.
+    There are fewer than ``count`` only if there are fewer different points. A warning says so
+    if the best run had not converged after ``max_iterations``.
     """
     some_points = rows.select(point).distinct().head(count + 1)
     if len(some_points) <= count:
@@ -23,10 +29,12 @@ def fit_centres(rows: DataFrame, point: Column, count: int, starts: int = 3) ->
     vectors = rows.select(array_to_vector(point).alias("features"))
 
     def run(seed: int) -> KMeansModel:
-        return KMeans(k=count, seed=seed, maxIter=100, tol=0.005).fit(vectors)
+        return KMeans(k=count, seed=seed, maxIter=max_iterations, tol=0.005).fit(vectors)
 
     runs = side_by_side(rows.sparkSession, run, range(starts))
     best = min(runs, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= max_iterations:
+        log.warning("K-means stopped after %d iterations without converging", max_iterations)
     return sorted(centre.tolist() for centre in best.clusterCenters())
 
 

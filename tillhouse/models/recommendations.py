@@ -8,15 +8,20 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.baskets import basket_items
 from tillhouse.analytics.cooccurrence import frequent_pairs
 from tillhouse.operators.cleaning import exclude_anonymous, require, sold_before
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ordering import running_totals, top_per_group
 from tillhouse.storage.workspace import materialize
 
+MIN_BASKETS = 5
+MIN_CONFIDENCE = 0.05
 # Imaginary baskets added to every product's count, so that a rare one gives weak rules.
 _PRIOR_BASKETS = 10
+# Every customer asks for the first places of the chart, so each place is offered this many times.
+_CHART_COPIES = 64
 
 
 def association_rules(
-    purchases: DataFrame, min_baskets: int = 5, min_confidence: float = 0.05
+    purchases: DataFrame, min_baskets: int = MIN_BASKETS, min_confidence: float = MIN_CONFIDENCE
 ) -> DataFrame:
     """All rules "who buys ``stockcode`` also buys ``offer``" of that support and ``confidence``."""
     directions = (
@@ -31,22 +36,33 @@ def association_rules(
     )
 
 
-def product_recommendations(purchases: DataFrame, cutoff: date, count: int = 10) -> DataFrame:
+def product_recommendations(
+    purchases: DataFrame,
+    cutoff: date,
+    count: int = 10,
+    min_baskets: int = MIN_BASKETS,
+    min_confidence: float = MIN_CONFIDENCE,
+) -> DataFrame:
     """For each known customer, the ``count`` best codes that they had not bought by ``cutoff``.
 
     Every code in a customer's history votes for its rules' offers, more strongly the more often
     it was bought. The most popular codes get a small vote too, which fills short lists. Customers
-    are never paired with the whole catalogue.
+    are never paired with the whole catalogue, and none can get more votes than there are rules.
+
+    Only rules with ``min_baskets`` and ``min_confidence`` vote; at 1 and 0, all of them do.
     """
     history = sold_before(require(exclude_anonymous(purchases), "stockcode"), cutoff)
     bought = materialize(history.groupBy("customer_id", "stockcode").count())
-    by_rule = bought.join(materialize(association_rules(history)), "stockcode").selectExpr(
+    rules = materialize(association_rules(history, min_baskets, min_confidence))
+    by_rule = bought.join(rules, "stockcode").selectExpr(
         "customer_id", "offer AS stockcode", "log1p(count) * confidence AS vote"
     )
     vetoes = bought.selectExpr("customer_id", "stockcode", "double('-Infinity') AS vote")
     offers = (
         by_rule.unionByName(_popular_offers(bought, count))
         .unionByName(vetoes)
+        # One exchange serves both adding the votes up and picking the best.
+        .repartition("customer_id")
         .groupBy("customer_id", "stockcode")
         # Rounded, so that the order in which votes are added cannot break a tie.
         .agg((F.rint(F.sum("vote") * 1e10) / 1e10).alias("score"))
@@ -63,6 +79,6 @@ def _popular_offers(bought: DataFrame, count: int) -> DataFrame:
     positions = bought.groupBy("customer_id").agg(
         F.explode(F.sequence(F.lit(1), F.count("*") + count)).alias("position")
     )
-    return positions.join(chart, "position").selectExpr(
+    return salted_join(positions, chart, "position", "customer_id", _CHART_COPIES).selectExpr(
         "customer_id", "stockcode", "buyers / grand_total AS vote"
     )

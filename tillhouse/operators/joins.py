@@ -32,6 +32,15 @@ def look_up(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -
     return join_null_safe(rows, per_key.where(F.col(key).isNotNull()), [key], how)
 
 
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, key: str, spread_by: str, copies: int
+) -> DataFrame:
+    """An inner join that deals each key's ``rows`` out over ``copies`` of its ``per_key`` row."""
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(copies)))
+    copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    return salted.join(copied, [key, "_salt"]).drop("_salt")
+
+
 def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
     """Add the columns of a one-row DataFrame, such as a grand total, to every row.
 
