@@ -7,9 +7,12 @@ import pytest
 from tests.support import CSV_LINE, RUN_TIME, frame_of, line, rows_of, write_csv
 from tillhouse import commands
 from tillhouse.cli import build_parser, main
+from tillhouse.marts.definitions import DAILY_MART
 from tillhouse.models.store import load_measures
 from tillhouse.parallel import side_by_side
 from tillhouse.plans.refresh import refresh_all
+from tillhouse.sources.landing import STANDARD_HEADER
+from tillhouse.storage.table import TableError
 
 
 @pytest.fixture
@@ -42,6 +45,9 @@ def test_the_layers_can_be_built_and_maintained_one_by_one(run, spark, landing,
     assert json.loads(run("ingest", *place, *delivery))["rows"] == 1
     assert "|5.0 " in run("stream", "customer_totals", *place)
     assert json.loads(run("bronze", *place, *delivery))["rows"] == 1
+    with pytest.raises(TableError, match="name the bronze in use"):
+        run("silver", *place)
+    assert json.loads(run("silver", *place, "--bronze-in-use", "arrivals"))["silver_rows"] == 1
     assert json.loads(run("screen", *place, *delivery))["accepted_lines"] == 1
     assert json.loads(run("copy", *place, *delivery))["rows_copied"] == 1
     assert json.loads(run("silver", *place, "--source", lake.copied.path))["silver_rows"] == 1
@@ -51,14 +57,29 @@ def test_the_layers_can_be_built_and_maintained_one_by_one(run, spark, landing,
     frame_of(spark, [delete], "line_corrections").write.parquet(lake.path("feed"))
     assert "|true" in run("stream", "corrections", *place, "--source", lake.path("feed"))
     run("correct", *place, "--feed", lake.path("feed"))
-    assert lake.silver.read().count() == 0
+    run("update", *place, "--number", 1)
+    assert lake.silver.read().count() == lake.mart(DAILY_MART).read().count() == 0
     run("backfill", *place, "--source", lake.copied.path, "--year", 2024, "--month", 1)
+    write_csv(landing / "b.csv", "2" + CSV_LINE[1:])
     run("merge", *place, *delivery)
-    run("update", *place, "--loaded-since", "2024-01-01", "--number", 1)
     run("compact", *place, "--target", lake.path("compacted"))
     assert spark.read.parquet(lake.path("compacted")).count() == 1
 
 
+def test_another_senders_format_loads_only_on_request(run, spark, landing, lake):
+    header = "\N{BYTE ORDER MARK}" + STANDARD_HEADER.replace(",", ";")
+    write_csv(landing / "b.csv", "2;B;CUP;1;2024-03-10T02:30:00;1;5;UK", header=header)
+    place = ["--root", lake.root]
+    assert list(json.loads(run("bronze", *place, "--landing", landing))["skipped"]) == ["b.csv"]
+
+    options = ["--sep", ";", "--byte-order-mark", "--time-format", "yyyy-MM-dd'T'HH:mm:ss"]
+    assert "|b.csv    |loaded|" in run("reload", *place, "--landing", landing, *options)
+    assert "|2024-03-10 02:30:00|" in run("audit", *place)
+    spark.sql("SELECT 5 AS customer_id").write.parquet(lake.path("leavers"))
+    assert "customers_after" in run("erase", *place, "--customers", lake.path("leavers"))
+    assert json.loads(run("star", *place, "--number", 1))["rows"] == 2
+
+
 def test_files_and_datasets_can_be_inspected_without_a_lake(run, landing, small_data):
     assert "a.csv" in run("inventory", "--landing", landing, "--pattern", "*.csv")
     assert "StockCode" in run("infer", "--landing", landing)

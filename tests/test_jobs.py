@@ -13,7 +13,7 @@ from tillhouse.operators.cleaning import purchase_lines
 from tillhouse.plans import bronze, corrections, gold, silver
 from tillhouse.plans.lake import BRONZE_VIEW, SILVER_VIEW
 from tillhouse.plans.refresh import refresh_all, run_log
-from tillhouse.storage.journal import Journal
+from tillhouse.sources.landing import NoSourceError
 from tillhouse.storage.table import Table
 
 JANUARY, FEBRUARY, MARCH = (datetime(2024, month, 7, 9) for month in (1, 2, 3))
@@ -68,8 +68,7 @@ def test_a_retried_copy_leaves_no_extra_rows_and_records_its_sources(delivered,
     report = bronze.copy_csv_to_parquet(delivered, lake.copied)
     assert report.rows_copied == lake.copied.read().count() == 3
 
-    sources = Journal(lake.spark, f"{lake.copied.path}/_sources").latest()["sources"]
-    assert {source["name"]: source["size_bytes"] for source in sources} == {
+    assert dict(rows_of(bronze.copied_sources(lake.copied).read(), "file_name", "size_bytes")) == {
         name: Path(delivered, name).stat().st_size for name in ("a.csv", "b.csv")
     }
     for file in data_files(lake.copied.path):
@@ -105,6 +104,24 @@ def test_a_header_only_delivery_gives_empty_tables_with_full_schemas(spark, land
     assert widths == [11, 19, 12, 11, 15, 13]
 
 
+def test_a_delivery_without_a_loadable_file_fails_and_changes_no_table(delivered, lake, tmp_path):
+    unusable = tmp_path / "unusable"
+    write_csv(unusable / "a.csv", CSV_LINE, header="Note")
+    (unusable / "b.csv").touch()
+    assert bronze.copy_csv_to_parquet(str(unusable), lake.copied).rows_copied == 0
+    refresh_all(delivered, lake, RUN_TIME)
+    files = data_files(lake.root)
+
+    with pytest.raises(NoSourceError, match="empty file"):
+        refresh_all(str(unusable), lake, RUN_TIME)
+    with pytest.raises(NoSourceError, match="unexpected header"):
+        bronze.copy_csv_to_parquet(str(unusable), lake.copied)
+    with pytest.raises(NoSourceError, match="'c.csv': 'missing'"):
+        bronze.copy_csv_to_parquet(delivered, lake.copied, required=["a.csv", "c.csv"])
+    assert data_files(lake.root) == files
+    assert statuses(lake)["refresh"] == ["succeeded", "no_source"]
+
+
 def test_a_stage_is_retried_once_and_then_stops_the_later_ones(delivered, lake, failures):
     failures.update(bronze=1, silver=2)
     with pytest.raises(OSError):

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import RUN_TIME, frame_of, line, plan_of
-from tillhouse.commands import QUERIES
+from tillhouse.analytics.baskets import frequent_itemsets
+from tillhouse.commands import QUERIES, STREAMS
 from tillhouse.functions.clock import on_days
 from tillhouse.marts.countries import sales_by_country
 from tillhouse.operators.cleaning import exclude_cancelled
@@ -16,7 +17,8 @@ from tillhouse.operators.joins import look_up
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.parallel import side_by_side
 from tillhouse.plans.silver import write_silver
-from tillhouse.sources.datasets import read_purchases, read_silver
+from tillhouse.sources.datasets import DATASETS, read_purchases, read_silver
+from tillhouse.streaming.batches import read_parquet_stream
 
 # Operators that pair every row with every other, or that send rows through Python.
 FORBIDDEN = re.compile(r"CartesianProduct|NestedLoopJoin|EvalPython|InPandas|InArrow")
@@ -28,21 +30,44 @@ def detail_of(frame: DataFrame, label: str) -> str:
     return re.search(rf"{label}: (.*)", plan_of(frame, "formatted"))[1]
 
 
-def test_no_query_has_a_cross_join_a_global_window_or_python(spark, empty_data, monkeypatch):
-    plans, save = [], DataFrameWriter.save
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """Gathers the plan of every write, and in the end checks all that it holds."""
+    gathered, save = [], DataFrameWriter.save
 
     def noting_save(writer, *args, **options):
-        plans.append(plan_of(writer._df))
+        gathered.append(plan_of(writer._df))
         return save(writer, *args, **options)
 
     monkeypatch.setattr(DataFrameWriter, "save", noting_save)
-    results = side_by_side(spark, lambda run: run(spark.newSession(), empty_data), QUERIES.values())
-
+    yield gathered
     assert GLOBAL_WINDOW.search(plan_of(spark.range(9).selectExpr("rank() OVER (ORDER BY id)")))
-    for plan in [*plans, *map(plan_of, results)]:
+    for plan in gathered:
         assert not FORBIDDEN.search(plan) and not GLOBAL_WINDOW.search(plan), plan
 
 
+def test_no_query_has_a_cross_join_a_global_window_or_python(spark, odd_data, plans):
+    results = side_by_side(spark, lambda run: run(spark.newSession(), odd_data), QUERIES.values())
+    plans.extend(map(plan_of, results))
+
+
+def test_nor_do_the_passes_over_large_baskets(spark, plans):
+    lines = [line(invoice=str(n), stockcode=code) for n in range(3) for code in "abcd"]
+    itemsets = frequent_itemsets(frame_of(spark, lines), min_baskets=2, chunk_size=2)
+    assert itemsets.count() == 11 and any("share" in plan for plan in plans)
+
+
+@pytest.mark.parametrize("name", STREAMS)
+def test_nor_do_the_later_batches_of_a_stream(spark, lake, plans, name):
+    dataset, inbox = "line_corrections" if name == "corrections" else "bronze_lines", lake.path("in")
+    for invoice in ("1", "C1"):
+        row = line(invoice=invoice, change_id=1, changed_at=RUN_TIME, change_type="upsert")
+        frame_of(spark, [row, row | {"invoice": "2"}], dataset).coalesce(1).write.parquet(inbox, "append")
+    result = STREAMS[name](read_parquet_stream(spark, inbox, DATASETS[dataset], 1), lake).read()
+    assert len(plans) >= 2
+    plans.append(plan_of(result))
+
+
 def test_the_validity_filter_reaches_the_scan(spark, small_data):
     filters = detail_of(read_silver(spark, small_data), "PushedFilters")
     assert "GreaterThan(quantity,0)" in filters and "GreaterThan(price,0.0)" in filters

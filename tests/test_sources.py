@@ -23,12 +23,24 @@ from tillhouse.sources.landing import (
 NINE = datetime(2024, 1, 7, 9)
 
 
+@pytest.fixture(params=["in tasks", "through Hadoop"])
+def file_access(request, monkeypatch):
+    """Folders count as large, and either tasks reach them or only Hadoop does."""
+    monkeypatch.setattr("tillhouse.sources.landing.MAX_CENTRAL_ENTRIES", 0)
+    if request.param == "in tasks":
+        for central_step in ("entries", "first_line", "copy"):
+            monkeypatch.delattr(f"tillhouse.storage.filesystem.Folder.{central_step}")
+    else:
+        monkeypatch.setattr("tillhouse.storage.file_tasks._for_tasks", lambda _: None)
+
+
 def test_dirty_lines_keep_what_can_be_read(spark, landing):
     write_csv(
         landing / "a.csv",
         r'0012,007," 8\" X, Y ",2,2024-01-07 09:00:00,2.5,1.0,Île 😀',
         "",
         "   ",
+        " \t",
         "#1,B",
         '2,B,"",1.5,2024-02-30 09:00:00,"2,5",guest,UK,surplus',
         ",,,,,,,",
@@ -40,6 +52,7 @@ def test_dirty_lines_keep_what_can_be_read(spark, landing):
         ("2", "B", None, None, None, None, None, "UK"),
         (None,) * 8,
         ("Invoice", "StockCode", "Description", None, None, None, None, "Country"),
+        (" \t", *[None] * 7),
     ]
 
 
@@ -51,21 +64,22 @@ def test_a_large_file_is_read_by_several_tasks_with_one_header(split_spark, land
     assert list(bag_of(lines).values()) == [500]
 
 
-def test_only_csv_files_with_the_standard_header_are_loadable(spark, landing):
-    for name in ("a.csv", "b.CSV", "c.csv.tmp", "old/d.csv", "_partial.csv"):
+def test_only_csv_files_with_the_standard_header_are_loadable(spark, landing, file_access):
+    for name in ("a.csv", "b.CSV", "c.csv.tmp", "old/d.csv"):
         write_csv(landing / name, CSV_LINE)
     write_csv(landing / "extra.csv", CSV_LINE, header=STANDARD_HEADER + ",Note")
     (landing / "empty.csv").touch()
     (landing / "windows.csv").write_bytes(f"{STANDARD_HEADER}\r\n{CSV_LINE}\r\n".encode())
 
     deliveries = find_deliveries(spark, str(landing))
-    assert [file.name for file in deliveries.files] == ["a.csv", "windows.csv"]
-    assert deliveries.skipped.keys() == {"extra.csv", "empty.csv", "_partial.csv"}
+    assert deliveries.names == ["a.csv", "windows.csv"]
+    assert deliveries.skipped.keys() == {"extra.csv", "empty.csv"}
     assert bag_of(deliveries.read(), "Country") == {("UK",): 2}
 
 
-def test_lineage_has_the_file_name_as_it_is(spark, tmp_path):
+def test_lineage_has_the_file_name_as_it_is(spark, tmp_path, file_access):
     names = ["a b (copy).csv", "a+b.csv", "a%20b + c.csv", "[1]{x,y}*?.csv", "é#😀.csv"]
+    names += ["_a.csv", ".a.csv", "a 10:30.csv", "_%3A:+.csv"]
     for name in names:
         write_csv(tmp_path / "zone [é] 50%" / name, CSV_LINE)
     lines = find_deliveries(spark, str(tmp_path / "zone [é] 50%")).read_with_lineage(RUN_TIME)
@@ -104,17 +118,17 @@ def test_each_file_gets_the_narrowest_types_that_fit(spark, landing):
 def test_all_dialects_and_layouts_give_the_same_row(spark, landing):
     write_csv(landing / "a.csv", r'1,"7\" PLATE; RED",2', header="Invoice,Description,Customer ID")
     write_csv(
-        landing / "east/b.csv",
+        landing / "east/_b.csv",
         '2;x;"7"" PLATE; RED";1',
         header='CUSTOMER_ID;"Note; 1";description;invoice',
     )
     write_csv(landing / "twice.csv", "1,2", header="Stock.Code,stock-code")
     write_csv(landing / "unknown.csv", "1", header="Note")
 
-    dialects = {"east/b.csv": Dialect(sep=";", escape='"')}
+    dialects = {"east/_b.csv": Dialect(sep=";", escape='"')}
     rows, skipped = read_csv_dialects(spark, str(landing), dialects)
     values = ("1", None, '7" PLATE; RED', None, None, None, 2.0, None)
-    assert bag_of(rows) == Counter([(*values, "a.csv"), (*values, "east/b.csv")])
+    assert bag_of(rows) == Counter([(*values, "a.csv"), (*values, "east/_b.csv")])
     assert skipped == {
         "twice.csv": "colliding columns: Stock.Code, stock-code",
         "unknown.csv": "no known column",
@@ -124,6 +138,7 @@ def test_all_dialects_and_layouts_give_the_same_row(spark, landing):
 def test_screening_splits_the_lines_and_keeps_the_raw_text(spark, landing, lake):
     malformed = {
         "1,A": "field_count",
+        "\t": "field_count",
         CSV_LINE + ",": "field_count",
         r' 1,A,"8\" X, ' + "y" * 6000 + '",1.0,never,1,1,UK ': "quantity",
         "1,A,X,1,2024-02-30 09:00:00,tbc,1,UK": "invoicedate",
@@ -136,7 +151,7 @@ def test_screening_splits_the_lines_and_keeps_the_raw_text(spark, landing, lake)
     deliveries = find_deliveries(spark, str(landing))
     for _ in range(2):
         outcome = quarantine_malformed_lines(deliveries, lake.accepted_lines, lake.malformed_lines)
-    assert outcome == Screening(accepted_lines=3, malformed_lines=7)
+    assert outcome == Screening(accepted_lines=3, malformed_lines=8)
     assert bag_of(lake.malformed_lines.read()) == Counter(
         ("dirty.csv", text, malformed[text]) for text in [*malformed, "1,A"]
     )
@@ -159,7 +174,7 @@ def test_deliveries_can_be_checked_in_the_folder_itself(spark, landing):
     assert rows_of(drifting, "normalized_columns", "status") == [(["invoice", "price"], "missing")]
 
 
-def test_the_inventory_lists_every_file(spark, landing):
+def test_the_inventory_lists_every_file(spark, landing, file_access):
     (landing / "old").mkdir()
     for name, content in {"a b.csv": "é\n", "_empty": "", "old/c.txt": "abc"}.items():
         (landing / name).write_text(content, encoding="utf-8")

@@ -8,6 +8,7 @@ from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.support import RUN_TIME, bag_of, data_files, rows_of
 from tillhouse.schema import INT, TEXT, schema_of
@@ -50,6 +51,23 @@ def test_rows_that_do_not_fit_leave_the_table_as_it_was(table, notes):
     assert rows_of(table.read()) == [(1, 1, "a")]
 
 
+@pytest.mark.parametrize("partition_by", [("part",), ()])
+def test_an_overwrite_that_fails_midway_leaves_the_old_rows(spark, table, notes, partition_by):
+    table = replace(table, partition_by=partition_by)
+    table.overwrite(notes((1, 1, "old")))
+    failing = spark.range(0, 100, numPartitions=4).selectExpr(
+        "1 AS part", "int(id) AS key", "if(id = 99, raise_error('made-up outage'), 'new') AS note"
+    )
+    with pytest.raises(PySparkException, match="made-up outage"):
+        table.overwrite(failing, rebalance=False)
+    assert rows_of(table.read()) == [(1, 1, "old")]
+
+    table.overwrite(notes((2, 2, "new")))
+    assert rows_of(table.read()) == [(2, 2, "new")]
+    (kept,) = Path(urlparse(table.replaced_path).path).iterdir()
+    assert rows_of(spark.read.parquet(str(kept)), "note") == [("old",)]
+
+
 def test_verifying_notices_missing_rows(table, notes):
     table.overwrite(notes((1, 1, "a")))
     with pytest.raises(TableError, match="wrote 2 rows but read back 1"):
@@ -158,6 +176,14 @@ def test_scratch_space_lies_in_the_folder_that_the_session_names(spark):
     assert Path(folder).name in workspace.scratch_path(spark, "test")
 
 
+def test_releasing_removes_only_scratch_tables(spark, table, notes):
+    table.overwrite(notes((1, 1, "a")))
+    spent, in_use = workspace.materialize(table.read()), workspace.materialize(table.read())
+    spent_file = Path(urlparse(spent.inputFiles()[0]).path)
+    workspace.release(spent, in_use.select("key"), table.read())
+    assert not spent_file.exists() and in_use.count() == table.read().count() == 1
+
+
 def test_temporary_scratch_space_removes_only_its_own_tables(spark):
     earlier = workspace.materialize(spark.range(3))
     with workspace.temporary_scratch(spark):

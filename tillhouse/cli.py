@@ -5,7 +5,6 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
@@ -15,6 +14,8 @@ from tillhouse.commands import COMMANDS, NAMED
 from tillhouse.functions.clock import utc_now
 from tillhouse.plans.lake import Lake
 from tillhouse.session import open_session
+from tillhouse.sources.delimited import STANDARD_DIALECT, Dialect
+from tillhouse.sources.landing import LoadOptions
 from tillhouse.storage.workspace import temporary_scratch
 
 LAYERS = ("bronze", "silver", "gold")
@@ -26,11 +27,16 @@ OPTION_HELP = {
     "rebuild": "then rebuild silver and the marts",
     "feed": "path of the change feed",
     "loaded_since": "first load date that is new, as YYYY-MM-DD",
-    "number": "number of this update, which is stored with the days that it recomputes",
+    "loaded_before": "first load date that is left for a later load, as YYYY-MM-DD",
+    "number": "number of this update or load, which is stored with the rows that it writes",
+    "set_aside": "keep malformed lines and unloadable files in a quarantine, for a later replay",
+    "require": "name of a file that must be there and loadable; may be repeated",
+    "customers": "path of a table with the column customer_id",
     "cutoff": "first day that the model may not learn from, as YYYY-MM-DD",
     "target": "folder to write to",
     "pattern": "shell pattern for the file names",
     "sep": "delimiter of the fields",
+    "quote": "what encloses a field",
     "escape": "what stands before a quote within quotes",
     "expected": "path of the list of expected files",
     "data": "folder of Parquet datasets",
@@ -47,13 +53,17 @@ def main(argv: Sequence[str] | None = None) -> None:
     values = vars(options) | {"spark": spark}
     if "root" in values:
         folders = {layer: values[f"{layer}_folder"] for layer in LAYERS}
-        values["lake"] = Lake(spark, options.root, options.format, folders)
+        values["lake"] = Lake(spark, options.root, options.format, folders, options.bronze_in_use)
+    if "time_format" in values:
+        dialect = Dialect(options.sep, options.quote, options.escape)
+        formats = tuple(options.time_format)
+        values["options"] = LoadOptions(dialect, formats, options.byte_order_mark)
     wanted = inspect.signature(options.command).parameters
 
     with temporary_scratch(spark):
         result = options.command(**{name: values[name] for name in wanted})
         if not isinstance(result, DataFrame):
-            print(json.dumps(asdict(result), indent=2, default=str, ensure_ascii=False))
+            _print_report(vars(result))
         elif options.output:
             result.write.parquet(options.output)
         else:
@@ -78,6 +88,15 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_report(fields: dict) -> None:
+    tables = {name: value for name, value in fields.items() if isinstance(value, DataFrame)}
+    for name, table in tables.items():
+        print(name)
+        table.show(truncate=False)
+    if figures := {name: value for name, value in fields.items() if name not in tables}:
+        print(json.dumps(figures, indent=2, default=str, ensure_ascii=False))
+
+
 def _add_option(add: Callable, command: Callable, parameter: inspect.Parameter) -> None:
     name, flag = parameter.name, "--" + parameter.name.replace("_", "-")
     if name == "lake":
@@ -85,6 +104,14 @@ def _add_option(add: Callable, command: Callable, parameter: inspect.Parameter)
         add("--format", default="parquet", help="file format of its tables (default: parquet)")
         for layer in LAYERS:
             add(f"--{layer}-folder", help=f"folder of that layer (default: ROOT/{layer})")
+        add("--bronze-in-use", choices=("bronze", "arrivals"), help="needed if the lake has both")
+    elif name == "options":
+        for part, default in STANDARD_DIALECT.options().items():
+            add(f"--{part}", default=default, help=OPTION_HELP[part])
+        add("--time-format", action="append", default=[], help="further pattern; may be repeated")
+        add("--byte-order-mark", action="store_true", help="accept a header that starts with one")
+    elif parameter.annotation == Sequence[str]:
+        add(flag, action="append", default=[], help=OPTION_HELP.get(name))
     elif name == "run_time":
         add(flag, type=datetime.fromisoformat, default=utc_now(), help="default: now, in UTC")
     elif name == "name":

@@ -1,11 +1,11 @@
 """What the command line can do.
 
 Each function is a command: its docstring is the help, and its parameters are the options.
-``spark`` and ``lake`` are supplied from the options that all commands share.
+``spark``, ``lake`` and ``options`` are supplied from options that several commands share.
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -28,12 +28,16 @@ from tillhouse.models.recommendations import product_recommendations
 from tillhouse.operators import cleaning
 from tillhouse.operators import queries as operator_queries
 from tillhouse.operators.cleaning import sold_before
+from tillhouse.plans import audit as audits
 from tillhouse.plans import queries as plan_queries
 from tillhouse.plans.bronze import BronzeReport, CopyReport, build_bronze, copy_csv_to_parquet
-from tillhouse.plans.corrections import CorrectionReport, apply_corrections, with_change_ids
-from tillhouse.plans.gold import build_gold, update_daily_trends
+from tillhouse.plans.corrections import CorrectionReport, apply_corrections
+from tillhouse.plans.erasure import erase_customers
+from tillhouse.plans.gold import build_gold, update_marts
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.refresh import refresh_all, run_log
+from tillhouse.plans.reload import reload_changed_files
+from tillhouse.plans.replay import QuarantineReport, load_with_quarantine, replay_quarantine
 from tillhouse.plans.silver import (
     SilverReport,
     build_silver,
@@ -41,13 +45,14 @@ from tillhouse.plans.silver import (
     merge_landing_into_silver,
     replace_silver_month,
 )
+from tillhouse.plans.star import load_star
 from tillhouse.quality import layers, loads, profile, quarantine
 from tillhouse.quality import queries as quality_queries
 from tillhouse.quality.deliveries import landing_schema_drift, redelivered_files
 from tillhouse.sources.delimited import Dialect
 from tillhouse.sources.files import file_inventory, validate_sources
 from tillhouse.sources.inference import infer_column_types
-from tillhouse.sources.landing import find_deliveries, read_csv_dialects, read_register
+from tillhouse.sources.landing import LoadOptions, find_deliveries, read_csv_dialects, read_register
 from tillhouse.storage import queries as storage_queries
 from tillhouse.storage.catalog import count_rows
 from tillhouse.storage.compaction import ROWS_PER_FILE
@@ -57,19 +62,29 @@ from tillhouse.streaming.arrivals import ArrivalReport, ingest_arrivals, refresh
 from tillhouse.streaming.batches import read_parquet_stream
 
 
-def refresh(lake: Lake, landing: str, run_time: datetime, resume: bool = False) -> DataFrame:
+def refresh(
+    lake: Lake, landing: str, run_time: datetime, options: LoadOptions, resume: bool = False
+) -> DataFrame:
     """Rebuild bronze, silver and the marts from the landing folder, or resume a stopped run."""
-    return refresh_all(landing, lake, run_time, resume)
+    return refresh_all(landing, lake, run_time, resume, options=options)
 
 
-def bronze(lake: Lake, landing: str, run_time: datetime) -> BronzeReport:
+def bronze(
+    lake: Lake, landing: str, run_time: datetime, options: LoadOptions, set_aside: bool = False
+) -> BronzeReport | QuarantineReport:
     """Load the landing folder into bronze, with declared types and lineage."""
-    return build_bronze(landing, lake.bronze, run_time)
+    if set_aside:
+        return load_with_quarantine(landing, lake, run_time, options)
+    return build_bronze(landing, lake.bronze, run_time, options)
 
 
-def copy(lake: Lake, landing: str, run_time: datetime) -> CopyReport:
+def copy(
+    lake: Lake, landing: str, run_time: datetime, options: LoadOptions, require: Sequence[str] = ()
+) -> CopyReport:
     """Copy the landing folder straight to Parquet, without lineage."""
-    return copy_csv_to_parquet(landing, lake.copied, run_time=run_time)
+    return copy_csv_to_parquet(
+        landing, lake.copied, run_time=run_time, options=options, required=require
+    )
 
 
 def silver(
@@ -85,16 +100,42 @@ def gold(lake: Lake, run_time: datetime, source: str = "") -> DataFrame:
     return build_gold(replace(lake.silver, path=source or lake.silver.path), lake, run_time)
 
 
-def ingest(lake: Lake, landing: str, run_time: datetime, rebuild: bool = False) -> ArrivalReport:
+def star(
+    lake: Lake,
+    number: int,
+    run_time: datetime,
+    loaded_since: date = date.min,
+    loaded_before: date = date.max,
+) -> Write:
+    """Publish silver's sales of a range of load dates as one load of the star schema."""
+    loaded_on = F.coalesce("_ingestion_date", F.lit(str(date.min)).cast("date"))
+    sales = _sales(lake).where((loaded_on >= str(loaded_since)) & (loaded_on < str(loaded_before)))
+    return load_star(sales, lake, number, run_time)
+
+
+def ingest(
+    lake: Lake, landing: str, run_time: datetime, options: LoadOptions, rebuild: bool = False
+) -> ArrivalReport:
     """Load each newly arrived file once, and optionally rebuild silver and the marts."""
     if rebuild:
-        return refresh_on_arrival(landing, lake, run_time)
-    return ingest_arrivals(landing, lake.arrivals, lake.stream_state(lake.arrivals), run_time)
+        return refresh_on_arrival(landing, lake, run_time, options)
+    state = lake.stream_state(lake.arrivals)
+    return ingest_arrivals(landing, lake.arrivals, state, run_time, options=options)
+
+
+def reload(lake: Lake, landing: str, run_time: datetime, options: LoadOptions) -> DataFrame:
+    """Load new files, replace the rows of those uploaded again, and update the later layers."""
+    return reload_changed_files(landing, lake, run_time, options).actions
+
 
+def replay(lake: Lake, landing: str, run_time: datetime, options: LoadOptions) -> QuarantineReport:
+    """Add to bronze the lines and files that were set aside and pass under wider options."""
+    return replay_quarantine(landing, lake, run_time, options)
 
-def merge(lake: Lake, landing: str, run_time: datetime) -> DataFrame:
+
+def merge(lake: Lake, landing: str, run_time: datetime, options: LoadOptions) -> DataFrame:
     """Add the landing folder's lines to silver, if it lacks them."""
-    return merge_landing_into_silver(landing, lake.silver, run_time)
+    return merge_landing_into_silver(landing, lake.silver, run_time, options)
 
 
 def correct(lake: Lake, feed: str, run_time: datetime) -> CorrectionReport:
@@ -109,22 +150,33 @@ def backfill(lake: Lake, source: str, year: int, month: int, run_time: datetime)
     return layers.month_summary(lake.silver.read())
 
 
-def update(lake: Lake, loaded_since: date, number: int, run_time: datetime) -> Write:
-    """Recompute the days of the daily mart that the lines loaded since a date belong to."""
-    new_sales = _sales(lake).where(F.col("_ingestion_date") >= loaded_since)
-    return update_daily_trends(lake.silver.read(), new_sales, lake, number, run_time)
+def update(lake: Lake, number: int, run_time: datetime) -> DataFrame:
+    """Bring the marts in line with silver after merges, corrections and backfills."""
+    return update_marts(lake.silver, lake, number, run_time)
 
 
 def compact(lake: Lake, target: str, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Write silver anew to another folder, in few large files."""
-    source = with_change_ids(lake.silver.required())
+    source = lake.silver.required()
     return compact_silver(source, replace(source, path=target), rows_per_file)
 
 
-def screen(lake: Lake, landing: str, run_time: datetime) -> quarantine.Screening:
+def erase(lake: Lake, customers: str, run_time: datetime, across_files: bool = False) -> DataFrame:
+    """Make the lines of the customers in a Parquet list anonymous, in every layer."""
+    return erase_customers(lake, lake.spark.read.parquet(customers), run_time, across_files)
+
+
+def audit(lake: Lake) -> audits.Audit:
+    """Check the stored layers against each other, and list the mart rows that are out of date."""
+    return audits.audit_lake(lake)
+
+
+def screen(
+    lake: Lake, landing: str, run_time: datetime, options: LoadOptions
+) -> quarantine.Screening:
     """Split the landing lines into well-formed ones and a quarantine of malformed ones."""
     tables = lake.accepted_lines, lake.malformed_lines
-    deliveries = find_deliveries(lake.spark, landing)
+    deliveries = find_deliveries(lake.spark, landing, options)
     return quarantine.quarantine_malformed_lines(deliveries, *tables, run_time)
 
 
@@ -182,8 +234,7 @@ def sql(lake: Lake, statement: str) -> DataFrame:
 
 def report(lake: Lake, name: str) -> DataFrame:
     """Compute a report or an analysis from the lake's stored tables."""
-    read, analyse = REPORTS[name]
-    return analyse(read(lake))
+    return REPORTS[name](lake)
 
 
 def model(lake: Lake, name: str, cutoff: date) -> DataFrame:
@@ -278,9 +329,14 @@ _REPORTS_BY_INPUT = {
     _stored(DAILY_MART): [reports.weekday_summary, reports.unusual_days],
 }
 REPORTS = {
-    analyse.__name__: (read, analyse)
+    analyse.__name__: lambda lake, read=read, analyse=analyse: analyse(read(lake))
     for read, analyses in _REPORTS_BY_INPUT.items()
     for analyse in analyses
+} | {
+    "preview": audits.bronze_preview,
+    "reconcile_layers": audits.stored_layers,
+    "top_countries_from_lines": audits.stored_top_countries,
+    "mart_disagreements": audits.mart_disagreements,
 }
 MODELS = {
     "churn": outlook.churn_scores,
@@ -311,10 +367,10 @@ QUERIES = {
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
 
-BUILDS = (refresh, bronze, copy, screen, silver, gold)
-UPKEEP = (ingest, merge, correct, backfill, update, compact)
+BUILDS = (refresh, bronze, copy, screen, silver, gold, star)
+UPKEEP = (ingest, reload, replay, merge, correct, backfill, update, compact, erase)
 DELIVERIES = (inventory, validate, infer, drift, redelivered, convert)
-INSPECTIONS = (history, runs, register, sql)
+INSPECTIONS = (audit, history, runs, register, sql)
 # The commands that take a name, with the names that they accept.
 NAMED = {report: REPORTS, model: MODELS, stream: STREAMS, query: QUERIES}
 COMMANDS = (*BUILDS, *UPKEEP, *DELIVERIES, *INSPECTIONS, *NAMED)

@@ -4,10 +4,14 @@ Spark's own casts are generous: they read ``5d`` as 5.0 and ``2024`` as a time.
 quarantining and type inference all use the rules here, so they agree on every field.
 """
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
+from tillhouse.functions.clock import wall_time
 from tillhouse.schema import BIGINT, DOUBLE, INT, WALL_TIME
 
 _WHOLE_NUMBER = r"[+-]?\d+"
@@ -24,7 +28,20 @@ def is_spelled_like(text: Column, data_type: DataType) -> Column:
     return text.rlike(rf"\A{_SPELLINGS[data_type]}\z")
 
 
-def parse_field(text: Column, data_type: DataType) -> Column:
-    """The value that ``text`` spells, or null if it spells none of that type."""
+def parse_field(text: Column, data_type: DataType, time_formats: Sequence[str] = ()) -> Column:
+    """The value that ``text`` spells, or null if it spells none of that type.
+
+    A time may also follow one of ``time_formats``, which are Spark datetime patterns.
+    """
     value = text.try_cast(data_type)
-    return F.when(is_spelled_like(text, data_type), value) if data_type in _SPELLINGS else value
+    if data_type in _SPELLINGS:
+        value = F.when(is_spelled_like(text, data_type), value)
+    if data_type == WALL_TIME and time_formats:
+        value = F.coalesce(value, *(_parse_time(text, pattern) for pattern in time_formats))
+    return value
+
+
+def _parse_time(text: Column, pattern: str) -> Column:
+    """Read as UTC, since the session's zone might skip that very hour."""
+    instant = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), wall_time(date(1970, 1, 1)))

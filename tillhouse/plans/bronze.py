@@ -1,8 +1,8 @@
-"""The ways into bronze. Loading or copying the landing folder is one scan, without a shuffle."""
+"""The ways into bronze. Loading or copying the landing folder takes no shuffle."""
 
 import logging
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,9 +12,8 @@ from tillhouse.operators.cleaning import conform_bronze, map_columns
 from tillhouse.plans.lake import BRONZE_VIEW
 from tillhouse.quality.profile import null_count_expressions
 from tillhouse.schema import BUSINESS_COLUMNS, COPY_MAPPING, LANDING_SCHEMA, ColumnMapping
-from tillhouse.sources.landing import find_deliveries
-from tillhouse.storage.filesystem import FileInfo, join_path
-from tillhouse.storage.journal import Journal
+from tillhouse.sources.files import LISTING_SCHEMA
+from tillhouse.sources.landing import Deliveries, LoadOptions, NoSourceError, find_deliveries
 from tillhouse.storage.table import Table, Write
 
 log = logging.getLogger(__name__)
@@ -31,19 +30,38 @@ class BronzeReport:
 
 @dataclass(frozen=True)
 class CopyReport:
-    """The rows copied, the files that they came from, and the files skipped with the reason."""
+    """The rows copied, how many files they came from, and the files skipped with the reason."""
 
     rows_copied: int
-    sources: list[FileInfo]
+    files_copied: int
     skipped: dict[str, str]
 
 
-def build_bronze(landing: str, bronze: Table, run_time: datetime) -> BronzeReport:
+def checked_deliveries(
+    landing: str, target: Table, options: LoadOptions, required: Collection[str] = ()
+) -> Deliveries:
+    """The deliveries that are to replace ``target``, or a ``NoSourceError`` if they must not.
+
+    That is so if a ``required`` file is not loadable, or if no file is and the table exists.
+    """
+    deliveries = find_deliveries(target.spark, landing, options)
+    if lacking := sorted(set(required) - set(deliveries.names)):
+        reasons = {name: deliveries.skipped.get(name, "missing") for name in lacking}
+        raise NoSourceError(f"Required files in {landing} are not loadable: {reasons}")
+    if not deliveries.names and target.exists():
+        raise NoSourceError(f"No loadable file in {landing}; skipped: {deliveries.skipped}")
+    return deliveries
+
+
+def build_bronze(
+    landing: str, bronze: Table, run_time: datetime, options: LoadOptions = LoadOptions()
+) -> BronzeReport:
     """Overwrite ``bronze`` with the landing folder's lines and their lineage, uncleaned.
 
-    The table is read back, checked and exposed to SQL.
+    The table is read back, checked and exposed to SQL. Without any loadable file, an existing
+    table stays as it is and ``NoSourceError`` is raised.
     """
-    deliveries = find_deliveries(bronze.spark, landing)
+    deliveries = checked_deliveries(landing, bronze, options)
     nulls = [F.expr(count) for count in null_count_expressions(LANDING_SCHEMA.names)]
     rows = deliveries.read_with_lineage(run_time)
     write = bronze.overwrite(rows, run_time, metrics=nulls, rebalance=False)
@@ -64,16 +82,23 @@ def copy_csv_to_parquet(
     target: Table,
     mapping: Sequence[ColumnMapping] = COPY_MAPPING,
     run_time: datetime | None = None,
+    options: LoadOptions = LoadOptions(),
+    required: Collection[str] = (),
 ) -> CopyReport:
     """Overwrite ``target`` with the landing folder's lines under the names of ``mapping``.
 
-    The rows get no lineage. Instead the report, with each source file's name, size and
-    modification time, is kept in the folder ``_sources`` of the copy.
+    The sources are checked first, as ``checked_deliveries`` says. The rows get no lineage; instead
+    ``copied_sources`` has each file's name, size and modification time.
     """
-    deliveries = find_deliveries(target.spark, landing)
+    deliveries = checked_deliveries(landing, target, options, required)
     rows = map_columns(deliveries.read(), mapping)
     write = target.overwrite(rows, run_time, operation="COPY", compression="snappy")
-    report = CopyReport(write.rows, deliveries.files, deliveries.skipped)
-    Journal(target.spark, join_path(target.path, "_sources")).append(**asdict(report))
-    log.info("Copied %d rows from %d files to %s", write.rows, len(report.sources), target.path)
+    copied_sources(target).overwrite(deliveries.loadable.coalesce(1))
+    report = CopyReport(write.rows, len(deliveries.names), deliveries.skipped)
+    log.info("Copied %d rows from %d files to %s", write.rows, report.files_copied, target.path)
     return report
+
+
+def copied_sources(copy: Table) -> Table:
+    """The files from which a direct copy was made."""
+    return copy.companion("_sources/files", LISTING_SCHEMA)

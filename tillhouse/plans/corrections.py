@@ -1,7 +1,7 @@
 """Applying the back office's change feed to silver."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -10,26 +10,22 @@ from pyspark.sql import functions as F
 from tillhouse.functions.lines import is_valid
 from tillhouse.operators.cleaning import add_lineage, enrich, fill_missing, stamp_layer
 from tillhouse.operators.joins import narrow_to_keys
-from tillhouse.schema import (
-    BIGINT,
-    MONTH_COLUMNS,
-    SILVER_SCHEMA,
-    TEXT,
-    WALL_TIME,
-    schema_of,
-    with_column,
+from tillhouse.plans.upkeep_records import (
+    CORRECTED_SCHEMA,
+    LINE_KEY,
+    PRECEDENCE,
+    applied_changes,
+    note_touched_days,
+    with_change_ids,
 )
-from tillhouse.storage.filesystem import join_path
+from tillhouse.schema import MONTH_COLUMNS
 from tillhouse.storage.table import Table
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
-LINE_KEY = ["invoice", "stockcode"]
-PRECEDENCE = {"changed_at": WALL_TIME, "change_id": BIGINT}
 # What a corrected line has as its source file.
 FEED_NAME = "corrections"
-CORRECTED_SCHEMA = with_column(SILVER_SCHEMA, "change_id", BIGINT)
 
 
 @dataclass(frozen=True)
@@ -59,18 +55,13 @@ def latest_changes(changes: DataFrame) -> DataFrame:
     return winners.select(*LINE_KEY, "last.*")
 
 
-def with_change_ids(silver: Table) -> Table:
-    """The silver table with one more column: the ``change_id`` that made the row, if any did."""
-    return replace(silver, schema=CORRECTED_SCHEMA)
-
-
 def apply_corrections(feed: DataFrame, silver: Table, run_time: datetime) -> CorrectionReport:
     """Remove every silver row of each corrected line, and add the line anew if it was upserted.
 
     Only the months that lose or gain a row are rewritten. The feed may come in parts, in any
     order and any number of times: a change is passed over if a later one was applied before.
     """
-    silver, applied = with_change_ids(silver), _applied_changes(silver)
+    silver, applied = with_change_ids(silver), applied_changes(silver)
     changes = materialize(_not_superseded(latest_changes(feed.where(is_usable())), applied))
     applied.append(changes.join(applied.read(), "change_id", "left_anti"))
     corrected_keys = changes.count()
@@ -79,10 +70,14 @@ def apply_corrections(feed: DataFrame, silver: Table, run_time: datetime) -> Cor
     added = stamp_layer(enrich(upserts), "silver", run_time).select(*CORRECTED_SCHEMA.names)
 
     candidates = narrow_to_keys(silver.read(), keys, LINE_KEY, corrected_keys)
-    removed = candidates.join(keys, LINE_KEY, "left_semi").select(*MONTH_COLUMNS)
-    partitions = sorted(silver.partition_sizes(removed.union(added.select(*MONTH_COLUMNS))))
+    moving = candidates.join(keys, LINE_KEY, "left_semi").unionByName(added)
+    day = F.to_date("invoicedate").alias("invoicedate")
+    days = materialize(moving.select(day, *MONTH_COLUMNS).distinct())
+    note_touched_days(days, silver)
+    partitions = sorted(silver.partition_sizes(days))
     kept = silver.read_partitions(partitions).join(keys, LINE_KEY, "left_anti")
     silver.replace_partitions(kept.unionByName(added), partitions, run_time, operation="MERGE")
+    release(changes, days)
 
     ignored = feed.agg(F.count("*") - F.count_if(is_usable())).first()[0]
     report = CorrectionReport(ignored, corrected_keys, partitions)
@@ -90,12 +85,6 @@ def apply_corrections(feed: DataFrame, silver: Table, run_time: datetime) -> Cor
     return report
 
 
-def _applied_changes(silver: Table) -> Table:
-    """The changes applied so far. They lie within silver's folder, so a rebuild forgets them."""
-    schema = schema_of(dict.fromkeys(LINE_KEY, TEXT) | PRECEDENCE)
-    return Table(silver.spark, "applied", join_path(silver.path, "_corrections", "applied"), schema)
-
-
 def _not_superseded(changes: DataFrame, applied: Table) -> DataFrame:
     same_line = " AND ".join(f"done.{key} = due.{key}" for key in LINE_KEY)
     later = "(done.changed_at, done.change_id) > (due.changed_at, due.change_id)"

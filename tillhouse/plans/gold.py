@@ -1,4 +1,4 @@
-"""Publishing the marts, and keeping the daily mart current between full refreshes."""
+"""Publishing the marts, and keeping them current between full refreshes."""
 
 import logging
 from collections.abc import Collection
@@ -13,10 +13,11 @@ from tillhouse.marts.definitions import DAILY_MART, MARTS, Mart
 from tillhouse.operators.cleaning import exclude_cancelled, sale_days, stamp_layer
 from tillhouse.parallel import side_by_side
 from tillhouse.plans.lake import Lake
+from tillhouse.plans.upkeep_records import touched_days
 from tillhouse.quality.layers import layer_summary
 from tillhouse.schema import INT, with_column
-from tillhouse.storage.merge import upsert
 from tillhouse.storage.table import Table, Write
+from tillhouse.storage.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -57,11 +58,47 @@ def update_daily_trends(
     ``silver`` holds all lines so far, the new ones included. Distinct counts do not add up, so a
     touched day is computed again from all its lines; that also makes an update safe to repeat.
     """
-    days = sale_days(new_sales)
+    return recompute_days(silver, sale_days(new_sales), lake, update_number, run_time)
+
+
+def recompute_days(
+    silver: DataFrame,
+    days: Collection[date | None],
+    lake: Lake,
+    update_number: int,
+    run_time: datetime,
+) -> Write:
+    """Replace ``days`` in the daily mart by what ``silver`` gives; one without sales is removed."""
     sales = exclude_cancelled(silver).where(_in_months_of(days) & on_days("invoicedate", days))
     rows = stamp_layer(DAILY_MART.build(sales), "gold", run_time)
-    rows = rows.withColumn("last_round", F.lit(update_number))
-    return upsert(updated_daily_mart(lake), rows, ["date"], run_time)
+    mart = updated_daily_mart(lake)
+    others = mart.read().where(~on_days("date", days).eqNullSafe(True))
+    updated = materialize(others.unionByName(rows.withColumn("last_round", F.lit(update_number))))
+    write = mart.overwrite(updated.hint("rebalance"), run_time, operation="MERGE")
+    release(updated)
+    return write
+
+
+def update_marts(silver: Table, lake: Lake, update_number: int, run_time: datetime) -> DataFrame:
+    """Bring all marts in line with merges, corrections and backfills, and summarise them.
+
+    Of the daily mart, only the days that those jobs touched are computed again. The other marts
+    have ranks and distinct counts over all of history, and are rebuilt.
+    """
+    pending, lines = touched_days(silver.required()), silver.read()
+    days = {day for (day,) in pending.read().distinct().collect()}
+
+    def update(mart: Mart) -> None:
+        if not lake.mart(mart).exists() or (days and mart is not DAILY_MART):
+            publish_mart(mart, lines, lake, run_time)
+        elif days:
+            recompute_days(lines, days, lake, update_number, run_time)
+            lake.mart(mart).read().createOrReplaceTempView(mart.name)
+
+    side_by_side(lake.spark, update, MARTS)
+    if days:
+        pending.clear()
+    return layer_summary(lake.gold_layer())
 
 
 def _in_months_of(days: Collection[date | None]) -> Column:

@@ -13,7 +13,7 @@ from tillhouse.schema import BRONZE_SCHEMA, MONTH_COLUMNS, SILVER_SCHEMA
 from tillhouse.storage.catalog import register_tables, register_views
 from tillhouse.storage.filesystem import join_path
 from tillhouse.storage.history import History
-from tillhouse.storage.table import Table
+from tillhouse.storage.table import Table, TableError
 from tillhouse.storage.workspace import scratch_path
 
 # The names under which analysts' SQL finds the line tables; a mart's view has the mart's name.
@@ -26,12 +26,16 @@ class Lake:
     """The tables below ``root``, any URI that Spark can write to, as ``<layer>/<folder>``.
 
     ``layer_folders`` moves layers elsewhere, such as ``{"gold": "s3a://reports/retail"}``.
+    ``bronze_in_use`` is ``"bronze"`` or ``"arrivals"``, and is needed only if the lake has both.
+    With ``in_place``, overwrites keep no copy of what they replace.
     """
 
     spark: SparkSession
     root: str
     format: str = "parquet"
     layer_folders: Mapping[str, str] = field(default_factory=dict)
+    bronze_in_use: str | None = None
+    in_place: bool = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Lake":
@@ -52,8 +56,8 @@ class Lake:
         self, name: str, folder: str, schema: StructType | None, partition_by: tuple[str, ...] = ()
     ) -> Table:
         """A table in ``folder`` whose writes the lake's history records under ``name``."""
-        path = self.path(folder)
-        return Table(self.spark, name, path, schema, partition_by, self.format, self.history)
+        layout = (self.path(folder), schema, partition_by, self.format)
+        return Table(self.spark, name, *layout, history=self.history, in_place=self.in_place)
 
     @property
     def bronze(self) -> Table:
@@ -96,8 +100,14 @@ class Lake:
         return self.table(mart.name, f"gold/{mart.name}", mart.schema)
 
     def loaded_bronze(self) -> Table:
-        """The bronze table in use: the stream's if only that exists, or else the batch job's."""
-        return self.arrivals if self.arrivals.exists() and not self.bronze.exists() else self.bronze
+        """The bronze table in use. If there are two, guessing would ignore the rows of one."""
+        if self.bronze_in_use:
+            return {"bronze": self.bronze, "arrivals": self.arrivals}[self.bronze_in_use]
+        if not self.arrivals.exists():
+            return self.bronze
+        if self.bronze.exists():
+            raise TableError("The lake has both 'bronze' and 'arrivals'; name the bronze in use")
+        return self.arrivals
 
     def stream_state(self, table: Table) -> str:
         """The folder in which the stream that fills ``table`` keeps its progress."""

@@ -10,20 +10,23 @@ from tillhouse.functions.clock import utc_now
 from tillhouse.marts.definitions import MARTS
 from tillhouse.operators.cleaning import purchase_lines, silver_lines, split_by_load_date
 from tillhouse.parallel import side_by_side
-from tillhouse.plans import corrections, gold, silver
+from tillhouse.plans import corrections, gold, silver, star
 from tillhouse.plans.bronze import import_bronze
 from tillhouse.plans.lake import BRONZE_VIEW, SILVER_VIEW, Lake
 from tillhouse.quality import layers
 from tillhouse.schema import BUSINESS_COLUMNS, LINEAGE_COLUMNS
-from tillhouse.sources.datasets import dataset_table, read_bronze, read_dataset
+from tillhouse.sources.datasets import dataset_table, read_bronze, read_dataset, read_sales
 from tillhouse.storage import catalog
+from tillhouse.storage.workspace import materialize, release
 
 # The first load dates of the second and the third update of the daily mart.
 UPDATE_STARTS = (date(2023, 12, 1), date(2023, 12, 16))
+# The first load date of the star schema's second load.
+STAR_STARTS = (date(2023, 7, 1),)
 # An example of an analyst's question: how much of each country's revenue does each segment bring?
 REVENUE_BY_COUNTRY_AND_SEGMENT = f"""
     WITH spend AS (
-        SELECT country, customer_id, sum(CAST(line_total AS DECIMAL(18, 2))) AS revenue
+        SELECT country, customer_id, sum(CAST(line_total AS DECIMAL(38, 2))) AS revenue
         FROM {SILVER_VIEW}
         WHERE NOT is_cancelled
         GROUP BY country, customer_id
@@ -123,6 +126,17 @@ def update_daily_trends(
     return gold.updated_daily_mart(lake).read().select("date", *measures, "last_round")
 
 
+def build_star_schema(
+    spark: SparkSession, data_dir: str, starts: tuple[date, ...] = STAR_STARTS
+) -> DataFrame:
+    """Publish the sales load by load as a star schema, and read them back through it."""
+    lake, sales = Lake.scratch(spark), materialize(read_sales(spark, data_dir))
+    for number, (load, _) in enumerate(split_by_load_date(sales, starts), 1):
+        star.load_star(load, lake, number, utc_now())
+    release(sales)
+    return star.read_star(lake)
+
+
 def _built_silver(bronze: DataFrame) -> DataFrame:
     table = Lake.scratch(bronze.sparkSession).silver
     silver.build_silver(bronze, table, utc_now())

@@ -3,7 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -14,6 +14,7 @@ from tillhouse.plans.bronze import build_bronze
 from tillhouse.plans.gold import publish_mart
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.silver import build_silver
+from tillhouse.sources.landing import LoadOptions, NoSourceError
 from tillhouse.storage.filesystem import Folder
 from tillhouse.storage.journal import Journal, read_journals
 from tillhouse.storage.table import Table
@@ -25,20 +26,29 @@ _RUN_LOG = "runs"
 
 
 def refresh_all(
-    landing: str, lake: Lake, run_time: datetime, resume: bool = False, retries: int = 1
+    landing: str,
+    lake: Lake,
+    run_time: datetime,
+    resume: bool = False,
+    retries: int = 1,
+    options: LoadOptions = LoadOptions(),
 ) -> DataFrame:
     """Overwrite bronze, silver and the marts, and return a summary of them as read back.
 
     Each stage reads the table that the stage before wrote. A stage that fails is tried
     ``retries`` more times; then its error ends the run, and the stages after it do not start.
     With ``resume``, the stages that an earlier attempt of the same ``run_time`` completed are
-    kept.
+    kept. A table whose overwrite fails keeps its rows, and so do all if no file is loadable, which
+    ends the run with ``NoSourceError`` and the status ``no_source``.
     """
-    run = _Run(lake, run_time, resume, retries)
+    lake = replace(lake, bronze_in_use=lake.bronze.name)
+    run, bronze = _Run(lake, run_time, resume, retries), lake.bronze
     try:
-        _run_stages(landing, run)
+        delivery = f"delivery for {run_time.isoformat()}"
+        build = run.stage(bronze, delivery, lambda: build_bronze(landing, bronze, run_time, options))
+        _build_later_layers(run, bronze, build)
     except Exception as error:
-        run.note("refresh", "failed", error=repr(error))
+        run.note("refresh", _status_of(error), error=repr(error))
         raise
     run.note("refresh", "succeeded")
     if resume:
@@ -46,17 +56,31 @@ def refresh_all(
     return lake.summary()
 
 
+def catch_up(
+    lake: Lake, bronze: Table, version: str, run_time: datetime, across_files: bool = False
+) -> None:
+    """Rebuild silver and the marts, except those made from this ``version`` of bronze and intact."""
+    run = _Run(lake, run_time, resume=True, retries=0)
+    _build_later_layers(run, bronze, f"{bronze.name} {version}", across_files)
+
+
 def run_log(lake: Lake) -> DataFrame:
     """Every recorded outcome of each stage, and of each whole ``refresh``, oldest first."""
     outcomes = read_journals(lake.spark, lake.path(_RUN_LOG), RUN_LOG_SCHEMA)
     return outcomes.orderBy("stage", "version")
 
 
-def _run_stages(landing: str, run: "_Run") -> None:
-    lake, run_time = run.lake, run.run_time
-    bronze, silver = lake.bronze, lake.silver
-    bronze_id = run.stage(bronze, "", lambda: build_bronze(landing, bronze, run_time))
-    silver_id = run.stage(silver, bronze_id, lambda: build_silver(bronze.read(), silver, run_time))
+def _status_of(error: Exception) -> str:
+    return "no_source" if isinstance(error, NoSourceError) else "failed"
+
+
+def _build_later_layers(
+    run: "_Run", bronze: Table, bronze_id: str, across_files: bool = False
+) -> None:
+    lake, run_time, silver = run.lake, run.run_time, run.lake.silver
+    silver_id = run.stage(
+        silver, bronze_id, lambda: build_silver(bronze.read(), silver, run_time, across_files)
+    )
     lines = silver.read()
 
     def gold_stage(mart: Mart) -> None:
@@ -71,8 +95,8 @@ class _Run:
 
     Each completed build of a table gets an id. The run log notes it with the id of its input and
     the size of its files, and the table's folder gets an empty marker of that name. An overwrite
-    clears the marker, so half-written output never passes for complete. Nor does a table that
-    lost files, or whose input was rebuilt.
+    clears the marker, so half-written output never passes for complete. Nor does a table whose
+    input was rebuilt, or whose size changed without a recorded write.
     """
 
     lake: Lake
@@ -89,26 +113,25 @@ class _Run:
             self._attempt(table.name, build)
             folder.create(f"_build-{build_id}", "")
         status = "kept" if kept_id else "succeeded"
-        self.note(table.name, status, build=build_id, input=input_id, size=folder.size_bytes())
+        state = {"size": folder.size_bytes(), "written": self.lake.history.version(table.name)}
+        self.note(table.name, status, build=build_id, input=input_id, **state)
         return build_id
 
     def note(self, stage: str, status: str, **details: object) -> None:
         """Add an outcome to the run log."""
-        log.log(logging.WARNING if status == "failed" else logging.INFO, "%s: %s", stage, status)
+        log.log(logging.WARNING if "error" in details else logging.INFO, "%s: %s", stage, status)
         self._journal(stage).append(stage=stage, run_time=self.run_time, status=status, **details)
 
     def _journal(self, stage: str) -> Journal:
         return Journal(self.lake.spark, self.lake.path(_RUN_LOG, stage))
 
     def _completed(self, stage: str, folder: Folder, input_id: str) -> str | None:
-        """The id of the build that this run made from this input, if it is still intact."""
+        """The id of the build that was made from this input, if it is still intact."""
         last = self._journal(stage).latest()
-        intact = (
-            (last.get("run_time"), last.get("input")) == (self.run_time.isoformat(), input_id)
-            and folder.exists(f"_build-{last['build']}")
-            and folder.size_bytes() == last["size"]
-        )
-        return last["build"] if intact else None
+        if last.get("input") != input_id or not folder.exists(f"_build-{last['build']}"):
+            return None
+        kept_up = self.lake.history.version(stage) != last.get("written")
+        return last["build"] if kept_up or folder.size_bytes() == last["size"] else None
 
     def _attempt(self, stage: str, build: Callable[[], object]) -> None:
         for retries_left in range(self.retries, -1, -1):
@@ -116,6 +139,6 @@ class _Run:
                 build()
                 return
             except Exception as error:
-                self.note(stage, "failed", error=repr(error))
-                if not retries_left:
+                self.note(stage, _status_of(error), error=repr(error))
+                if not retries_left or isinstance(error, NoSourceError):
                     raise

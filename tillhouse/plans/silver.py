@@ -10,14 +10,15 @@ from pyspark.sql import functions as F
 from tillhouse.functions.clock import wall_time
 from tillhouse.operators.cleaning import conform_bronze, silver_lines, stamp_layer
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.plans import upkeep_records as records
 from tillhouse.plans.lake import SILVER_VIEW
 from tillhouse.quality.layers import FUNNEL_COUNTS, counted_silver_lines, month_summary
 from tillhouse.schema import BUSINESS_COLUMNS, MONTH_COLUMNS
-from tillhouse.sources.landing import find_deliveries
+from tillhouse.sources.landing import LoadOptions, find_deliveries
 from tillhouse.storage.compaction import ROWS_PER_FILE, compact_table, files_per_partition
-from tillhouse.storage.merge import insert_missing
+from tillhouse.storage.merge import missing_from
 from tillhouse.storage.table import Table, Write
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import materialize, release
 
 log = logging.getLogger(__name__)
 
@@ -63,14 +64,23 @@ def build_silver(
 
 
 def merge_into_silver(bronze: DataFrame, silver: Table, run_time: datetime) -> Write:
-    """Clean new bronze rows and append, once each, the lines that ``silver`` lacks."""
+    """Clean new bronze rows and append, once each, the lines that ``silver`` lacks.
+
+    A line that a correction has replaced or deleted is not lacking, and stays out.
+    """
     lines = stamp_layer(silver_lines(bronze, across_files=True), "silver", run_time)
-    return insert_missing(silver, lines, BUSINESS_COLUMNS, run_time)
+    new = materialize(missing_from(silver, records.uncorrected(lines, silver), BUSINESS_COLUMNS))
+    records.note_touched_days(new, silver)
+    write = silver.append(new, run_time, operation="MERGE")
+    release(new)
+    return write
 
 
-def merge_landing_into_silver(landing: str, silver: Table, run_time: datetime) -> DataFrame:
+def merge_landing_into_silver(
+    landing: str, silver: Table, run_time: datetime, options: LoadOptions = LoadOptions()
+) -> DataFrame:
     """Merge the landing folder's lines into ``silver``, and report each month before and after."""
-    deliveries = find_deliveries(silver.spark, landing)
+    deliveries = find_deliveries(silver.spark, landing, options)
     before = materialize(silver.read().groupBy(*MONTH_COLUMNS).count())
     merge_into_silver(deliveries.read_with_lineage(run_time), silver, run_time)
     return join_null_safe(month_summary(silver.read()), before, MONTH_COLUMNS, "left").selectExpr(
@@ -88,7 +98,7 @@ def replace_silver_month(
     """Replace one month of ``silver`` wholly by that month's lines of a bronze ``export``.
 
     The other months' files stay as they are. If the export has no such lines, the month ends up
-    empty.
+    empty. Corrections stay in force.
     """
     start = date(year, month, 1)
     end = (start + timedelta(days=31)).replace(day=1)
@@ -96,12 +106,24 @@ def replace_silver_month(
     rows = conform_bronze(export).where((sold_at >= wall_time(start)) & (sold_at < wall_time(end)))
     lines = stamp_layer(silver_lines(rows), "silver", run_time)
     partition = "/".join(f"{key}={value}" for key, value in zip(MONTH_COLUMNS, (year, month)))
+    if records.applied_changes(silver).exists():
+        silver = records.with_change_ids(silver)
+        corrected = silver.read_partitions([partition]).where("change_id IS NOT NULL")
+        lines = corrected.unionByName(records.uncorrected(lines, silver), allowMissingColumns=True)
+    every_day = F.explode(F.sequence(F.lit(start), F.lit(end - timedelta(days=1))))
+    records.note_touched_days(silver.spark.range(1).select(every_day.alias("invoicedate")), silver)
     return silver.replace_partitions(lines, [partition], run_time)
 
 
 def compact_silver(source: Table, target: Table, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
-    """Compact ``source`` into ``target``, and report each month's rows, revenue and files."""
+    """Compact ``source`` into ``target``, and report each month's rows, revenue and files.
+
+    The copy can take the original's place: it knows the same corrections and pending days.
+    """
+    if records.applied_changes(source).exists():
+        source, target = map(records.with_change_ids, (source, target))
     compact_table(source, target, rows_per_file)
+    records.carry_records(source, target)
     report = month_summary(target.read())
     for name, table in (("files_before", source), ("files_after", target)):
         files = files_per_partition(table).withColumnRenamed("files", name)

@@ -1,9 +1,9 @@
 """Keeping what loading and cleaning would drop, each row with its reason."""
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions import column
@@ -12,13 +12,15 @@ from tillhouse.functions.names import normalize_name
 from tillhouse.functions.parsing import parse_field
 from tillhouse.operators.cleaning import conform_bronze
 from tillhouse.schema import BUSINESS_TYPES, LANDING_TYPES, LINEAGE_TYPES, TEXT, schema_of
-from tillhouse.sources.delimited import STANDARD_DIALECT, read_raw_lines, source_name, text_schema
-from tillhouse.sources.landing import STANDARD_HEADER, Deliveries
+from tillhouse.sources.delimited import text_schema
+from tillhouse.sources.landing import Deliveries, LoadOptions
 from tillhouse.storage.table import Table, Write
+from tillhouse.storage.workspace import materialize, release
 
 INVALID_SCHEMA = schema_of(BUSINESS_TYPES | LINEAGE_TYPES | {"reason": TEXT})
 MALFORMED_SCHEMA = schema_of({"file_name": TEXT, "line_text": TEXT, "reason": TEXT})
 ACCEPTED_SCHEMA = schema_of(LANDING_TYPES | {"file_name": TEXT})
+SCREENED_SCHEMA = schema_of(LANDING_TYPES | dict.fromkeys(MALFORMED_SCHEMA.names, TEXT))
 
 
 @dataclass(frozen=True)
@@ -41,44 +43,46 @@ def quarantine_invalid_lines(
     return quarantine.overwrite(invalid_lines(bronze).hint("rebalance"), run_time)
 
 
-def screen_lines(deliveries: Deliveries) -> DataFrame:
-    """Every non-blank line: its file, its raw text, its typed fields, and a ``reason``.
+def delivered_lines(deliveries: Deliveries) -> DataFrame:
+    """``file_name`` and raw ``line_text`` of every non-blank line of the loadable files."""
+    lines = deliveries.files.raw_lines(deliveries.options.header)
+    return lines.select(F.col("_source_file").alias("file_name"), "line_text")
 
-    The reason is ``field_count``, or else the first column whose text does not parse. It is null
-    for a well-formed line, in which fields may be empty.
+
+def screen_lines(lines: DataFrame, options: LoadOptions = LoadOptions()) -> DataFrame:
+    """Add the typed fields of each ``line_text``, and a ``reason`` if it is malformed.
+
+    The reason is ``field_count``, or else the first column whose text does not parse. A
+    well-formed line, in which fields may be empty, has neither a reason nor its text any more.
     """
     # Spark fills the extra column for a line with too few or too many fields.
     layout = text_schema([*LANDING_TYPES, "_misfit"]).toDDL()
-    options = STANDARD_DIALECT.options() | {"columnNameOfCorruptRecord": "_misfit"}
+    settings = options.dialect.options() | {"columnNameOfCorruptRecord": "_misfit"}
     # Behind a generator, a filter on the reason cannot make Spark split the line again.
-    split = F.inline(F.array(F.from_csv("line_text", layout, options)))
-    lines = read_raw_lines(deliveries.folder.spark, deliveries.paths, STANDARD_HEADER)
-    fields = lines.select(source_name().alias("file_name"), "line_text", split)
+    split = F.inline(F.array(F.from_csv("line_text", layout, settings)))
+    fields = lines.select("file_name", "line_text", split)
 
     reason, typed = F.when(F.col("_misfit").isNotNull(), "field_count"), {}
     for name, data_type in LANDING_TYPES.items():
         if data_type != TEXT:
-            typed[name] = parse_field(column(name), data_type)
+            typed[name] = parse_field(column(name), data_type, options.time_formats)
             unparsable = column(name).isNotNull() & typed[name].isNull()
             reason = reason.when(unparsable, normalize_name(name))
-    return fields.withColumns({**typed, "reason": reason}).drop("_misfit")
+    screened = fields.withColumns({**typed, "reason": reason}).drop("_misfit")
+    return screened.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def quarantine_malformed_lines(
     deliveries: Deliveries, accepted: Table, quarantine: Table, run_time: datetime | None = None
 ) -> Screening:
-    """Overwrite ``accepted`` with the well-formed lines, typed, and ``quarantine`` with the rest.
+    """Overwrite ``accepted`` with the well-formed lines, typed, and ``quarantine`` with the rest."""
+    lines = materialize(screen_lines(delivered_lines(deliveries), deliveries.options))
+    kept = accepted.overwrite(lines.where("reason IS NULL"), run_time)
+    set_aside = quarantine.overwrite(malformed(lines), run_time)
+    release(lines)
+    return Screening(kept.rows, set_aside.rows)
 
-    Only the files in which the first pass met a malformed line are read a second time.
-    """
-    malformed = F.col("reason").isNotNull()
-    faults = Observation()
-    lines = screen_lines(deliveries).observe(
-        faults, F.collect_set(F.when(malformed, F.col("file_name"))).alias("files")
-    )
-    kept = accepted.overwrite(lines.where(~malformed).drop("line_text", "reason"), run_time)
-
-    names = set(faults.get["files"])
-    faulty = replace(deliveries, files=[file for file in deliveries.files if file.name in names])
-    rejects = screen_lines(faulty).where(malformed).select(*MALFORMED_SCHEMA.names)
-    return Screening(kept.rows, quarantine.overwrite(rejects.hint("rebalance"), run_time).rows)
+
+def malformed(screened: DataFrame) -> DataFrame:
+    """The malformed ones of screened lines, as the quarantine holds them."""
+    return screened.where("reason IS NOT NULL").select(*MALFORMED_SCHEMA.names).hint("rebalance")

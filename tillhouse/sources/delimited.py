@@ -4,14 +4,13 @@ import csv
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.functions import column
 from tillhouse.functions.parsing import parse_field
 from tillhouse.schema import LANDING_SCHEMA, TEXT, schema_of
-from tillhouse.storage.filesystem import Folder
 
 Paths = str | list[str]
 
@@ -36,8 +35,6 @@ class Dialect:
 
 
 STANDARD_DIALECT = Dialect()
-# No quoting, and a separator that Unicode keeps out of all text: each line is a single field.
-_WHOLE_LINES = Dialect(sep="￿", quote="")
 
 
 def text_schema(names: Sequence[str]) -> StructType:
@@ -45,33 +42,13 @@ def text_schema(names: Sequence[str]) -> StructType:
     return schema_of(dict.fromkeys(names, TEXT))
 
 
-def read_csv_text(
-    spark: SparkSession,
-    paths: Paths,
-    names: Sequence[str] | None = None,
-    dialect: Dialect = STANDARD_DIALECT,
+def apply_types(
+    fields: DataFrame, schema: StructType = LANDING_SCHEMA, time_formats: Sequence[str] = ()
 ) -> DataFrame:
-    """The non-blank lines after each file's header, as text fields under ``names`` or the header's.
-
-    Empty and missing fields are null, surplus ones are dropped, and nothing is trimmed.
-    """
-    schema = text_schema(names) if names else None
-    return spark.read.csv(paths, schema, header=True, **dialect.options())
-
-
-def read_raw_lines(spark: SparkSession, paths: Paths, header: str) -> DataFrame:
-    """The non-blank lines after the header, unsplit, as ``line_text``.
-
-    Spark warns of each file whose header is not the one given.
-    """
-    lines = read_csv_text(spark, paths, [header], _WHOLE_LINES)
-    return lines.select(column(header).alias("line_text"))
-
-
-def apply_types(fields: DataFrame, schema: StructType = LANDING_SCHEMA) -> DataFrame:
     """Convert the text fields that ``schema`` declares; one that does not parse becomes null."""
+    typed = [field for field in schema if field.dataType != TEXT]
     return fields.withColumns(
-        {f.name: parse_field(column(f.name), f.dataType) for f in schema if f.dataType != TEXT}
+        {f.name: parse_field(column(f.name), f.dataType, time_formats) for f in typed}
     )
 
 
@@ -82,7 +59,8 @@ def read_csv_typed(
     dialect: Dialect = STANDARD_DIALECT,
 ) -> DataFrame:
     """CSV files in a declared schema, in a single pass. Codes keep their leading zeros."""
-    return apply_types(read_csv_text(spark, paths, schema.names, dialect), schema)
+    fields = spark.read.csv(paths, text_schema(schema.names), header=True, **dialect.options())
+    return apply_types(fields, schema)
 
 
 def read_csv_inferred(
@@ -93,19 +71,3 @@ def read_csv_inferred(
     This is for a first look at unknown files: a column of all-digit codes becomes numbers.
     """
     return spark.read.csv(paths, header=True, inferSchema=True, **dialect.options())
-
-
-def source_name() -> Column:
-    """For rows read from files: the file's own name."""
-    return _decoded(F.col("_metadata.file_name"))
-
-
-def source_path(folder: Folder) -> Column:
-    """For rows read from files below ``folder``: the file's name with its subfolders."""
-    return F.substr(_decoded(F.col("_metadata.file_path")), F.lit(len(folder.uri) + 2))
-
-
-def _decoded(url: Column) -> Column:
-    # In a path a plus is a plus, whereas url_decode would take it for a space.
-    decoded = F.url_decode(F.replace(url, F.lit("+"), F.lit("%2B")))
-    return F.when(url.contains("%"), decoded).otherwise(url)

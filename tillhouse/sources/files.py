@@ -1,32 +1,54 @@
 """What lies in a storage folder, and whether the expected deliveries have arrived."""
 
-from fnmatch import fnmatchcase
+import fnmatch
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.schema import BIGINT, DOUBLE, TEXT, WALL_TIME, schema_of
+from tillhouse.schema import BIGINT, TEXT, WALL_TIME, schema_of
+from tillhouse.storage.file_tasks import for_each_row
 from tillhouse.storage.filesystem import Folder
-from tillhouse.storage.workspace import local_frame
+from tillhouse.storage.workspace import local_frame, materialize
 
 BYTES_PER_MB = 1024 * 1024
-INVENTORY_SCHEMA = schema_of(
-    {"file_name": TEXT, "size_bytes": BIGINT, "size_mb": DOUBLE, "modified_at": WALL_TIME}
-)
+LISTING_SCHEMA = schema_of({"file_name": TEXT, "size_bytes": BIGINT, "modified_at": WALL_TIME})
+
+# The checksums that Hadoop keeps beside the files that it writes to a local disk.
+_CHECKSUM_FILE = r"(\A|/)\.[^/]*\.crc\z"
+
+
+def list_files(folder: Folder, recursive: bool = False, in_tasks: bool = True) -> DataFrame:
+    """Name, size and modification time in UTC of the files in ``folder``, as they are now.
+
+    The folders of each level are listed side by side, in tasks. Spark's ``binaryFile`` source would
+    hide empty files, which are the ones worth noticing, and those that start with ``_`` or ``.``.
+    """
+    spark, levels = folder.spark, []
+    waiting = local_frame(spark, [("",)], schema_of({"file_name": TEXT}))
+    while True:
+        entries = for_each_row(waiting, [folder], lambda f, p: f.entries(p), LISTING_SCHEMA, in_tasks)
+        entries = materialize(entries) if in_tasks else entries
+        levels.append(entries.where("size_bytes IS NOT NULL"))
+        waiting = entries.where("size_bytes IS NULL").select("file_name")
+        if not recursive or waiting.isEmpty():
+            return reduce(DataFrame.union, levels).where(~F.col("file_name").rlike(_CHECKSUM_FILE))
+        waiting = waiting.repartition(spark.sparkContext.defaultParallelism)
 
 
 def file_inventory(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """One row per file below ``path`` whose relative name matches ``pattern``; times are UTC.
+    """One row per file below ``path`` whose relative name matches the shell ``pattern``, by name.
 
-    No file is opened, and a missing folder has no rows. The storage is listed directly because
-    Spark's ``binaryFile`` source hides empty files, which are the ones worth noticing.
+    No file is opened, and a missing folder has no rows.
     """
-    rows = [
-        (file.name, file.size_bytes, file.size_bytes / BYTES_PER_MB, file.modified_at)
-        for file in Folder(spark, path).files(recursive=True)
-        if fnmatchcase(file.name, pattern)
-    ]
-    return local_frame(spark, rows, INVENTORY_SCHEMA)
+    folder = Folder(spark, path)
+    files = list_files(folder, True) if folder.exists() else local_frame(spark, [], LISTING_SCHEMA)
+    size_mb = (F.col("size_bytes") / BYTES_PER_MB).alias("size_mb")
+    return (
+        files.where(F.col("file_name").rlike(rf"\A{fnmatch.translate(pattern)}"))
+        .select("file_name", "size_bytes", size_mb, "modified_at")
+        .orderBy("file_name")
+    )
 
 
 def validate_sources(inventory: DataFrame, expected: DataFrame, min_bytes: int = 1) -> DataFrame:

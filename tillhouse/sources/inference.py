@@ -6,10 +6,8 @@ from pyspark.sql.types import DataType
 
 from tillhouse.functions import column
 from tillhouse.functions.parsing import is_spelled_like
-from tillhouse.schema import BIGINT, DOUBLE, INT, LANDING_TYPES, TEXT, WALL_TIME, schema_of
-from tillhouse.sources.delimited import read_csv_text, source_name
+from tillhouse.schema import BIGINT, DOUBLE, INT, LANDING_TYPES, TEXT, WALL_TIME
 from tillhouse.sources.landing import Deliveries
-from tillhouse.storage.workspace import local_frame
 
 # The types that can be inferred, narrowest first.
 TYPE_NAMES = {
@@ -28,13 +26,13 @@ def infer_column_types(deliveries: Deliveries) -> DataFrame:
     One scan serves all files, where Spark's own inference would need a job for each. A column
     without values is text.
     """
-    spark, names = deliveries.folder.spark, list(LANDING_TYPES)
+    names = list(LANDING_TYPES)
     fit_all = F.array(*(F.bit_and(_fitting_types(column(name))) for name in names))
     # Without any file there is no header to take the names from.
-    fields = read_csv_text(spark, deliveries.paths, None if deliveries.files else names)
-    fitting = fields.groupBy(source_name().alias("file_name")).agg(fit_all.alias("fitting"))
-    file_names = [(file.name,) for file in deliveries.files]
-    files = local_frame(spark, file_names, schema_of({"file_name": TEXT}))
+    labels = None if deliveries.names else names
+    fields = deliveries.files.fields(labels, deliveries.options.dialect)
+    fitting = fields.groupBy(F.col("_source_file").alias("file_name")).agg(fit_all.alias("fitting"))
+    files = deliveries.loadable.select("file_name")
 
     index = F.col("index")
     inferred = F.coalesce(

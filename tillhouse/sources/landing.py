@@ -3,11 +3,12 @@
 import logging
 from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillhouse.functions import column
 from tillhouse.functions.names import bare_name
@@ -15,75 +16,134 @@ from tillhouse.operators.cleaning import add_lineage
 from tillhouse.schema import (
     BUSINESS_COLUMNS,
     BUSINESS_TYPES,
+    LANDING_SCHEMA,
     LANDING_TYPES,
     TEXT,
-    WALL_TIME,
     schema_of,
+    with_column,
 )
-from tillhouse.sources.delimited import (
-    STANDARD_DIALECT,
-    Dialect,
-    apply_types,
-    read_csv_text,
-    read_csv_typed,
-    read_raw_lines,
-    source_name,
-    source_path,
-)
-from tillhouse.storage.filesystem import FileInfo, Folder, escape_glob, join_path
-from tillhouse.storage.workspace import local_frame
+from tillhouse.sources.delimited import STANDARD_DIALECT, Dialect, apply_types
+from tillhouse.sources.file_set import FileSet, Scan, batch_scan
+from tillhouse.sources.files import LISTING_SCHEMA, list_files
+from tillhouse.storage.file_tasks import for_each_row
+from tillhouse.storage.filesystem import Folder
+from tillhouse.storage.workspace import local_frame, materialize
 
 log = logging.getLogger(__name__)
 
 STANDARD_HEADER = STANDARD_DIALECT.sep.join(LANDING_TYPES)
-_HEADER_THREADS = 8
+# A flat folder of up to this many entries is looked at centrally, which is quicker than a job.
+MAX_CENTRAL_ENTRIES = 128
+
 _COLUMN_OF_BARE_NAME = {bare_name(name): name for name in BUSINESS_COLUMNS}
-_REGISTER_SCHEMA = schema_of(
-    {
-        "file_id": TEXT,
-        "file_name": TEXT,
-        "modified_at": WALL_TIME,
-        "header_line": TEXT,
-        "field_sep": TEXT,
-    }
-)
+_HEADERS_SCHEMA = with_column(LISTING_SCHEMA, "header_line", TEXT)
+
+
+class NoSourceError(RuntimeError):
+    """A landing folder lacks the files without which a job must not touch its tables."""
+
+
+@dataclass(frozen=True)
+class LoadOptions:
+    """How a sender writes its files.
+
+    ``time_formats`` are Spark datetime patterns that are accepted beside the standard one. With
+    ``byte_order_mark``, a header may start with one.
+    """
+
+    dialect: Dialect = STANDARD_DIALECT
+    time_formats: tuple[str, ...] = ()
+    byte_order_mark: bool = False
+
+    @property
+    def header(self) -> str:
+        """The header of a loadable file."""
+        return self.dialect.sep.join(LANDING_TYPES)
+
+    def typed_lines(self, files: FileSet, scan: Scan = batch_scan) -> DataFrame:
+        """The lines of loadable ``files`` in the declared types, and ``_source_file``."""
+        fields = files.fields(LANDING_SCHEMA.names, self.dialect, scan)
+        return apply_types(fields, time_formats=self.time_formats)
 
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The ``.csv`` files of a landing folder that can be loaded, and why the others cannot."""
+    """Checked ``.csv`` files: ``checked`` lists them, with a ``problem`` if they cannot load."""
 
     folder: Folder
-    files: list[FileInfo]
-    skipped: dict[str, str]
+    checked: DataFrame
+    options: LoadOptions
 
     @property
-    def paths(self) -> list[str]:
-        """The loadable files, as Spark's readers take them."""
-        return _paths(self.folder, self.files)
+    def loadable(self) -> DataFrame:
+        """Name, size and modification time of the files that can be loaded."""
+        return self.checked.where("problem IS NULL").select(*LISTING_SCHEMA.names)
+
+    @cached_property
+    def names(self) -> list[str]:
+        """Their names, which is all that Spark's readers need to be told centrally."""
+        return sorted(name for (name,) in self.loadable.select("file_name").collect())
+
+    @cached_property
+    def files(self) -> FileSet:
+        """The loadable files, ready to be read."""
+        return FileSet.of(self.folder, self.names)
+
+    @cached_property
+    def skipped(self) -> dict[str, str]:
+        """Why each of the other files cannot be loaded."""
+        return dict(self.checked.select("file_name", "problem").dropna().collect())
 
     def read(self) -> DataFrame:
-        """Their lines in the declared types, under the header's names. Nothing is cleaned."""
-        return read_csv_typed(self.folder.spark, self.paths)
+        """The loadable lines in the declared types, under the header's names, uncleaned."""
+        return self.options.typed_lines(self.files).drop("_source_file")
 
     def read_with_lineage(self, run_time: datetime) -> DataFrame:
-        """Their lines as bronze rows."""
-        return add_lineage(self.read(), run_time, source_name())
+        """The loadable lines as bronze rows."""
+        return with_lineage(self.options.typed_lines(self.files), run_time)
+
+
+def with_lineage(lines: DataFrame, run_time: datetime) -> DataFrame:
+    """Typed lines that know their ``_source_file`` as bronze rows."""
+    named = lines.withColumnRenamed("_source_file", "_file")
+    return add_lineage(named, run_time, F.col("_file")).drop("_file")
 
 
-def find_deliveries(spark: SparkSession, landing: str) -> Deliveries:
-    """Check the ``.csv`` files directly in ``landing`` for content and the standard header.
+def find_deliveries(
+    spark: SparkSession,
+    landing: str,
+    options: LoadOptions = LoadOptions(),
+    among: DataFrame | None = None,
+) -> Deliveries:
+    """Check the ``.csv`` files directly in ``landing`` for content and the expected header.
 
-    Only each file's first line is read. A missing folder is an error rather than an empty
-    delivery, so that a mistyped path cannot wipe the tables.
+    Only each file's first line is read, and with ``among``, a part of ``list_deliveries``, only
+    that of those files.
     """
     folder = Folder(spark, landing)
-    headers, skipped = _read_headers(folder, recursive=False)
-    for file, header in headers.items():
-        if header != STANDARD_HEADER:
-            skipped[file.name] = f"unexpected header: {header}"
-    _report(skipped)
-    return Deliveries(folder, [file for file in headers if file.name not in skipped], skipped)
+    files = list_deliveries(spark, landing) if among is None else among
+    header = F.col("header_line")
+    marks = ("", "\N{BYTE ORDER MARK}") if options.byte_order_mark else ("",)
+    problem = F.when(header.isNull(), "empty file").when(
+        ~header.isin(*(mark + options.header for mark in marks)),
+        F.concat(F.lit("unexpected header: "), header),
+    )
+    headers = _read_headers(folder, files, _is_large(folder))
+    deliveries = Deliveries(folder, headers.withColumn("problem", problem), options)
+    _report(deliveries.skipped)
+    return deliveries
+
+
+def list_deliveries(spark: SparkSession, landing: str, recursive: bool = False) -> DataFrame:
+    """Name, size and modification time of the ``.csv`` files in ``landing``; none is opened.
+
+    A missing folder is an error rather than an empty delivery.
+    """
+    folder = Folder(spark, landing)
+    if not folder.exists():
+        raise FileNotFoundError(f"No landing folder at {folder.uri}")
+    files = list_files(folder, recursive, in_tasks=recursive or _is_large(folder))
+    return files.where(F.col("file_name").endswith(".csv"))
 
 
 def read_csv_dialects(
@@ -100,18 +160,20 @@ def read_csv_dialects(
     share a scan.
     """
     folder = Folder(spark, landing)
-    headers, skipped = _read_headers(folder, recursive=True)
-    layouts = defaultdict(list)
-    for file, header in headers.items():
-        layouts[(dialects or {}).get(file.name, default), header].append(file)
+    headers = _read_headers(folder, list_deliveries(spark, landing, recursive=True))
+    layouts, skipped = defaultdict(list), {}
+    for header, names in headers.groupBy("header_line").agg(F.collect_list("file_name")).collect():
+        for name in names:
+            layouts[(dialects or {}).get(name, default), header].append(name)
 
     # An empty scan with all columns, so that the result has them whatever the files hold.
-    fields = _read_layout(folder, [], STANDARD_DIALECT, STANDARD_HEADER)
-    for (dialect, header), files in layouts.items():
-        if problem := _header_problem(dialect.split_header(header)):
-            skipped |= {file.name: problem for file in files}
+    fields = _read_layout(FileSet.of(folder, []), STANDARD_DIALECT, STANDARD_HEADER)
+    for (dialect, header), names in layouts.items():
+        problem = "empty file" if header is None else _header_problem(dialect.split_header(header))
+        if problem:
+            skipped |= dict.fromkeys(names, problem)
         else:
-            scan = _read_layout(folder, files, dialect, header)
+            scan = _read_layout(FileSet.of(folder, names), dialect, header)
             fields = fields.unionByName(scan, allowMissingColumns=True)
     _report(skipped)
     return apply_types(fields, schema_of(BUSINESS_TYPES)), skipped
@@ -125,16 +187,18 @@ def read_register(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``.csv`` files below ``landing`` and their raw lines, for the checks of deliveries."""
     folder = Folder(spark, landing)
-    headers, skipped = _read_headers(folder, recursive=True)
-    _report(skipped)
-    separators = {name: dialect.sep for name, dialect in (dialects or {}).items()}
-    files = [
-        (file.name, file.name, file.modified_at, header, separators.get(file.name, default.sep))
-        for file, header in headers.items()
-    ]
-    lines = read_raw_lines(spark, _paths(folder, list(headers)), STANDARD_HEADER)
-    lines = lines.withColumn("file_id", source_path(folder))
-    return local_frame(spark, files, _REGISTER_SCHEMA), lines
+    filled = list_deliveries(spark, landing, recursive=True).where("size_bytes > 0")
+    declared = [(name, dialect.sep) for name, dialect in (dialects or {}).items()]
+    separators = local_frame(spark, declared, schema_of({"file_name": TEXT, "field_sep": TEXT}))
+    files = (
+        _read_headers(folder, filled)
+        .join(separators, "file_name", "left")
+        .fillna({"field_sep": default.sep})
+        .withColumn("file_id", F.col("file_name"))
+    )
+    names = [name for (name,) in filled.select("file_name").collect()]
+    lines = FileSet.of(folder, names).raw_lines(STANDARD_HEADER)
+    return files, lines.withColumnRenamed("_source_file", "file_id")
 
 
 def _column_fed_by(name: str) -> str | None:
@@ -148,38 +212,30 @@ def _header_problem(names: Sequence[str]) -> str | None:
     return None if claims else "no known column"
 
 
-def _read_layout(folder: Folder, files: list[FileInfo], dialect: Dialect, header: str) -> DataFrame:
+def _read_layout(files: FileSet, dialect: Dialect, header: str) -> DataFrame:
     """The text of the business columns that files of one dialect and header have."""
     names = dialect.split_header(header)
     known = {name: target for name in names if (target := _column_fed_by(name))}
     labels = [name if name in known else f"_unused_{place}" for place, name in enumerate(names)]
-    return read_csv_text(folder.spark, _paths(folder, files), labels, dialect).select(
-        *(column(name).alias(target) for name, target in known.items()),
-        source_path(folder).alias("_source_file"),
-    )
+    business = (column(name).alias(target) for name, target in known.items())
+    return files.fields(labels, dialect).select(*business, "_source_file")
 
 
-def _read_headers(folder: Folder, recursive: bool) -> tuple[dict[FileInfo, str], dict[str, str]]:
-    """The first line of each readable ``.csv`` file, and why the others are not readable."""
-    if not folder.exists():
-        raise FileNotFoundError(f"No landing folder at {folder.uri}")
-    readable, skipped = [], {}
-    for file in folder.files(recursive):
-        if not file.name.endswith(".csv"):
-            continue
-        if file.size_bytes == 0:
-            skipped[file.name] = "empty file"
-        elif file.name.rpartition("/")[2].startswith(("_", ".")):
-            skipped[file.name] = "Spark does not read names that start with '_' or '.'"
-        else:
-            readable.append(file)
-    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        headers = pool.map(lambda file: folder.first_line(file.name), readable)
-        return dict(zip(readable, headers)), skipped
+def _read_headers(folder: Folder, files: DataFrame, in_tasks: bool = True) -> DataFrame:
+    """Add ``header_line``, which is null for an empty file."""
+
+    def read(source, name: str, size_bytes: int, modified_at: datetime):
+        yield name, size_bytes, modified_at, source.first_line(name) if size_bytes else None
+
+    files = files.select(*LISTING_SCHEMA.names)
+    if not in_tasks:
+        return for_each_row(files, [folder], read, _HEADERS_SCHEMA, in_tasks=False)
+    spread = files.repartition(folder.spark.sparkContext.defaultParallelism)
+    return materialize(for_each_row(spread, [folder], read, _HEADERS_SCHEMA))
 
 
-def _paths(folder: Folder, files: Sequence[FileInfo]) -> list[str]:
-    return [escape_glob(join_path(folder.uri, file.name)) for file in files]
+def _is_large(folder: Folder) -> bool:
+    return folder.entry_count() > MAX_CENTRAL_ENTRIES
 
 
 def _report(skipped: Mapping[str, str]) -> None:

@@ -1,13 +1,12 @@
 """File metadata and small control files, on any storage that the Spark session can reach.
 
 Going through Hadoop's file system layer means that paths and credentials work exactly as they
-do for ``spark.read``. Table data never passes through here.
+do for ``spark.read``.
 """
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import closing
-from dataclasses import dataclass
 from datetime import datetime, timedelta
 
 from pyspark.sql import SparkSession
@@ -15,15 +14,6 @@ from pyspark.sql import SparkSession
 EPOCH = datetime(1970, 1, 1)
 
 
-@dataclass(frozen=True)
-class FileInfo:
-    """A file's path below its folder, its size and its modification time in UTC."""
-
-    name: str
-    size_bytes: int
-    modified_at: datetime
-
-
 def join_path(folder: str, *names: str) -> str:
     """The path of ``names`` below ``folder``, which may be a URI."""
     return "/".join([folder.rstrip("/"), *names])
@@ -34,6 +24,13 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
+def glob_of_names(folder: str, names: Sequence[str]) -> str:
+    """One pattern for exactly the files ``names`` of ``folder``, which need not be listed for it."""
+    # Hadoop turns alternatives that contain a slash into plain paths, and unescapes them once.
+    alternatives = (re.sub(r"[\\,{}]", r"\\\g<0>", escape_glob(name)) for name in names or [".none"])
+    return escape_glob(folder) + "{" + ",".join(f"/{name}" for name in alternatives) + "}"
+
+
 class Folder:
     """A folder that need not exist yet. Names are relative to it and may contain ``/``."""
 
@@ -43,6 +40,9 @@ class Folder:
         self._new_path = self._hadoop.fs.Path
         root = self._new_path(path)
         self.file_system = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        # The local file system's checksum layer cannot handle a name with a colon.
+        is_local = self.file_system.getUri().getScheme() == "file"
+        self.raw_file_system = self.file_system.getRawFileSystem() if is_local else self.file_system
         self.uri = self.file_system.makeQualified(root).toString().rstrip("/")
 
     def hadoop_path(self, name: str = ""):
@@ -61,27 +61,39 @@ class Folder:
         """The size of all files below the folder, which must exist."""
         return self.file_system.getContentSummary(self.hadoop_path()).getLength()
 
-    def files(self, recursive: bool = False) -> list[FileInfo]:
-        """All files by name, empty and hidden ones included; none if the folder is missing."""
-        found = self._walk("", recursive) if self.exists() else ()
-        return sorted(found, key=lambda file: file.name)
+    def entries(self, prefix: str = "") -> Iterator[tuple[str, int | None, datetime | None]]:
+        """Name, size and modification time in UTC of what lies directly in the folder ``prefix``.
 
-    def _walk(self, prefix: str, recursive: bool) -> Iterator[FileInfo]:
+        Empty and hidden files are included. A folder has only a name, which ends in ``/``.
+        """
         for status in self.file_system.listStatus(self.hadoop_path(prefix)):
             name = prefix + status.getPath().getName()
             if status.isFile():
                 age = timedelta(milliseconds=status.getModificationTime())
-                yield FileInfo(name, status.getLen(), EPOCH + age)
-            elif recursive:
-                yield from self._walk(name + "/", recursive)
+                yield name, status.getLen(), EPOCH + age
+            else:
+                yield f"{name}/", None, None
 
-    def first_line(self, name: str, max_bytes: int = 1 << 20) -> str:
-        """A UTF-8 file's first line. ``max_bytes`` guards against files without line breaks."""
+    def first_line(self, name: str) -> str:
+        """A UTF-8 file's whole first line."""
         line = self._hadoop.io.Text()
-        with closing(self.file_system.open(self.hadoop_path(name))) as stream:
-            self._hadoop.util.LineReader(stream).readLine(line, max_bytes, max_bytes)
+        with closing(self.raw_file_system.open(self.hadoop_path(name))) as stream:
+            self._hadoop.util.LineReader(stream).readLine(line)
         return line.toString()
 
+    def copy(self, names: Sequence[str], target: "Folder", new_name: str) -> None:
+        """Write the content of some files, one after the other, to a file of another folder."""
+        with closing(target.raw_file_system.create(target.hadoop_path(new_name), True)) as output:
+            for name in names:
+                with closing(self.raw_file_system.open(self.hadoop_path(name))) as stream:
+                    self._hadoop.io.IOUtils.copyBytes(stream, output, 1 << 16)
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename the folder itself; ``target`` must not exist."""
+        self.file_system.mkdirs(target.hadoop_path().getParent())
+        if target.exists() or not self.file_system.rename(self.hadoop_path(), target.hadoop_path()):
+            raise OSError(f"Could not move {self.uri} to {target.uri}")
+
     def create(self, name: str, text: str) -> None:
         """Write a small new file; fail if one of that name exists."""
         with closing(self.file_system.create(self.hadoop_path(name), False)) as stream:

@@ -28,6 +28,10 @@ class History:
             table_name=table_name, run_time=run_time, operation=operation, rows_written=rows
         )
 
+    def version(self, table_name: str) -> int | None:
+        """The version of the latest write to a table, if there was any."""
+        return Journal(self.spark, join_path(self.path, table_name)).latest().get("version")
+
     def read(self, table_name: str | None = None) -> DataFrame:
         """The writes to one table or to all, each table's newest first."""
         writes = read_journals(self.spark, join_path(self.path, table_name or ""), HISTORY_SCHEMA)

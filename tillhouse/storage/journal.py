@@ -29,7 +29,7 @@ class Journal:
         if not count:
             return {}
         try:
-            return json.loads(self._folder.first_line(_record_name(count - 1), max_bytes=1 << 30))
+            return json.loads(self._folder.first_line(_record_name(count - 1)))
         except json.JSONDecodeError:
             return {}
 

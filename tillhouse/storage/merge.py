@@ -18,13 +18,18 @@ def insert_missing(
     ``keys`` are unique in ``rows`` and decide the partition. Doing it again inserts nothing,
     and after an interrupted append it inserts just the rest.
     """
-    if table.exists():
-        rows = materialize(rows)
-        touched = table.partition_sizes(rows)
-        stored = table.read_partitions(touched).select(*keys)
-        stored = narrow_to_keys(stored, rows, keys, sum(touched.values()))
-        rows = join_null_safe(rows, stored, keys, "left_anti")
-    return table.append(rows, run_time, operation="MERGE")
+    return table.append(missing_from(table, rows, keys), run_time, operation="MERGE")
+
+
+def missing_from(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``rows`` whose key the table lacks, found by reading only their own partitions."""
+    if not table.exists():
+        return rows
+    rows = materialize(rows)
+    touched = table.partition_sizes(rows)
+    stored = table.read_partitions(touched).select(*keys)
+    stored = narrow_to_keys(stored, rows, keys, sum(touched.values()))
+    return join_null_safe(rows, stored, keys, "left_anti")
 
 
 def upsert(

@@ -1,8 +1,11 @@
 """A table of files: read it, overwrite it, append to it or replace some of its partitions."""
 
 import random
-from collections.abc import Collection, Sequence
-from dataclasses import dataclass
+import uuid
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from datetime import datetime
 from typing import Any
 
@@ -40,8 +43,10 @@ class Table:
     ``name``. Partition columns hold numbers or dates, and a partition is named by its folder,
     such as ``invoice_year=2023/invoice_month=12``. Each file is sorted by ``sort_by``.
 
-    Tables are plain folders: they take one writer at a time, and a reader that overlaps with an
-    overwrite can fail.
+    Tables are plain folders and take one writer at a time. An overwrite is written beside the
+    table and swapped in once it is complete, so a failed one leaves the old rows readable. The old
+    folder moves to ``replaced_path`` and stays there until its owner expires it. With ``in_place``
+    nothing is kept, and a failed overwrite loses the table.
     """
 
     spark: SparkSession
@@ -52,6 +57,16 @@ class Table:
     format: str = "parquet"
     history: History | None = None
     sort_by: tuple[str, ...] = ()
+    in_place: bool = False
+
+    @property
+    def replaced_path(self) -> str:
+        """The folder that holds what overwrites have replaced, one subfolder for each."""
+        return self._beside("_replaced")
+
+    def companion(self, folder: str, schema: StructType) -> "Table":
+        """A table of bookkeeping in a hidden ``folder`` of this one, which an overwrite resets."""
+        return Table(self.spark, folder, join_path(self.path, folder), schema, in_place=True)
 
     def exists(self) -> bool:
         """Whether anything was ever written."""
@@ -87,6 +102,11 @@ class Table:
         """The rows of the named partitions; the files of the others are not opened."""
         return self.read().where(self.partition_name().isin(*names))
 
+    def file_counts(self) -> Counter[str]:
+        """The number of data files in each partition."""
+        depth = len(self.partition_by)
+        return Counter("/".join(f.split("/")[-depth - 1 : -1]) for f in self.read().inputFiles())
+
     def overwrite(
         self,
         rows: DataFrame,
@@ -103,20 +123,30 @@ class Table:
         ``rebalance`` gathers each partition into few files of even size; turn it off for rows
         that are already laid out well. ``options`` go to Spark's writer.
         """
-        write = self._write(rows, "overwrite", "static", metrics, rebalance, options)
-        if self.partition_by and not write.rows:
-            # A partitioned write of nothing leaves no file from which to learn the schema.
-            self._write_empty(self._conform(rows), self.path)
+        with self._replacement() as target:
+            write = target._write(rows, "overwrite", "static", metrics, rebalance, options)
+            if self.partition_by and not write.rows:
+                # A partitioned write of nothing leaves no file from which to learn the schema.
+                self._write_empty(self._conform(rows), target.path)
         return self._record(write, operation, run_time)
 
+    def clear(self) -> None:
+        """Overwrite the table, which must have a schema, with no rows."""
+        self.overwrite(self.spark.read.schema(self.schema).load([], self.format))
+
     def append(
-        self, rows: DataFrame, run_time: datetime | None = None, *, operation: str = "APPEND"
+        self,
+        rows: DataFrame,
+        run_time: datetime | None = None,
+        *,
+        operation: str = "APPEND",
+        metrics: Sequence[Column] = (),
     ) -> Write:
         """Add ``rows`` in new files."""
         # Under a shared attempt number, Hadoop's committer would also publish whatever a killed
         # append left in its work folder.
         attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(30)}
-        write = self._write(rows, "append", "static", options=attempt)
+        write = self._write(rows, "append", "static", metrics, options=attempt)
         return self._record(write, operation, run_time)
 
     def replace_partitions(
@@ -147,6 +177,31 @@ class Table:
             raise TableError(f"{self.name}: wrote {write.rows} rows but read back {found}")
         return rows
 
+    @contextmanager
+    def _replacement(self) -> Iterator["Table"]:
+        """Where to write the table anew. What is there takes its place if the block succeeds."""
+        if self.in_place or not self.exists():
+            yield self
+            return
+        label = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+        live = Folder(self.spark, self.path)
+        staged = Folder(self.spark, join_path(self._beside("_staged"), label))
+        retired = Folder(self.spark, join_path(self.replaced_path, label))
+        try:
+            yield replace(self, path=staged.uri)
+            live.move_to(retired)
+            staged.move_to(live)
+        except BaseException:
+            if retired.exists() and not live.exists():
+                retired.move_to(live)
+            staged.file_system.delete(staged.hadoop_path(), True)
+            raise
+        self.spark.catalog.refreshByPath(self.path)
+
+    def _beside(self, hidden_folder: str) -> str:
+        parent, _, name = Folder(self.spark, self.path).uri.rpartition("/")
+        return f"{parent}/{hidden_folder}/{name}"
+
     def _write(
         self,
         rows: DataFrame,

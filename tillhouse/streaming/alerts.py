@@ -70,9 +70,14 @@ def stream_quick_cancellations(
     schema = schema_of(ALERT_TYPES | {"month": DATE})
     table = lake.table("quick_cancellations", "gold/quick_cancellations", schema, ("month",))
     state = lake.stream_state(table)
+    # Events are kept by day, and each meets only those of the days within its reach.
+    first, own, last = (
+        F.unix_date(F.to_date(F.col("invoicedate") + F.lit(step * within))) for step in (-1, 0, 1)
+    )
 
     def raise_alerts(batch: DataFrame, batch_id: int) -> None:
-        events = record_batch(batch, join_path(state, "events"), batch_id, "invoicedate", within)
+        path, near = join_path(state, "events"), F.sequence(first, last)
+        events = record_batch(batch, path, batch_id, own, "invoicedate", near)
         earlier = events.earlier_matching(_KEY)
         alerts = (
             quick_cancellations(events.rows, events.rows.union(earlier), within)

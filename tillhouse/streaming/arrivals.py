@@ -3,28 +3,40 @@
 import logging
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from tillhouse.operators.cleaning import add_lineage
-from tillhouse.plans.gold import publish_marts
 from tillhouse.plans.lake import Lake
-from tillhouse.plans.silver import build_silver
-from tillhouse.schema import LANDING_SCHEMA
-from tillhouse.sources.delimited import STANDARD_DIALECT, apply_types, source_name, text_schema
-from tillhouse.sources.landing import Deliveries, find_deliveries
-from tillhouse.storage.filesystem import Folder, escape_glob, join_path
-from tillhouse.storage.journal import Journal
+from tillhouse.plans.refresh import catch_up
+from tillhouse.sources.file_set import FileSet
+from tillhouse.sources.landing import (
+    Deliveries,
+    LoadOptions,
+    find_deliveries,
+    list_deliveries,
+    with_lineage,
+)
+from tillhouse.sources.loaded_files import CHANGED, NEW, LoadedFiles
+from tillhouse.storage.filesystem import Folder, glob_of_names, join_path
 from tillhouse.storage.table import Table
-from tillhouse.streaming.batches import file_stream, run_to_end
+from tillhouse.streaming.batches import counted, file_stream, last_committed_batch, run_to_end
 
 log = logging.getLogger(__name__)
 
+# A backlog is shown to the stream this many files at a time, which bounds its path pattern.
+_FILES_PER_START = 2_000
+
 
 @dataclass(frozen=True)
 class ArrivalReport:
-    """The rows that this run loaded, and the files that it skipped with the reason."""
+    """The rows that this run loaded, the files skipped, and the loaded ones rewritten since."""
 
     rows: int
     skipped: dict[str, str]
+    rewritten: list[str]
 
 
 def ingest_arrivals(
@@ -33,46 +45,68 @@ def ingest_arrivals(
     state: str,
     run_time: datetime,
     max_files_per_batch: int | None = None,
+    options: LoadOptions = LoadOptions(),
 ) -> ArrivalReport:
     """Append each loadable file of ``landing`` to ``bronze`` exactly once, with lineage.
 
-    Files are told apart by name. The stream is shown only those that passed the header check, so
-    one that is still empty or has a wrong header is loaded once it has been put right. Readers of
-    ``bronze`` see only what this stream committed, so no other job may write to it.
+    Files are told apart by name, and a loaded one is never opened again. If it is rewritten, that
+    is reported; ``reload_changed_files`` is the job that replaces rows. A file that is still empty
+    or has a wrong header is loaded once it has been put right. Readers of ``bronze`` see only what
+    this stream committed, so no other job may write to it.
     """
-    deliveries = find_deliveries(bronze.spark, landing)
-    if not deliveries.files:
-        return ArrivalReport(0, deliveries.skipped)
-    reader = file_stream(bronze.spark, text_schema(LANDING_SCHEMA.names), max_files_per_batch)
-    fields = reader.csv(_pattern_of(deliveries), header=True, **STANDARD_DIALECT.options())
-    lines = add_lineage(apply_types(fields), run_time, source_name())
-    writer = lines.writeStream.format(bronze.format).partitionBy(*bronze.partition_by)
-    rows = run_to_end(writer.option("path", bronze.path), state)
+    spark = bronze.spark
+    loaded = LoadedFiles(spark, join_path(state, "files"))
+    files = loaded.compare(list_deliveries(spark, landing))
+    deliveries = find_deliveries(spark, landing, options, files.where(F.col("state") == NEW))
+    rewritten = sorted(file.file_name for file in files.where(F.col("state") == CHANGED).collect())
+    for name in rewritten:
+        log.warning("%s has changed since it was loaded, and is not loaded again", name)
+
+    rows = _stream_files(deliveries, bronze, state, run_time, max_files_per_batch)
     if rows and bronze.history:
         bronze.history.record(bronze.name, run_time, "APPEND", rows)
+    if deliveries.names:
+        loaded.record(files, deliveries.loadable)
     log.info("Appended %d rows to %s", rows, bronze.path)
-    return ArrivalReport(rows, deliveries.skipped)
+    return ArrivalReport(rows, deliveries.skipped, rewritten)
 
 
-def refresh_on_arrival(landing: str, lake: Lake, run_time: datetime) -> ArrivalReport:
+def refresh_on_arrival(
+    landing: str, lake: Lake, run_time: datetime, options: LoadOptions = LoadOptions()
+) -> ArrivalReport:
     """Ingest the new files, then rebuild silver and the marts from all that ever arrived.
 
-    A line that several files delivered counts once, with its earliest lineage. The rebuild is
-    skipped only if bronze has not grown since the last one that was completed, so a run that
-    stopped after ingesting is finished by the next.
+    A line that several files delivered counts once, with its earliest lineage. A table is kept
+    only if it was completed from the stream's last committed batch and is still intact.
     """
     bronze, state = lake.arrivals, lake.stream_state(lake.arrivals)
-    report = ingest_arrivals(landing, bronze, state, run_time)
-    rebuilds = Journal(lake.spark, join_path(state, "rebuilds"))
-    size = Folder(lake.spark, bronze.path).size_bytes() if bronze.exists() else 0
-    if rebuilds.latest().get("bronze_bytes") != size:
-        build_silver(bronze.read(), lake.silver, run_time, across_files=True)
-        publish_marts(lake.silver, lake, run_time)
-        rebuilds.append(run_time=run_time, bronze_bytes=size)
+    report = ingest_arrivals(landing, bronze, state, run_time, options=options)
+    version = f"batch {last_committed_batch(lake.spark, state)}"
+    catch_up(lake, bronze, version, run_time, across_files=True)
     return report
 
 
-def _pattern_of(deliveries: Deliveries) -> str:
-    """One path pattern that matches just the loadable files; a stream takes a single path."""
-    names = (escape_glob(file.name).replace(",", r"\,") for file in deliveries.files)
-    return join_path(escape_glob(deliveries.folder.uri), "{" + ",".join(names) + "}")
+def _stream_files(
+    deliveries: Deliveries, bronze: Table, state: str, run_time: datetime, batch_size: int | None
+) -> int:
+    """The stream keeps its own log, so a file that is shown to it twice still loads once."""
+    rows, scan = 0, partial(_stream_scan, batch_size)
+    for start in range(0, len(deliveries.names), _FILES_PER_START):
+        names = deliveries.names[start : start + _FILES_PER_START]
+        files = FileSet.of(deliveries.folder, names, join_path(state, "aliases"))
+        lines = counted(with_lineage(deliveries.options.typed_lines(files, scan), run_time))
+        writer = lines.writeStream.format(bronze.format).partitionBy(*bronze.partition_by)
+        rows += run_to_end(writer.option("path", bronze.path), state)
+    return rows
+
+
+def _stream_scan(
+    batch_size: int | None,
+    folder: Folder,
+    names: list[str],
+    file_format: str,
+    schema: StructType,
+    options: dict,
+) -> DataFrame:
+    reader = file_stream(folder.spark, schema, batch_size)
+    return reader.load(glob_of_names(folder.uri, names), file_format, **options)

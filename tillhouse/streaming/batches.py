@@ -1,7 +1,6 @@
 """Running a file stream batch by batch, and folding each batch into a table exactly once."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,11 @@ from pyspark.sql.types import StructType
 from tillhouse.storage.filesystem import Folder, escape_glob, join_path
 from tillhouse.storage.journal import Journal
 from tillhouse.storage.table import Table
-from tillhouse.storage.workspace import materialize
+from tillhouse.storage.workspace import materialize, temporary_scratch
 
 BUCKETS = 16
+# Every so many batches, the partitions that have gathered over half as many files are rewritten.
+COMPACT_EVERY = 16
 # Spark remembers the progress of only the last hundred batches, so it is read this often.
 _PROGRESS_SECONDS = 5
 
@@ -36,32 +37,61 @@ def read_parquet_stream(
     return file_stream(spark, schema, max_files_per_batch).parquet(escape_glob(folder))
 
 
+def counted(stream: DataFrame) -> DataFrame:
+    """The stream, with its rows counted for ``run_to_end``."""
+    return stream.observe("counted", F.count("*"))
+
+
 def run_to_end(writer: DataStreamWriter, state: str) -> int:
-    """Work off what has arrived since the progress kept in ``state``; return the rows read."""
+    """Work off what has arrived since the progress in ``state``; return the rows ``counted``."""
     writer = writer.option("checkpointLocation", join_path(state, "progress"))
     query = writer.trigger(availableNow=True).start()
     rows_by_batch, finished = {}, False
     try:
         while not finished:
             finished = query.awaitTermination(_PROGRESS_SECONDS)
-            rows_by_batch |= {batch.batchId: batch.numInputRows for batch in query.recentProgress}
+            for batch in query.recentProgress:
+                if count := batch.observedMetrics.get("counted"):
+                    rows_by_batch[batch.batchId] = count[0]
     finally:
         query.stop()
     return sum(rows_by_batch.values())
 
 
-def drain(stream: DataFrame, state: str, handle: Callable[[DataFrame, int], None]) -> int:
-    """Pass what has arrived to ``handle`` in numbered batches; return the rows read.
+def last_committed_batch(spark: SparkSession, state: str) -> int | None:
+    """The number of the last batch that the stream with this ``state`` has finished, if any."""
+    commits = Folder(spark, join_path(state, "progress", "commits"))
+    names = [name for name, _, _ in commits.entries()] if commits.exists() else []
+    return max(map(int, filter(str.isdigit, names)), default=None)
+
+
+def drain(stream: DataFrame, state: str, handle: Callable[[DataFrame, int], None]) -> None:
+    """Pass what has arrived to ``handle`` in numbered batches, and free each one's scratch tables.
 
     After a failure, the last batch comes again with the same rows and the same number.
     """
-    return run_to_end(stream.writeStream.foreachBatch(handle), state)
+
+    def handle_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_scratch(batch.sparkSession):
+            handle(batch, batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(handle_and_tidy), state)
+
+
+def compact_now_and_then(
+    table: Table, batch_id: int, condense: Callable[[DataFrame], DataFrame]
+) -> None:
+    """If it is time, ``condense`` what earlier batches appended to the partitions of many files."""
+    if batch_id and batch_id % COMPACT_EVERY == 0:
+        crowded = [name for name, n in table.file_counts().items() if 2 * n > COMPACT_EVERY]
+        earlier = table.read_partitions(crowded).where(F.col("_batch") < batch_id)
+        table.replace_partitions(condense(earlier), operation="COMPACT")
 
 
 def bucket_of(spark: SparkSession, keys: Sequence[str], buckets: int, state: str) -> Column:
     """The partition of a row in a table whose keys have no date.
 
-    Stored rows would not be found under another number of ``buckets``, so the stream's ``state``
+    A key's rows would be torn apart by another number of ``buckets``, so the stream's ``state``
     remembers the first one used.
     """
     layout = Journal(spark, join_path(state, "layout"))
@@ -88,7 +118,7 @@ def fold_batch(
     if batch_id == 0:
         table.overwrite(changes, operation="MERGE")
         return
-    pending = replace(table, path=join_path(state, "pending"), partition_by=(), history=None)
+    pending = Table(table.spark, "pending", join_path(state, "pending"), table.schema, in_place=True)
     folder, seal = Folder(table.spark, pending.path), f"_batch-{batch_id}"
     if not folder.exists(seal):
         changes = materialize(changes)

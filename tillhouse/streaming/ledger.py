@@ -1,21 +1,20 @@
 """A stream's memory of the rows that it has seen.
 
 Since no row is too late, no watermark could ever clear Spark's state store, and the executors
-would have to hold every line for good. Here the rows lie in shared storage instead, compressed,
-and Parquet's statistics let a batch skip the files outside the stretch of time that it touches.
+would have to hold every line for good. Here the rows lie in shared storage instead, in parts of
+which a batch opens only those that its own rows fall in.
 """
 
 from dataclasses import dataclass
-from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.clock import wall_time
 from tillhouse.operators.joins import join_null_safe, narrow_to_keys
-from tillhouse.schema import BIGINT, with_column
-from tillhouse.storage.filesystem import join_path
+from tillhouse.schema import BIGINT, INT, with_column
 from tillhouse.storage.table import Table
+from tillhouse.storage.workspace import materialize
+from tillhouse.streaming.batches import compact_now_and_then
 
 
 @dataclass(frozen=True)
@@ -37,27 +36,27 @@ class LedgerEntry:
 
 
 def record_batch(
-    rows: DataFrame,
-    path: str,
-    batch_id: int,
-    time: str | None = None,
-    margin: timedelta = timedelta(0),
+    rows: DataFrame, path: str, batch_id: int, part: Column, key: str, reach: Column | None = None
 ) -> LedgerEntry:
-    """Enter a batch in the ledger at ``path``; a batch that comes again replaces its entry.
+    """Enter a batch in the ledger at ``path``. A batch that comes again does not see itself.
 
-    If ``time`` names a column that is never null, the entry's earlier rows are only those within
-    ``margin`` of the batch's own range of times.
+    ``part`` is the number of the part that a row is kept in, and files are sorted by ``key``,
+    which is never null. The entry's earlier rows are those of the batch's own parts and range of
+    keys or, if ``reach`` gives an array of parts for each row, all those of these parts.
     """
-    spark = rows.sparkSession
-    entry = Table(spark, "ledger", join_path(path, f"_batch={batch_id}"), rows.schema)
-    extremes = [F.min(time).alias("first"), F.max(time).alias("last")] if time else []
-    write = entry.overwrite(rows.distinct(), metrics=extremes)
-    if not batch_id or not write.rows:
-        return LedgerEntry(entry.read(), write.rows, entry.read().limit(0))
-
-    ledger = Table(spark, "ledger", path, with_column(rows.schema, "_batch", BIGINT), ("_batch",))
-    earlier = ledger.read().where(F.col("_batch") < batch_id).drop("_batch")
-    if time:
-        first, last = write.metrics["first"] - margin, write.metrics["last"] + margin
-        earlier = earlier.where(F.col(time).between(wall_time(first), wall_time(last)))
-    return LedgerEntry(entry.read(), write.rows, earlier)
+    schema = with_column(with_column(rows.schema, "_batch", BIGINT), "_part", INT)
+    ledger = Table(rows.sparkSession, "ledger", path, schema, ("_part",), sort_by=(key,))
+    compact_now_and_then(ledger, batch_id, DataFrame.distinct)
+
+    rows = materialize(rows.distinct())
+    earlier = ledger.read().limit(0)
+    if batch_id:
+        reached = rows.select(F.explode(F.array(part) if reach is None else reach).alias("_part"))
+        earlier = ledger.read_partitions(ledger.partition_sizes(reached))
+    entries = rows.withColumns({"_batch": F.lit(batch_id).cast("bigint"), "_part": part})
+    bounds = [F.min(key).cast("string").alias("first"), F.max(key).cast("string").alias("last")]
+    write = ledger.append(entries, metrics=bounds)
+    if reach is None:
+        first, last = (F.lit(write.metrics[b]).cast(schema[key].dataType) for b in ("first", "last"))
+        earlier = earlier.where(F.col(key).between(first, last))
+    return LedgerEntry(rows, write.rows, earlier.where(f"_batch < {batch_id}").select(*rows.columns))

@@ -4,12 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.clock import utc_now
-from tillhouse.plans.corrections import LINE_KEY, is_delete, is_usable, latest_changes
+from tillhouse.plans.corrections import is_delete, is_usable, latest_changes
 from tillhouse.plans.lake import Lake
 from tillhouse.plans.silver import merge_into_silver
+from tillhouse.plans.upkeep_records import LINE_KEY
 from tillhouse.schema import BIGINT, BOOLEAN, DOUBLE, INT, TEXT, WALL_TIME, schema_of
 from tillhouse.storage.table import Table
-from tillhouse.streaming.batches import BUCKETS, bucket_of, drain, fold_batch
+from tillhouse.streaming.batches import BUCKETS, bucket_of, drain
+from tillhouse.streaming.change_log import ChangeLog
 
 CORRECTIONS_SCHEMA = schema_of(
     {
@@ -21,6 +23,7 @@ CORRECTIONS_SCHEMA = schema_of(
         "quantity": INT,
         "price": DOUBLE,
         "bucket": INT,
+        "_batch": BIGINT,
     }
 )
 
@@ -38,7 +41,7 @@ def stream_silver(bronze: DataFrame, lake: Lake) -> Table:
     return lake.silver
 
 
-def stream_corrections(feed: DataFrame, lake: Lake, buckets: int = BUCKETS) -> Table:
+def stream_corrections(feed: DataFrame, lake: Lake, buckets: int = BUCKETS) -> ChangeLog:
     """Follow the change feed, and keep the change in force for each invoice line.
 
     A delete stays as a row, so that an older upsert that arrives after it cannot undo it.
@@ -53,9 +56,6 @@ def stream_corrections(feed: DataFrame, lake: Lake, buckets: int = BUCKETS) -> T
         *(F.when(~is_delete(), F.col(name)).alias(name) for name in ("quantity", "price")),
         bucket_of(lake.spark, LINE_KEY, buckets, state).alias("bucket"),
     )
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        fold_batch(table, latest_changes(batch), latest_changes, batch_id, state)
-
-    drain(changes, state, merge)
-    return table
+    in_force = ChangeLog(table, latest_changes)
+    drain(changes, state, in_force.add)
+    return in_force

@@ -15,6 +15,7 @@ from tillhouse.schema import BIGINT, DATE, DOUBLE, INT, TEXT, WALL_TIME, schema_
 from tillhouse.storage.filesystem import join_path
 from tillhouse.storage.table import Table
 from tillhouse.streaming.batches import BUCKETS, bucket_of, drain, fold_batch
+from tillhouse.streaming.change_log import ChangeLog
 from tillhouse.streaming.ledger import LedgerEntry, record_batch
 
 HOURLY_SCHEMA = schema_of(
@@ -36,6 +37,7 @@ CUSTOMER_SCHEMA = schema_of(
         "first_purchase": WALL_TIME,
         "last_purchase": WALL_TIME,
         "bucket": INT,
+        "_batch": BIGINT,
     }
 )
 
@@ -67,11 +69,11 @@ def stream_hourly_revenue(bronze: DataFrame, lake: Lake) -> Table:
     return table
 
 
-def stream_customer_totals(bronze: DataFrame, lake: Lake, buckets: int = BUCKETS) -> Table:
+def stream_customer_totals(bronze: DataFrame, lake: Lake, buckets: int = BUCKETS) -> ChangeLog:
     """Keep each known customer's orders, spend and purchase dates current.
 
     An invoice whose lines arrive apart counts once. ``add_recency`` and ``score_customers`` of the
-    customer mart take the table as it is.
+    customer mart take the rows as they are read.
     """
     table = lake.table("customer_totals", "gold/customer_totals", CUSTOMER_SCHEMA, ("bucket",))
     state = lake.stream_state(table)
@@ -86,10 +88,14 @@ def stream_customer_totals(bronze: DataFrame, lake: Lake, buckets: int = BUCKETS
             F.max("last_purchase").alias("last_purchase"),
         )
 
+    totals = ChangeLog(table, add_up)
+    # Invoices are numbered as they are made, so a batch has few different leading digits.
+    series = F.expr("nvl(try_cast(regexp_substr(invoice, '[1-9][0-9]{0,2}') AS INT), 0)")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
         sales = _record_sales(batch, state, batch_id)
         invoices = require(sales.rows, "invoice").select("customer_id", "invoice")
-        new_orders = record_batch(invoices, join_path(state, "orders"), batch_id).unseen()
+        orders = record_batch(invoices, join_path(state, "orders"), batch_id, series, "invoice")
         new_lines = add_line_total(sales.unseen()).selectExpr(
             "customer_id",
             "line_total AS monetary_value",
@@ -98,14 +104,16 @@ def stream_customer_totals(bronze: DataFrame, lake: Lake, buckets: int = BUCKETS
             "invoicedate AS last_purchase",
         )
         news = new_lines.unionByName(
-            new_orders.selectExpr("customer_id", "1 AS frequency"), allowMissingColumns=True
+            orders.unseen().selectExpr("customer_id", "1 AS frequency"), allowMissingColumns=True
         )
-        fold_batch(table, add_up(news.withColumn("bucket", bucket)), add_up, batch_id, state)
+        totals.add(news.withColumn("bucket", bucket), batch_id)
 
     drain(exclude_anonymous(purchase_lines(bronze)), state, merge)
-    return table
+    return totals
 
 
 def _record_sales(purchases: DataFrame, state: str, batch_id: int) -> LedgerEntry:
     """Identical rows have the same time of load, so only those loads need to be searched."""
-    return record_batch(purchases, join_path(state, "sales"), batch_id, "_ingestion_timestamp")
+    loaded = "_ingestion_timestamp"
+    month = F.unix_date(month_start(loaded))
+    return record_batch(purchases, join_path(state, "sales"), batch_id, month, loaded)
