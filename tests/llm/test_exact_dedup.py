@@ -26,7 +26,8 @@ def test_only_overfull_buckets_split_and_the_directory_doubles_only_for_them(loa
 def test_the_longest_spelling_stays_and_then_the_first(spark):
     texts = ["a b", "a\t\nb", "ab", "a  b", "a\xa0b", "A b", None, " "]
     verdicts = find_exact_duplicates(documents(spark, enumerate(texts))).orderBy("doc_id")
-    assert rows_of(verdicts, "keep_id", "group_size") == [*[(1, 4)] * 4, (4, 1), (5, 1), (7, 2), (7, 2)]
+    groups = rows_of(verdicts, "keep_id", "group_size")
+    assert groups == [*[(1, 4)] * 4, (4, 1), (5, 1), (7, 2), (7, 2)]
 
 
 @pytest.mark.parametrize("key_bits", [2, 64])
@@ -38,11 +39,14 @@ def test_bytes_decide_whatever_the_hash_and_the_buckets(split_spark, key_bits):
 
 
 def test_a_hot_text_enters_the_index_once_per_task(spark, monkeypatch):
-    indexes, build = [], exact_dedup._build_index
-    monkeypatch.setattr(
-        exact_dedup, "_build_index", lambda *args: indexes.append(build(*args)) or indexes[-1]
-    )
+    sizes, build = [], exact_dedup._build_index
+
+    def counting_build(entries, directory):
+        sizes.append(entries.count())
+        return build(entries, directory)
+
+    monkeypatch.setattr(exact_dedup, "_build_index", counting_build)
     docs = spark.range(0, 30_000, numPartitions=3).selectExpr("id AS doc_id", "'same' AS text")
     kept = find_exact_duplicates(docs).where("kept")
     assert rows_of(kept, "doc_id", "group_size") == [(0, 30_000)]
-    assert indexes[0].count() == 3
+    assert sizes == [3]

@@ -52,8 +52,8 @@ def test_weights_and_scores_equal_those_from_dictionaries(spark, monkeypatch):
         bucket, estimates = bucket_and_estimates(gram, ngrams, contexts)
         return sum(w * p for w, p in zip(weights[bucket], [uniform, *estimates]))
 
-    expected = {n: sum(math.log10(probability(g)) for g in trigrams(t)) for n, t in enumerate(texts)}
-    assert dict(rows_of(scored, "doc_id", "score")) == pytest.approx(expected)
+    expected = [sum(math.log10(probability(gram)) for gram in trigrams(text)) for text in texts]
+    assert dict(rows_of(scored, "doc_id", "score")) == pytest.approx(dict(enumerate(expected)))
     vocabulary = [ngram[0] for ngram in ngrams if len(ngram) == 1] + ["unknown"]
     for context in [("w1", "w2"), ("<start>", "<start>"), ("unknown", "w3"), ("w3", "unknown")]:
         assert sum(probability((*context, word)) for word in vocabulary) == pytest.approx(1)

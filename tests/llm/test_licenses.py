@@ -28,7 +28,7 @@ def brute_force(text: str, signatures) -> list[tuple]:
     outermost = [
         (start, end, rule.label, CONFIDENCE_BY_KIND[rule.kind])
         for start, end, rank, rule in matches
-        if not any(a <= start and end <= b and (a, -b, r) < (start, -end, rank) for a, b, r, _ in matches)
+        if not any(end <= b and (a, -b, r) < (start, -end, rank) for a, b, r, _ in matches)
     ]
     return sorted(
         (start, end, label)

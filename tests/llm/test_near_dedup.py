@@ -70,7 +70,9 @@ def test_the_sketch_of_a_union_is_the_merge_of_its_parts():
     assert (set_sketch.merge(parts) == sketches_of(elements)[0]).all()
 
 
-@pytest.mark.parametrize(("only_a", "shared", "only_b"), [(50, 400, 50), (0, 400, 100), (300, 90, 60)])
+@pytest.mark.parametrize(
+    ("only_a", "shared", "only_b"), [(50, 400, 50), (0, 400, 100), (300, 90, 60)]
+)
 def test_the_estimate_is_unbiased_and_maximises_the_likelihood(only_a, shared, only_b):
     size_a, size_b = only_a + shared, shared + only_b
     unions = np.random.default_rng(1).integers(2**64, size=(400, size_a + only_b), dtype=np.uint64)

@@ -55,7 +55,8 @@ FILTERS = {
 
 
 def on_odd_and_empty(spark, operator) -> tuple[DataFrame, Result, Result]:
-    extra = {name: F.lit("extra") for name in CLASHING} | {"lang": F.expr("if(doc_id < 6, 'x', NULL)")}
+    extra = {name: F.lit("extra") for name in CLASHING}
+    extra["lang"] = F.expr("if(doc_id < 6, 'x', NULL)")
     tables = [documents(spark, rows).withColumns(extra) for rows in (ODD_DOCUMENTS, [])]
     return tables[0], *side_by_side(spark, lambda docs: Result.of(operator(docs)), tables)
 

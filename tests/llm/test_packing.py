@@ -87,7 +87,8 @@ def test_the_index_scores_by_the_bm25_formula(spark):
         return idf * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
 
     statistics = bm25.corpus_statistics(documents(spark, enumerate(texts)))
-    index = bm25.ShardIndex(bm25.Postings.of(pa.array(texts)), statistics.idf, statistics.mean_length)
+    postings = bm25.Postings.of(pa.array(texts))
+    index = bm25.ShardIndex(postings, statistics.idf, statistics.mean_length)
     for query, terms in enumerate(bags):
         expected = [sum(weight(term, bag) for term in terms) for bag in bags]
         assert index.scores(query) == pytest.approx(expected, rel=1e-5)

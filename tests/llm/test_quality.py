@@ -52,7 +52,8 @@ def test_a_rejected_document_never_reaches_a_later_rule(spark):
 def test_rules_are_ordered_by_what_they_still_reject_for_their_cost():
     def trial(documents: int, *rejected_by: str) -> Trial:
         costs = {"dear": 50, "echo": 2, "cheap": 1, "idle": 1}
-        return Trial(frozenset(rejected_by), documents, {n: c * documents for n, c in costs.items()})
+        times = {name: cost * documents for name, cost in costs.items()}
+        return Trial(frozenset(rejected_by), documents, times)
 
     names = ["dear", "echo", "idle", "cheap"]
     trials = [trial(50), trial(20, "cheap", "echo", "dear"), trial(30, "dear")]
@@ -62,8 +63,8 @@ def test_rules_are_ordered_by_what_they_still_reject_for_their_cost():
 
 def test_the_sample_shows_which_of_two_equally_strict_rules_is_cheaper(spark):
     def laborious(signals):
-        busy_work = F.aggregate(F.sequence(signals.n_words, F.lit(50_000)), F.lit(0), lambda a, _: a)
-        return signals.n_words + busy_work < 10
+        busy_work = F.sequence(signals.n_words, F.lit(50_000))
+        return F.aggregate(busy_work, signals.n_words, lambda n_words, _: n_words) < 10
 
     rules = {"laborious": laborious, "plain": RULES["too_few_words"]}
     docs = documents(spark, [(n, prose(n, n % 20)) for n in range(300)])
@@ -71,6 +72,7 @@ def test_the_sample_shows_which_of_two_equally_strict_rules_is_cheaper(spark):
 
 
 def test_the_verdicts_agree_with_the_labels(spark, medium_data):
-    labelled = quality_verdicts(spark, medium_data).join(read_table(spark, medium_data, "labels"), "doc_id")
+    labels = read_table(spark, medium_data, "labels")
+    labelled = quality_verdicts(spark, medium_data).join(labels, "doc_id")
     kept_share = dict(rows_of(labelled.groupBy("quality").agg(F.avg(F.col("kept").cast("int")))))
     assert kept_share[1] > 0.95 and kept_share[0] < 0.05

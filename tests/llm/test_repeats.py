@@ -16,7 +16,8 @@ from tillhouse.llm.corpus import read_documents
 from tillhouse.llm.phrases import parse
 from tillhouse.llm.run_length_index import RunLengthIndex
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"ab", b"\xff", b"\0", b"a" * 9]), min_size=1).map(b"".join)
+FRAGMENTS = st.sampled_from([b"a", b"ab", b"\xff", b"\0", b"a" * 9])
+REPETITIVE = st.lists(FRAGMENTS, min_size=1).map(b"".join)
 
 
 def assert_as_brute_force(docs, window: int, **options) -> None:
@@ -45,8 +46,8 @@ def test_the_index_marks_exactly_the_windows_seen_before(strings, width):
 
 
 def test_copies_add_no_runs_to_the_index():
-    text = prose(0, 30).encode()
-    assert len(RunLengthIndex.build([text] * 200).shifts) == len(RunLengthIndex.build([text]).shifts)
+    one, many = (RunLengthIndex.build([prose(0, 30).encode()] * n) for n in (1, 200))
+    assert len(many.shifts) == len(one.shifts)
 
 
 @pytest.mark.parametrize("window", [1, 7, 30, 100])

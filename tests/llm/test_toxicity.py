@@ -25,7 +25,7 @@ def test_disguises_change_nothing(disguised):
     assert score(disguised) == score("you stupid loser") > THRESHOLD
 
 
-@pytest.mark.parametrize("text", ["", "an oxymoron, closer", "a trash can and pond scum", "5417 10107"])
+@pytest.mark.parametrize("text", ["", "an oxymoron, closer", "trash can, pond scum", "5417 10107"])
 def test_parts_of_words_exceptions_and_numbers_do_not_count(text):
     assert score(text) == 0
 

@@ -48,7 +48,7 @@ def map_groups(
     to_batch = batch_maker(schema)
 
     def run(group: pa.Table) -> pa.Table:
-        return pa.Table.from_batches([to_batch(step(group.combine_chunks().to_batches()[0]))])
+        return pa.Table.from_batches([to_batch(step(pa.concat_batches(group.to_batches())))])
 
     return frame.groupBy(key).applyInArrow(run, schema)
 
@@ -59,8 +59,8 @@ def batch_maker(schema: str) -> Callable[[Columns], pa.RecordBatch]:
 
     def to_batch(columns: Columns) -> pa.RecordBatch:
         arrays = [
-            column.cast(field.type) if isinstance(column, pa.Array) else pa.array(column, field.type)
-            for column, field in zip(columns, fields, strict=True)
+            column.cast(kind) if isinstance(column, pa.Array) else pa.array(column, kind)
+            for column, kind in zip(columns, fields.types, strict=True)
         ]
         return pa.RecordBatch.from_arrays(arrays, schema=fields)
 

@@ -2,7 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -72,9 +72,7 @@ def keyed(docs: DataFrame) -> DataFrame:
     numbered = store(rows.withColumn("row_id", F.monotonically_increasing_id()))
     other_columns = F.xxhash64(F.col("row").cast("string"))
     ordered = numbered.orderBy(F.asc_nulls_last("doc_id"), "text", other_columns, "row_id")
-    renumbered = store(ordered.withColumn("row_id", F.monotonically_increasing_id()))
-    release(numbered)
-    return renumbered
+    return store(ordered.withColumn("row_id", F.monotonically_increasing_id()), spent=[numbered])
 
 
 def without_rows(rows: DataFrame, dropped: DataFrame) -> DataFrame:
@@ -88,10 +86,15 @@ def broadcast_if_few(keys: DataFrame) -> DataFrame:
     return F.broadcast(keys) if keys.count() <= MAX_BROADCAST_KEYS else keys
 
 
-def store(frame: DataFrame, **options: str) -> DataFrame:
-    """Compute ``frame`` into a shared scratch table, and free the shuffle files that took."""
+def store(frame: DataFrame, spent: Iterable[DataFrame] = (), **options: str) -> DataFrame:
+    """Compute ``frame`` into a shared scratch table.
+
+    The shuffle files that this took are then freed, and so are the scratch tables ``spent``.
+    """
     with shuffles_freed(frame.sparkSession):
-        return materialize(frame, **_SCRATCH_OPTIONS, **options)
+        table = materialize(frame, **_SCRATCH_OPTIONS, **options)
+    release(*spent)
+    return table
 
 
 @contextmanager

@@ -92,7 +92,7 @@ def _verdicts(rows: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
         F.count("*").alias("group_size"),
         F.min(F.struct(-F.col("n_chars"), "row_id", "doc_id")).alias("best"),
     )
-    return look_up(members, groups, "group").select(
+    verdicts = look_up(members, groups, "group").select(
         "row_id",
         "doc_id",
         F.col("best.doc_id").alias("keep_id"),
@@ -100,6 +100,7 @@ def _verdicts(rows: DataFrame, bucket_bytes: int, key_bits: int) -> DataFrame:
         (F.col("row_id") == F.col("best.row_id")).alias("kept"),
         "text_sha256",
     )
+    return store(verdicts, spent=[local, index])
 
 
 def _chain_within_tasks(rows: DataFrame, key_bits: int) -> DataFrame:

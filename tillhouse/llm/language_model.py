@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, owners_of
 from tillhouse.llm.batches import map_groups
-from tillhouse.llm.corpus import shuffles_freed, text_or_empty
+from tillhouse.llm.corpus import shuffles_freed, store, text_or_empty
 from tillhouse.llm.ngram_counts import Block, CountedCorpus, CountedNgrams, Totals, count_ngrams
 
 ORDER = 3
@@ -45,11 +45,12 @@ def score_documents(
     trains = F.lit(True) if train is None else train.eqNullSafe(True)
     rows = docs.select(F.col("doc_id").cast("long"), text_or_empty(), trains.alias("trains"))
     corpus = count_ngrams(rows, order, block_bytes)
-    return corpus.map(
+    scores = corpus.map(
         partial(_score, totals=corpus.totals, weights=fit_weights(corpus)),
         "doc_id long, n_tokens long, n_known long, train_tokens long,"
         " base_score double, score double",
     )
+    return store(scores, spent=[corpus.blocks, *corpus.answers_by_order])
 
 
 def fit_weights(corpus: CountedCorpus) -> np.ndarray:

@@ -17,7 +17,6 @@ from tillhouse.llm.corpus import keyed, store, without_rows
 from tillhouse.llm.near_links import Similarity, find_links
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import look_up
-from tillhouse.storage.workspace import release
 
 TILE_SHINGLES = 250_000
 
@@ -55,16 +54,16 @@ def _components(rows: DataFrame, similarity: Similarity, tile_shingles: int) ->
     leaders = linked.groupBy("component").agg(F.min(itself).alias("leader"))
     led = look_up(components.toDF("row_id", "component"), leaders, "component")
     leader = F.coalesce("leader", itself).alias("leader")
-    leaders_of_sets = store(distinct.join(led, "row_id", "left").select("digest", leader))
-    release(distinct, links, components)
+    leaders_of_sets = distinct.join(led, "row_id", "left").select("digest", leader)
 
-    return look_up(sketched, leaders_of_sets, "digest", "left").select(
+    verdicts = look_up(sketched, leaders_of_sets, "digest", "left").select(
         "row_id",
         "doc_id",
         "n_shingles",
         leader["doc_id"].alias("component_id"),
         (leader["row_id"] == F.col("row_id")).alias("kept"),
     )
+    return store(verdicts, spent=[sketched, distinct, links, components])
 
 
 def _sketch(rows: DataFrame, width: int) -> DataFrame:

@@ -26,7 +26,6 @@ from tillhouse.llm.arrays import offsets_of, ranges
 from tillhouse.llm.batches import from_lists, map_blocks, map_groups, to_lists
 from tillhouse.llm.corpus import broadcast_if_few, store
 from tillhouse.operators.joins import look_up
-from tillhouse.storage.workspace import release
 
 # How often a pair exactly at the threshold may share no band; more similar ones do so far less.
 MISS_RATE = 1e-5
@@ -87,13 +86,12 @@ def find_links(
         )
     )
     in_open = store(_open_buckets(others, labels))
-    seats, scratch = in_open.where("all_blocks = 1"), [members, involved, sets, stars, labels, in_open]
+    scratch = [members, involved, sets, stars, labels, in_open]
+    seats = in_open.where("all_blocks = 1")
     if not (crowded := in_open.where("all_blocks > 1").select("row_id")).isEmpty():
         scratch.append(rarest := store(_rarest_shingles(sets, crowded, similarity)))
         seats = seats.unionByName(_open_buckets(rarest, labels)).distinct()
-    links = store(stars.union(_link_in_tiles(seats, sets, similarity)))
-    release(*scratch)
-    return links
+    return store(stars.union(_link_in_tiles(seats, sets, similarity)), spent=scratch)
 
 
 def _bucket_members(sketches: DataFrame, similarity: Similarity) -> DataFrame:
@@ -173,8 +171,8 @@ def _rarest_shingles(sets: DataFrame, chosen: DataFrame, similarity: Similarity)
         "row_id", "n_shingles", F.explode("shingles").alias("bucket")
     )
     shared = elements.groupBy("bucket").count().where("count > 1")
-    from_commonest = Window.partitionBy("row_id").orderBy(F.desc("count"), "bucket")
-    ranked = look_up(elements, shared, "bucket").withColumn("n", F.row_number().over(from_commonest))
+    place = F.row_number().over(Window.partitionBy("row_id").orderBy(F.desc("count"), "bucket"))
+    ranked = look_up(elements, shared, "bucket").withColumn("n", place)
     rare = 100 * F.col("n").cast("long") >= similarity.percent * F.col("n_shingles")
     return ranked.where(rare).select("bucket", "row_id")
 
@@ -212,8 +210,8 @@ def _link_tile(tile: pa.RecordBatch, similarity: Similarity):
     for probe in np.flatnonzero(probes):
         unasked = ~outsiders | (row_ids < row_ids[probe])
         rest = np.flatnonzero(~probes & unasked & (labels != labels[probe]))
-        rest = rest[similarity.may_hold(registers[probe], registers[rest], sizes[probe], sizes[rest])]
-        if not len(rest):
+        likely = similarity.may_hold(registers[probe], registers[rest], sizes[probe], sizes[rest])
+        if not len(rest := rest[likely]):
             continue
         in_probe = np.zeros(len(distinct), bool)
         in_probe[numbers[offsets[probe] : offsets[probe + 1]]] = True

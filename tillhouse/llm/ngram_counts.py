@@ -76,10 +76,14 @@ class CountedCorpus:
     """The stored blocks and the counts that the shards sent back to them."""
 
     blocks: DataFrame
-    answers: DataFrame
-    order: int
+    answers_by_order: list[DataFrame]
     totals: Totals
 
+    @property
+    def order(self) -> int:
+        """The length of the longest n-grams."""
+        return len(self.answers_by_order)
+
     def map(self, step: Callable[[Block, CountedNgrams], Columns], schema: str) -> DataFrame:
         """The rows that ``step`` makes of each block and the training counts of its n-grams."""
         to_batch, orders = batch_maker(schema), range(1, self.order + 1)
@@ -93,7 +97,8 @@ class CountedCorpus:
                 counted.append((numbers, np.concatenate(parts)[numbers]))
             return pa.Table.from_batches([to_batch(step(block, counted))])
 
-        together = self.blocks.groupBy("block").cogroup(self.answers.groupBy("block"))
+        all_answers = reduce(DataFrame.union, self.answers_by_order)
+        together = self.blocks.groupBy("block").cogroup(all_answers.groupBy("block"))
         return together.applyInArrow(run, schema)
 
 
@@ -114,8 +119,7 @@ def count_ngrams(docs: DataFrame, order: int, block_bytes: int) -> CountedCorpus
         answered = map_groups(asked, "shard", _answer, f"{address}, counts binary, seen long")
         answers.append(store(answered))
     vocabulary = answers[0].agg(F.sum("seen")).first()[0] or 0
-    totals = Totals(documents, tokens, vocabulary)
-    return CountedCorpus(blocks, reduce(DataFrame.union, answers), order, totals)
+    return CountedCorpus(blocks, answers, Totals(documents, tokens, vocabulary))
 
 
 def _tokenise(rows: pa.RecordBatch):

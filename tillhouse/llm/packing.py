@@ -43,7 +43,8 @@ def pack(
         raise ValueError("A window must hold at least one token")
     rows = keyed(docs).select("row_id", "doc_id", "text")
     statistics = corpus_statistics(rows)
-    idf, mean_length = docs.sparkSession.sparkContext.broadcast(statistics.idf), statistics.mean_length
+    idf = docs.sparkSession.sparkContext.broadcast(statistics.idf)
+    mean_length = statistics.mean_length
 
     def pack_shard(shard: pa.RecordBatch):
         shard = shard.sort_by("row_id")

@@ -70,7 +70,7 @@ def refine(phrases: DataFrame, window: int, band_width: int) -> DataFrame:
     """
     anchor_at = F.col("anchor") - F.col("start")
     least_offset = anchor_at - (F.col("length") - window)
-    bands = F.sequence((least_offset / band_width).cast("int"), (anchor_at / band_width).cast("int"))
+    bands = F.sequence(*((at / band_width).cast("int") for at in (least_offset, anchor_at)))
     low = F.col("band") * band_width
     high = F.least(low + band_width - 1, F.lit(window - anchor_length(window)))
     shared = F.substring("bytes", anchor_at - low + 1, window - (high - low))

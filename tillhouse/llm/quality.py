@@ -59,7 +59,8 @@ def drop_low_quality(docs: DataFrame, cascade: Mapping[str, Rule]) -> DataFrame:
 
     What a rule measures is computed only for the documents that reach it.
     """
-    return docs.where(with_signals(text_or_empty(), lambda s: _first_rejection(s, cascade)).isNull())
+    rejection = with_signals(text_or_empty(), lambda signals: _first_rejection(signals, cascade))
+    return docs.where(rejection.isNull())
 
 
 def assess_quality(docs: DataFrame, cascade: Mapping[str, Rule]) -> DataFrame:

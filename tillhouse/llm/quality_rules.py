@@ -17,7 +17,7 @@ BASE_RULES: dict[str, Rule] = {
 RULES: dict[str, Rule] = {
     **BASE_RULES,
     "many_symbols": lambda s: s.n_symbols > 0.25 * s.n_words,
-    "repeated_lines": lambda s: (s.n_dup_lines > 2) & (s.n_dup_lines > F.size(lines_of(s.text)) / 2),
+    "repeated_lines": lambda s: s.n_dup_lines > F.greatest(F.size(lines_of(s.text)) / 2, F.lit(2)),
     "short_words": lambda s: s.word_chars < 2 * s.n_words,
     "long_words": lambda s: s.word_chars > 15 * s.n_words,
     "small_vocabulary": lambda s: F.size(F.array_distinct(s.words)) < F.sqrt(s.n_words),

@@ -22,7 +22,6 @@ from tillhouse.llm.batches import from_lists, map_blocks, map_groups, slices
 from tillhouse.llm.corpus import WHITESPACE, broadcast_if_few, keyed, parts_for, store
 from tillhouse.llm.phrases import anchor_length, parse, refine
 from tillhouse.llm.run_length_index import MAX_SYMBOLS, RunLengthIndex
-from tillhouse.storage.workspace import release
 
 MIN_LENGTH = 100
 SLAB_BYTES = 1 << 18
@@ -89,8 +88,7 @@ def _with_spans(rows: DataFrame, window: int, slab_bytes: int) -> DataFrame:
     sharded = fitting.drop("anchor").withColumn("shard", F.pmod("key", F.lit(shards)))
     matches = map_groups(sharded, "shard", lambda shard: _match(shard, window, slab_bytes), _SPAN)
     covered = _union([matches, phrases.where("key IS NULL"), *copies], matches.columns)
-    spans = store(_merge_spans(covered))
-    release(*scratch)
+    spans = store(_merge_spans(covered), spent=scratch)
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     return rows.join(spans, "row_id", "left").withColumn("spans", F.coalesce("spans", no_spans))
 
@@ -129,7 +127,7 @@ def _shared_phrases(block: pa.RecordBatch, window: int):
     owners, starts, lengths, anchors, keys = (np.delete(column, unique) for column in columns)
 
     places = zip(owners.tolist(), starts.tolist(), (starts + lengths).tolist())
-    contents = pa.array([found.texts[owner][start:end] for owner, start, end in places], pa.binary())
+    contents = pa.array([found.texts[n][start:end] for n, start, end in places], pa.binary())
     firsts = np.unique(contents.dictionary_encode().indices, return_index=True)[1]
     spans = (row_ids[owners], starts, lengths)
     yield *(column[firsts] for column in (*spans, anchors, keys)), contents.take(firsts)

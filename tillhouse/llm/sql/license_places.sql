@@ -7,7 +7,9 @@ WITH phrases(phrase, label) AS (
 ), runs AS (
     SELECT number, place, list(word) OVER following AS run
     FROM (SELECT number, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
-    WINDOW following AS (PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    WINDOW following AS (
+        PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+    )
 ), places AS (
     SELECT number, count(*) AS n_base, min(place) AS first_word, max(place) AS last_word,
            string_agg(DISTINCT label, ',' ORDER BY label) AS base_labels

@@ -4,7 +4,9 @@ WITH RECURSIVE docs AS MATERIALIZED (
 ), shingles AS MATERIALIZED (
     SELECT DISTINCT number, string_agg(word, ' ') OVER following AS shingle
     FROM (SELECT number, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
-    WINDOW following AS (PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING)
+    WINDOW following AS (
+        PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 3 FOLLOWING
+    )
     QUALIFY place = 0 OR count(*) OVER following = 4
 ), sizes AS MATERIALIZED (
     SELECT number, count(*) AS n FROM shingles GROUP BY number

@@ -1,12 +1,15 @@
 WITH docs AS MATERIALIZED (
     SELECT number, doc_id, content,
            regexp_extract_all(content, '[^\x20\x09-\x0D]+') AS words,
-           [l FOR l IN string_split(content, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')] AS lines
+           [l FOR l IN string_split(content, chr(10)) IF regexp_matches(l, '[^\x20\x09-\x0D]')]
+               AS lines
     FROM ${folded_documents}
 ), runs AS (
     SELECT number, place, list(word) OVER following AS run
     FROM (SELECT number, unnest(words) AS word, unnest(range(len(words))) AS place FROM docs)
-    WINDOW following AS (PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING)
+    WINDOW following AS (
+        PARTITION BY number ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    )
 ), repeated AS (
     SELECT number, place FROM runs WHERE len(run) = 5
     QUALIFY count(*) OVER (PARTITION BY number, run) > 1

@@ -93,9 +93,9 @@ def _recurring(entries: Column, key: Callable[[Column], Column]) -> Column:
     """The entries whose key, by which they must sort, is also that of another."""
 
     def beside_equal(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda entry, i: key(entry).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
-        )
+        def recurs(entry: Column, index: Column) -> Column:
+            return key(entry).isin(*(key(F.get(ordered, index + step)) for step in (-1, 1)))
+
+        return F.filter(ordered, recurs)
 
     return let(F.sort_array(entries), beside_equal)
