@@ -59,10 +59,12 @@ def test_nor_do_the_passes_over_large_baskets(spark, plans):
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_nor_do_the_later_batches_of_a_stream(spark, lake, plans, name):
-    dataset, inbox = "line_corrections" if name == "corrections" else "bronze_lines", lake.path("in")
+    dataset = "line_corrections" if name == "corrections" else "bronze_lines"
+    inbox = lake.path("inbox")
     for invoice in ("1", "C1"):
         row = line(invoice=invoice, change_id=1, changed_at=RUN_TIME, change_type="upsert")
-        frame_of(spark, [row, row | {"invoice": "2"}], dataset).coalesce(1).write.parquet(inbox, "append")
+        rows = frame_of(spark, [row, row | {"invoice": "2"}], dataset)
+        rows.coalesce(1).write.parquet(inbox, "append")
     result = STREAMS[name](read_parquet_stream(spark, inbox, DATASETS[dataset], 1), lake).read()
     assert len(plans) >= 2
     plans.append(plan_of(result))

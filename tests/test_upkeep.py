@@ -51,7 +51,8 @@ def test_no_step_of_an_upkeep_cycle_undoes_another(spark, landing, lake):
     silver.compact_silver(lake.silver, compacted)
     correct(compacted, upsert | {"change_id": 3, "invoice": "2", "changed_at": day(1)})
     silver.replace_silver_month(lake.bronze.read(), compacted, 2024, 1, day(4))
-    assert bag_of(compacted.read(), "invoice", "quantity") == Counter([("1", 6), ("3", 1), ("4", 1)])
+    quantities = sorted(rows_of(compacted.read(), "invoice", "quantity"))
+    assert quantities == [("1", 6), ("3", 1), ("4", 1)]
 
     stale_days = mart_disagreements(lake).where("mart = 'daily_trends'").orderBy("date")
     assert rows_of(stale_days, "finding", "mart_revenue", "silver_revenue") == [
@@ -111,7 +112,8 @@ def test_a_replay_recovers_each_line_once_even_if_it_is_interrupted(landing, lak
     again = replay.replay_quarantine(str(landing), lake, day(3), options)
     assert again == replay.QuarantineReport(0, 2, {"c.csv": "unexpected header: Note"})
 
-    loaded = lake.bronze.read().select("_source_file", F.hour("InvoiceDate"), F.day("_ingestion_date"))
+    times = (F.hour("InvoiceDate"), F.day("_ingestion_date"))
+    loaded = lake.bronze.read().select("_source_file", *times)
     assert bag_of(loaded) == {("a.csv", 9, 1): 1, ("a.csv", 2, 2): 2, ("b.csv", 9, 2): 1}
     assert sorted(rows_of(lake.malformed_lines.read())) == [
         ("a.csv", impossible, "invoicedate"),
@@ -140,7 +142,8 @@ def test_erasure_merges_rows_spares_other_partitions_and_can_be_repeated(spark,
 
 def test_star_keys_last_and_a_repeated_load_changes_nothing(spark, lake):
     first = silver_lines(frame_of(spark, [line(country="UK")]))
-    second = silver_lines(frame_of(spark, [line(country=c, invoice="2") for c in ("UK", "AT", None)]))
+    later = [line(country=country, invoice="2") for country in ("UK", "AT", None)]
+    second = silver_lines(frame_of(spark, later))
     for number, sales in [(1, first), (2, second), (1, first)]:
         star.load_star(sales, lake, number, RUN_TIME)
     facts = spark.sql("SELECT * FROM fact_sales JOIN dim_country USING (country_key)")

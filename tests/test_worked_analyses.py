@@ -67,7 +67,10 @@ def test_a_lost_and_a_doubled_day_are_unusual_but_a_strong_weekday_is_not(spark)
 def test_the_demand_forecast_can_rest_on_the_whole_history(spark):
     # Five a week for years, then ninety for a year, and five again in the last twelve weeks.
     cutoff, units = datetime(2024, 1, 1), [5] * 12 + [90] * 56 + [5] * 200
-    weeks = [line(invoicedate=cutoff - timedelta(weeks=n), quantity=q) for n, q in enumerate(units, 1)]
+    weeks = [
+        line(invoicedate=cutoff - timedelta(weeks=ago), quantity=quantity)
+        for ago, quantity in enumerate(units, 1)
+    ]
     gone = [week | {"stockcode": "B", "quantity": 1} for week in weeks[:2] + weeks[40:]]
     forecast = demand_forecast(sales_of(spark, *weeks, *gone), cutoff.date())
     assert set(rows_of(forecast, "stockcode", "forecast_units")) == {("A1", 5.0), ("B", 1.0)}
@@ -101,7 +104,8 @@ def test_huge_amounts_are_exact_in_every_mart_or_fail_clearly(spark, ansi):
     for mart in MARTS:
         (row,) = mart.build(sales).collect()
         (mean,) = means.keys() & mart.column_types
-        assert (row[mart.revenue_column], row[mean]) == (float(total), float(round(means[mean] / 3, 2)))
+        assert row[mart.revenue_column] == float(total)
+        assert row[mean] == float(round(means[mean] / 3, 2))
 
     with pytest.raises(PySparkException, match="amount of money must be below"):
         MARTS[0].build(sales_of(session, line(price=1e20, quantity=1000))).collect()

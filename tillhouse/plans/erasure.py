@@ -101,7 +101,8 @@ def _anonymise(
     if not (partitions := table.partition_sizes(_rows_of(table, listed))):
         return
     name = "customer_id" if "customer_id" in table.schema.names else "Customer ID"
-    marked = _with_ids(table.read_partitions(partitions)).join(listed, F.expr("_id = _listed"), "left")
+    stored = _with_ids(table.read_partitions(partitions))
+    marked = stored.join(listed, F.expr("_id = _listed"), "left")
     blanked = marked.withColumn(name, F.nvl2("_listed", F.lit(stand_in), F.col(name)))
     rows = merge(blanked.drop("_id", "_listed"))
     table.replace_partitions(rows, partitions, run_time, operation="ERASE")

@@ -44,8 +44,8 @@ def refresh_all(
     lake = replace(lake, bronze_in_use=lake.bronze.name)
     run, bronze = _Run(lake, run_time, resume, retries), lake.bronze
     try:
-        delivery = f"delivery for {run_time.isoformat()}"
-        build = run.stage(bronze, delivery, lambda: build_bronze(landing, bronze, run_time, options))
+        source = f"delivery for {run_time.isoformat()}"
+        build = run.stage(bronze, source, lambda: build_bronze(landing, bronze, run_time, options))
         _build_later_layers(run, bronze, build)
     except Exception as error:
         run.note("refresh", _status_of(error), error=repr(error))
@@ -59,7 +59,7 @@ def refresh_all(
 def catch_up(
     lake: Lake, bronze: Table, version: str, run_time: datetime, across_files: bool = False
 ) -> None:
-    """Rebuild silver and the marts, except those made from this ``version`` of bronze and intact."""
+    """Rebuild silver and the marts, except intact ones made from this ``version`` of bronze."""
     run = _Run(lake, run_time, resume=True, retries=0)
     _build_later_layers(run, bronze, f"{bronze.name} {version}", across_files)
 

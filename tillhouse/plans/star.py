@@ -109,5 +109,6 @@ def _add_members(dimension: Dimension, sales: DataFrame, lake: Lake, run_time: d
 
 def _verify(dimension: Dimension, facts: DataFrame, lake: Lake) -> None:
     unique = dimension.table(lake).read().groupBy(dimension.key).count().where("count = 1")
-    if not facts.select(dimension.key).distinct().join(unique, dimension.key, "left_anti").isEmpty():
+    used = facts.select(dimension.key).distinct()
+    if not used.join(unique, dimension.key, "left_anti").isEmpty():
         raise TableError(f"Some facts do not find exactly one {dimension.name}")

@@ -75,7 +75,7 @@ def screen_lines(lines: DataFrame, options: LoadOptions = LoadOptions()) -> Data
 def quarantine_malformed_lines(
     deliveries: Deliveries, accepted: Table, quarantine: Table, run_time: datetime | None = None
 ) -> Screening:
-    """Overwrite ``accepted`` with the well-formed lines, typed, and ``quarantine`` with the rest."""
+    """Overwrite ``accepted`` with the well-formed lines, and ``quarantine`` with the rest."""
     lines = materialize(screen_lines(delivered_lines(deliveries), deliveries.options))
     kept = accepted.overwrite(lines.where("reason IS NULL"), run_time)
     set_aside = quarantine.overwrite(malformed(lines), run_time)

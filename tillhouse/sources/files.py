@@ -26,8 +26,12 @@ def list_files(folder: Folder, recursive: bool = False, in_tasks: bool = True) -
     """
     spark, levels = folder.spark, []
     waiting = local_frame(spark, [("",)], schema_of({"file_name": TEXT}))
+
+    def look_into(source, subfolder: str):
+        return source.entries(subfolder)
+
     while True:
-        entries = for_each_row(waiting, [folder], lambda f, p: f.entries(p), LISTING_SCHEMA, in_tasks)
+        entries = for_each_row(waiting, [folder], look_into, LISTING_SCHEMA, in_tasks)
         entries = materialize(entries) if in_tasks else entries
         levels.append(entries.where("size_bytes IS NOT NULL"))
         waiting = entries.where("size_bytes IS NULL").select("file_name")

@@ -25,9 +25,10 @@ def escape_glob(path: str) -> str:
 
 
 def glob_of_names(folder: str, names: Sequence[str]) -> str:
-    """One pattern for exactly the files ``names`` of ``folder``, which need not be listed for it."""
+    """One pattern for exactly the files ``names`` of ``folder``, without listing it."""
     # Hadoop turns alternatives that contain a slash into plain paths, and unescapes them once.
-    alternatives = (re.sub(r"[\\,{}]", r"\\\g<0>", escape_glob(name)) for name in names or [".none"])
+    # Spark never reads a hidden name, so one stands for no files.
+    alternatives = (re.sub(r"[\\,{}]", r"\\\g<0>", escape_glob(n)) for n in names or [".none"])
     return escape_glob(folder) + "{" + ",".join(f"/{name}" for name in alternatives) + "}"
 
 

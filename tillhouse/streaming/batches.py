@@ -118,8 +118,8 @@ def fold_batch(
     if batch_id == 0:
         table.overwrite(changes, operation="MERGE")
         return
-    pending = Table(table.spark, "pending", join_path(state, "pending"), table.schema, in_place=True)
-    folder, seal = Folder(table.spark, pending.path), f"_batch-{batch_id}"
+    folder, seal = Folder(table.spark, join_path(state, "pending")), f"_batch-{batch_id}"
+    pending = Table(table.spark, "pending", folder.uri, table.schema, in_place=True)
     if not folder.exists(seal):
         changes = materialize(changes)
         stored = table.read_partitions(table.partition_sizes(changes))

@@ -57,6 +57,7 @@ def record_batch(
     bounds = [F.min(key).cast("string").alias("first"), F.max(key).cast("string").alias("last")]
     write = ledger.append(entries, metrics=bounds)
     if reach is None:
-        first, last = (F.lit(write.metrics[b]).cast(schema[key].dataType) for b in ("first", "last"))
-        earlier = earlier.where(F.col(key).between(first, last))
-    return LedgerEntry(rows, write.rows, earlier.where(f"_batch < {batch_id}").select(*rows.columns))
+        ends = (F.lit(write.metrics[end]).cast(schema[key].dataType) for end in ("first", "last"))
+        earlier = earlier.where(F.col(key).between(*ends))
+    earlier = earlier.where(F.col("_batch") < batch_id).select(*rows.columns)
+    return LedgerEntry(rows, write.rows, earlier)
