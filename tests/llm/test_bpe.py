@@ -25,9 +25,9 @@ def test_ids_and_their_decoding_do_not_depend_on_the_cuts(spark, vocabulary, who
     bits = [" ", " ", "\n", "'", "'ll", "l", "s", "re", "12", "é", "漢", "😀", "!", "\xa0", "the"]
     texts = ["".join(rng.choices(bits, k=rng.randrange(80))) for _ in range(400)]
     rows = [*ODD_DOCUMENTS, *enumerate([*texts, " " * 300 + "a", "ab" * 400], 100)]
-    encoded = bpe.encode(documents(spark, rows), vocabulary, chunk, overlap)
+    encoded = bpe.encode(documents(spark, rows), vocabulary, chunk, overlap, round_trip=True)
     expected = [(doc_id, whole(text or ""), (text or "").encode()) for doc_id, text in rows]
-    assert_same_rows(rows_of(bpe.decode(encoded, vocabulary)), expected)
+    assert_same_rows(rows_of(encoded), expected)
 
 
 def test_ordinary_long_text_is_stitched_and_never_encoded_whole(
@@ -48,4 +48,4 @@ def test_the_heap_merges_like_tiktoken(vocabulary, whole, letters):
 def test_decoding_gives_raw_bytes_and_null_for_unknown_ids(spark, vocabulary, whole):
     lists = [whole("😀")[:1], None, [], [1, 50_256], [-1], [None]]
     decoded = bpe.decode(table_of(spark, zip(lists), "ids array<int>"), vocabulary)
-    assert [row.decoded for row in decoded.collect()] == [b"\xf0\x9f\x98", b"", b"", None, None, None]
+    assert rows_of(decoded, "decoded") == [(b"\xf0\x9f\x98",), (b"",), (b"",), *[(None,)] * 3]

@@ -47,7 +47,7 @@ REPORTS = {
 # Each filter with the number of odd documents that it keeps.
 FILTERS = {
     "toxicity": (lambda docs: toxicity.drop_toxic(docs, toxicity.Lexicon()), 16),
-    "quality": (lambda docs: quality.drop_low_quality(docs, quality.RULES), 8),
+    "quality": (lambda docs: quality.drop_low_quality(docs, quality.RULES), 6),
     "exact": (drop_exact_duplicates, 11),
     "near": (drop_near_duplicates, 13),
     "repeats": (remove_repeats, 14),

@@ -59,11 +59,13 @@ def encode(
     vocabulary: Vocabulary,
     chunk_chars: int = CHUNK_CHARS,
     overlap_chars: int = OVERLAP_CHARS,
+    round_trip: bool = False,
 ) -> DataFrame:
     """``doc_id`` and ``ids`` of every row, without special tokens; a null text has no ids.
 
     The ids do not depend on ``chunk_chars`` or ``overlap_chars``. A text of one chunk is encoded
     where it is read. So is, in the end, a text in which one pre-token spans a whole overlap.
+    With ``round_trip``, the same tasks decode their ids and add ``decoded`` as ``decode`` does.
     """
     if not 0 < overlap_chars <= chunk_chars:
         raise ValueError("The overlap must be positive and at most as long as a chunk")
@@ -74,15 +76,11 @@ def encode(
     seams = store(_find_seams(chunks, chunk_chars, overlap_chars))
 
     stitched = chunks.join(seams.where("in_step"), ["row_id", "start"])
-    in_order = F.array_sort(F.collect_list(F.struct("start", "ids")))
-    reassembled = (
-        _encode_between_seams(stitched, vocabulary)
-        .groupBy("row_id", "doc_id")
-        .agg(F.flatten(in_order["ids"]).alias("ids"))
-    )
+    encoder = _PieceEncoder(vocabulary, round_trip)
+    reassembled = _reassemble(_encode_between_seams(stitched, encoder))
     out_of_step = long_rows.join(seams.where("NOT in_step"), "row_id", "left_semi")
     single_chunks = rows.where(~is_long).unionByName(out_of_step.drop("row_id"))
-    return _encode_whole(single_chunks, vocabulary).unionByName(reassembled.drop("row_id"))
+    return _encode_whole(single_chunks, encoder).unionByName(reassembled)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -91,20 +89,12 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     They stay bytes, as a part of a text's ids need not be valid UTF-8. Null ``ids`` give no bytes,
     and a list with a null or unknown id gives null.
     """
-    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
-    unknown = max(by_id) + 1
-    tokens = pa.array([by_id.get(rank) for rank in range(unknown + 1)], pa.binary())
+    tokens = _tokens_by_id(vocabulary)
 
     @F.arrow_udf("binary")
     def token_bytes(lists: pa.Array) -> pa.Array:
-        decoded = []
-        for start in range(0, len(lists), 256):
-            some = lists[start : start + 256]
-            ids = some.flatten().fill_null(unknown).to_numpy()
-            parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-            offsets = offsets_of(pc.list_value_length(some).fill_null(0).to_numpy())
-            decoded.append(pc.binary_join(to_lists(parts, offsets), b""))
-        return pa.chunked_array(decoded, pa.binary()).combine_chunks()
+        parts = [_join_tokens(lists[n : n + 256], tokens) for n in range(0, len(lists), 256)]
+        return pa.chunked_array(parts, pa.binary()).combine_chunks()
 
     return encoded.withColumn("decoded", token_bytes("ids"))
 
@@ -137,39 +127,57 @@ def merge_piece(piece: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     return [ranks[piece[start:end]] for start, end in enumerate(ends) if end]
 
 
-class _PieceIds(dict):
-    """A task's bounded memory of the packed ids of each pre-token."""
+def _tokens_by_id(vocabulary: Vocabulary) -> pa.Array:
+    """Each token at the place of its id, and a null at the end for all unknown ones."""
+    by_id = {rank: token for token, rank in vocabulary.ranks.items()}
+    return pa.array([by_id.get(rank) for rank in range(max(by_id) + 2)], pa.binary())
+
+
+def _join_tokens(lists: pa.Array, tokens: pa.Array) -> pa.Array:
+    unknown = len(tokens) - 1
+    ids = lists.flatten().fill_null(unknown).to_numpy()
+    parts = tokens.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+    offsets = offsets_of(pc.list_value_length(lists).fill_null(0).to_numpy())
+    return pc.binary_join(to_lists(parts, offsets), b"")
 
-    def __init__(self, ranks: Mapping[bytes, int]):
-        self.ranks = ranks
+
+class _PieceEncoder(dict):
+    """Turns pre-tokens into result columns. As a dictionary, it remembers some pre-tokens' ids."""
+
+    def __init__(self, vocabulary: Vocabulary, round_trip: bool):
+        self.vocabulary = vocabulary
+        self.tokens = _tokens_by_id(vocabulary) if round_trip else None
+        self.schema = "ids array<int>, decoded binary" if round_trip else "ids array<int>"
 
     @cached_property
     def merge_short_piece(self):
         """The compiled merge, which is faster but can take quadratic time."""
-        settings = {"pat_str": r"(?s).+", "mergeable_ranks": self.ranks, "special_tokens": {}}
+        ranks = self.vocabulary.ranks
+        settings = {"pat_str": r"(?s).+", "mergeable_ranks": ranks, "special_tokens": {}}
         return tiktoken.Encoding("pieces", **settings).encode_ordinary
 
     def __missing__(self, piece: str) -> bytes:
         if len(piece) > _LONG_PIECE_CHARS:
-            return array("i", merge_piece(piece.encode(), self.ranks)).tobytes()
+            return array("i", merge_piece(piece.encode(), self.vocabulary.ranks)).tobytes()
         if len(self) >= _CACHED_PIECES:
             self.clear()
         self[piece] = packed = array("i", self.merge_short_piece(piece)).tobytes()
         return packed
 
-    def id_lists(self, piece_lists: Iterable[Iterable[str]]) -> pa.ListArray:
+    def columns(self, piece_lists: Iterable[Iterable[str]]) -> list[pa.Array]:
         packed = [b"".join(map(self.__getitem__, pieces)) for pieces in piece_lists]
         ids = np.frombuffer(b"".join(packed), np.int32)
-        return to_lists(ids, offsets_of([len(one) // ids.itemsize for one in packed]))
+        lists = to_lists(ids, offsets_of([len(one) // ids.itemsize for one in packed]))
+        return [lists] if self.tokens is None else [lists, _join_tokens(lists, self.tokens)]
 
 
-def _encode_whole(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    pattern, piece_ids = regex.compile(vocabulary.pattern), _PieceIds(vocabulary.ranks)
+def _encode_whole(rows: DataFrame, encoder: _PieceEncoder) -> DataFrame:
+    pattern = regex.compile(encoder.vocabulary.pattern)
 
     def step(block: pa.RecordBatch):
-        yield block["doc_id"], piece_ids.id_lists(map(pattern.findall, block["text"].to_pylist()))
+        yield block["doc_id"], *encoder.columns(map(pattern.findall, block["text"].to_pylist()))
 
-    return map_blocks(rows, step, "doc_id long, ids array<int>")
+    return map_blocks(rows, step, f"doc_id long, {encoder.schema}")
 
 
 def _cut(rows: DataFrame, chunk_chars: int, overlap_chars: int) -> DataFrame:
@@ -222,17 +230,24 @@ def _find_seams(chunks: DataFrame, chunk_chars: int, overlap_chars: int) -> Data
     )
 
 
-def _encode_between_seams(chunks: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    piece_ids = _PieceIds(vocabulary.ranks)
-
+def _encode_between_seams(chunks: DataFrame, encoder: _PieceEncoder) -> DataFrame:
     def step(block: pa.RecordBatch):
         bounds, offsets = from_lists(block["bounds"])
         pieces = (
             [text[start:end] for start, end in pairwise(own.tolist())]
             for text, own in zip(block["text"].to_pylist(), np.split(bounds, offsets[1:-1]))
         )
-        yield block["row_id"], block["doc_id"], block["start"], piece_ids.id_lists(pieces)
+        yield block["row_id"], block["doc_id"], block["start"], *encoder.columns(pieces)
 
     own = F.filter("bounds", lambda bound: bound.between(F.col("since"), F.col("until")))
     local = chunks.withColumn("bounds", F.transform(own, lambda bound: bound - F.col("start")))
-    return map_blocks(local, step, "row_id long, doc_id long, start int, ids array<int>")
+    return map_blocks(local, step, f"row_id long, doc_id long, start int, {encoder.schema}")
+
+
+def _reassemble(chunks: DataFrame) -> DataFrame:
+    in_order = F.array_sort(F.collect_list(F.struct(*chunks.drop("row_id", "doc_id").columns)))
+    joined = [F.flatten(in_order["ids"]).alias("ids")]
+    if "decoded" in chunks.columns:
+        decoded = F.aggregate(in_order["decoded"], F.lit(b""), lambda a, b: F.concat(a, b))
+        joined.append(decoded.alias("decoded"))
+    return chunks.groupBy("row_id", "doc_id").agg(*joined).drop("row_id")
