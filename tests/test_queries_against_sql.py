@@ -10,6 +10,7 @@ from tillhouse.crosscheck import statement
 STATEMENT_NAMES = {
     "build_silver": "silver_lines",
     "build_gold": "gold_summary",
+    "build_star_schema": "star_facts",
     "register_views": "view_row_counts",
     "register_tables": "table_row_counts",
     "analyst_sql": "revenue_by_country_and_segment",

@@ -99,8 +99,8 @@ def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten stock codes with the most revenue in each customer segment."""
-    used = ["customer_id", "invoice", "invoicedate", "stockcode", "country", "line_total"]
-    sales = materialize(read_sales(spark, data_dir).select(*used))
+    used = ["customer_id", "invoice", "invoicedate", "stockcode", "country"]
+    sales = materialize(read_sales(spark, data_dir).select(*used, "quantity", "line_total"))
     return segments.segment_top_products(sales, customer_metrics(sales))
 
 
