@@ -30,6 +30,8 @@ def packed_ids(texts: list[str | None], file: str = "word_bpe_49k.json") -> list
 def test_the_encoder_gives_the_ids_of_whole_texts(file):
     texts = [text or "" for _, text in ODD_DOCUMENTS]
     texts += [" ́a ΟΔΟΣ J̌", "It'S. a., b.́ 3.5, x'll,'s ..., ≮ DON'T!"]
+    rng, bits = random.Random(0), [*"aaeslTÉßÿ×µ'.<1 \u0301\u0338\xa0", "the", "ing", "a" * 9]
+    texts += ["".join(rng.choices(bits, k=rng.randrange(60))) for _ in range(2000)]
     encoder = DocumentEncoder(tokenizer_file(file), 2)
     for _ in range(2):
         assert encoder.encode(pa.array(texts)) == packed_ids(texts, file)

@@ -35,9 +35,11 @@ def run_offsets(values: np.ndarray) -> np.ndarray:
 
 def mix(values: np.ndarray) -> np.ndarray:
     """A one-to-one scrambling of unsigned 64-bit values."""
-    values = (values ^ (values >> 30)) * _MULTIPLIERS[0]
-    values = (values ^ (values >> 27)) * _MULTIPLIERS[1]
-    return values ^ (values >> 31)
+    values = values ^ (values >> 30)
+    for multiplier, shift in zip(_MULTIPLIERS, (27, 31)):
+        values *= multiplier
+        values ^= values >> shift
+    return values
 
 
 def octets(data: bytes) -> np.ndarray:
@@ -53,15 +55,19 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     encoded = texts.cast(pa.binary()).to_pylist()
     joined = b" ".join([b"", *encoded, b""]).lower()
     data = np.frombuffer(joined, np.uint8)
-    blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
-    edges = np.flatnonzero(blank[1:] != blank[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    blank = (data == ord(" ")) | (data - np.uint8(ord("\t")) <= ord("\r") - ord("\t"))
+    edges = np.flatnonzero(blank[1:] != blank[:-1])
+    starts, lengths = edges[::2] + 1, edges[1::2] - edges[::2]
     offsets = np.searchsorted(starts, offsets_of([len(text) + 1 for text in encoded]))
 
-    n_octets = (lengths + 7) >> 3
-    within = ranges(0, n_octets) << 3
-    values = octets(joined)[np.repeat(starts, n_octets) + within]
-    bounds = offsets_of(n_octets)
-    values[bounds[1:] - 1] <<= ((-lengths & 7) << 3).view(np.uint64)
-    sums = np.add.reduceat(mix(values + within.view(np.uint64) * GOLDEN), bounds[:-1])
-    return mix(sums + lengths.view(np.uint64)), offsets
+    # Most words fit into their first eight bytes. The others add theirs, counted from the end.
+    words = octets(joined)
+    hashes = words[starts] << (np.maximum(8 - lengths, 0) << 3).view(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    n_further = (lengths[longer] - 1) >> 3
+    from_end = ranges(1, n_further) << 3
+    further = words[np.repeat(starts[longer] + lengths[longer], n_further) - from_end]
+    further += from_end.view(np.uint64) * GOLDEN
+    hashes[longer] += np.add.reduceat(mix(further), offsets_of(n_further)[:-1])
+    hashes += lengths.view(np.uint64) * GOLDEN
+    return mix(hashes), offsets

@@ -16,7 +16,8 @@ from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.batches import map_blocks, map_groups
 from tillhouse.llm.bm25 import SLOT_BITS, Postings, ShardIndex, corpus_statistics
 from tillhouse.llm.corpus import keyed, parts_for
-from tillhouse.llm.tokens import ID_TYPE, DocumentEncoder
+from tillhouse.llm.tokens import DocumentEncoder
+from tillhouse.llm.word_merges import ID_TYPE
 
 WINDOW = 4096
 SHARD_BYTES = 4 << 20

@@ -1,5 +1,7 @@
 """Token ids from a ``tokenizers`` file, as packed little-endian 32-bit numbers."""
 
+import json
+from contextlib import suppress
 from functools import cached_property
 from pathlib import Path
 
@@ -8,33 +10,38 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from tillhouse.llm.arrays import offsets_of
 from tillhouse.llm.batches import to_lists
+from tillhouse.llm.word_merges import ID_TYPE, WordMerges
 
-ID_TYPE = np.dtype("<u4")
-
-_CACHED_WORDS = 500_000
-_WORDS_PER_CALL = 64
-_PROBE = " It's  one\tsmall\n\nprobe, of 12 wörds. "
+_CACHED_WORDS = 300_000
+# A word's leading Latin-1 letters, if nothing that could join or alter them comes next.
+_STEM_AND_REST = r"(?s)^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]{1,32})(?P<rest>(?:[!-@\[-`{-~].*)?)$"
+_PROBE = " It's  ONE\tsmall\n\nprobe, of 12 wörds: x9 ÉTÉ-Straße! "
 
 
 class DocumentEncoder:
     """Encodes whole texts and appends ``end_id``. Special tokens' strings are ordinary text.
 
-    It is made where the file can be read, and then sent to the tasks.
+    It is made where the file can be read, and then sent to the tasks. Two shortcuts are taken if a
+    probe shows that they leave the tokenizer's ids as they are: each distinct word is encoded once,
+    and the runs of plain letters that words start with are merged in bulk.
     """
 
     def __init__(self, tokenizer_path: str, end_id: int):
         self._definition = Path(tokenizer_path).read_text(encoding="utf-8")
         self._end = np.array([end_id], ID_TYPE).tobytes()
         self._ids_of_word: dict[str, bytes] = {}
+        self._merges = None
+        with suppress(KeyError):
+            self._merges = WordMerges(json.loads(self._definition)["model"])
+        if not self._passes_probe():
+            self._merges = None
+        self._by_word = self._passes_probe()
+        del self._tokenizer
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """The packed ids of each of ``texts``, which must not be null."""
-        if self._ignores_white_space:
-            packed = self._encode_by_word(texts)
-        else:
-            packed = [np.array(self._ids(text), ID_TYPE).tobytes() for text in texts.to_pylist()]
+        packed = self._encode_by_word(texts) if self._by_word else map(self._ids, texts.to_pylist())
         return [ids + self._end for ids in packed]
 
     @cached_property
@@ -45,31 +52,36 @@ class DocumentEncoder:
         tokenizer.no_padding()
         return tokenizer
 
-    @cached_property
-    def _ignores_white_space(self) -> bool:
-        """Whether a text's ids are those of its words, so that each word needs encoding once."""
-        return self._ids(_PROBE) == [id_ for word in _PROBE.split() for id_ in self._ids(word)]
+    def _ids(self, text: str) -> bytes:
+        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        return np.array(ids, ID_TYPE).tobytes()
 
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _passes_probe(self) -> bool:
+        return self._encode_by_word(pa.array([_PROBE])) == [self._ids(_PROBE)]
 
     def _encode_by_word(self, texts: pa.Array) -> list[bytes]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        known = self._ids_of_word
-        new = [word for word in distinct if word not in known]
-        for start in range(0, len(new), _WORDS_PER_CALL):
-            self._learn(new[start : start + _WORDS_PER_CALL])
-        ids = pa.array([known[word] for word in distinct], pa.binary()).take(words.indices)
+        ids = self._encode_words(words.dictionary).take(words.indices)
+        return pc.binary_join(to_lists(ids, split.offsets), b"").to_pylist()
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        if self._merges is None:
+            return self._look_up(words)
+        parts = pc.extract_regex(words, _STEM_AND_REST)
+        stems = pc.utf8_lower(pc.struct_field(parts, "stem").fill_null("")).dictionary_encode()
+        rests = pc.coalesce(pc.struct_field(parts, "rest"), words).dictionary_encode()
+        return pc.binary_join_element_wise(
+            self._merges.encode(stems.dictionary).take(stems.indices),
+            self._look_up(rests.dictionary).take(rests.indices),
+            b"",
+        )
+
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        known, wanted = self._ids_of_word, words.to_pylist()
+        known.update({word: self._ids(word) for word in wanted if word not in known})
+        ids = pa.array([known[word] for word in wanted], pa.binary())
         # Words that came late are the rarest, and go first.
         while len(known) > _CACHED_WORDS:
             known.popitem()
-        return pc.binary_join(to_lists(ids, split.offsets), b"").to_pylist()
-
-    def _learn(self, words: list[str]) -> None:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        packed = np.array(encoding.ids, ID_TYPE).tobytes()
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        bounds = offsets_of(counts * ID_TYPE.itemsize).tolist()
-        self._ids_of_word.update(zip(words, (packed[a:b] for a, b in zip(bounds, bounds[1:]))))
+        return ids
