@@ -49,7 +49,7 @@ def tangled_texts() -> list[str]:
 
 @pytest.mark.parametrize(
     ("similarity", "tile_shingles"),
-    [(Similarity(), 250_000), (Similarity(), 8_000), (Similarity(3, 90), 8_000)],
+    [(Similarity(), 250_000), (Similarity(), 2_000), (Similarity(3, 90), 2_000)],
 )
 def test_groups_equal_those_of_all_pairs(spark, monkeypatch, similarity, tile_shingles):
     crowded, rarest = [], near_links._rarest_shingles

@@ -4,11 +4,13 @@ Only connected components are wanted, so the pairs of a bucket are never listed:
 
 1. Each member is compared with the bucket's first one. That is linear, and joins up groups of
    near copies of any size.
-2. A bucket whose other members are not all joined yet stays open. If it is also crowded, as when
-   its members share boilerplate, it is replaced by buckets of their rarest shingles. Similar sets
-   always share one of those (the prefix filter), so this loses nothing.
-3. In an open bucket, the members outside its largest group are compared with the rest, in tiles of
-   bounded size that return only the links which join something new.
+2. A bucket whose other members are not all joined yet stays open. Its members outside its largest
+   group are outsiders, and all open buckets around the same group become one.
+3. Outsiders are compared with the rest of their bucket, in tiles of bounded size that return only
+   the links which join something new.
+4. A bucket with too many outsiders for that, as when its members share boilerplate, is first
+   replaced by buckets of their rarest shingles. Similar sets always share one of those (the prefix
+   filter), so this loses nothing.
 
 Every comparison asks the sketches' likelihood estimate first, and then the full sets.
 """
@@ -33,6 +35,8 @@ MISS_RATE = 1e-5
 _ESTIMATE_MARGIN = 5.5
 # Towards the size of a tile, each member counts as this many shingles more than it has.
 _MEMBER_OVERHEAD = 500
+# Tiles copy each set once per block of outsiders. Beyond this many, the prefix filter moves less.
+_MAX_OUTSIDER_BLOCKS = 8
 
 
 @dataclass(frozen=True)
@@ -78,19 +82,21 @@ def find_links(
 
     # Sets with the same label are known to be connected.
     linked_to = stars.groupBy(F.col("b").alias("row_id")).agg(F.min("a").alias("label"))
+    share_of_block = F.least((F.col("n_shingles") + _MEMBER_OVERHEAD) / tile_shingles, F.lit(1))
     labels = store(
         sets.join(linked_to, "row_id", "left").select(
             "row_id",
             F.coalesce("label", "row_id").alias("label"),
-            ((F.col("n_shingles") + _MEMBER_OVERHEAD) / tile_shingles).alias("weight"),
+            share_of_block.cast("decimal(8, 7)").alias("weight"),
         )
     )
     in_open = store(_open_buckets(others, labels))
     scratch = [members, involved, sets, stars, labels, in_open]
-    seats = in_open.where("all_blocks = 1")
-    if not (crowded := in_open.where("all_blocks > 1").select("row_id")).isEmpty():
+    seats, is_crowded = _with_blocks(in_open), F.col("outsider_blocks") > _MAX_OUTSIDER_BLOCKS
+    if not (crowded := seats.where(is_crowded).select("row_id")).isEmpty():
         scratch.append(rarest := store(_rarest_shingles(sets, crowded, similarity)))
-        seats = seats.unionByName(_open_buckets(rarest, labels)).distinct()
+        scratch.append(refined := store(_open_buckets(rarest, labels)))
+        seats = _with_blocks(refined.union(seats.where(~is_crowded)[refined.columns]).distinct())
     return store(stars.union(_link_in_tiles(seats, sets, similarity)), spent=scratch)
 
 
@@ -140,29 +146,24 @@ def _verify(pairs: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFr
 
 
 def _open_buckets(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """The members of buckets with several labels. Buckets with the same members become one.
-
-    A member is an ``outsider`` unless it has its bucket's heaviest label. ``all_blocks`` and
-    ``outsider_blocks`` say into how many blocks the members and the outsiders must be cut.
-    """
+    """The members of buckets with several labels, each bucket renamed to its heaviest label."""
     labelled = members.select("bucket", "row_id").join(labels, "row_id")
-    weight = F.least("weight", F.lit(1)).cast("decimal(10, 9)")
-    groups = labelled.groupBy("bucket", "label").agg(
-        F.sum(weight).alias("weight"), F.bit_xor(F.xxhash64("row_id")).alias("content")
-    )
+    groups = labelled.groupBy("bucket", "label").agg(F.sum("weight").alias("weight"))
     buckets = groups.groupBy("bucket").agg(
-        F.count("*").alias("labels"),
-        F.bit_xor("content").alias("content"),
-        F.max(F.struct("weight", "label"))["label"].alias("main_label"),
-        F.ceil(F.sum("weight")).cast("int").alias("all_blocks"),
-        F.ceil(F.sum("weight") - F.max("weight")).cast("int").alias("outsider_blocks"),
+        F.count("*").alias("labels"), F.max(F.struct("weight", "label"))["label"].alias("heaviest")
     )
-    return (
-        look_up(labelled, buckets.where("labels > 1"), "bucket")
-        .withColumns({"bucket": F.col("content"), "outsider": F.expr("label <> main_label")})
-        .select("bucket", "row_id", "label", "outsider", "all_blocks", "outsider_blocks")
-        .distinct()
+    in_open = look_up(labelled, buckets.where("labels > 1"), "bucket")
+    return in_open.selectExpr("heaviest AS bucket", "row_id", "label", "weight").distinct()
+
+
+def _with_blocks(in_open: DataFrame) -> DataFrame:
+    """Add ``outsider``, and into how many blocks a bucket's members and outsiders must be cut."""
+    members = in_open.withColumn("outsider", F.expr("label <> bucket"))
+    blocks = members.groupBy("bucket").agg(
+        F.expr("int(ceil(sum(weight))) AS all_blocks"),
+        F.expr("int(ceil(sum(weight) FILTER (WHERE outsider))) AS outsider_blocks"),
     )
+    return look_up(members, blocks, "bucket")
 
 
 def _rarest_shingles(sets: DataFrame, chosen: DataFrame, similarity: Similarity) -> DataFrame:
