@@ -41,7 +41,7 @@ def reload_changed_files(
     deliveries = find_deliveries(spark, landing, options, files.where(~unchanged))
     if deliveries.names:
         _replace_rows(bronze, deliveries, run_time)
-        loaded.record(files, deliveries.loadable)
+        loaded.record(deliveries.loadable)
     catch_up(lake, bronze, f"version {lake.history.version(bronze.name)}", run_time)
 
     taken = files.join(deliveries.loadable, "file_name", "left_semi")

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.schema import BIGINT, with_column
 from tillhouse.sources.files import LISTING_SCHEMA
+from tillhouse.storage.filesystem import Folder
 from tillhouse.storage.table import Table
 from tillhouse.storage.workspace import materialize
 
@@ -18,18 +19,18 @@ class LoadedFiles:
         self._table = Table(spark, "files", path, with_column(LISTING_SCHEMA, "version", BIGINT))
 
     def compare(self, listing: DataFrame) -> DataFrame:
-        """Add each listed file's ``state``, and the ``version`` that loading it would make."""
+        """Add each listed file's ``state``: new, changed or unchanged."""
         if not self._table.exists():
-            return listing.withColumns({"state": F.lit(NEW), "version": F.lit(0).cast("bigint")})
+            return listing.withColumn("state", F.lit(NEW))
         latest = F.max(F.struct("version", "size_bytes", "modified_at")).alias("loaded")
         loaded = self._table.read().groupBy("file_name").agg(latest)
         same = F.expr("loaded.size_bytes = size_bytes AND loaded.modified_at = modified_at")
         state = F.when(F.col("loaded").isNull(), NEW).when(same, UNCHANGED).otherwise(CHANGED)
-        compared = listing.join(loaded, "file_name", "left").withColumns(
-            {"state": state, "version": F.expr("nvl(loaded.version + 1, 0)")}
-        )
+        compared = listing.join(loaded, "file_name", "left").withColumn("state", state)
         return materialize(compared.drop("loaded"))
 
-    def record(self, compared: DataFrame, loaded: DataFrame) -> None:
-        """Remember those of the ``compared`` files whose ``file_name`` is in ``loaded``."""
-        self._table.append(compared.join(loaded, "file_name", "left_semi").hint("rebalance"))
+    def record(self, listing: DataFrame) -> None:
+        """Remember that the listed files were loaded."""
+        # Every record adds to the table's folder, so the number of its entries only rises.
+        version = Folder(self._table.spark, self._table.path).entry_count()
+        self._table.append(listing.withColumn("version", F.lit(version).cast(BIGINT)).coalesce(1))

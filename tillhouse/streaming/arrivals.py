@@ -66,7 +66,7 @@ def ingest_arrivals(
     if rows and bronze.history:
         bronze.history.record(bronze.name, run_time, "APPEND", rows)
     if deliveries.names:
-        loaded.record(files, deliveries.loadable)
+        loaded.record(deliveries.loadable)
     log.info("Appended %d rows to %s", rows, bronze.path)
     return ArrivalReport(rows, deliveries.skipped, rewritten)
 
