@@ -91,15 +91,15 @@ def store(frame: DataFrame, spent: Iterable[DataFrame] = (), **options: str) ->
 
     The shuffle files that this took are then freed, and so are the scratch tables ``spent``.
     """
-    with shuffles_freed(frame.sparkSession):
+    with _shuffles_freed(frame.sparkSession):
         table = materialize(frame, **_SCRATCH_OPTIONS, **options)
     release(*spent)
     return table
 
 
 @contextmanager
-def shuffles_freed(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop each action's shuffle files when it ends, not at some later collection."""
+def _shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each write's shuffle files when it ends, not at some later collection."""
     before = spark.conf.get(_SHUFFLE_CLEANUP)
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:

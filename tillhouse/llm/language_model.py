@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, owners_of
 from tillhouse.llm.batches import map_groups
-from tillhouse.llm.corpus import shuffles_freed, store, text_or_empty
+from tillhouse.llm.corpus import store, text_or_empty
 from tillhouse.llm.ngram_counts import Block, CountedCorpus, CountedNgrams, Totals, count_ngrams
 
 ORDER = 3
@@ -64,10 +64,10 @@ def fit_weights(corpus: CountedCorpus) -> np.ndarray:
     per_block = corpus.map(count, "bucket int, levels long, n long")
     held_out = per_block.groupBy("bucket", "levels").agg(F.sum("n").alias("n"))
     fit = partial(_fit_bucket, order=corpus.order, uniform=1 / (corpus.totals.vocabulary + 1))
-    fitted = map_groups(held_out, "bucket", fit, "bucket int, weights array<double>")
-    with shuffles_freed(fitted.sparkSession):
-        for bucket, learned in fitted.collect():
-            weights[bucket, : len(learned)] = learned
+    # Storing the few rows frees the large shuffle behind them, which collecting would not.
+    fitted = store(map_groups(held_out, "bucket", fit, "bucket int, weights array<double>"))
+    for bucket, learned in fitted.collect():
+        weights[bucket, : len(learned)] = learned
     return weights
 
 
