@@ -52,7 +52,7 @@ def packing_encoder() -> DocumentEncoder:
     return DocumentEncoder(tokenizer_file("word_bpe_49k.json"), END_OF_DOCUMENT_ID)
 
 
-def with_checksums(pieces: DataFrame) -> DataFrame:
+def with_crc32(pieces: DataFrame) -> DataFrame:
     """Packed pieces with ``ids_crc32``, the CRC-32 of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")
     places = ("doc_tokens", "sequence_id", "offset")
@@ -61,7 +61,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Where each piece of each document lies in the sequences of 4,096 tokens."""
-    return with_checksums(pack(read_documents(spark, sf_dir), packing_encoder())).drop("ids")
+    return with_crc32(pack(read_documents(spark, sf_dir), packing_encoder())).drop("ids")
 
 
 def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
