@@ -38,8 +38,8 @@ def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's number of byte-level tokens, with digests of the ids and their decoding."""
     vocabulary = bpe.load_vocabulary(tokenizer_file("byte_bpe_50k.tiktoken"))
-    encoded = bpe.encode(read_documents(spark, sf_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    encoded = bpe.encode(read_documents(spark, sf_dir), vocabulary, round_trip=True)
+    return encoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
