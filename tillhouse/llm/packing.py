@@ -68,11 +68,15 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def fill_windows(index: ShardIndex, lengths: np.ndarray, window: int) -> np.ndarray:
-    """The order in which a shard's documents, of these token counts, are laid into windows."""
+    """The order in which a shard's documents, of these token counts, are laid into windows.
+
+    A seed that shares no term with any unused document hands over to the first of them.
+    """
     unused = np.arange(1, len(lengths))
     order, filled = [0], lengths[0]
     while len(unused):
-        best_first = np.argsort(-index.scores(order[-1])[unused], kind="stable")
+        scores = index.scores(order[-1])[unused]
+        best_first = np.argsort(-scores, kind="stable")[: max(1, np.count_nonzero(scores))]
         running = np.cumsum(lengths[unused[best_first]])
         taken = best_first[: np.searchsorted(running, window - filled % window) + 1]
         order.extend(unused[taken])
