@@ -28,6 +28,21 @@ def test_line_amounts_equal_decimal_arithmetic(spark):
     ]
 
 
+@pytest.mark.parametrize(("convert", "decimals"), [(money.to_cents, 2), (money.to_ticks, 4)])
+def test_whole_units_equal_decimal_arithmetic_at_every_magnitude(spark, convert, decimals):
+    rng = random.Random(2)
+    amounts = [0.0, -0.0, 0.005, -0.005, 1.005, 0.00005, 0.125, 9999999999999.99, 1e13, 4e15, 1e17]
+    amounts += [
+        rng.randrange(-(10**digits), 10**digits) / 10**places
+        for digits in range(1, 16)
+        for places in range(7)
+        for _ in range(30)
+    ]
+    rows = table_of(spark, [(amount,) for amount in [*amounts, None]], "amount double")
+    expected = [half_up(Decimal(repr(amount)), decimals).scaleb(decimals) for amount in amounts]
+    assert rows_of(rows.select(convert("amount"))) == [(units,) for units in [*expected, None]]
+
+
 @pytest.mark.parametrize("decimals", [0, 1, 2])
 def test_ratios_are_rounded_half_up(spark, decimals):
     cases = [(dividend, divisor) for dividend in range(60) for divisor in (0, 2, 3, 8, 40, 200)]

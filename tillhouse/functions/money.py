@@ -19,11 +19,13 @@ MAX_AMOUNT = 10.0**_WHOLE_DIGITS
 PRICE_DECIMALS = 4
 TICKS_PER_CENT = 100
 WHOLE_NUMBER = "decimal(38, 0)"
+# No two decimal numbers of up to this many digits share a double.
+_DOUBLE_DIGITS = 15
 
 
 def to_cents(amount: ColumnOrName) -> Column:
     """An amount that has at most two decimals, as whole cents."""
-    return (_to_decimal(amount, 2) * 100).cast(WHOLE_NUMBER)
+    return _to_units(amount, 2)
 
 
 def from_cents(cents: ColumnOrName) -> Column:
@@ -44,7 +46,7 @@ def sum_money(amount: ColumnOrName = "line_total", where: Column | None = None)
 
 def to_ticks(price: ColumnOrName) -> Column:
     """A price rounded to four decimals, as whole ticks."""
-    return (_to_decimal(price, PRICE_DECIMALS) * 10**PRICE_DECIMALS).cast(WHOLE_NUMBER)
+    return _to_units(price, PRICE_DECIMALS)
 
 
 def share_of(part: ColumnOrName, whole: ColumnOrName) -> Column:
@@ -75,6 +77,19 @@ def line_amount(quantity: ColumnOrName, price: ColumnOrName) -> Column:
     return F.round(column(quantity) * _to_decimal(price, PRICE_DECIMALS), 2).cast("double")
 
 
+def _to_units(amount: ColumnOrName, decimals: int) -> Column:
+    """An amount rounded to ``decimals`` places, as a whole number of its last place.
+
+    Spark casts a double to a decimal by printing it, which is slow. That is spared wherever the
+    nearest whole number divides back into the very same double, as the cast could give no other.
+    """
+    amount, scale = column(amount), 10**decimals
+    nearest = F.rint(amount * float(scale))
+    is_proven = (F.abs(nearest) < 10.0**_DOUBLE_DIGITS) & (nearest / scale == amount)
+    printed = (_to_decimal(amount, decimals) * scale).cast(WHOLE_NUMBER)
+    return F.when(is_proven, nearest.cast("long").cast(WHOLE_NUMBER)).otherwise(printed)
+
+
 def _to_decimal(amount: ColumnOrName, decimals: int) -> Column:
     amount = column(amount)
     complaint = F.concat(F.lit(f"An amount of money must be below {MAX_AMOUNT}, not "), amount)
