@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.money import TICKS_PER_CENT, money_per, sum_money, to_ticks
+from tillhouse.functions.money import TICKS_PER_CENT, from_cents, money_per, sum_cents, to_ticks
 from tillhouse.operators.distribution import add_ranks
+from tillhouse.operators.joins import join_null_safe
 from tillhouse.schema import BIGINT, DOUBLE, INT, TEXT
 
 COLUMN_TYPES = {
@@ -21,22 +22,33 @@ COLUMN_TYPES = {
 }
 QUANTITY_RANK = {"rank_by_quantity": "total_quantity_sold"}
 REVENUE_RANK = {"rank_by_revenue": "total_revenue"}
+_PRODUCT = ("stockcode", "description")
 
 
 def product_metrics(sales: DataFrame) -> DataFrame:
     """Sales measures per stock code and exact description, so a renamed code has several rows.
 
-    ``avg_price`` is the plain mean over lines, not weighted by quantity.
+    ``avg_price`` is the plain mean over lines, not weighted by quantity. Counting invoices and
+    buyers shuffles about one row per line each, so the wide sums are kept out of that shuffle.
     """
-    mean_price = money_per(F.sum(to_ticks("price")), F.count("*") * TICKS_PER_CENT)
-    return sales.groupBy("stockcode", "description").agg(
-        F.sum("quantity").alias("total_quantity_sold"),
-        sum_money().alias("total_revenue"),
+    by_country = sales.groupBy(*_PRODUCT, "country").agg(
+        F.count("*").alias("lines"),
+        F.sum("quantity").alias("units"),
+        sum_cents().alias("cents"),
+        F.sum(to_ticks("price")).alias("ticks"),
+    )
+    totals = by_country.groupBy(*_PRODUCT).agg(
+        F.sum("units").alias("total_quantity_sold"),
+        from_cents(F.sum("cents")).alias("total_revenue"),
+        money_per(F.sum("ticks"), F.sum("lines") * TICKS_PER_CENT).alias("avg_price"),
+        F.count("country").alias("countries_sold"),
+    )
+    reach = sales.groupBy(*_PRODUCT).agg(
         F.count_distinct("invoice").alias("times_purchased"),
         F.count_distinct("customer_id").alias("unique_buyers"),
-        mean_price.alias("avg_price"),
-        F.count_distinct("country").alias("countries_sold"),
     )
+    measures = [name for name in COLUMN_TYPES if name not in QUANTITY_RANK | REVENUE_RANK]
+    return join_null_safe(totals, reach, _PRODUCT).select(*measures)
 
 
 def top_products(sales: DataFrame) -> DataFrame:
