@@ -40,6 +40,26 @@ def test_each_rule_catches_its_junk_and_the_order_changes_no_verdict(spark):
     assert not re.search("Python|Pandas|Arrow|RDD|Exchange", plan_of(assessed))
 
 
+def test_windows_repeat_across_any_white_space_but_not_across_other_word_bounds(spark):
+    texts = [
+        "a b c d e f g h i j",
+        " a b c d e x a\tb\nc\x0bd\x0c\r e ",
+        "ab c d e f x a bc d e f",
+        "a a a a a a",
+        "a\xa0a a a a a",
+    ]
+    assessed = quality.assess_quality(documents(spark, enumerate(texts)), {}).orderBy("doc_id")
+    expected = [(10, 0), (11, 10), (11, 0), (6, 6), (5, 0)]
+    assert rows_of(assessed, "n_words", "n_repeat_words") == expected
+
+
+def test_only_three_dots_or_their_sign_at_the_end_of_a_line_are_an_ellipsis(spark):
+    endings = ["...", "…", ".... \r", "..", ".", "….", "... on"]
+    docs = documents(spark, enumerate(f"word{ending}\n" * 3 for ending in endings))
+    kept = quality.drop_low_quality(docs, {"trailing_ellipses": RULES["trailing_ellipses"]})
+    assert sorted(rows_of(kept, "doc_id")) == [(3,), (4,), (5,), (6,)]
+
+
 def test_a_rejected_document_never_reaches_a_later_rule(spark):
     cascade = {
         "too_few_words": RULES["too_few_words"],

@@ -25,6 +25,6 @@ RULES: dict[str, Rule] = {
     "few_letters": lambda s: s.count(r"[^\p{L}\p{M}\s]") > 0.5 * s.word_chars,
     "broken_encoding": lambda s: s.count(r"[\x{FFFD}\x00-\x08]") > 0.01 * s.word_chars,
     "only_bullets": lambda s: s.share_of_lines(r"^\s*[-*•‣◦]\s") > 0.9,
-    "trailing_ellipses": lambda s: s.share_of_lines(r"(\.\.\.|…)\s*$") > 0.3,
+    "trailing_ellipses": lambda s: s.share_of_lines(r"[.…](?<=\.\.\.|…)\s*$") > 0.3,
     "placeholder_text": lambda s: s.text.rlike("(?i)lorem ipsum dolor"),
 }

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import WHITESPACE
+
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 REPEAT_WINDOW = 5
 
@@ -58,7 +61,7 @@ def with_signals(text: Column, body: Callable[[Signals], Column]) -> Column:
         )
         return Signals(text, words, *(measure.cast("long") for measure in measures))
 
-    return let(F.regexp_extract_all(text, F.lit(r"\S+"), 0), lambda words: body(signals(words)))
+    return let(_words_of(text), lambda words: body(signals(words)))
 
 
 def lines_of(text: Column) -> Column:
@@ -66,24 +69,44 @@ def lines_of(text: Column) -> Column:
     return F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S"))
 
 
+def _words_of(text: Column) -> Column:
+    """Splitting at one plain character spares the regular expression engine."""
+    others = WHITESPACE.replace(" ", "")
+    spaced = reduce(lambda so_far, blank: F.replace(so_far, F.lit(blank), F.lit(" ")), others, text)
+    return F.array_remove(F.split(spaced, " "), "")
+
+
+def _window(words: Column, start: Column) -> list[Column]:
+    return [words[start + n] for n in range(REPEAT_WINDOW)]
+
+
 def _repeated_words(words: Column) -> Column:
-    """Sorting brings equal windows together: all by their hash, and then the few suspects."""
+    """A text whose windows all hash differently repeats none, and needs no sorting."""
+
+    def count(hashes: Column) -> Column:
+        all_differ = F.size(F.array_distinct(hashes)) == F.size(hashes)
+        return F.when(all_differ, 0).otherwise(_words_in_equal_windows(words, hashes))
+
+    starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
+    return let(F.transform(starts, lambda start: F.hash(*_window(words, start))), count)
 
-    def window(start: Column) -> Column:
-        return F.concat_ws(" ", *(words[start + n] for n in range(REPEAT_WINDOW)))
 
-    def hash_and_start(start: Column) -> Column:
-        return F.shiftleft(F.hash(window(start)).cast("long"), 32) + start
+def _words_in_equal_windows(words: Column, hashes: Column) -> Column:
+    """Sorting brings equal windows together: all by their hash, and then the few suspects."""
+
+    def hash_and_start(window_hash: Column, start: Column) -> Column:
+        return F.shiftleft(window_hash.cast("long"), 32) + start
 
     def text_and_start(packed: Column) -> Column:
         start = packed.bitwiseAND(0x7FFFFFFF).cast("int")
-        return F.struct(window(start).alias("text"), start.alias("start"))
+        text = F.concat_ws(" ", *_window(words, start))
+        return F.struct(text.alias("text"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gaps = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
         return F.aggregate(gaps, F.lit(0), lambda n, gap: n + F.least(gap, F.lit(REPEAT_WINDOW)))
 
-    hashed = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), hash_and_start)
+    hashed = F.transform(hashes, hash_and_start)
     suspects = _recurring(hashed, lambda packed: F.shiftright(packed, 32))
     repeated = _recurring(F.transform(suspects, text_and_start), lambda entry: entry["text"])
     return let(F.sort_array(repeated["start"]), covered)
