@@ -13,9 +13,10 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, words_of
 from tests.support import bag_of
 from tillhouse.llm import bm25
-from tillhouse.llm.corpus import tokenizer_file
-from tillhouse.llm.packing import assemble_sequences, pack
+from tillhouse.llm.corpus import keyed, tokenizer_file
+from tillhouse.llm.packing import assemble_sequences, fill_windows, pack
 from tillhouse.llm.queries import packing_encoder
+from tillhouse.llm.retrieval import CorpusIndex
 from tillhouse.llm.tokens import DocumentEncoder
 
 
@@ -90,7 +91,61 @@ def test_the_index_scores_by_the_bm25_formula(spark):
 
     statistics = bm25.corpus_statistics(documents(spark, enumerate(texts)))
     postings = bm25.Postings.of(pa.array(texts))
-    index = bm25.ShardIndex(postings, statistics.idf, statistics.mean_length)
+    idf = statistics.idf[bm25.slots_of(postings.terms)]
+    queries = bm25.Queries(np.split(postings.terms[postings.numbers], postings.sizes.cumsum()[:-1]))
+    scores = bm25.ShardScorer(postings, idf, statistics.mean_length, queries).scores(np.arange(5))
     for query, terms in enumerate(bags):
         expected = [sum(weight(term, bag) for term in terms) for bag in bags]
-        assert index.scores(query) == pytest.approx(expected, rel=1e-5)
+        assert scores[:, query] == pytest.approx(expected, rel=1e-5)
+
+
+def zipf_texts(count: int) -> list[str]:
+    """Made-up texts of common and rare words, some copies and some without a neighbour."""
+    rng, words = random.Random(0), prose(0, 3000).split()
+    weights = [1 / rank for rank in range(1, len(words) + 1)]
+    texts = [" ".join(rng.choices(words, weights, k=rng.randint(5, 60))) for _ in range(count)]
+    return [*texts, *texts[:10], "", prose(1, 5, "0123456789")]
+
+
+def brute_force_scores(texts: list[str]) -> np.ndarray:
+    """The BM25 score of each text (column) for the distinct words of each text (row)."""
+    bags = [Counter(words_of(text)) for text in texts]
+    words = sorted(set().union(*bags))
+    counts = np.array([[bag[word] for word in words] for bag in bags])
+    having, lengths = np.count_nonzero(counts, axis=0), counts.sum(axis=1, keepdims=True)
+    idf = np.log(1 + (len(bags) - having + 0.5) / (having + 0.5))
+    weights = idf * counts * 2.2 / (counts + 1.2 * (0.25 + 0.75 * lengths / lengths.mean()))
+    return (counts > 0) @ weights.T
+
+
+def test_a_seed_gets_its_best_neighbours_from_all_shards(spark):
+    # Each text has a keyword of its own; the first shares one other word with each of the last ten.
+    texts = [f"{f'own{n} ' * 20}{f'shared{n}' if n >= 110 else 'common'}" for n in range(120)]
+    texts[0] = "own0 " * 20 + " ".join(f"shared{n}" for n in range(110, 120))
+    packed = pack(documents(spark, enumerate(texts)), packing_encoder(), shard_bytes=2000)
+    sequence = assemble_sequences(packed).where("array_contains(doc_ids, 0)").first()
+    assert sequence.doc_ids[:11] == [0, *range(110, 120)]
+
+
+@pytest.mark.parametrize("shard_bytes", [2000, 1 << 20])
+def test_rankings_are_those_of_brute_force(spark, shard_bytes):
+    texts = zipf_texts(300)
+    index = CorpusIndex(keyed(documents(spark, enumerate(texts))), shard_bytes)
+    assert index.shards == 1 or index.shards > 30
+    numbers = np.arange(len(texts))
+    offered = numbers % 7 > 0
+    rankings = index.search(numbers, offered, 40)
+    for scores, ranking in zip(brute_force_scores(texts) * offered, rankings, strict=True):
+        best, found = np.sort(scores[scores > 0])[::-1], ranking.documents
+        assert len(set(found)) == len(found) >= min(10, len(best))
+        assert scores[found] == pytest.approx(best[: len(found)], rel=1e-5)
+        assert not ranking.complete or len(found) == len(best)
+
+
+def test_a_seed_asks_again_until_its_window_is_full(spark):
+    texts = zipf_texts(100)
+    index = CorpusIndex(keyed(documents(spark, enumerate(texts))), 1 << 20)
+    lengths = np.array([len(text.split()) + 1 for text in texts])
+    expected, search = fill_windows(index, lengths, 300), index.search
+    index.search = lambda seeds, offered, depth: search(seeds, offered, 2)
+    assert fill_windows(index, lengths, 300) == expected

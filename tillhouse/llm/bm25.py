@@ -1,4 +1,4 @@
-"""BM25 retrieval over a corpus that is indexed in shards, with corpus-wide term statistics."""
+"""BM25 scores within one shard of an index, with corpus-wide term statistics."""
 
 from dataclasses import dataclass
 
@@ -8,14 +8,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, owners_of, ranges, run_offsets, word_hashes
-from tillhouse.llm.batches import map_blocks
+from tillhouse.llm.batches import map_blocks, slices
 
 K1, B = 1.2, 0.75
 # Document frequencies are counted in this many hashed slots, which bounds their broadcast.
 SLOT_BITS = 20
 
-# A posting has its document's number in these low bits, and its word's hash in the others.
-_DOCUMENT_BITS = np.uint64(24)
+# Weights are multiples of this, so that their sum is the same in any order.
+_QUANTUM = 2.0**-30
+# A term that more than this share of all pairs of query and document have is cheaper to score in a
+# matrix product than through its list. That many of the queries' terms are kept ready for it.
+_DENSE_SHARE, _DENSE_TERMS = 1 / 250, 4096
+_HITS_AT_ONCE = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -28,54 +32,97 @@ class Statistics:
 
 @dataclass(frozen=True)
 class Postings:
-    """Which terms some texts contain and how often, sorted by term and then by text."""
+    """Which terms some texts contain and how often, sorted by text and then by term.
+
+    ``numbers`` point into the sorted hashes ``terms``. A text has ``sizes`` postings and
+    ``lengths`` words.
+    """
 
     terms: np.ndarray
-    documents: np.ndarray
+    numbers: np.ndarray
     frequencies: np.ndarray
+    sizes: np.ndarray
     lengths: np.ndarray
 
     @classmethod
     def of(cls, texts: pa.Array) -> "Postings":
         """The postings of the words between ASCII white space, with A to Z in lower case."""
         words, offsets = word_hashes(texts)
-        keys = np.sort(words << _DOCUMENT_BITS | owners_of(offsets).view(np.uint64))
+        terms, numbers = np.unique(words, return_inverse=True)
+        keys = np.sort(owners_of(offsets) << 32 | numbers)
         runs = run_offsets(keys)
-        terms = keys[runs[:-1]] >> _DOCUMENT_BITS
-        documents = (keys[runs[:-1]] ^ terms << _DOCUMENT_BITS).view(np.int64)
-        return cls(terms.view(np.int64), documents, np.diff(runs), np.diff(offsets))
-
-    @property
-    def slots(self) -> np.ndarray:
-        """Where the statistics of each posting's term are."""
-        return self.terms & ((1 << SLOT_BITS) - 1)
-
-    def keywords(self, idf: np.ndarray) -> np.ndarray:
-        """The slot of each text's most characteristic term, by tf-idf; 0 without any."""
-        ranked = (self.frequencies * idf[self.slots] * 1000).astype(np.int64) << SLOT_BITS
-        best = np.zeros(len(self.lengths), np.int64)
-        np.maximum.at(best, self.documents, ranked | self.slots)
-        return best & ((1 << SLOT_BITS) - 1)
-
-
-class ShardIndex:
-    """The inverted index of one shard, in which each of its documents can be the query."""
-
-    def __init__(self, postings: Postings, idf: np.ndarray, mean_length: float):
-        damping = K1 * (1 - B + B * postings.lengths / max(mean_length, 1))
-        saturation = postings.frequencies / (postings.frequencies + damping[postings.documents])
-        self._impacts = idf[postings.slots] * (K1 + 1) * saturation
-        self._documents, self._size = postings.documents, len(postings.lengths)
-        self._lists = run_offsets(postings.terms)
-        by_document = np.sort(postings.documents << 32 | owners_of(self._lists))
-        self._own_terms = by_document & 0xFFFFFFFF
-        self._own_offsets = offsets_of(np.bincount(postings.documents, minlength=self._size))
-
-    def scores(self, query: int) -> np.ndarray:
-        """The BM25 score of every document for the distinct terms of document ``query``."""
-        terms = self._own_terms[self._own_offsets[query] : self._own_offsets[query + 1]]
-        hits = ranges(self._lists[terms], self._lists[terms + 1] - self._lists[terms])
-        return np.bincount(self._documents[hits], self._impacts[hits], minlength=self._size)
+        keys = keys[runs[:-1]]
+        sizes = np.bincount(keys >> 32, minlength=len(texts))
+        return cls(terms, keys & 0xFFFFFFFF, np.diff(runs), sizes, np.diff(offsets))
+
+    def places(self, documents: np.ndarray) -> np.ndarray:
+        """Where the postings of these texts are, end to end."""
+        return ranges(offsets_of(self.sizes)[documents], self.sizes[documents])
+
+
+class Queries:
+    """Some sets of terms, inverted: for each term, the queries that have it."""
+
+    def __init__(self, term_sets: list[np.ndarray]):
+        self.size, terms = len(term_sets), np.concatenate(term_sets)
+        numbers = np.arange(self.size, dtype=np.min_scalar_type(self.size))
+        self.askers = np.repeat(numbers, list(map(len, term_sets)))[np.argsort(terms)]
+        terms.sort()
+        self.lists = run_offsets(terms)
+        self.terms, counts = terms[self.lists[:-1]], np.diff(self.lists)
+        common = np.argsort(-counts, kind="stable")[:_DENSE_TERMS]
+        self.matrix_rows = np.full(len(counts), -1, np.int16)
+        self.matrix_rows[common] = np.arange(len(common))
+        self.matrix = np.zeros((len(common), self.size), bool)
+        askers = self.askers[ranges(self.lists[common], counts[common])]
+        self.matrix[owners_of(offsets_of(counts[common])), askers] = True
+
+
+class ShardScorer:
+    """Scores a shard's documents for ``queries``, given the ``idf`` of each of its terms."""
+
+    def __init__(self, postings: Postings, idf: np.ndarray, mean_length: float, queries: Queries):
+        self._postings, self._idf, self._queries = postings, idf, queries
+        self._damping = K1 * (1 - B + B * postings.lengths / max(mean_length, 1))
+        at = np.searchsorted(queries.terms, postings.terms)
+        asked = np.flatnonzero(at < len(queries.terms))
+        asked = asked[queries.terms[at[asked]] == postings.terms[asked]]
+        self._starts, self._counts = queries.lists[at], np.zeros(len(at), np.int64)
+        self._counts[asked] = queries.lists[at[asked] + 1] - self._starts[asked]
+        self._common = asked[queries.matrix_rows[at[asked]] >= 0]
+        self._matrix_rows = queries.matrix_rows[at[self._common]]
+
+    def scores(self, documents: np.ndarray) -> np.ndarray:
+        """The BM25 scores, with a row for each of ``documents`` and a column for each query."""
+        postings, queries = self._postings, self._queries
+        places, rows = postings.places(documents), owners_of(offsets_of(postings.sizes[documents]))
+        terms, frequencies = postings.numbers[places], postings.frequencies[places]
+        saturation = frequencies / (frequencies + self._damping[documents][rows])
+        weights = np.ceil(self._idf[terms] * saturation * ((K1 + 1) / _QUANTUM)) * _QUANTUM
+
+        having = np.bincount(terms, minlength=len(postings.terms))[self._common]
+        dense = having * self._counts[self._common] > _DENSE_SHARE * len(documents) * queries.size
+        columns = np.full(len(postings.terms), -1, np.int16)
+        columns[self._common[dense]] = np.arange(dense.sum())
+        columns, counts = columns[terms], self._counts[terms]
+        matrix, chosen = np.zeros((len(documents), dense.sum())), np.flatnonzero(columns >= 0)
+        matrix[rows[chosen], columns[chosen]] = weights[chosen]
+        scores = matrix @ queries.matrix[self._matrix_rows[dense]].astype(float)
+
+        rest = np.flatnonzero((columns < 0) & (counts > 0))
+        cells, starts = rows[rest] * queries.size, self._starts[terms[rest]]
+        counts, weights = counts[rest], weights[rest]
+        for first, end in slices(counts, _HITS_AT_ONCE):
+            n = counts[first:end]
+            hits = np.repeat(cells[first:end], n)
+            hits += queries.askers.take(ranges(starts[first:end], n))
+            np.add.at(scores.reshape(-1), hits, np.repeat(weights[first:end], n))
+        return scores
+
+
+def slots_of(terms: np.ndarray) -> np.ndarray:
+    """Where the statistics of these terms are."""
+    return terms.view(np.int64) & ((1 << SLOT_BITS) - 1)
 
 
 def corpus_statistics(texts: DataFrame) -> Statistics:
@@ -84,7 +131,7 @@ def corpus_statistics(texts: DataFrame) -> Statistics:
 
     def step(block: pa.RecordBatch):
         postings = Postings.of(block["text"])
-        counts = np.bincount(postings.slots, minlength=words_slot + 1)
+        counts = np.bincount(slots_of(postings.terms)[postings.numbers], minlength=words_slot + 1)
         counts[documents_slot], counts[words_slot] = len(block), postings.lengths.sum()
         yield np.flatnonzero(counts), counts[counts > 0]
 

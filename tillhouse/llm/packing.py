@@ -1,33 +1,35 @@
 """Packing documents into training sequences in which related documents stand together.
 
-The corpus is indexed for BM25 in shards of bounded size, and a document goes to the shard of its
-most characteristic term. There a seed document retrieves its best unused neighbours, which fill its
+A seed document retrieves, by BM25, its best unused neighbours from the whole corpus, which fill its
 window. The last of them is cut at the window's end, and its rest is the seed of the next window.
-So only the last sequence of a shard is ever short.
+Many windows are open at once. Their seeds are searched for together and then choose in turn, and a
+seed whose ranking the others have used up is searched for again.
+
+Texts and tokens stay on the executors, but a few numbers per document and piece are collected.
 """
 
+from array import array
+from dataclasses import dataclass, field
+
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of
-from tillhouse.llm.batches import map_blocks, map_groups
-from tillhouse.llm.bm25 import SLOT_BITS, Postings, ShardIndex, corpus_statistics
-from tillhouse.llm.corpus import keyed, parts_for
+from tillhouse.llm.batches import map_blocks
+from tillhouse.llm.corpus import broadcast_if_few, keyed, parts_for, store
+from tillhouse.llm.retrieval import CorpusIndex, Ranking
 from tillhouse.llm.tokens import DocumentEncoder
 from tillhouse.llm.word_merges import ID_TYPE
 
 WINDOW = 4096
 SHARD_BYTES = 4 << 20
 
-# Towards the size of a shard, each document counts as this many bytes more than it has.
-_DOCUMENT_OVERHEAD = 64
-_PIECE = (
-    "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long,"
-    " ids binary"
-)
+# What one search holds in memory: seeds, their terms, and the documents of all and of one ranking.
+# Seeds that do not fit, or that need more documents, take part in a later search.
+_SEARCH_SEEDS, _SEARCH_TERMS, _SEARCH_HITS = 2000, 4 << 20, 8 << 20
+_LEAST_DEPTH, _MOST_DEPTH = 1 << 10, 1 << 14
 
 
 def pack(
@@ -43,19 +45,22 @@ def pack(
     if window < 1:
         raise ValueError("A window must hold at least one token")
     rows = keyed(docs).select("row_id", "doc_id", "text")
-    statistics = corpus_statistics(rows)
-    idf = docs.sparkSession.sparkContext.broadcast(statistics.idf)
-    mean_length = statistics.mean_length
+    index = CorpusIndex(rows, shard_bytes)
 
-    def pack_shard(shard: pa.RecordBatch):
-        shard = shard.sort_by("row_id")
-        ids = encoder.encode(shard["text"])
-        lengths = np.array([len(packed) // ID_TYPE.itemsize for packed in ids])
-        index = ShardIndex(Postings.of(shard["text"]), idf.value, mean_length)
-        order = fill_windows(index, lengths, window)
-        return _cut_pieces(shard.take(order), [ids[i] for i in order], lengths[order], window)
+    def encode(block: pa.RecordBatch):
+        ids = encoder.encode(block["text"])
+        yield block["row_id"], block["doc_id"], [len(i) // ID_TYPE.itemsize for i in ids], ids
 
-    return map_groups(_assign_shards(rows, idf, shard_bytes), "shard", pack_shard, _PIECE)
+    schema = "row_id long, doc_id long, doc_tokens long, ids binary"
+    encoded = store(map_blocks(rows, encode, schema, SHARD_BYTES))
+    lengths = encoded.select("row_id", "doc_tokens").toArrow().sort_by("row_id")["doc_tokens"]
+    layout = fill_windows(index, lengths.to_numpy(), window)
+    index.close()
+    places = broadcast_if_few(store(docs.sparkSession.createDataFrame(layout)))
+    first, size = F.col("start") * ID_TYPE.itemsize + 1, F.col("length") * ID_TYPE.itemsize
+    ids = F.col("ids").substr(first.cast("int"), size.cast("int")).alias("ids")
+    columns = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", ids)
+    return encoded.join(places, "row_id").select(*columns)
 
 
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
@@ -67,65 +72,114 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     )
 
 
-def fill_windows(index: ShardIndex, lengths: np.ndarray, window: int) -> np.ndarray:
-    """The order in which a shard's documents, of these token counts, are laid into windows.
+def fill_windows(index: CorpusIndex, lengths: np.ndarray, window: int) -> pa.Table:
+    """Where the pieces of the index's documents, of these token counts, lie.
 
-    A seed that shares no term with any unused document hands over to the first of them.
-    """
-    unused = np.arange(1, len(lengths))
-    order, filled = [0], lengths[0]
-    while len(unused):
-        scores = index.scores(order[-1])[unused]
-        best_first = np.argsort(-scores, kind="stable")[: max(1, np.count_nonzero(scores))]
-        running = np.cumsum(lengths[unused[best_first]])
-        taken = best_first[: np.searchsorted(running, window - filled % window) + 1]
-        order.extend(unused[taken])
-        filled += running[len(taken) - 1]
-        unused = np.delete(unused, taken)
-    return np.array(order)
-
-
-def _assign_shards(rows: DataFrame, idf: Broadcast, shard_bytes: int) -> DataFrame:
-    """Add ``shard``. Each keyword gets a stretch of a line, as long as its documents together.
-
-    A document falls on a hashed point of its keyword's stretch, and the line is cut evenly. So the
-    documents of a rare keyword stay together, and those of a hot one fill as many shards as needed.
+    No more sequences are short than the index has shards. The sequences are numbered in as many
+    shards of about equal size, which the upper 32 bits of ``sequence_id`` name.
     """
-
-    def weigh(block: pa.RecordBatch):
-        yield Postings.of(block["text"]).keywords(idf.value), block["size"]
-
-    sized = rows.select("text", (F.octet_length("text") + _DOCUMENT_OVERHEAD).alias("size"))
-    weighed = map_blocks(sized, weigh, "keyword int, size long")
-    keywords, sizes = weighed.groupBy("keyword").agg(F.sum("size")).toArrow().columns
-    stretches = np.zeros(1 << SLOT_BITS, np.int64)
-    stretches[keywords.to_numpy()] = sizes.to_numpy()
-    bounds = rows.sparkSession.sparkContext.broadcast(offsets_of(stretches))
-    even_bytes = parts_for(stretches.sum(), parts_for(stretches.sum(), shard_bytes))
-
-    def route(block: pa.RecordBatch):
-        keyword = Postings.of(block["text"]).keywords(idf.value)
-        start, end = bounds.value[keyword], bounds.value[keyword + 1]
-        shards = (start + block["lot"].to_numpy() % (end - start)) // even_bytes
-        yield shards, block["row_id"], block["doc_id"], block["text"]
-
-    drawn = rows.withColumn("lot", F.xxhash64("row_id"))
-    return map_blocks(drawn, route, "shard long, row_id long, doc_id long, text string")
-
-
-def _cut_pieces(shard: pa.RecordBatch, ids: list[bytes], lengths: np.ndarray, window: int):
-    """Cut a shard's documents, laid end to end, at the end of every window."""
-    doc_starts, stream = offsets_of(lengths), b"".join(ids)
-    cuts = np.union1d(doc_starts, np.arange(0, doc_starts[-1], window))
-    owners = np.searchsorted(doc_starts, cuts[:-1], side="right") - 1
-    sequences, offsets = np.divmod(cuts[:-1], window)
-    byte_cuts = (cuts * ID_TYPE.itemsize).tolist()
-    return (
-        shard["doc_id"].take(owners),
-        cuts[:-1] - doc_starts[owners],
-        np.diff(cuts),
-        lengths[owners],
-        shard["shard"][0].as_py() << 32 | sequences,
-        offsets,
-        [stream[start:end] for start, end in zip(byte_cuts, byte_cuts[1:])],
+    layout, depth = _Layout(lengths, index.linked, window), _LEAST_DEPTH
+    # A single shard is searched without a Spark job, so that batches of seeds would save nothing.
+    most_open = _SEARCH_SEEDS if index.shards > 1 else 1
+    windows: list[_Window] = []
+    while layout.unused.any() or len(windows) > index.shards:
+        # Fewer windows stay open as the documents run out, so that each can still be filled.
+        wanted = max(index.shards, layout.windows_to_fill(windows) // 3)
+        windows = layout.resize(windows, min(wanted, most_open))
+        seeds = np.array([one.seed for one in windows[: _SEARCH_HITS // depth]], np.int64)
+        seeds = seeds[: np.searchsorted(np.cumsum(index.sizes[seeds]), _SEARCH_TERMS) + 1]
+        rankings = index.search(seeds, layout.unused, depth)
+        unserved = sum(not layout.fill(one, ranking) for one, ranking in zip(windows, rankings))
+        windows = windows[len(seeds) :] + windows[: len(seeds)]
+        if unserved > len(seeds) / 8:
+            depth = min(2 * depth, _MOST_DEPTH)
+        elif not unserved:
+            depth = max(depth // 2, _LEAST_DEPTH)
+    for one in windows:
+        layout.close(one)
+
+    documents, starts, sizes, offsets, sequences = np.asarray(layout.pieces).reshape(-1, 5).T
+    shards = (offsets_of(sizes)[:-1] - offsets) // parts_for(sizes.sum(), index.shards)
+    return pa.table(
+        [index.row_ids[documents], starts, sizes, shards << 32 | sequences, offsets],
+        ["row_id", "start", "length", "sequence_id", "offset"],
     )
+
+
+@dataclass
+class _Window:
+    """An open sequence. A piece is its document, start, length and offset."""
+
+    seed: int = 0
+    filled: int = 0
+    pieces: list[tuple[int, int, int, int]] = field(default_factory=list)
+
+
+class _Layout:
+    """Which documents are unused, and the pieces of closed windows with their sequence's number."""
+
+    def __init__(self, lengths: np.ndarray, linked: np.ndarray, size: int):
+        self.unused, self.pieces = np.ones(len(lengths), bool), array("q")
+        self._lengths, self._left, self._linked, self._size = lengths, lengths.copy(), linked, size
+        self._sequences = self._first_unused = 0
+
+    def windows_to_fill(self, windows: list[_Window]) -> int:
+        """About how many more need a search. Those that one document covers need none."""
+        tokens = int(np.minimum(self._left, self._size).sum()) + sum(w.filled for w in windows)
+        return tokens // self._size
+
+    def resize(self, windows: list[_Window], wanted: int) -> list[_Window]:
+        """Open windows, or give up those with the fewest pieces, which are then on offer again."""
+        if len(windows) > wanted:
+            windows = sorted(windows, key=lambda window: -len(window.pieces))
+        for window in windows[wanted:]:
+            for document, _, length, _ in window.pieces:
+                self.unused[document], self._left[document] = True, length
+                self._first_unused = min(self._first_unused, document)
+        kept = windows[:wanted]
+        while len(kept) < wanted and self._start_anew(window := _Window()):
+            kept.append(window)
+        return kept
+
+    def fill(self, window: _Window, ranking: Ranking) -> bool:
+        """Add the seed's best unused neighbours. False if it needs more than ``ranking`` has."""
+        found = ranking.documents[self.unused[ranking.documents]]
+        needed = np.searchsorted(np.cumsum(self._left[found]), self._size - window.filled) + 1
+        taken = found[:needed].tolist()
+        for document in taken:
+            self._lay(window, document)
+        if len(taken) < needed and not ranking.complete:
+            return False
+        if taken:
+            window.seed = taken[-1]
+        else:
+            self._start_anew(window)
+        return True
+
+    def close(self, window: _Window) -> None:
+        for piece in window.pieces:
+            self.pieces.extend((*piece, self._sequences))
+        self._sequences += bool(window.pieces)
+        window.filled, window.pieces = 0, []
+
+    def _start_anew(self, window: _Window) -> bool:
+        """Hand over to the first unused document, and on past those that can have no neighbour."""
+        started = False
+        for document in range(self._first_unused, len(self.unused)):
+            self._first_unused = document + 1
+            if self.unused[document]:
+                self._lay(window, document)
+                window.seed, started = document, True
+                if self._linked[document]:
+                    break
+        return started
+
+    def _lay(self, window: _Window, document: int) -> None:
+        end = int(self._lengths[document])
+        start = end - int(self._left[document])
+        self.unused[document], self._left[document] = False, 0
+        while length := min(end - start, self._size - window.filled):
+            window.pieces.append((document, start, length, window.filled))
+            start, window.filled = start + length, window.filled + length
+            if window.filled == self._size:
+                self.close(window)
