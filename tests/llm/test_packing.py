@@ -13,6 +13,7 @@ from tokenizers import Tokenizer
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, words_of
 from tests.support import bag_of
 from tillhouse.llm import bm25
+from tillhouse.llm.arrays import word_hashes
 from tillhouse.llm.corpus import keyed, tokenizer_file
 from tillhouse.llm.packing import assemble_sequences, fill_windows, pack
 from tillhouse.llm.queries import packing_encoder
@@ -89,9 +90,9 @@ def test_the_index_scores_by_the_bm25_formula(spark):
         idf = math.log(1 + (len(bags) - having + 0.5) / (having + 0.5))
         return idf * bag[term] * 2.2 / (bag[term] + 1.2 * (0.25 + 0.75 * bag.total() / mean_length))
 
-    statistics = bm25.corpus_statistics(documents(spark, enumerate(texts)))
-    postings = bm25.Postings.of(pa.array(texts))
-    idf = statistics.idf[bm25.slots_of(postings.terms)]
+    index = CorpusIndex(keyed(documents(spark, enumerate(texts))), 1 << 20)
+    statistics, shard = index._statistics, index._only_shard
+    postings, idf = shard.postings, statistics.idf(shard.containing)
     queries = bm25.Queries(np.split(postings.terms[postings.numbers], postings.sizes.cumsum()[:-1]))
     scores = bm25.ShardScorer(postings, idf, statistics.mean_length, queries).scores(np.arange(5))
     for query, terms in enumerate(bags):
@@ -149,3 +150,15 @@ def test_a_seed_asks_again_until_its_window_is_full(spark):
     expected, search = fill_windows(index, lengths, 300), index.search
     index.search = lambda seeds, offered, depth: search(seeds, offered, 2)
     assert fill_windows(index, lengths, 300) == expected
+
+
+@pytest.mark.parametrize("shard_bytes", [1000, 1 << 20])
+def test_a_rare_word_keeps_its_weight_beside_a_common_one_of_like_hash(spark, shard_bytes):
+    words = [f"w{n}" for n in range(5000)]
+    low_bits = word_hashes(pa.array(words))[0] % (1 << 20)
+    twice = Counter(low_bits.tolist()).most_common(1)[0][0]
+    rare, common = (words[n] for n in np.flatnonzero(low_bits == twice)[:2])
+    texts = [f"{rare} middling", *[common] * 30, *["middling"] * 3, rare]
+    packed = pack(documents(spark, enumerate(texts)), packing_encoder(), shard_bytes=shard_bytes)
+    sequence = assemble_sequences(packed).where("array_contains(doc_ids, 0)").first()
+    assert sequence.doc_ids[:5] == [0, 34, 31, 32, 33]

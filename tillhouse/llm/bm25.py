@@ -4,15 +4,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillhouse.llm.arrays import offsets_of, owners_of, ranges, run_offsets, word_hashes
-from tillhouse.llm.batches import map_blocks, slices
+from tillhouse.llm.batches import slices
 
 K1, B = 1.2, 0.75
-# Document frequencies are counted in this many hashed slots, which bounds their broadcast.
-SLOT_BITS = 20
 
 # Weights are multiples of this, so that their sum is the same in any order.
 _QUANTUM = 2.0**-30
@@ -24,11 +20,15 @@ _HITS_AT_ONCE = 1 << 16
 
 @dataclass(frozen=True)
 class Statistics:
-    """The inverse document frequency of each slot of terms, and the mean words per document."""
+    """The number of documents in the corpus, and their mean number of words."""
 
-    idf: np.ndarray
+    documents: int
     mean_length: float
 
+    def idf(self, containing: np.ndarray) -> np.ndarray:
+        """The inverse document frequency of terms that so many documents contain."""
+        return np.log1p((self.documents - containing + 0.5) / (containing + 0.5))
+
 
 @dataclass(frozen=True)
 class Postings:
@@ -118,28 +118,3 @@ class ShardScorer:
             hits += queries.askers.take(ranges(starts[first:end], n))
             np.add.at(scores.reshape(-1), hits, np.repeat(weights[first:end], n))
         return scores
-
-
-def slots_of(terms: np.ndarray) -> np.ndarray:
-    """Where the statistics of these terms are."""
-    return terms.view(np.int64) & ((1 << SLOT_BITS) - 1)
-
-
-def corpus_statistics(texts: DataFrame) -> Statistics:
-    """Count over the ``text`` of all rows, which must not be null."""
-    documents_slot, words_slot = 1 << SLOT_BITS, (1 << SLOT_BITS) + 1
-
-    def step(block: pa.RecordBatch):
-        postings = Postings.of(block["text"])
-        counts = np.bincount(slots_of(postings.terms)[postings.numbers], minlength=words_slot + 1)
-        counts[documents_slot], counts[words_slot] = len(block), postings.lengths.sum()
-        yield np.flatnonzero(counts), counts[counts > 0]
-
-    per_block = map_blocks(texts.select("text"), step, "slot int, n long", 8 << 20)
-    slots, sums = per_block.groupBy("slot").agg(F.sum("n")).toArrow().columns
-    counts = np.zeros(words_slot + 1)
-    counts[slots.to_numpy()] = sums.to_numpy()
-    documents, words = counts[documents_slot:]
-    containing = np.minimum(counts[:documents_slot], documents)
-    idf = np.log1p((documents - containing + 0.5) / (containing + 0.5))
-    return Statistics(idf.astype(np.float32), words / max(documents, 1))

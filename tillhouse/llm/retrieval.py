@@ -3,6 +3,9 @@
 Every query goes, with all its terms, to every shard of the index. The shards' best documents are
 merged, and the ranking is handed on only as far down as no shard can hold a better document.
 The work is therefore the product of the queries and the documents on offer.
+
+Terms are known by 64-bit hashes. A shard sends its terms' document counts to the tasks that own
+those hashes and keeps the totals that come back, so the vocabulary is never held in one place.
 """
 
 import math
@@ -16,9 +19,9 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.arrays import offsets_of, owners_of
+from tillhouse.llm.arrays import offsets_of, owners_of, run_offsets
 from tillhouse.llm.batches import Columns, map_blocks, map_groups, to_lists
-from tillhouse.llm.bm25 import Postings, Queries, ShardScorer, corpus_statistics, slots_of
+from tillhouse.llm.bm25 import Postings, Queries, ShardScorer, Statistics
 from tillhouse.llm.corpus import parts_for, store
 from tillhouse.storage.workspace import release
 
@@ -29,7 +32,7 @@ _QUERIES_PER_MERGE = 32
 _COUNTS = ("numbers", "frequencies", "sizes", "lengths")
 _SHARD = (
     "shard long, row_ids array<long>, terms binary, numbers binary, frequencies binary,"
-    " sizes binary, lengths binary"
+    " sizes binary, lengths binary, words long"
 )
 # A hit has its score, as a 32-bit float, above these bits and its document's complement in them.
 # So the better hit is the larger number, and 0 stands for none.
@@ -48,22 +51,23 @@ class Ranking:
 class _Shard:
     documents: np.ndarray
     postings: Postings
-    idf: np.ndarray
+    containing: np.ndarray
 
     @classmethod
     def from_row(cls, rows: pa.RecordBatch | pa.Table, row: int, row_ids: np.ndarray) -> "_Shard":
         documents = np.searchsorted(row_ids, rows["row_ids"][row].values.to_numpy())
-        idf = np.frombuffer(rows["idf"][row].as_py(), np.float32)
-        return cls(documents, _read_postings(rows, row), idf)
+        containing = _unpack(rows["containing"][row], np.uint32)
+        return cls(documents, _read_postings(rows, row), containing)
 
     def terms_of(self, documents: np.ndarray) -> list[np.ndarray]:
         own, postings = np.searchsorted(self.documents, documents), self.postings
         terms = postings.terms[postings.numbers[postings.places(own)]]
         return np.split(terms, offsets_of(postings.sizes[own])[1:])[:-1]
 
-    def best(self, queries: Queries, offered: np.ndarray, mean_length: float, n: int) -> np.ndarray:
+    def best(self, queries: Queries, offered: np.ndarray, corpus: Statistics, n: int) -> np.ndarray:
         """A row of the ``n`` best hits for each query, in no order."""
-        scorer = ShardScorer(self.postings, self.idf, mean_length, queries)
+        idf = corpus.idf(self.containing)
+        scorer = ShardScorer(self.postings, idf, corpus.mean_length, queries)
         own, best = np.flatnonzero(offered[self.documents]), np.zeros((queries.size, n), np.int64)
         for part in np.array_split(own, parts_for(len(own), _DOCUMENTS_AT_ONCE)):
             hits = np.empty((queries.size, len(part) + n), "<i8")
@@ -86,14 +90,13 @@ class CorpusIndex:
         self._context = rows.sparkSession.sparkContext
         size = rows.agg(F.sum(F.octet_length("text") + _DOCUMENT_OVERHEAD)).first()[0]
         self.shards = parts_for(size, shard_bytes)
-        self._table, self._mean_length = _build(rows, self.shards)
+        self._table, self._statistics = _build(rows, self.shards)
         ids = self._table.select(F.explode("row_ids")).toArrow()
         self.row_ids = np.sort(ids[0].to_numpy())
         self._row_ids = self._context.broadcast(self.row_ids)
-        lone_idf = np.float32(np.log1p((len(ids) - 0.5) / 1.5))
 
         def describe(shard: _Shard):
-            sizes, shared = shard.postings.sizes, shard.idf[shard.postings.numbers] < lone_idf
+            sizes, shared = shard.postings.sizes, shard.containing[shard.postings.numbers] > 1
             links = np.bincount(owners_of(offsets_of(sizes))[shared], minlength=len(sizes))
             yield shard.documents, sizes, links > 0
 
@@ -109,15 +112,15 @@ class CorpusIndex:
         if self.shards == 1:
             shard = self._only_shard
             queries = Queries(shard.terms_of(seeds))
-            return _merge([shard.best(queries, offered, self._mean_length, depth)], depth)
+            return _merge([shard.best(queries, offered, self._statistics, depth)], depth)
 
         request = self._context.broadcast((Queries(self._terms_of(seeds)), offered))
         # Documents are dealt by hash, so a shard seldom has more than this many of the best.
-        share, mean_length = depth / self.shards, self._mean_length
+        share, statistics = depth / self.shards, self._statistics
         n = min(depth, math.ceil(share + 3 * math.sqrt(share)) + 2)
 
         def ask(shard: _Shard):
-            best = shard.best(*request.value, mean_length, n)
+            best = shard.best(*request.value, statistics, n)
             firsts = range(0, len(best), _QUERIES_PER_MERGE)
             yield firsts, [best[first : first + _QUERIES_PER_MERGE].tobytes() for first in firsts]
 
@@ -163,10 +166,8 @@ class CorpusIndex:
         return map_blocks(self._table, run, schema, sized_by="terms")
 
 
-def _build(rows: DataFrame, shards: int) -> tuple[DataFrame, float]:
-    """A stored row for each shard, and the mean words per document."""
-    statistics = corpus_statistics(rows)
-    idf = rows.sparkSession.sparkContext.broadcast(statistics.idf)
+def _build(rows: DataFrame, shards: int) -> tuple[DataFrame, Statistics]:
+    """A stored row for each shard, with the corpus's number of documents containing each term."""
 
     def index(shard: pa.RecordBatch):
         shard = shard.sort_by("row_id")
@@ -174,11 +175,47 @@ def _build(rows: DataFrame, shards: int) -> tuple[DataFrame, float]:
         terms = np.diff(postings.terms, prepend=np.uint64(0))
         counts = (getattr(postings, name).astype(np.uint32) for name in _COUNTS)
         packed = ([_pack(values)] for values in (terms, *counts))
-        own_idf = [idf.value[slots_of(postings.terms)].tobytes()]
-        return shard["shard"][:1], to_lists(shard["row_id"], [0, len(shard)]), *packed, own_idf
+        row_ids = to_lists(shard["row_id"], [0, len(shard)])
+        return shard["shard"][:1], row_ids, *packed, [postings.lengths.sum()]
+
+    def ask(block: pa.RecordBatch):
+        for row, shard in enumerate(block["shard"].to_pylist()):
+            postings = _read_postings(block, row)
+            counts = np.bincount(postings.numbers).astype(np.uint32)
+            owners = (postings.terms >> 32) * np.uint64(shards) >> 32
+            bounds = run_offsets(owners)
+            parts = list(map(slice, bounds[:-1], bounds[1:]))
+            packed = ([_pack(each[part]) for part in parts] for each in (postings.terms, counts))
+            yield [shard] * len(parts), owners[bounds[:-1]], *packed
 
     dealt = rows.select("row_id", "text", F.pmod(F.xxhash64("row_id"), shards).alias("shard"))
-    return store(map_groups(dealt, "shard", index, f"{_SHARD}, idf binary")), statistics.mean_length
+    indexed = store(map_groups(dealt, "shard", index, _SHARD))
+    sums = indexed.agg(F.sum(F.size("row_ids")), F.sum("words")).first()
+    documents, words = (value or 0 for value in sums)
+
+    address = "shard long, owner int"
+    asked = map_blocks(indexed, ask, f"{address}, terms binary, counts binary", sized_by="terms")
+    answers = store(map_groups(asked, "owner", _add_up, f"{address}, counts binary"))
+    together = indexed.groupBy("shard").cogroup(answers.groupBy("shard"))
+    counted = together.applyInArrow(_attach_totals, f"{_SHARD}, containing binary")
+    statistics = Statistics(documents, words / max(documents, 1))
+    return store(counted, spent=[indexed, answers]), statistics
+
+
+def _add_up(asked: pa.RecordBatch):
+    """The totals of each asking shard's terms, in the order asked."""
+    terms = [_unpack(packed, np.uint64) for packed in asked["terms"]]
+    counts = np.concatenate([_unpack(packed, np.uint32) for packed in asked["counts"]])
+    _, numbers = np.unique(np.concatenate(terms), return_inverse=True)
+    totals = np.bincount(numbers, counts).astype(np.uint32)
+    answers = np.split(totals[numbers], offsets_of(list(map(len, terms)))[1:-1])
+    return asked["shard"], asked["owner"], list(map(_pack, answers))
+
+
+def _attach_totals(shard: pa.Table, answers: pa.Table) -> pa.Table:
+    parts = [_unpack(packed, np.uint32) for packed in answers.sort_by("owner")["counts"]]
+    totals = np.concatenate([np.zeros(0, np.uint32), *parts])
+    return shard.append_column("containing", pa.array([_pack(totals)]))
 
 
 def _merge(hits_by_shard: list[np.ndarray], depth: int) -> list[Ranking]:
