@@ -2,6 +2,7 @@
 
 import math
 import random
+import weakref
 from collections import Counter, defaultdict
 from itertools import accumulate
 
@@ -162,3 +163,19 @@ def test_a_rare_word_keeps_its_weight_beside_a_common_one_of_like_hash(spark, sh
     packed = pack(documents(spark, enumerate(texts)), packing_encoder(), shard_bytes=shard_bytes)
     sequence = assemble_sequences(packed).where("array_contains(doc_ids, 0)").first()
     assert sequence.doc_ids[:5] == [0, 34, 31, 32, 33]
+
+
+def test_rankings_are_let_go_before_the_next_search(spark):
+    texts = zipf_texts(100)
+    index = CorpusIndex(keyed(documents(spark, enumerate(texts))), 1 << 20)
+    search, earlier = index.search, []
+
+    def watched_search(*request):
+        assert all(ranking() is None for ranking in earlier)
+        rankings = search(*request)
+        earlier.extend(map(weakref.ref, rankings))
+        return rankings
+
+    index.search = watched_search
+    fill_windows(index, np.array([len(text.split()) + 1 for text in texts]), 300)
+    assert len(earlier) > 1
