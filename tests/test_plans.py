@@ -13,7 +13,7 @@ from tillhouse.commands import QUERIES, STREAMS
 from tillhouse.functions.clock import on_days
 from tillhouse.marts.countries import sales_by_country
 from tillhouse.operators.cleaning import exclude_cancelled
-from tillhouse.operators.joins import look_up
+from tillhouse.operators.joins import look_up, salted_join
 from tillhouse.operators.ordering import top_per_group
 from tillhouse.parallel import side_by_side
 from tillhouse.plans.silver import write_silver
@@ -109,3 +109,10 @@ def test_a_hot_key_is_split_even_between_aggregations(split_spark, how):
     totals = joined.groupBy("key").agg(F.max(F.col("v") + F.col("count")))
     assert len(totals.collect()) == 10_000
     assert "skew=true" in plan_of(totals)
+
+
+def test_the_copies_of_a_salted_join_are_never_broadcast(spark):
+    rows = spark.range(5000).selectExpr("id % 10 AS key", "id AS buyer")
+    joined = salted_join(rows, spark.range(10).toDF("key"), "key", "buyer", 64)
+    assert len(joined.collect()) == 5000
+    assert "Broadcast" not in plan_of(joined)

@@ -38,7 +38,8 @@ def salted_join(
     """An inner join that deals each key's ``rows`` out over ``copies`` of its ``per_key`` row."""
     salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), F.lit(copies)))
     copied = per_key.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    return salted.join(copied, [key, "_salt"]).drop("_salt")
+    # Spark's size estimate leaves the copies out, and would have it broadcast them all.
+    return salted.join(copied.hint("merge"), [key, "_salt"]).drop("_salt")
 
 
 def attach_scalars(rows: DataFrame, one_row: DataFrame) -> DataFrame:
