@@ -11,6 +11,7 @@ from tillhouse.functions import column, lines, quoted
 from tillhouse.functions.clock import wall_time
 from tillhouse.functions.money import line_amount
 from tillhouse.functions.names import normalize_name
+from tillhouse.operators.lots import LOT, draw_lots
 from tillhouse.schema import (
     ANONYMOUS_CUSTOMER,
     BUSINESS_COLUMNS,
@@ -22,6 +23,9 @@ from tillhouse.schema import (
     ColumnMapping,
 )
 
+# A day's invoices are counted in this many shares, so that a busy day can fill several tasks.
+_CELLS_PER_DAY = 8
+
 
 def add_lineage(rows: DataFrame, run_time: datetime, source_file: Column) -> DataFrame:
     """Record when each row was loaded and from which file."""
@@ -110,6 +114,24 @@ def deduplicate(
     )
 
 
+def deduplicate_by_day(
+    rows: DataFrame, keys: Sequence[str] | None = None, counters: Sequence[str] = ()
+) -> DataFrame:
+    """:func:`deduplicate` for lines, leaving a bounded number of consecutive days' in each task.
+
+    They can be written by month without another shuffle. ``keys`` include the business columns,
+    and the lines are counted right away. Where an invoice or a repeated line would swamp a task,
+    copies merge before the shuffle and the rest is spread.
+    """
+    day = F.expr("bigint(nvl(unix_date(to_date(invoicedate)), 0))")
+    cell = day * _CELLS_PER_DAY + F.pmod(F.hash("invoice"), _CELLS_PER_DAY)
+    lots, keys = draw_lots(rows, cell, BUSINESS_COLUMNS), keys and [*keys, LOT]
+    numbered = lots.ordinary
+    if lots.crowded is not None:
+        numbered = numbered.unionByName(deduplicate(lots.crowded, keys, counters))
+    return deduplicate(lots.deal(numbered), keys, counters).drop(LOT)
+
+
 def deduplicate_across_files(bronze: DataFrame) -> DataFrame:
     """Each cleaned line once with its earliest lineage, its ``copies`` and its ``files``."""
     cleaned = clean_lines(bronze).withColumn("copies", F.lit(1))
@@ -147,16 +169,21 @@ def enrich(cleaned: DataFrame) -> DataFrame:
 
 
 def silver_lines(
-    bronze: DataFrame, across_files: bool = False, counters: Sequence[str] = ()
+    bronze: DataFrame,
+    across_files: bool = False,
+    counters: Sequence[str] = (),
+    by_day: bool = False,
 ) -> DataFrame:
     """Bronze cleaned, deduplicated and enriched; ``counters`` are as in :func:`deduplicate`.
 
     Filling comes first, so rows that differ only in a null and its stand-in merge. Lineage
     counts, so a line that two files delivered stays twice, unless ``across_files`` is set.
     A cancellation with a negative quantity is invalid and is never netted against its sale.
+    With ``by_day``, the lines are laid out as by :func:`deduplicate_by_day`.
     """
     keys = BUSINESS_COLUMNS if across_files else None
-    return enrich(deduplicate(clean_lines(bronze), keys, counters))
+    merge = deduplicate_by_day if by_day else deduplicate
+    return enrich(merge(clean_lines(bronze), keys, counters))
 
 
 def exclude_cancelled(silver: DataFrame) -> DataFrame:

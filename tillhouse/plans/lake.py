@@ -73,7 +73,7 @@ class Lake:
     def silver(self) -> Table:
         """The cleaned lines, by month of sale. In order of time, they take a quarter less space."""
         table = self.table("silver", "silver/lines", SILVER_SCHEMA, MONTH_COLUMNS)
-        return replace(table, sort_by=("invoicedate",))
+        return replace(table, sort_by=("invoicedate", "invoice"))
 
     @property
     def copied(self) -> Table:

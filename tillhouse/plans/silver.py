@@ -38,8 +38,9 @@ def write_silver(
     bronze: DataFrame, silver: Table, run_time: datetime, across_files: bool = False
 ) -> Write:
     """Overwrite ``silver`` with the cleaned lines of either shape of bronze, few files a month."""
-    lines = stamp_layer(counted_silver_lines(bronze, across_files), "silver", run_time)
-    return silver.overwrite(lines, run_time, metrics=[F.expr(count) for count in FUNNEL_COUNTS])
+    lines = stamp_layer(counted_silver_lines(bronze, across_files, by_day=True), "silver", run_time)
+    counts = [F.expr(count) for count in FUNNEL_COUNTS]
+    return silver.overwrite(lines, run_time, metrics=counts, rebalance=False)
 
 
 def build_silver(

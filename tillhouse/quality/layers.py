@@ -29,10 +29,13 @@ class LayerTable(NamedTuple):
     revenue_column: str | None
 
 
-def counted_silver_lines(bronze: DataFrame, across_files: bool = False) -> DataFrame:
+def counted_silver_lines(
+    bronze: DataFrame, across_files: bool = False, by_day: bool = False
+) -> DataFrame:
     """Silver lines that remember how many bronze rows, and anonymous ones, each stands for."""
     counters = {"_copies": F.lit(1), "_anonymous": F.col("customer_id").isNull().cast("int")}
-    return silver_lines(conform_bronze(bronze).withColumns(counters), across_files, list(counters))
+    counted = conform_bronze(bronze).withColumns(counters)
+    return silver_lines(counted, across_files, list(counters), by_day)
 
 
 def cleaning_funnel(bronze: DataFrame) -> DataFrame:
