@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import RUN_TIME, bag_of, frame_of, line, plan_of, rows_of
+from tillhouse.marts.products import product_metrics
 from tillhouse.operators import cleaning, lots
 from tillhouse.plans import silver
 from tillhouse.quality.layers import counted_silver_lines
@@ -56,3 +57,13 @@ def test_silver_is_written_with_one_shuffle_and_in_few_files(bronze, lake, plans
     assert written.rows == cleaning.silver_lines(bronze).count()
     assert [len(re.findall(r"\bExchange", plan)) for plan in plans] == [1]
     assert list(lake.silver.file_counts().values()) == [1, 1, 1]
+
+
+def test_product_measures_take_one_shuffle_unless_a_product_is_too_large(bronze, monkeypatch):
+    sales = cleaning.add_line_total(cleaning.purchase_lines(bronze))
+    gathered = product_metrics(sales)
+    assert len(re.findall(r"\bExchange", plan_of(gathered))) == 1
+    monkeypatch.setattr(lots, "MAX_LOT_ROWS", 9)
+    spread = product_metrics(sales)
+    assert "Union" in plan_of(spread)
+    assert spread.dtypes == gathered.dtypes and bag_of(spread) == bag_of(gathered)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.money import TICKS_PER_CENT, from_cents, money_per, sum_cents, to_ticks
 from tillhouse.operators.distribution import add_ranks
 from tillhouse.operators.joins import join_null_safe
+from tillhouse.operators.lots import LOT, draw_lots
 from tillhouse.schema import BIGINT, DOUBLE, INT, TEXT
 
 COLUMN_TYPES = {
@@ -23,13 +24,36 @@ COLUMN_TYPES = {
 QUANTITY_RANK = {"rank_by_quantity": "total_quantity_sold"}
 REVENUE_RANK = {"rank_by_revenue": "total_revenue"}
 _PRODUCT = ("stockcode", "description")
+_PRODUCT_CELLS = 8192
 
 
 def product_metrics(sales: DataFrame) -> DataFrame:
     """Sales measures per stock code and exact description, so a renamed code has several rows.
 
-    ``avg_price`` is the plain mean over lines, not weighted by quantity. Counting invoices and
-    buyers shuffles about one row per line each, so the wide sums are kept out of that shuffle.
+    ``avg_price`` is the plain mean over lines, not weighted by quantity. The lines are counted
+    right away. They are then shuffled once, except those of products too large for one task.
+    """
+    lines = sales.select(
+        *_PRODUCT, "invoice", "customer_id", "country", "quantity", "price", "line_total"
+    )
+    lots = draw_lots(lines, F.pmod(F.xxhash64(*_PRODUCT), _PRODUCT_CELLS), _PRODUCT)
+    products = lots.deal(lots.ordinary).groupBy(*_PRODUCT, LOT)
+    metrics = products.agg(
+        F.sum("quantity").alias("total_quantity_sold"),
+        from_cents(sum_cents()).alias("total_revenue"),
+        F.expr("bigint(size(collect_set(invoice))) AS times_purchased"),
+        F.expr("bigint(size(collect_set(customer_id))) AS unique_buyers"),
+        money_per(F.sum(to_ticks("price")), F.count("*") * TICKS_PER_CENT).alias("avg_price"),
+        F.expr("bigint(size(collect_set(country))) AS countries_sold"),
+    ).drop(LOT)
+    return metrics if lots.crowded is None else metrics.unionByName(_spread_metrics(lots.crowded))
+
+
+def _spread_metrics(sales: DataFrame) -> DataFrame:
+    """The same measures, without gathering any product's lines in one task.
+
+    Counting invoices and buyers shuffles about one row per line each, so the wide sums are kept
+    out of that shuffle.
     """
     by_country = sales.groupBy(*_PRODUCT, "country").agg(
         F.count("*").alias("lines"),
