@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import RUN_TIME, bag_of, frame_of, line, plan_of, rows_of
 from tillhouse.marts.products import product_metrics
-from tillhouse.operators import cleaning, lots
+from tillhouse.operators import cleaning, joins, lots
 from tillhouse.plans import silver
 from tillhouse.quality.layers import counted_silver_lines
 
@@ -67,3 +67,13 @@ def test_product_measures_take_one_shuffle_unless_a_product_is_too_large(bronze,
     spread = product_metrics(sales)
     assert "Union" in plan_of(spread)
     assert spread.dtypes == gathered.dtypes and bag_of(spread) == bag_of(gathered)
+
+
+@pytest.mark.parametrize(("max_words", "most"), [(1000, 600), (1, 5000)])
+def test_splitting_by_keys_loses_no_row_even_with_a_full_filter(split_spark, max_words, most):
+    stored = split_spark.range(5000).selectExpr("nullif(id, 7) AS key")
+    wanted = split_spark.range(0, 5000, 10).selectExpr("int(id) AS key")
+    candidates, others = joins.split_by_keys(stored, wanted, ["key"], 500, max_words)
+    found = bag_of(candidates)
+    assert found >= bag_of(wanted) and found.total() <= most
+    assert found + bag_of(others) == bag_of(stored)

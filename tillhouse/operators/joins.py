@@ -10,6 +10,8 @@ from tillhouse.storage.workspace import materialize
 
 # At eight bytes each, this many key hashes make a broadcast table of about 100 MB.
 MAX_BROADCAST_KEYS = 2_000_000
+# With this many keys to a 64-bit word, a Bloom filter lets about 1% of all others pass.
+_KEYS_PER_WORD = 4
 
 
 def join_null_safe(
@@ -72,6 +74,28 @@ def narrow_to_keys(
     return stored.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
 
 
+def split_by_keys(
+    stored: DataFrame,
+    wanted: DataFrame,
+    keys: Sequence[str],
+    wanted_rows: int,
+    max_words: int = MAX_BROADCAST_KEYS,
+) -> tuple[DataFrame, DataFrame]:
+    """The rows of a large table whose key may be in ``wanted``, and the rest. Neither is shuffled.
+
+    A Bloom filter of at most ``max_words`` numbers is broadcast, however large ``wanted_rows``, the
+    size of ``wanted``, is. A full filter only leaves more rows to the exact join that follows.
+    """
+    words = min(wanted_rows // _KEYS_PER_WORD + 1, max_words)
+    key = ", ".join(f"CAST({quoted(name)} AS {kind})" for name, kind in stored.select(*keys).dtypes)
+    word = F.expr(f"pmod(xxhash64({key}), {words})")
+    bits = " | ".join(f"shiftleft(1L, shiftright(hash({key}), {n}) & 63)" for n in (0, 6, 12))
+    bloom = wanted.groupBy(word.alias("_word")).agg(F.expr(f"bit_or({bits}) AS _bits"))
+    marked = stored.join(F.broadcast(bloom), word == F.col("_word"), "left")
+    passes = F.expr(f"(({bits}) & ~nvl(_bits, 0L)) = 0")
+    return marked.where(passes).drop(*bloom.columns), marked.where(~passes).drop(*bloom.columns)
+
+
 def join_as_of(
     probes: DataFrame, events: DataFrame, keys: Sequence[str], probe_time: str, event_time: str
 ) -> DataFrame:

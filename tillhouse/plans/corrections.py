@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import is_valid
 from tillhouse.operators.cleaning import add_lineage, enrich, fill_missing, stamp_layer
-from tillhouse.operators.joins import narrow_to_keys
+from tillhouse.operators.joins import split_by_keys
 from tillhouse.plans.upkeep_records import (
     CORRECTED_SCHEMA,
     LINE_KEY,
@@ -69,13 +69,15 @@ def apply_corrections(feed: DataFrame, silver: Table, run_time: datetime) -> Cor
     upserts = add_lineage(fill_missing(changes.where(~is_delete())), run_time, F.lit(FEED_NAME))
     added = stamp_layer(enrich(upserts), "silver", run_time).select(*CORRECTED_SCHEMA.names)
 
-    candidates = narrow_to_keys(silver.read(), keys, LINE_KEY, corrected_keys)
+    candidates, _ = split_by_keys(silver.read(), keys, LINE_KEY, corrected_keys)
     moving = candidates.join(keys, LINE_KEY, "left_semi").unionByName(added)
     day = F.to_date("invoicedate").alias("invoicedate")
     days = materialize(moving.select(day, *MONTH_COLUMNS).distinct())
     note_touched_days(days, silver)
     partitions = sorted(silver.partition_sizes(days))
-    kept = silver.read_partitions(partitions).join(keys, LINE_KEY, "left_anti")
+    stored = silver.read_partitions(partitions)
+    candidates, others = split_by_keys(stored, keys, LINE_KEY, corrected_keys)
+    kept = others.unionByName(candidates.join(keys, LINE_KEY, "left_anti"))
     silver.replace_partitions(kept.unionByName(added), partitions, run_time, operation="MERGE")
     release(changes, days)
 
