@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from tests.support import RUN_TIME, bag_of, frame_of, line, plan_of, rows_of
 from tillhouse.marts.products import product_metrics
 from tillhouse.operators import cleaning, joins, lots
-from tillhouse.plans import silver
+from tillhouse.plans import erasure, silver
+from tillhouse.plans.bronze import import_bronze
 from tillhouse.quality.layers import counted_silver_lines
 
 # A shuffle of lines on all their columns, before which each task groups all that it has read.
@@ -77,3 +78,11 @@ def test_splitting_by_keys_loses_no_row_even_with_a_full_filter(split_spark, max
     found = bag_of(candidates)
     assert found >= bag_of(wanted) and found.total() <= most
     assert found + bag_of(others) == bag_of(stored)
+
+
+def test_erasing_merges_lines_in_the_shuffle_that_lays_them_out(bronze, lake, plans):
+    import_bronze(bronze, lake.bronze)
+    silver.write_silver(bronze, lake.silver, RUN_TIME)
+    erasure.erase_customers(lake, bronze.select("customer_id"), RUN_TIME)
+    assert rows_of(lake.silver.read().select("customer_id").distinct()) == [(-1,)]
+    assert not any(map(BY_WHOLE_LINE.search, plans))

@@ -1,7 +1,7 @@
 """Erasing customers' ids from a lake. Their lines stay, as anonymous ones."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import reduce
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.lines import customer_number
 from tillhouse.marts.definitions import COUNTRY_MART, CUSTOMER_MART, DAILY_MART, MARTS, PRODUCT_MART
-from tillhouse.operators.cleaning import deduplicate
+from tillhouse.operators.cleaning import deduplicate_by_day
 from tillhouse.operators.joins import MAX_BROADCAST_KEYS
 from tillhouse.plans.gold import publish_marts
 from tillhouse.plans.lake import Lake
@@ -60,7 +60,7 @@ def erase_customers(
     keys = BUSINESS_COLUMNS if across_files else BUSINESS_COLUMNS + LINEAGE_COLUMNS
     silver = with_change_ids(silver) if applied_changes(silver).exists() else silver
     _anonymise(bronze, listed, None, run_time)
-    _anonymise(silver, listed, ANONYMOUS_CUSTOMER, run_time, lambda rows: deduplicate(rows, keys))
+    _anonymise(silver, listed, ANONYMOUS_CUSTOMER, run_time, merge_by=keys)
     if progress.latest().get("marts_due"):
         publish_marts(lake.silver, lake, run_time)
         progress.append(run_time=run_time, marts_due=False)
@@ -96,7 +96,7 @@ def _anonymise(
     listed: DataFrame,
     stand_in: int | None,
     run_time: datetime,
-    merge: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    merge_by: Sequence[str] = (),
 ) -> None:
     if not (partitions := table.partition_sizes(_rows_of(table, listed))):
         return
@@ -104,8 +104,9 @@ def _anonymise(
     stored = _with_ids(table.read_partitions(partitions))
     marked = stored.join(listed, F.expr("_id = _listed"), "left")
     blanked = marked.withColumn(name, F.nvl2("_listed", F.lit(stand_in), F.col(name)))
-    rows = merge(blanked.drop("_id", "_listed"))
-    table.replace_partitions(rows, partitions, run_time, operation="ERASE")
+    rows = blanked.drop("_id", "_listed")
+    rows = deduplicate_by_day(rows, merge_by) if merge_by else rows
+    table.replace_partitions(rows, partitions, run_time, operation="ERASE", rebalance=not merge_by)
 
 
 def _verify(lake: Lake, listed: DataFrame) -> None:

@@ -156,14 +156,15 @@ class Table:
         run_time: datetime | None = None,
         *,
         operation: str = "REPLACE",
+        rebalance: bool = True,
     ) -> Write:
         """Replace the partitions that ``rows`` fall in, and empty the other ones in ``names``.
 
         ``rows`` may be computed from this table: Spark swaps the folders only once all tasks
-        are done, so a lost task still finds its input.
+        are done, so a lost task still finds its input. ``rebalance`` is as in ``overwrite``.
         """
         filled = F.collect_set(self.partition_name()).alias("partitions")
-        write = self._write(rows, "overwrite", "dynamic", [filled])
+        write = self._write(rows, "overwrite", "dynamic", [filled], rebalance)
         for name in set(names) - set(write.metrics["partitions"]):
             shape = self._conform(rows).drop(*self.partition_by)
             self._write_empty(shape, join_path(self.path, name))
