@@ -86,3 +86,11 @@ def test_erasing_merges_lines_in_the_shuffle_that_lays_them_out(bronze, lake, pl
     erasure.erase_customers(lake, bronze.select("customer_id"), RUN_TIME)
     assert rows_of(lake.silver.read().select("customer_id").distinct()) == [(-1,)]
     assert not any(map(BY_WHOLE_LINE.search, plans))
+
+
+def test_a_merge_groups_its_lines_only_once_they_are_dealt_out(bronze, lake, plans):
+    distinct = cleaning.silver_lines(bronze, across_files=True)
+    assert BY_WHOLE_LINE.search(plan_of(distinct))
+    added = [silver.merge_into_silver(bronze, lake.silver, RUN_TIME).rows for _ in range(2)]
+    assert added == [distinct.count(), 0]
+    assert not any(map(BY_WHOLE_LINE.search, plans))
