@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.support import RUN_TIME, bag_of, frame_of, line, plan_of, rows_of
 from tillhouse.marts.products import product_metrics
 from tillhouse.operators import cleaning, joins, lots
-from tillhouse.plans import erasure, silver
+from tillhouse.plans import corrections, erasure, silver
 from tillhouse.plans.bronze import import_bronze
 from tillhouse.quality.layers import counted_silver_lines
 
@@ -94,3 +94,14 @@ def test_a_merge_groups_its_lines_only_once_they_are_dealt_out(bronze, lake, pla
     added = [silver.merge_into_silver(bronze, lake.silver, RUN_TIME).rows for _ in range(2)]
     assert added == [distinct.count(), 0]
     assert not any(map(BY_WHOLE_LINE.search, plans))
+
+
+def test_a_merge_looks_up_corrections_only_for_the_lines_that_silver_lacks(bronze, lake, plans):
+    silver.write_silver(bronze, lake.silver, RUN_TIME)
+    delete = line(change_id=1, changed_at=RUN_TIME, change_type="delete")
+    feed = frame_of(lake.spark, [delete], "line_corrections")
+    corrections.apply_corrections(feed, lake.silver, RUN_TIME)
+    plans.clear()
+    assert silver.merge_into_silver(bronze, lake.silver, RUN_TIME).rows == 0
+    offered, lacking = plans[:2]
+    assert "LeftAnti" not in offered and lacking.count("LeftAnti") == 2

@@ -70,7 +70,7 @@ def merge_into_silver(bronze: DataFrame, silver: Table, run_time: datetime) -> W
     A line that a correction has replaced or deleted is not lacking, and stays out.
     """
     lines = stamp_layer(silver_lines(bronze, across_files=True, by_day=True), "silver", run_time)
-    new = materialize(missing_from(silver, records.uncorrected(lines, silver), BUSINESS_COLUMNS))
+    new = materialize(records.uncorrected(missing_from(silver, lines, BUSINESS_COLUMNS), silver))
     records.note_touched_days(new, silver)
     write = silver.append(new, run_time, operation="MERGE")
     release(new)
