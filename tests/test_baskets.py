@@ -1,13 +1,15 @@
 """Pairs and itemsets against counting every subset, with baskets large enough to be split."""
 
 import random
+import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
 
 import pytest
 
-from tests.support import rows_of, table_of
+from tests.support import plan_of, rows_of, table_of
+from tillhouse.analytics import cooccurrence
 from tillhouse.analytics.baskets import basket_pairs, frequent_itemsets
 
 
@@ -51,3 +53,13 @@ def test_giant_baskets_are_counted_without_forming_their_pairs(spark):
     purchases = giants.selectExpr("letter || (id div 50000) AS invoice", "string(id) AS stockcode")
     pairs = basket_pairs(purchases.union(codes.selectExpr("string(id div 2)", "string(id)")))
     assert rows_of(pairs.groupBy("baskets").count()) == [(5, 50_000)]
+
+
+def test_more_pairs_are_counted_in_more_tasks(spark, baskets, monkeypatch):
+    monkeypatch.setattr(cooccurrence, "PAIRS_PER_TASK", 20)
+    pairs = basket_pairs(purchases_of(spark, baskets), 1)
+    expected = frequent_subsets(baskets, [2], 1)
+    tasks = re.search(r"hashpartitioning\(invoice#\d+, (\d+)\), REPARTITION_BY_NUM", plan_of(pairs))
+    assert int(tasks[1]) >= sum(expected.values()) / 20
+    found = rows_of(pairs, "stockcode_a", "stockcode_b", "baskets")
+    assert sorted(found) == sorted((*codes, count) for codes, count in expected.items())

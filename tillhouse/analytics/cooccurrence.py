@@ -6,7 +6,8 @@
   only looked up for those that other baskets proposed.
 * Whatever remains of a large basket is cut into chunks, and no row holds more than two of them.
 
-Proposals are counted as they arise, within the task that makes them.
+Proposals are counted as they arise, within the task that makes them. Those tasks are sized by the
+pairs that they make, not by the bytes that they read.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from tillhouse.storage.workspace import materialize
 CHUNK_SIZE = 512
 # Each basket that is left out costs a lookup per proposed pair. Any further ones propose as usual.
 _MOST_LEFT_OUT = 8
+# The counts of this many different pairs take about 200 MB.
+PAIRS_PER_TASK = 2_000_000
 
 
 def frequent_pairs(items: DataFrame, min_baskets: int, chunk_size: int = CHUNK_SIZE) -> DataFrame:
@@ -103,7 +106,10 @@ def _count_pairs(members: DataFrame, min_baskets: int, chunk_size: int) -> DataF
     proposed = materialize(proposed.where(F.col("count") >= min_baskets - spare))
 
     missed = _shared_but_left_out(proposed, left_out, in_large, min_baskets)
-    return proposed.unionByName(missed).groupBy("a", "b").agg(F.sum("count").alias("count"))
+    # Most proposals are rare and gain nothing. They are not grouped a second time.
+    frequent = proposed.where(F.col("count") >= min_baskets).withColumn("missed", F.lit(0))
+    pairs = frequent.unionByName(missed.withColumn("missed", F.lit(1))).groupBy("a", "b")
+    return pairs.agg((F.max("count") + F.sum("missed")).alias("count"))
 
 
 def _large_baskets(members: DataFrame, chunk_size: int) -> DataFrame | None:
@@ -116,8 +122,9 @@ def _large_baskets(members: DataFrame, chunk_size: int) -> DataFrame | None:
 def _proposals(members: DataFrame, large: DataFrame | None, chunk_size: int) -> DataFrame:
     """How often each pair occurs in ``members``, of whose baskets the ``large`` ones are cut up."""
     if large is None:
-        baskets = members.groupBy("invoice").agg(sorted_items("id"))
-        return pairs_within(baskets).groupBy("a", "b").count()
+        baskets = materialize(members.groupBy("invoice").agg(sorted_items("id")))
+        dealt = baskets.repartition(_tasks_for_pairs(baskets), "invoice")
+        return pairs_within(dealt).groupBy("a", "b").count()
 
     chunks = materialize(
         look_up(members, large, "invoice", "left")
@@ -133,6 +140,7 @@ def _proposals(members: DataFrame, large: DataFrame | None, chunk_size: int) ->
     )
     # Two chunks are few bytes but much work, so Spark must not size these tasks by their input.
     tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(tasks, _tasks_for_pairs(chunks, times=F.col("chunks") - 1))
     tile = ["invoice", "i", "j"]
     across = (
         lower.join(upper, tile)
@@ -141,21 +149,28 @@ def _proposals(members: DataFrame, large: DataFrame | None, chunk_size: int) ->
         .selectExpr("x", "explode(ys) AS y")
         .selectExpr("least(x, y) AS a", "greatest(x, y) AS b")
     )
-    return pairs_within(chunks).union(across).groupBy("a", "b").count()
+    dealt = chunks.repartition(_tasks_for_pairs(chunks), "invoice", "chunk")
+    return pairs_within(dealt).union(across).groupBy("a", "b").count()
+
+
+def _tasks_for_pairs(lists: DataFrame, times: Column | int = 1) -> int:
+    """How many tasks it takes to count ``times`` the pairs within each row's ``items``."""
+    pairs = lists.agg(F.sum(F.pow(F.size("items"), 2) / 2 * times)).first()[0] or 0
+    return max(int(pairs // PAIRS_PER_TASK) + 1, lists.sparkSession.sparkContext.defaultParallelism)
 
 
 def _shared_but_left_out(
     proposed: DataFrame, left_out: DataFrame, in_large: DataFrame, min_baskets: int
 ) -> DataFrame:
-    """A ``count`` of 1 for each basket that holds a proposed pair but that either side left out."""
+    """A proposed pair's row, once for each basket that holds it but that either side left out."""
     lists = left_out.groupBy("id").agg(F.collect_list("invoice"))
     return (
         proposed.join(lists.toDF("a", "by_a"), "a", "left")
         .join(lists.toDF("b", "by_b"), "b", "left")
         .withColumn("unasked", F.expr("array_union(nvl(by_a, array()), nvl(by_b, array()))"))
         .where(F.col("count") + F.size("unasked") >= min_baskets)
-        .select("a", "b", F.explode("unasked").alias("invoice"))
+        .select("a", "b", "count", F.explode("unasked").alias("invoice"))
         .join(in_large.withColumnRenamed("id", "a"), ["invoice", "a"], "left_semi")
         .join(in_large.withColumnRenamed("id", "b"), ["invoice", "b"], "left_semi")
-        .selectExpr("a", "b", "1L AS count")
+        .select("a", "b", "count")
     )
