@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.support import RUN_TIME, bag_of, frame_of, line, plan_of, rows_of
+from tillhouse.commands import QUERIES
 from tillhouse.marts.products import product_metrics
 from tillhouse.operators import cleaning, joins, lots
 from tillhouse.plans import corrections, erasure, silver
@@ -16,6 +17,9 @@ from tillhouse.quality.layers import counted_silver_lines
 
 # A shuffle of lines on all their columns, before which each task groups all that it has read.
 BY_WHOLE_LINE = re.compile(r"Exchange hashpartitioning\(.*quantity#.*\n.*Aggregate")
+FROM_DEALT_LINES = [
+    "top_products",
+]
 
 
 @pytest.fixture
@@ -105,3 +109,9 @@ def test_a_merge_looks_up_corrections_only_for_the_lines_that_silver_lacks(bronz
     assert silver.merge_into_silver(bronze, lake.silver, RUN_TIME).rows == 0
     offered, lacking = plans[:2]
     assert "LeftAnti" not in offered and lacking.count("LeftAnti") == 2
+
+
+@pytest.mark.parametrize("name", FROM_DEALT_LINES)
+def test_a_query_groups_its_lines_only_once_they_are_dealt_out(spark, odd_data, plans, name):
+    result = QUERIES[name](spark, odd_data)
+    assert not any(map(BY_WHOLE_LINE.search, [*plans, plan_of(result)]))

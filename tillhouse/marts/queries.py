@@ -166,7 +166,8 @@ def sort_mart(spark: SparkSession, data_dir: str, mart: Mart = COUNTRY_MART) ->
 
 
 def _publish(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
-    published = publish_mart(mart, read_silver(spark, data_dir), Lake.scratch(spark), utc_now())
+    lines = read_silver(spark, data_dir, by_day=True)
+    published = publish_mart(mart, lines, Lake.scratch(spark), utc_now())
     return published.drop("_gold_timestamp")
 
 

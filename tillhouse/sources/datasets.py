@@ -56,14 +56,14 @@ def read_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_dataset(spark, data_dir, "bronze_lines")
 
 
-def read_silver(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver lines, computed from bronze."""
-    return silver_lines(read_bronze(spark, data_dir))
+def read_silver(spark: SparkSession, data_dir: str, by_day: bool = False) -> DataFrame:
+    """The silver lines, computed from bronze; ``by_day`` is as in ``silver_lines``."""
+    return silver_lines(read_bronze(spark, data_dir), by_day=by_day)
 
 
-def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_sales(spark: SparkSession, data_dir: str, by_day: bool = False) -> DataFrame:
     """The silver lines that are not cancellations."""
-    return exclude_cancelled(read_silver(spark, data_dir))
+    return exclude_cancelled(read_silver(spark, data_dir, by_day))
 
 
 def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
