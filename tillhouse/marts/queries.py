@@ -173,5 +173,5 @@ def _publish(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
 
 def _view(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:
     """The mart's SQL view over the lines, so that a report computes only the columns it needs."""
-    mart.build(read_sales(spark, data_dir)).createOrReplaceTempView(mart.name)
+    mart.build(read_sales(spark, data_dir, by_day=True)).createOrReplaceTempView(mart.name)
     return spark.table(mart.name)
