@@ -13,6 +13,7 @@ from tillhouse.marts.products import product_metrics
 from tillhouse.operators import cleaning, joins, lots
 from tillhouse.plans import corrections, erasure, silver
 from tillhouse.plans.bronze import import_bronze
+from tillhouse.plans.queries import build_star_schema
 from tillhouse.quality.layers import counted_silver_lines
 
 # A shuffle of lines on all their columns, before which each task groups all that it has read.
@@ -116,3 +117,8 @@ def test_a_merge_looks_up_corrections_only_for_the_lines_that_silver_lacks(bronz
 def test_a_query_groups_its_lines_only_once_they_are_dealt_out(spark, odd_data, plans, name):
     result = QUERIES[name](spark, odd_data)
     assert not any(map(BY_WHOLE_LINE.search, [*plans, plan_of(result)]))
+
+
+def test_so_does_the_star_schema(spark, odd_data, plans):
+    build_star_schema(spark, odd_data, starts=())
+    assert plans and not any(map(BY_WHOLE_LINE.search, plans))

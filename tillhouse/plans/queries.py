@@ -130,7 +130,7 @@ def build_star_schema(
     spark: SparkSession, data_dir: str, starts: tuple[date, ...] = STAR_STARTS
 ) -> DataFrame:
     """Publish the sales load by load as a star schema, and read them back through it."""
-    lake, sales = Lake.scratch(spark), materialize(read_sales(spark, data_dir))
+    lake, sales = Lake.scratch(spark), materialize(read_sales(spark, data_dir, by_day=True))
     for number, (load, _) in enumerate(split_by_load_date(sales, starts), 1):
         star.load_star(load, lake, number, utc_now())
     release(sales)
