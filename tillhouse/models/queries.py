@@ -53,4 +53,4 @@ def product_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 def sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products, lines, units and revenue of each learned category."""
     learned = product_categories(spark, data_dir)
-    return categories.sales_by_category(read_sales(spark, data_dir), learned)
+    return categories.sales_by_category(read_sales(spark, data_dir, by_day=True), learned)
