@@ -123,3 +123,13 @@ def test_a_query_groups_its_lines_only_once_they_are_dealt_out(spark, odd_data,
 def test_so_does_the_star_schema(spark, odd_data, plans):
     build_star_schema(spark, odd_data, starts=())
     assert plans and not any(map(BY_WHOLE_LINE.search, plans))
+
+
+def test_corrections_write_the_untouched_lines_back_without_a_shuffle(bronze, lake, plans):
+    silver.write_silver(bronze, lake.silver, RUN_TIME)
+    expected = bag_of(lake.silver.read().where("NOT stockcode <=> 'A1'"))
+    delete = line(change_id=1, changed_at=RUN_TIME, change_type="delete")
+    feed = frame_of(lake.spark, [delete], "line_corrections")
+    corrections.apply_corrections(feed, lake.silver, RUN_TIME)
+    assert "Exchange" not in plans[-1].partition("FileScan")[0]
+    assert bag_of(lake.silver.read()) == expected

@@ -75,10 +75,11 @@ def apply_corrections(feed: DataFrame, silver: Table, run_time: datetime) -> Cor
     days = materialize(moving.select(day, *MONTH_COLUMNS).distinct())
     note_touched_days(days, silver)
     partitions = sorted(silver.partition_sizes(days))
-    stored = silver.read_partitions(partitions)
+    stored = silver.read_partitions_apart(partitions)
     candidates, others = split_by_keys(stored, keys, LINE_KEY, corrected_keys)
-    kept = others.unionByName(candidates.join(keys, LINE_KEY, "left_anti"))
-    silver.replace_partitions(kept.unionByName(added), partitions, run_time, operation="MERGE")
+    checked = candidates.join(keys, LINE_KEY, "left_anti").unionByName(added)
+    rows = others.unionByName(checked.hint("rebalance", *silver.partition_by))
+    silver.replace_partitions(rows, partitions, run_time, operation="MERGE", rebalance=False)
     release(changes, days)
 
     ignored = feed.agg(F.count("*") - F.count_if(is_usable())).first()[0]

@@ -19,6 +19,8 @@ from tillhouse.storage.workspace import scratch_path
 # The names under which analysts' SQL finds the line tables; a mart's view has the mart's name.
 BRONZE_VIEW = "bronze_online_retail"
 SILVER_VIEW = "silver_online_retail"
+# The line tables are nearly all that a lake writes, and upkeep writes them again and again.
+_LINES_CODEC = "zstd"
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,8 @@ class Lake:
     @property
     def bronze(self) -> Table:
         """The delivered lines with their lineage, by day of load."""
-        return self.table("bronze", "bronze/lines", BRONZE_SCHEMA, ("_ingestion_date",))
+        table = self.table("bronze", "bronze/lines", BRONZE_SCHEMA, ("_ingestion_date",))
+        return replace(table, compression=_LINES_CODEC)
 
     @property
     def arrivals(self) -> Table:
@@ -73,7 +76,7 @@ class Lake:
     def silver(self) -> Table:
         """The cleaned lines, by month of sale. In order of time, they take a quarter less space."""
         table = self.table("silver", "silver/lines", SILVER_SCHEMA, MONTH_COLUMNS)
-        return replace(table, sort_by=("invoicedate", "invoice"))
+        return replace(table, sort_by=("invoicedate", "invoice"), compression=_LINES_CODEC)
 
     @property
     def copied(self) -> Table:

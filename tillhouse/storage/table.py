@@ -7,6 +7,7 @@ from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from datetime import datetime
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -20,6 +21,8 @@ from tillhouse.storage.history import History
 
 # Spark's folder name for a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# More scans than this in one plan would be slow to plan, so partitions then share them.
+_MOST_SCANS = 32
 
 
 class TableError(RuntimeError):
@@ -41,7 +44,8 @@ class Table:
     With a ``schema``, writes must supply those columns in those types, and reads return them in
     that order without opening a file first. With a ``history``, every write is recorded under
     ``name``. Partition columns hold numbers or dates, and a partition is named by its folder,
-    such as ``invoice_year=2023/invoice_month=12``. Each file is sorted by ``sort_by``.
+    such as ``invoice_year=2023/invoice_month=12``. Each file is sorted by ``sort_by``. Parquet
+    files get the codec ``compression``, by default the session's.
 
     Tables are plain folders and take one writer at a time. An overwrite is written beside the
     table and swapped in once it is complete, so a failed one leaves the old rows readable. The old
@@ -58,6 +62,7 @@ class Table:
     history: History | None = None
     sort_by: tuple[str, ...] = ()
     in_place: bool = False
+    compression: str | None = None
 
     @property
     def replaced_path(self) -> str:
@@ -102,6 +107,15 @@ class Table:
         """The rows of the named partitions; the files of the others are not opened."""
         return self.read().where(self.partition_name().isin(*names))
 
+    def read_partitions_apart(self, names: Sequence[str]) -> DataFrame:
+        """The same rows, in tasks that each read a part of one partition, or of very few.
+
+        They can be written back without a shuffle, and without one task sorting many partitions.
+        """
+        rows, scans = self.read(), min(max(len(names), 1), _MOST_SCANS)
+        parts = (rows.where(self.partition_name().isin(*names[n::scans])) for n in range(scans))
+        return reduce(DataFrame.union, parts)
+
     def file_counts(self) -> Counter[str]:
         """The number of data files in each partition."""
         depth = len(self.partition_by)
@@ -217,6 +231,8 @@ class Table:
             rows = rows.hint("rebalance", *self.partition_by)
         if self.sort_by:
             rows = rows.sortWithinPartitions(*self.partition_by, *self.sort_by)
+        if self.compression and self.format == "parquet":
+            options = {"compression": self.compression, **(options or {})}
         # Observed after the last shuffle, where Spark counts a retried task only once.
         observation = Observation()
         rows = rows.observe(observation, F.count("*").alias("_rows"), *metrics)
