@@ -91,6 +91,12 @@ def test_an_append_does_not_publish_the_leftovers_of_a_killed_one(table, notes):
     assert sorted(rows_of(table.read())) == [(1, 1, "a"), (1, 2, "b")]
 
 
+def test_an_append_can_keep_the_layout_of_its_rows(spark, table):
+    rows = spark.range(0, 9, numPartitions=3).selectExpr("1 part", "int(id) key", "'a' note")
+    assert table.append(rows, rebalance=False).rows == 9
+    assert table.file_counts() == {"part=1": 3}
+
+
 def test_inserting_twice_adds_each_key_once(table, notes):
     table.overwrite(notes((1, 1, "old"), (None, None, "old")))
     before = data_files(table.path)

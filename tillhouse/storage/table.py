@@ -155,12 +155,13 @@ class Table:
         *,
         operation: str = "APPEND",
         metrics: Sequence[Column] = (),
+        rebalance: bool = True,
     ) -> Write:
-        """Add ``rows`` in new files."""
+        """Add ``rows`` in new files. ``metrics`` and ``rebalance`` are as in ``overwrite``."""
         # Under a shared attempt number, Hadoop's committer would also publish whatever a killed
         # append left in its work folder.
         attempt = {"mapreduce.job.application.attempt.id": random.SystemRandom().getrandbits(30)}
-        write = self._write(rows, "append", "static", metrics, options=attempt)
+        write = self._write(rows, "append", "static", metrics, rebalance, attempt)
         return self._record(write, operation, run_time)
 
     def replace_partitions(
