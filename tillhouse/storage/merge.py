@@ -5,7 +5,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 
-from tillhouse.operators.joins import join_null_safe, narrow_to_keys
+from tillhouse.operators.joins import join_null_safe, split_by_keys
 from tillhouse.storage.table import Table, Write
 from tillhouse.storage.workspace import materialize
 
@@ -22,13 +22,17 @@ def insert_missing(
 
 
 def missing_from(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key the table lacks, found by reading only their own partitions."""
+    """The ``rows`` whose key the table lacks, found by reading only their own partitions.
+
+    However many ``rows`` there are, a Bloom filter of their keys thins out the stored rows before
+    the exact join.
+    """
     if not table.exists():
         return rows
     rows = materialize(rows)
     touched = table.partition_sizes(rows)
     stored = table.read_partitions(touched).select(*keys)
-    stored = narrow_to_keys(stored, rows, keys, sum(touched.values()))
+    stored, _ = split_by_keys(stored, rows, keys, sum(touched.values()))
     return join_null_safe(rows, stored, keys, "left_anti")
 
 
