@@ -1,10 +1,13 @@
 """Rewriting a table of many small files as few large ones."""
 
 import math
+from collections import Counter, defaultdict
+from collections.abc import Mapping
 from datetime import datetime
+from functools import reduce
 from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.schema import INT, TEXT, schema_of
@@ -13,6 +16,9 @@ from tillhouse.storage.table import Table, Write
 from tillhouse.storage.workspace import local_frame
 
 ROWS_PER_FILE = 10_000_000
+# Each bundle of files is a scan of its own, and more than this would be slow to plan.
+MAX_BUNDLES = 128
+_FILE = "_metadata.file_path"
 _TASKS_SCHEMA = schema_of({"_partition": TEXT, "_first_task": INT, "_tasks": INT})
 
 
@@ -24,26 +30,30 @@ def compact_table(
 ) -> Write:
     """Write the rows of ``source`` to ``target`` in files of at most ``rows_per_file`` rows.
 
-    Each partition is dealt out over as many tasks as it needs files, so a large month is written
-    by many and a small one by one. The source is left as it is.
+    Each partition gets as many tasks as it needs files, so a large month is written by many and a
+    small one by one. Where whole old files make up the new ones, a task just reads its own; only
+    the rows of the other partitions are shuffled. The source is left as it is.
     """
     _require_apart(source, target)
-    rows = source.read()
-    sizes = target.partition_sizes(rows)
-    counts = [_file_count(size, rows_per_file) for size in sizes.values()]
-    tasks = local_frame(source.spark, zip(sizes, accumulate([0, *counts]), counts), _TASKS_SCHEMA)
+    rows, partition = source.read(), target.partition_name()
+    files: dict[str, Counter[str]] = defaultdict(Counter)
+    for name, path, size in rows.groupBy(partition, _FILE).count().collect():
+        files[name][path] = size
+    alike = source.partition_by == target.partition_by
+    bundles = _bundles(files, rows_per_file) if alike else {}
 
-    # Copies of one row differ in their place in the files, so they spread like any others.
-    place = "_metadata.row_index" if source.format == "parquet" else "*"
-    lots = {"_lot": F.xxhash64("_metadata.file_path", place), "_partition": target.partition_name()}
-    dealt = (
-        rows.withColumns(lots)
-        .join(F.broadcast(tasks), "_partition")
-        .repartitionById(max(sum(counts), 1), F.expr("_first_task + int(pmod(_lot, _tasks))"))
-        .drop("_lot", *_TASKS_SCHEMA.names)
-    )
+    parts = []
+    for name, own_bundles in bundles.items():
+        for paths in own_bundles:
+            is_bundled = F.col(_FILE).isin(paths) if len(own_bundles) > 1 else F.lit(True)
+            parts.append(rows.where((partition == name) & is_bundled).coalesce(1))
+    if sizes := {name: own.total() for name, own in files.items() if name not in bundles}:
+        parts.append(_dealt_out(source, partition, sizes, rows_per_file))
+    # Spark would run a union of nothing but single tasks as one task.
+    no_task = source.spark.range(0).select().unionByName(rows.limit(0), allowMissingColumns=True)
+    laid_out = reduce(DataFrame.unionByName, parts, no_task)
     return target.overwrite(
-        dealt, run_time, operation="COMPACT", rebalance=False, maxRecordsPerFile=rows_per_file
+        laid_out, run_time, operation="COMPACT", rebalance=False, maxRecordsPerFile=rows_per_file
     )
 
 
@@ -53,6 +63,42 @@ def files_per_partition(table: Table) -> DataFrame:
     return table.read().groupBy(*table.partition_by).agg(files)
 
 
+def _bundles(files: Mapping[str, Counter[str]], rows_per_file: int) -> dict[str, list[list[str]]]:
+    """The old files for each new one, in the largest partitions where none has to be split."""
+    bundles, room = {}, MAX_BUNDLES
+    for name, sizes in sorted(files.items(), key=lambda entry: -entry[1].total()):
+        count = _file_count(sizes.total(), rows_per_file)
+        if count > room:
+            continue
+        paths, filled = [[] for _ in range(count)], [0] * count
+        for path, size in sizes.most_common():
+            emptiest = filled.index(min(filled))
+            paths[emptiest].append(path)
+            filled[emptiest] += size
+        if max(filled) <= rows_per_file:
+            bundles[name], room = paths, room - count
+    return bundles
+
+
+def _dealt_out(
+    source: Table, partition: Column, sizes: Mapping[str, int], rows_per_file: int
+) -> DataFrame:
+    """The rows of the partitions in ``sizes``, shuffled to one task for each new file."""
+    counts = [_file_count(size, rows_per_file) for size in sizes.values()]
+    tasks = local_frame(source.spark, zip(sizes, accumulate([0, *counts]), counts), _TASKS_SCHEMA)
+
+    # Copies of one row differ in their place in the files, so they spread like any others.
+    place = "_metadata.row_index" if source.format == "parquet" else "*"
+    return (
+        source.read()
+        .where(partition.isin(*sizes))
+        .withColumns({"_lot": F.xxhash64(_FILE, place), "_partition": partition})
+        .join(F.broadcast(tasks), "_partition")
+        .repartitionById(sum(counts), F.expr("_first_task + int(pmod(_lot, _tasks))"))
+        .drop("_lot", *_TASKS_SCHEMA.names)
+    )
+
+
 def _file_count(rows: int, rows_per_file: int) -> int:
     """The files for a partition, with room for the chance variation of dealing out its rows."""
     fill = max(rows_per_file - 4 * math.sqrt(rows_per_file), 0.8 * rows_per_file)
