@@ -3,6 +3,7 @@
 import re
 from datetime import datetime
 
+import numpy as np
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import RUN_TIME, bag_of, frame_of, line, plan_of, rows_of
 from tillhouse.commands import QUERIES
 from tillhouse.marts.products import product_metrics
+from tillhouse.models import basket_means, categories
 from tillhouse.operators import cleaning, joins, lots
 from tillhouse.plans import corrections, erasure, silver
 from tillhouse.plans.bronze import import_bronze
@@ -133,3 +135,31 @@ def test_corrections_write_the_untouched_lines_back_without_a_shuffle(bronze, la
     corrections.apply_corrections(feed, lake.silver, RUN_TIME)
     assert "Exchange" not in plans[-1].partition("FileScan")[0]
     assert bag_of(lake.silver.read()) == expected
+
+
+def test_no_smoothing_step_of_the_categories_shuffles_by_basket(bronze, plans):
+    categories.product_categories(cleaning.purchase_lines(bronze), count=2)
+    above_caches = [plan.partition("InMemoryRelation")[0] for plan in plans]
+    assert not any(re.search(r"hashpartitioning\(invoice#\d+, \d+\)", p) for p in above_caches)
+
+
+@pytest.mark.parametrize("max_bytes", [1 << 20, 240, 100], ids=["whole", "in_parts", "shuffled"])
+def test_basket_means_are_the_same_however_much_is_broadcast(split_spark, monkeypatch, max_bytes):
+    monkeypatch.setattr(basket_means, "MAX_BROADCAST_BYTES", max_bytes)
+    contents = [[0, 1, 2], [1, 2], [2, 3, 0, 1], [4], [1]]
+    points = np.random.default_rng(0).normal(size=(6, 5))
+    pairs = [(str(invoice), f"S{n}") for invoice, basket in enumerate(contents) for n in basket]
+    items = split_spark.createDataFrame(pairs, "invoice string, stockcode string")
+    vectors = split_spark.createDataFrame(
+        [(f"S{n}", n, point) for n, point in enumerate(points.tolist())],
+        "stockcode string, number int, vector array<double>",
+    )
+    baskets = basket_means.Baskets(items, vectors.drop("vector"), dimensions=5)
+    found = baskets.summed_means(vectors).join(baskets.weights, "number").collect()
+    baskets.close()
+    assert sorted(row.number for row in found) == [0, 1, 2, 3, 4]
+    for row in found:
+        own = [basket for basket in contents if row.number in basket]
+        assert row.vector == pytest.approx(sum(points[basket].mean(axis=0) for basket in own))
+        assert row.own_weight == pytest.approx(sum(1 / len(basket) for basket in own))
+        assert row.own_weight + row.weight == pytest.approx(len(own))

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 from tillhouse.analytics.baskets import basket_items
 from tillhouse.functions.lines import product_name
 from tillhouse.functions.money import from_cents, sum_cents
+from tillhouse.models.basket_means import Baskets
 from tillhouse.models.kmeans import fit_centres, nearest_centre
 from tillhouse.operators.cleaning import require
 from tillhouse.operators.joins import attach_scalars, look_up
-from tillhouse.operators.ordering import top_per_group
+from tillhouse.operators.ordering import running_totals, top_per_group
 from tillhouse.storage.workspace import materialize
 
 DIMENSIONS = 32
@@ -39,9 +40,11 @@ def product_categories(purchases: DataFrame, count: int = 12) -> DataFrame:
         F.expr("min_by(description, (description IS NULL, -count, description)) AS description")
     )
 
-    vectors, items = materialize(_word_vectors(products, words)), basket_items(purchases)
+    vectors = materialize(_word_vectors(_numbered(products), words))
+    baskets = Baskets(basket_items(purchases), vectors.select("stockcode", "number"), DIMENSIONS)
     for _ in range(SMOOTHING_STEPS):
-        vectors = materialize(_companion_vectors(vectors, items))
+        vectors = materialize(_companion_vectors(vectors, baskets))
+    baskets.close()
     points = materialize(_blend_with_namesakes(products, vectors, words))
 
     point = F.col("vector")
@@ -72,38 +75,32 @@ def sales_by_category(sales: DataFrame, categories: DataFrame) -> DataFrame:
     )
 
 
+def _numbered(products: DataFrame) -> DataFrame:
+    """Each ``stockcode`` with its ``number``, from 0 and without gaps."""
+    counted = running_totals(products.selectExpr("stockcode", "1 AS one"), ["stockcode"], "one")
+    return counted.selectExpr("stockcode", "int(position - 1) AS number")
+
+
 def _word_vectors(products: DataFrame, words: DataFrame) -> DataFrame:
     """Each bit of a word's hash is a step of +1 or -1 on one axis; a wordless code is a word."""
     hashed = products.join(words, "stockcode", "left").selectExpr(
-        "stockcode", "xxhash64(nvl(word, stockcode)) AS bits"
+        "stockcode", "number", "xxhash64(nvl(word, stockcode)) AS bits"
     )
-    return _unit_length(hashed.groupBy("stockcode").agg(_vector_sum("getbit(bits, {i}) * 2D - 1")))
+    by_product = hashed.groupBy("stockcode", "number")
+    return _unit_length(by_product.agg(_vector_sum("getbit(bits, {i}) * 2D - 1")))
 
 
-def _companion_vectors(vectors: DataFrame, items: DataFrame) -> DataFrame:
+def _companion_vectors(vectors: DataFrame, baskets: Baskets) -> DataFrame:
     """How each product's companions differ from the usual ones, for the products that have any."""
-    baskets = (
-        items.join(vectors, "stockcode")
-        .groupBy("invoice")
-        .agg(_vector_sum("vector[{i}]"), (1 / F.count("*")).alias("share"))
-    )
-    around = (
-        look_up(items, baskets, "invoice")
-        .groupBy("stockcode")
-        .agg(
-            _vector_sum("vector[{i}] * share"),
-            F.sum("share").alias("own_weight"),
-            F.sum(1 - F.col("share")).alias("weight"),
-        )
-    )
+    around = baskets.summed_means(vectors).join(baskets.weights, "number")
     without_own = "zip_with(vector, own, (total, x) -> total - own_weight * x) AS vector"
-    with_own = around.join(vectors.withColumnRenamed("vector", "own"), "stockcode")
-    companions = materialize(with_own.selectExpr("stockcode", "weight", without_own))
+    with_own = around.join(vectors.withColumnRenamed("vector", "own"), "number")
+    companions = materialize(with_own.selectExpr("stockcode", "number", "weight", without_own))
 
     usual = companions.agg(_vector_sum("vector[{i}]"), F.sum("weight")).toDF("every", "all_weight")
     departure = "zip_with(vector, every, (x, total) -> x / weight - total / all_weight) AS vector"
     accompanied = attach_scalars(companions.where("weight > 0"), usual)
-    return _unit_length(accompanied.selectExpr("stockcode", departure))
+    return _unit_length(accompanied.selectExpr("stockcode", "number", departure))
 
 
 def _blend_with_namesakes(products: DataFrame, vectors: DataFrame, words: DataFrame) -> DataFrame:
@@ -146,4 +143,4 @@ def _unit_length(vectors: DataFrame) -> DataFrame:
         return F.transform("vector", lambda x: x / F.greatest(F.sqrt(squared_length), F.lit(1e-9)))
 
     unit = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x, shrink)
-    return vectors.select("stockcode", unit.alias("vector"))
+    return vectors.withColumn("vector", unit)
