@@ -179,3 +179,30 @@ def test_rankings_are_let_go_before_the_next_search(spark):
     index.search = watched_search
     fill_windows(index, np.array([len(text.split()) + 1 for text in texts]), 300)
     assert len(earlier) > 1
+
+
+def documents_read(index: CorpusIndex) -> set[int]:
+    read = index._map(lambda shard: [(shard.documents,)], "document long")
+    return {row.document for row in read.collect()}
+
+
+def test_searches_stop_reading_used_documents_and_rank_as_before(spark):
+    rows = keyed(documents(spark, enumerate(zipf_texts(300))))
+    index, whole = CorpusIndex(rows, 8000), CorpusIndex(rows, 1 << 20)
+    numbers, seeds = np.arange(312), np.array([1, 3, 310, 311])
+    # The third offer leaves shards empty, and the last brings documents back.
+    for offered in (numbers % 2 == 0, numbers % 8 == 0, numbers == 8, numbers % 5 == 4):
+        found, expected = (one.search(seeds, offered, 1000) for one in (index, whole))
+        assert [r.documents.tolist() for r in found] == [r.documents.tolist() for r in expected]
+        assert all(ranking.complete for ranking in found)
+        assert documents_read(index) == {*numbers[offered], *seeds}
+
+
+def test_the_best_neighbours_do_not_depend_on_how_many_seeds_ask(spark):
+    # So many seeds have the documents scored in several lots, between which copies tie.
+    texts = zipf_texts(300) * 4
+    index = CorpusIndex(keyed(documents(spark, enumerate(texts))), 1 << 20)
+    seeds, offered = np.arange(len(texts)), np.ones(len(texts), bool)
+    for seed, ranking in zip(seeds[:312], index.search(seeds, offered, 6)):
+        (alone,) = index.search(np.array([seed]), offered, len(texts))
+        assert ranking.documents.tolist() == alone.documents[:6].tolist()
