@@ -206,3 +206,52 @@ def test_the_best_neighbours_do_not_depend_on_how_many_seeds_ask(spark):
     for seed, ranking in zip(seeds[:312], index.search(seeds, offered, 6)):
         (alone,) = index.search(np.array([seed]), offered, len(texts))
         assert ranking.documents.tolist() == alone.documents[:6].tolist()
+
+
+def texts_in_four_languages(each: int) -> list[list[str]]:
+    """Made-up texts of common and rare words, in languages that have no word in common."""
+    rng, weights = random.Random(0), [1 / rank for rank in range(1, 1001)]
+    languages = ([f"{letter}{n}" for n in range(1000)] for letter in "abcd")
+    return [
+        [" ".join(rng.choices(words, weights, k=rng.randint(100, 300))) for _ in range(each)]
+        for words in languages
+    ]
+
+
+def test_seeds_in_other_languages_add_little_work_to_a_search(spark, monkeypatch):
+    askers_of, visits = bm25.Queries.askers_of, []
+
+    def watched_askers_of(queries, chunks):
+        askers = askers_of(queries, chunks)
+        visits.append(np.count_nonzero(askers < queries.size))
+        return askers
+
+    def work(seeds: np.ndarray) -> int:
+        visits.clear()
+        index.search(seeds, np.ones(len(texts), bool), 10)
+        return sum(visits)
+
+    texts = [text for language in texts_in_four_languages(500) for text in language]
+    index = CorpusIndex(keyed(documents(spark, enumerate(texts))), 4 << 20)
+    monkeypatch.setattr(bm25.Queries, "askers_of", watched_askers_of)
+    seeds = np.arange(len(texts))
+    assert 0 < work(seeds) < 1.3 * sum(map(work, np.split(seeds, 4)))
+
+
+@pytest.mark.parametrize("shard_bytes", [30_000, 1 << 20])
+def test_words_shared_between_languages_count_in_full(spark, shard_bytes):
+    languages = texts_in_four_languages(70)
+    texts = [f"{text} loan{n % 3}" for language in languages for n, text in enumerate(language)]
+    texts += [" ".join(mixed) for mixed in list(zip(*languages))[:5]] + ["", "a0 b0", "alone"]
+    index = CorpusIndex(keyed(documents(spark, enumerate(texts))), shard_bytes)
+    rankings = index.search(np.arange(len(texts)), np.ones(len(texts), bool), 1000)
+    for scores, ranking in zip(brute_force_scores(texts), rankings, strict=True):
+        best = np.sort(scores[scores > 0])[::-1]
+        assert ranking.complete and scores[ranking.documents] == pytest.approx(best, rel=1e-5)
+
+
+def test_searches_read_under_two_bytes_for_each_term_of_a_shard(spark):
+    texts = [" ".join(f"w{n}x{k}" for k in range(200)) for n in range(100)]
+    index = CorpusIndex(keyed(documents(spark, enumerate(texts))), 40_000)
+    assert index.shards > 1 and index.sizes.sum() == 20_000
+    assert sum(len(shard.terms) for shard in index._searched.collect()) < 2 * 20_000
